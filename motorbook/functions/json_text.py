@@ -30,23 +30,29 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_sealed(text: Column, record_type: DataType, seal_field: str) -> Column:
+def _parse_sealed(text: Column, record_type: DataType, seal_field: str, renamed: StructType | None = None) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(f',{{{json.dumps(seal_field)}:"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, ArrayType(record_type), _STANDARD_JSON)
+    if renamed:
+        parsed, seal_field = parsed.cast(ArrayType(renamed)), renamed.names[0]
     return _let(
-        F.from_json(sealed, ArrayType(record_type), _STANDARD_JSON),
-        lambda items: F.when((F.size(items) == 2) & (F.get(items, 1)[seal_field] == seal), F.get(items, 0)),
+        parsed, lambda items: F.when((F.size(items) == 2) & (F.get(items, 1)[seal_field] == seal), F.get(items, 0))
     )
 
 
-def parse_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
+def _text_struct(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def parse_object(text: ColumnOrName, fields: Sequence[str], aliases: Sequence[str] = ()) -> Column:
     """A struct of the named fields as text, or null unless `text` is exactly one JSON object.
 
-    Names are case-sensitive. A string gives its content, another value its JSON text, and an absent field
-    or JSON null gives null. Of a name given twice the last value counts.
+    Names are case-sensitive; give `aliases` for all fields if some differ only in case. A string gives its
+    content, another value its JSON text, and an absent field or JSON null gives null. Of a name given twice
+    the last value counts.
     """
-    record_type = StructType([StructField(field, StringType()) for field in fields])
-    return _parse_sealed(as_column(text), record_type, fields[0])
+    return _parse_sealed(as_column(text), _text_struct(fields), fields[0], _text_struct(aliases))
 
 
 def object_members(text: ColumnOrName) -> Column:

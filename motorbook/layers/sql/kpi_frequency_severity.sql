@@ -12,5 +12,6 @@ WITH started AS (
     GROUP BY ALL
 )
 SELECT started.*, coalesce(claims, 0) AS total_claims, coalesce(mean, 0) AS avg_claim_amount,
-       coalesce(middle, 0) AS median_claim_amount, total_claims / total_policies * 1000 AS claims_per_1000_policies
+       coalesce(middle, 0) AS median_claim_amount,
+       if(total_policies > 0, total_claims / total_policies * 1000, 0) AS claims_per_1000_policies
 FROM started LEFT JOIN covered USING (month, policy_type)

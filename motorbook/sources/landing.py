@@ -88,12 +88,13 @@ def _find_drift(lines: DataFrame, feed: Feed) -> Drift:
 
 def _records(lines: DataFrame, feed: Feed, drift: Drift) -> DataFrame:
     known = [*feed.fields, "landed_at"]
-    parsed = compute_once(lines, "record", parse_object("line", [*known, *drift.extra_fields]))
+    extra = free_names(drift.extra_fields, ["", *known, CORRUPT_RECORD, WHOLE_RECORD], "extra_")
+    aliases = [*known, *extra] if extra != list(drift.extra_fields) else ()
+    parsed = compute_once(lines, "record", parse_object("line", [*known, *drift.extra_fields], aliases))
     record = F.col("record")
     columns = [record[field].alias(field) for field in feed.fields]
     columns.append(F.coalesce(record["landed_at"].try_cast("timestamp"), "file_time").alias("landed_at"))
-    names = free_names(drift.extra_fields, ["", *known, CORRUPT_RECORD, WHOLE_RECORD], "extra_")
-    columns += [record[field].alias(name) for field, name in zip(drift.extra_fields, names)]
+    columns += [record[name].alias(name) for name in extra]
     if drift.has_more_fields:
         columns.append(F.col("line").alias(WHOLE_RECORD))
     if drift.has_corrupt_lines:
