@@ -107,7 +107,8 @@ def audit_sample(latest_claims: DataFrame, one_in: int = 20, seed: int = 0) -> D
     a finding on a drawn claim to its whole stratum.
     """
     strata = ["claim_type", "status"]
-    tickets = latest_claims.select("claim_id", *strata, "claim_amount", F.xxhash64(F.lit(seed), "claim_id").alias("lot"))
+    lot = F.xxhash64(F.lit(seed), "claim_id").alias("lot")
+    tickets = latest_claims.select("claim_id", *strata, "claim_amount", lot)
     queue = with_position(tickets, strata, ["lot", "claim_id"], slice_by=F.shiftright("lot", 52))
     size = F.col("group_size")
     drawn = F.ceil(size / one_in)

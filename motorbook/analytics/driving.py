@@ -156,7 +156,8 @@ def uncovered_driving(latest_policies: DataFrame, readings: DataFrame) -> DataFr
 
 def risk_score_lift(latest_policies: DataFrame, latest_claims: DataFrame, readings: DataFrame) -> DataFrame:
     """Claim frequency per decile of the risk score, relative to that of all policies that were driven."""
-    driven = policy_risk(readings).where(F.col("total_miles_driven") > 0).join(latest_policies, "policy_id", "left_semi")
+    insured = policy_risk(readings).join(latest_policies, "policy_id", "left_semi")
+    driven = insured.where(F.col("total_miles_driven") > 0)
     claimed = driven.join(latest_claims.groupBy("policy_id").count(), "policy_id", "left")
     ranked = with_position(claimed.select("policy_id", "risk_score", "count"), [], ["risk_score", "policy_id"])
     decile = (F.expr("10 * (position - 1) DIV group_size") + 1).cast("int").alias("decile")

@@ -95,7 +95,8 @@ def earned_loss_ratio(latest_policies: DataFrame, latest_claims: DataFrame, as_o
     incurred = (
         lookup(payable, terms.select("policy_id", "policy_type", start, last), ["policy_id"], "inner")
         .where(F.col("incident_date").between(start, last))
-        .select(month_start("incident_date").alias("earned_month"), "policy_type", F.col("claim_amount").alias("incurred"))
+        .groupBy(month_start("incident_date").alias("earned_month"), "policy_type")
+        .agg(F.sum("claim_amount").alias("incurred"))
     )
     cells = union_all([earned, incurred]).groupBy(month, "policy_type")
     totals = cells.agg(*_sums("policy_days", "earned_premium", "incurred"))

@@ -1,4 +1,4 @@
-"""Ready-made reports over an archive."""
+"""Ready-made reports. `source_dir` is an archive of the feeds or the output of a build."""
 
 from datetime import date, datetime, timezone
 
@@ -7,169 +7,169 @@ from pyspark.sql import DataFrame, SparkSession
 from motorbook.analytics import claims, customers, driving, finance, portfolio, reserving
 from motorbook.functions.common import present
 from motorbook.layers import gold, rollups
-from motorbook.plans.book import YEAR_END, Book
+from motorbook.plans.book import YEAR_END, open_book
 
 PREVIOUS_CLOSE = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def payout_rollup(spark: SparkSession, archive_dir: str) -> DataFrame:
+def payout_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total paid and the dates of payment per claim id, including payments that match no claim."""
-    return rollups.payout_rollup(Book.from_archive(spark, archive_dir).payouts)
+    return rollups.payout_rollup(open_book(spark, source_dir).payouts)
 
 
-def claim_settlement_lag(spark: SparkSession, archive_dir: str) -> DataFrame:
+def claim_settlement_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly time from filing to last payment, including reopened claims."""
-    return claims.settlement_lag(Book.from_archive(spark, archive_dir).claim_facts)
+    return claims.settlement_lag(open_book(spark, source_dir).claim_facts)
 
 
-def claims_customer_asof(spark: SparkSession, archive_dir: str) -> DataFrame:
+def claims_customer_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each claim with the customer version that was valid on the day of the incident."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return claims.holder_at_incident(book.latest_claims, book.latest_policies, book.dimension)
 
 
-def open_claims_aging(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def open_claims_aging(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """The backlog of open and reopened claims by type and age."""
-    return claims.backlog_by_age(Book.from_archive(spark, archive_dir).claim_facts, as_of)
+    return claims.backlog_by_age(open_book(spark, source_dir).claim_facts, as_of)
 
 
-def coverage_limit_breaches(spark: SparkSession, archive_dir: str) -> DataFrame:
+def coverage_limit_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims whose payments passed the policy's coverage limit, and the day it happened."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return claims.limit_breaches(book.latest_claims, book.latest_policies, book.payouts)
 
 
-def largest_claims(spark: SparkSession, archive_dir: str) -> DataFrame:
+def largest_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten largest covered claims per incident month and policy type."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return claims.largest_claims(book.latest_claims, book.latest_policies)
 
 
-def claim_audit_sample(spark: SparkSession, archive_dir: str, seed: int = 0) -> DataFrame:
+def claim_audit_sample(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable stratified sample of one in twenty claims, with weights."""
-    return claims.audit_sample(Book.from_archive(spark, archive_dir).latest_claims, seed=seed)
+    return claims.audit_sample(open_book(spark, source_dir).latest_claims, seed=seed)
 
 
-def paid_development_triangle(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def paid_development_triangle(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Paid claims by accident quarter and development quarter."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return reserving.paid_triangle(book.latest_claims, book.payouts, as_of)
 
 
-def chain_ladder_reserves(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def chain_ladder_reserves(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """The estimated ultimate cost and outstanding reserve of each accident quarter."""
-    return reserving.chain_ladder(paid_development_triangle(spark, archive_dir, as_of))
+    return reserving.chain_ladder(paid_development_triangle(spark, source_dir, as_of))
 
 
-def monthly_ledger(spark: SparkSession, archive_dir: str) -> DataFrame:
+def monthly_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly premiums and claims on a gapless calendar, with a trailing twelve-month loss ratio."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return finance.monthly_ledger(book.policy_facts, book.claim_facts)
 
 
-def loss_ratio_restatement(spark: SparkSession, archive_dir: str, closed_at: datetime = PREVIOUS_CLOSE) -> DataFrame:
+def loss_ratio_restatement(spark: SparkSession, source_dir: str, closed_at: datetime = PREVIOUS_CLOSE) -> DataFrame:
     """The loss ratio as it was known at a past close, beside its value after all later records."""
-    now = Book.from_archive(spark, archive_dir)
+    now = open_book(spark, source_dir)
     reported, restated = (
         gold.kpi_loss_ratio(book.policy_facts, book.claim_facts) for book in (now.as_known_at(closed_at), now)
     )
     return finance.restatement(reported, restated)
 
 
-def earned_loss_ratio(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def earned_loss_ratio(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """The loss ratio on deduplicated records, with premium earned over the covered days."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return finance.earned_loss_ratio(book.latest_policies, book.latest_claims, as_of)
 
 
-def loss_ratio_segment_cube(spark: SparkSession, archive_dir: str) -> DataFrame:
+def loss_ratio_segment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loss ratio for every combination of state, policy type and risk category, with subtotals."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return finance.segment_cube(book.policy_facts, book.claim_facts)
 
 
-def active_policy_premium_quartile(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def active_policy_premium_quartile(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Every active policy beside the lower premium quartile of its type."""
-    return portfolio.active_premium_quartile(Book.from_archive(spark, archive_dir).policy_facts, as_of)
+    return portfolio.active_premium_quartile(open_book(spark, source_dir).policy_facts, as_of)
 
 
-def policies_in_force_daily(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def policies_in_force_daily(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """The daily number of policies in force, started and ended, per policy type."""
-    return portfolio.in_force_daily(Book.from_archive(spark, archive_dir).latest_policies, as_of)
+    return portfolio.in_force_daily(open_book(spark, source_dir).latest_policies, as_of)
 
 
-def coverage_spells(spark: SparkSession, archive_dir: str) -> DataFrame:
+def coverage_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each insured vehicle's unbroken spells of cover and the lapses between them."""
-    return portfolio.coverage_spells(Book.from_archive(spark, archive_dir).latest_policies)
+    return portfolio.coverage_spells(open_book(spark, source_dir).latest_policies)
 
 
-def renewal_retention(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def renewal_retention(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """The share of expiring policies that were renewed, and the premium change at renewal."""
-    return portfolio.renewal_retention(Book.from_archive(spark, archive_dir).latest_policies, as_of)
+    return portfolio.renewal_retention(open_book(spark, source_dir).latest_policies, as_of)
 
 
-def telematics_rollup(spark: SparkSession, archive_dir: str) -> DataFrame:
+def telematics_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Miles, hard braking and speeding per reported policy id, known or not."""
-    return driving.telematics_rollup(Book.from_archive(spark, archive_dir).readings)
+    return driving.telematics_rollup(open_book(spark, source_dir).readings)
 
 
-def telematics_trips(spark: SparkSession, archive_dir: str) -> DataFrame:
+def telematics_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each policy's trips, with distance, top speed and harsh events."""
-    return driving.trips(Book.from_archive(spark, archive_dir).readings)
+    return driving.trips(open_book(spark, source_dir).readings)
 
 
-def monthly_risk_migration(spark: SparkSession, archive_dir: str) -> DataFrame:
+def monthly_risk_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """How policies move between risk categories from one month to the next."""
-    return driving.risk_migration(Book.from_archive(spark, archive_dir).readings)
+    return driving.risk_migration(open_book(spark, source_dir).readings)
 
 
-def pre_incident_driving(spark: SparkSession, archive_dir: str) -> DataFrame:
+def pre_incident_driving(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the insured vehicle was driven in the thirty days before each claim's incident."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     incidents = book.latest_claims.select("claim_id", "policy_id", "incident_date")
     return driving.with_pre_incident_driving(incidents.where(present("policy_id", "incident_date")), book.readings)
 
 
-def uncovered_driving(spark: SparkSession, archive_dir: str) -> DataFrame:
+def uncovered_driving(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policies whose vehicle was driven before the cover began or after it ended."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return driving.uncovered_driving(book.latest_policies, book.readings)
 
 
-def risk_score_lift(spark: SparkSession, archive_dir: str) -> DataFrame:
+def risk_score_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the risk score predicts claims: claim frequency per score decile."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return driving.risk_score_lift(book.latest_policies, book.latest_claims, book.readings)
 
 
-def approx_speed_quantiles(spark: SparkSession, archive_dir: str) -> DataFrame:
+def approx_speed_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The approximate speed distribution per month and policy type."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return driving.speed_quantiles(book.latest_policies, book.readings)
 
 
-def approx_reporting_policies(spark: SparkSession, archive_dir: str) -> DataFrame:
+def approx_reporting_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     """About how many policies' devices report, per day and over the trailing thirty days."""
-    return driving.reporting_policies(Book.from_archive(spark, archive_dir).readings)
+    return driving.reporting_policies(open_book(spark, source_dir).readings)
 
 
-def heavy_telematics_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
+def heavy_telematics_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy ids that flood the telematics feed in a month, such as fleets or faulty devices."""
-    return driving.heavy_keys(Book.from_archive(spark, archive_dir).readings, "policy_id")
+    return driving.heavy_keys(open_book(spark, source_dir).readings, "policy_id")
 
 
-def customer_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
+def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile per customer, free of double counting by joins."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return customers.summary(book.dimension, book.latest_policies, book.latest_claims, book.payouts, book.readings)
 
 
-def customer_identity_clusters(spark: SparkSession, archive_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """The master id of every customer id, following chains of re-registration and name changes."""
-    return customers.identity_clusters(Book.from_archive(spark, archive_dir).customers)
+    return customers.identity_clusters(open_book(spark, source_dir).customers)
 
 
-def linked_customer_groups(spark: SparkSession, archive_dir: str) -> DataFrame:
+def linked_customer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of customers connected by shared vehicles or addresses, with their claims."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return customers.linked_groups(book.customers, book.latest_policies, book.latest_claims)

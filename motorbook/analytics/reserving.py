@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import ColumnOrName, or_zero, present, ratio_or_zero
@@ -14,6 +14,10 @@ def _quarters_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (F.year(later) - F.year(earlier)) * 4 + F.quarter(later) - F.quarter(earlier)
 
 
+def _along_development() -> WindowSpec:
+    return Window.partitionBy("accident_quarter").orderBy("development")
+
+
 def paid_triangle(latest_claims: DataFrame, payouts: DataFrame, as_of: date) -> DataFrame:
     """Payments by accident quarter and by quarters since then, without gaps up to the as-of date."""
     payments = payouts.where(present("amount_paid")).select("claim_id", "payment_date", "amount_paid")
@@ -36,13 +40,13 @@ def paid_triangle(latest_claims: DataFrame, payouts: DataFrame, as_of: date) ->
         .withColumn("development", F.explode(developments))
         .withColumns({"payment_count": or_zero(cell["payments"]), "paid": or_zero(cell["paid"])})
         .drop("cells")
-        .withColumn("cumulative_paid", F.sum("paid").over(Window.partitionBy("accident_quarter").orderBy("development")))
+        .withColumn("cumulative_paid", F.sum("paid").over(_along_development()))
     )
 
 
 def development_factors(triangle: DataFrame) -> DataFrame:
     """For each development after the first: by what factor cumulative payments grew, weighted by volume."""
-    before = F.lag("cumulative_paid").over(Window.partitionBy("accident_quarter").orderBy("development"))
+    before = F.lag("cumulative_paid").over(_along_development())
     steps = triangle.withColumn("paid_before", before).where(F.col("development") > 0)
     return steps.groupBy("development").agg((1 + ratio_or_zero(F.sum("paid"), F.sum("paid_before"))).alias("factor"))
 

@@ -1,9 +1,10 @@
 """Small expressions shared by all layers."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,12 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[[], Mapping[str, Column]]) -> Callable[[], dict[str, Column]]:
+    """Reuse a set of expressions within a Spark application; building a large one takes many calls to the JVM."""
+    build_for = lru_cache(maxsize=1)(lambda application: build())
+    return wraps(build)(lambda: dict(build_for(SparkContext.getOrCreate())))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
@@ -25,7 +32,7 @@ def present(*columns: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """The text is empty or holds only spaces, tabs and line ends."""
-    return F.btrim(text, F.lit(" \t\r\n")) == ""
+    return F.ltrim(text, F.lit(" \t\r\n")) == ""
 
 
 def folded(text: ColumnOrName) -> Column:

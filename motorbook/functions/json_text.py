@@ -6,6 +6,7 @@ second and last place only if the text was one complete value with nothing after
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -23,6 +24,9 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NESTED = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|' * VERBATIM_DEPTH + "(?!)" + r")*+[\]}]" * VERBATIM_DEPTH
 # One top-level member. The group is the value as written, or just the opening quote if it is a string.
 _MEMBER = rf'\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?=("|{_NESTED}|[\w.+-]++))(?:{_STRING}|\1)'
+# A value that the parser might write differently: a nested one, or any number but a short and ordinary one.
+_RESPELT = r'"\s*+:\s*+(?!-?[1-9]\d{0,6}(?:\.\d?[1-9])?[,}])[-\d\[{]'
+_PLAIN_VALUE = r'(?:"[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d{0,99}+)(?:\.\d{1,99}+)?|true|false|null)'
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -55,6 +59,15 @@ def parse_object(text: ColumnOrName, fields: Sequence[str], aliases: Sequence[st
     return _parse_sealed(as_column(text), _text_struct(fields), fields[0], _text_struct(aliases))
 
 
+def is_plain_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """A quick test, without parsing, that `text` is one JSON object with no fields but these.
+
+    It recognises only flat objects without escapes, so false means that the text must be parsed to tell.
+    """
+    member = rf' *+"(?:{"|".join(map(re.escape, fields))})": *+{_PLAIN_VALUE}'
+    return as_column(text).rlike(rf"\A\{{{member}(?:,{member})*+\}}\z")
+
+
 def object_members(text: ColumnOrName) -> Column:
     """The top-level members as `array<struct<name, kind, value>>`, or null unless `text` is one JSON object.
 
@@ -69,14 +82,15 @@ def object_members(text: ColumnOrName) -> Column:
 
 
 def parse_object_verbatim(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """Like `parse_object`, but slower, and bare numbers keep their spelling: 1.50 doesn't become 1.5."""
+    """Like `parse_object`, but bare numbers keep their spelling: 1.50 doesn't become 1.5."""
+    text = as_column(text)
 
     def pick(members: Column) -> Column:
         places = {field: F.array_position(members["name"], field).cast("int") for field in fields}
         values = [F.get(members, place - 1)["value"].alias(field) for field, place in places.items()]
         return F.when(members.isNotNull(), F.struct(*values))
 
-    return _let(object_members(text), pick)
+    return F.when(text.rlike(_RESPELT), _let(object_members(text), pick)).otherwise(parse_object(text, fields))
 
 
 def _member(entry: Column, written: Column) -> Column:

@@ -57,6 +57,7 @@ _PATTERN_TOKEN = re.compile(r"'[^']+'|([A-Za-z])\1*|.")
 _ISO_PATTERN = re.compile(r"yyyy-MM-dd(( |'T')HH:mm(:ss(\.SSS)?)?)?")
 # A cast would also read a bare time of day, as today's; a result must not depend on when the job ran.
 _STARTS_WITH_YEAR = r"\A\s*\d{4}(?:-|\s*\z)"
+_NEVER_LENIENT = re.compile("(dd|MM)[-/]|yyyy/")
 _DECIMAL = r"\A\s*([+-]?)(?=\.?\d)(\d*)(?:\.\d*)?\s*\z"
 
 
@@ -103,7 +104,11 @@ def parse_date(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Col
 
 def parse_time(text: ColumnOrName, formats: Sequence[str]) -> Column:
     """The timestamp under the first pattern that fits, else under the lenient reading."""
-    return F.coalesce(*time_readings(text, formats).values())
+    # The lenient reading covers the ISO patterns, and so most values. It goes first unless that changes a result.
+    others = [pattern for pattern in formats if not _ISO_PATTERN.fullmatch(pattern)]
+    *strict, lenient = time_readings(text, others).values()
+    is_unrivalled = all(_NEVER_LENIENT.match(pattern) for pattern in others)
+    return F.coalesce(lenient, *strict) if is_unrivalled else F.coalesce(*strict, lenient)
 
 
 def parse_number(text: ColumnOrName) -> Column:

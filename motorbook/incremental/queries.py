@@ -1,21 +1,20 @@
 """Ready-made backfills: replay an archive through the incremental jobs, in the order in which it landed."""
 
-from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.incremental import facts, upserts
-from motorbook.layers import bronze, silver
-from motorbook.plans.book import Book
-from motorbook.sources.feeds import CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMATICS, read_archive
-from motorbook.sources.warehouse import Warehouse
+from motorbook.layers import silver
+from motorbook.plans.book import open_book
+from motorbook.sources.feeds import CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMATICS
+from motorbook.sources.warehouse import BatchJob, Warehouse
 
 HALF_YEAR_CLOSE = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
-def backfill_by_year(raw: DataFrame, merge: Callable[[Warehouse, DataFrame, int], None]) -> Warehouse:
+def backfill_by_year(raw: DataFrame, merge: BatchJob) -> Warehouse:
     """Merge the records into a new warehouse in one batch per year of landing; the year is the batch id."""
     warehouse, landed_at = Warehouse.scratch(raw.sparkSession), F.col("landed_at")
     years = sorted(row[0] for row in raw.select(F.year(landed_at)).distinct().collect())
@@ -26,31 +25,29 @@ def backfill_by_year(raw: DataFrame, merge: Callable[[Warehouse, DataFrame, int]
     return warehouse
 
 
-def dim_customers_merge(spark: SparkSession, archive_dir: str) -> DataFrame:
+def dim_customers_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension, built by merging one year of deliveries after the other."""
-    return backfill_by_year(read_archive(spark, archive_dir, CUSTOMERS), upserts.merge_customers).read("dim_customers")
+    return backfill_by_year(open_book(spark, source_dir).raw(CUSTOMERS), upserts.merge_customers).read("dim_customers")
 
 
-def policies_upsert(spark: SparkSession, archive_dir: str) -> DataFrame:
+def policies_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current row per policy, built by upserting one year of deliveries after the other."""
-    return backfill_by_year(read_archive(spark, archive_dir, POLICIES), upserts.upsert_policies).read("latest_policies")
+    return backfill_by_year(open_book(spark, source_dir).raw(POLICIES), upserts.upsert_policies).read("latest_policies")
 
 
-def claims_upsert(spark: SparkSession, archive_dir: str) -> DataFrame:
+def claims_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """One current row per claim, built by upserting one year of deliveries after the other."""
-    return backfill_by_year(read_archive(spark, archive_dir, CLAIMS), upserts.upsert_claims).read("latest_claims")
+    return backfill_by_year(open_book(spark, source_dir).raw(CLAIMS), upserts.upsert_claims).read("latest_claims")
 
 
 def claims_lifecycle_payout_merge(
-    spark: SparkSession, archive_dir: str, new_since: datetime = HALF_YEAR_CLOSE
+    spark: SparkSession, source_dir: str, new_since: datetime = HALF_YEAR_CLOSE
 ) -> DataFrame:
     """How the payments that landed since a close change the totals and statuses of the stored claims."""
-    book, warehouse = Book.from_archive(spark, archive_dir), Warehouse.scratch(spark)
+    book, warehouse = open_book(spark, source_dir), Warehouse.scratch(spark)
     is_new = F.col("landed_at") >= new_since
-    policies = bronze.bronze_policies(book.raw(POLICIES))
-    policy_facts = silver.fact_policy_risk_profile(policies, book.readings, book.dimension)
-    claims = bronze.bronze_claims(book.raw(CLAIMS))
-    at_close = silver.fact_claims_lifecycle(claims, book.payouts.where(~is_new), policy_facts)
+    policy_facts = silver.fact_policy_risk_profile(book.flagged(POLICIES), book.readings, book.dimension)
+    at_close = silver.fact_claims_lifecycle(book.flagged(CLAIMS), book.payouts.where(~is_new), policy_facts)
     facts.claim_facts_table(warehouse).replace_partitions(at_close, (), batch_id=0)
 
     facts.merge_payouts(warehouse, book.raw(PAYOUTS).where(is_new), batch_id=1)
@@ -58,14 +55,14 @@ def claims_lifecycle_payout_merge(
 
 
 def policy_risk_telematics_merge(
-    spark: SparkSession, archive_dir: str, new_since: datetime = HALF_YEAR_CLOSE
+    spark: SparkSession, source_dir: str, new_since: datetime = HALF_YEAR_CLOSE
 ) -> DataFrame:
     """The stored policies that the readings landed since a close move to another risk category."""
-    book, warehouse = Book.from_archive(spark, archive_dir), Warehouse.scratch(spark)
+    book, warehouse = open_book(spark, source_dir), Warehouse.scratch(spark)
     readings, is_new = book.raw(TELEMATICS), F.col("landed_at") >= new_since
     facts.update_policy_risk(warehouse, readings.where(~is_new), batch_id=0)
     totals = facts.policy_risk_table(warehouse).read()
-    at_close = silver.risk_profile_from_totals(bronze.bronze_policies(book.raw(POLICIES)), totals, book.dimension)
+    at_close = silver.risk_profile_from_totals(book.flagged(POLICIES), totals, book.dimension)
     facts.policy_facts_table(warehouse).replace_partitions(at_close, (), batch_id=0)
 
     facts.merge_readings(warehouse, readings.where(is_new), batch_id=1)

@@ -3,12 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from motorbook.functions.common import present
 from motorbook.layers import bronze, rollups, silver
 from motorbook.operators.joins import lookup
 from motorbook.plans.tables import TABLES
-from motorbook.session import cached
+from motorbook.session import run_together
 from motorbook.sources.feeds import CLAIMS, POLICIES, Feed
 from motorbook.sources.warehouse import Warehouse
 
@@ -27,9 +27,13 @@ def _upsert(
     warehouse: Warehouse, feed: Feed, latest: Callable[[DataFrame], DataFrame], raw: DataFrame, batch_id: int
 ) -> None:
     rejects = warehouse.table(f"rejected_{feed.name}", f"Delivered {feed.name} without an id, as they landed")
-    rejects.append(raw.where(F.isnull(feed.key)), batch_id)
     table = warehouse.keyed_table(f"latest_{feed.name}", feed.key, f"The last delivery for each {feed.key}")
-    table.upsert(latest(bronze.TYPE_FEED[feed](raw)), latest, batch_id)
+    has_key = present(feed.key)
+    run_together(
+        warehouse.spark,
+        lambda: table.upsert(bronze.TYPE_FEED[feed](raw.where(has_key)), latest, batch_id),
+        lambda: rejects.append(raw.where(~has_key), batch_id),
+    )
 
 
 def merge_customers(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
@@ -46,9 +50,10 @@ def merge_customers(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None
     if not table.exists:
         table.replace_partitions(silver.customer_history(versions), (), batch_id)
         return
-    with cached(versions):
+    touched = table.partitions_touched_by(versions)
+    if others := table.folders.keys() - touched:
         people = silver.with_clean_name(versions).select(*silver.PERSON).distinct()
-        challenged = lookup(silver.with_clean_name(table.read()), people, silver.PERSON, "left_semi", match_nulls=True)
-        touched = table.partitions_touched_by(challenged.select("customer_id").union(versions.select("customer_id")))
-        contenders = table.read(touched).select(*silver.VERSION_COLUMNS).unionByName(versions)
-        table.replace_partitions(silver.customer_history(contenders), touched, batch_id)
+        stored = silver.with_clean_name(table.read(others))
+        touched |= table.partitions_touched_by(lookup(stored, people, silver.PERSON, "left_semi", match_nulls=True))
+    contenders = table.read(touched).select(*silver.VERSION_COLUMNS).unionByName(versions)
+    table.replace_partitions(silver.customer_history(contenders), touched, batch_id)

@@ -4,14 +4,16 @@ Each function takes a table of lines with file_name, line_no, folder, line_text
 judged one by one, so the size of a file doesn't matter.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import is_blank, present
-from motorbook.functions.json_text import object_members, parse_object, parse_object_verbatim
+from motorbook.functions.json_text import is_plain_object, object_members, parse_object, parse_object_verbatim
 from motorbook.layers.bronze import TYPE_FEED
 from motorbook.operators.frames import compute_once
-from motorbook.session import in_parallel
+from motorbook.session import run_together
 from motorbook.sources.feeds import FEEDS, Feed
 from motorbook.sources.landing import CORRUPT_RECORD, deliver_lines
 from motorbook.sources.warehouse import Warehouse
@@ -36,12 +38,11 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
     """Add `reason`: why the line can't become a usable record, or null if it can."""
     key_fields = sorted({feed.key for feed in FEEDS.values()})
     ids = F.col("ids")
-    key = F.coalesce(*[F.when(F.col("folder") == feed.name, ids[feed.key]) for feed in FEEDS.values()], F.lit(""))
     reason = (
         F.when(~F.col("folder").isin(*FEEDS), "unknown_folder")
         .when(is_blank("line_text"), "blank")
         .when(ids.isNull(), "malformed")
-        .when(key == "", "missing_key")
+        .when(_by_feed(lambda feed: ids[feed.key], "") == "", "missing_key")
     )
     return compute_once(lines, "ids", parse_object("line_text", key_fields)).withColumn("reason", reason).drop("ids")
 
@@ -51,8 +52,8 @@ def quarantine(lines: DataFrame, accepted_dir: str, warehouse: Warehouse) -> Dat
     judged = with_rejection_reason(lines)
     rejected = judged.where(present("reason")).select(*SOURCE, "folder", "reason", "line_text")
     table = warehouse.table(QUARANTINE_TABLE, "Landed lines that can't become records, and why")
-    writes = [lambda: deliver_lines(judged.where(F.isnull("reason")), accepted_dir), lambda: table.replace(rejected)]
-    in_parallel(warehouse.spark, lambda write: write(), writes)
+    accepted = judged.where(F.isnull("reason"))
+    run_together(warehouse.spark, lambda: deliver_lines(accepted, accepted_dir), lambda: table.replace(rejected))
     return table.read()
 
 
@@ -83,7 +84,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 def extra_fields(lines: DataFrame) -> DataFrame:
     """One row for each field that a line has beyond its folder's declared ones."""
-    undeclared = _members(lines).where(~_is_declared())
+    is_as_declared = _by_feed(lambda feed: is_plain_object("line_text", feed.fields), False)
+    undeclared = _members(lines.where(~is_as_declared)).where(~_is_declared())
     return undeclared.select(*SOURCE, "field_name", "folder", F.col("value").alias("field_value"))
 
 
@@ -100,5 +102,9 @@ def _members(lines: DataFrame) -> DataFrame:
 
 
 def _is_declared() -> Column:
-    cases = [F.when(F.col("folder") == name, F.col("field_name").isin(*feed.fields)) for name, feed in FEEDS.items()]
-    return F.coalesce(*cases, F.lit(False))
+    return _by_feed(lambda feed: F.col("field_name").isin(*feed.fields), False)
+
+
+def _by_feed(value: Callable[[Feed], Column], default: object) -> Column:
+    """The value for the feed of the row's folder; `default` where that is null or the folder unknown."""
+    return F.coalesce(*[F.when(F.col("folder") == name, value(feed)) for name, feed in FEEDS.items()], F.lit(default))

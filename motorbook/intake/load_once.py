@@ -12,7 +12,7 @@ from motorbook.intake.lines import read_records
 from motorbook.operators.frames import union_all
 from motorbook.operators.joins import lookup
 from motorbook.operators.ordered import WHOLE_GROUP_ROWS, with_position
-from motorbook.session import in_parallel
+from motorbook.session import cached, in_parallel
 from motorbook.sources.feeds import FEEDS
 from motorbook.sources.warehouse import Table, Warehouse
 
@@ -34,9 +34,11 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         _load(lines, ledger, warehouse)
         earlier = [ledger.read()]
         lines = lookup(lines, ledger.read().select(*FILE), FILE, "left_anti")
-    run_no = (ledger.last_batch or 0) + 1
-    ledger.append(_decide(describe_files(lines).withColumn("run_no", F.lit(run_no)), earlier), run_no)
-    _load(lines, ledger, warehouse)
+    if not (ledger.exists and lines.isEmpty()):
+        run_no = (ledger.last_batch or 0) + 1
+        with cached(describe_files(lines)) as files:
+            ledger.append(_decide(files.withColumn("run_no", F.lit(run_no)), earlier), run_no)
+        _load(lines, ledger, warehouse)
     return ledger.read().drop("fingerprint")
 
 
@@ -77,18 +79,15 @@ def _decide(files: DataFrame, earlier: list[DataFrame]) -> DataFrame:
 def _load(lines: DataFrame, ledger: Table, warehouse: Warehouse) -> None:
     """Append the files of the ledger's last run to those record tables that don't have that run yet."""
     run_no = ledger.last_batch
-    due = ledger.read().where((F.col("run_no") == run_no) & (F.col("rows_loaded") > 0)).select(*FILE)
-    is_known = F.col("folder").isin(*FEEDS)
-    folders = due.select(F.when(is_known, F.col("folder")).otherwise(OTHER_FOLDERS)).distinct().collect()
+    folders = [folder for folder in (*FEEDS, OTHER_FOLDERS) if not record_table(warehouse, folder).has_batch(run_no)]
+    due = ledger.read().where((F.col("run_no") == run_no) & F.isnull("copy_of")).select(*FILE)
     chosen = lookup(lines, due, FILE, "left_semi")
 
     def load(folder: str) -> None:
-        table = record_table(warehouse, folder)
-        if table.has_batch(run_no):
-            return
         if folder in FEEDS:
-            table.append(read_records(chosen, FEEDS[folder]), run_no)
+            rows = read_records(chosen, FEEDS[folder])
         else:
-            table.append(chosen.where(~is_known & ~is_blank("line_text")), run_no)
+            rows = chosen.where(~F.col("folder").isin(*FEEDS) & ~is_blank("line_text"))
+        record_table(warehouse, folder).append(rows, run_no)
 
-    in_parallel(warehouse.spark, load, [row[0] for row in folders])
+    in_parallel(warehouse.spark, load, folders)

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions import parsing
-from motorbook.functions.common import is_blank, present
+from motorbook.functions.common import built_once, is_blank, present
 from motorbook.functions.json_text import parse_object
 from motorbook.functions.parsing import parse_boolean, parse_date, parse_integer, parse_number, parse_time
 from motorbook.functions.rules import has_term, has_valid_credit_score
 from motorbook.operators.dedup import flag_duplicates
 from motorbook.operators.frames import compute_once, rename_clashes
-from motorbook.sources.feeds import ADDRESS_FIELDS, CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMATICS
+from motorbook.sources.feeds import ADDRESS_FIELDS, CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMATICS, Feed
 
 
 def parse_address(text: str) -> Column:
@@ -25,60 +25,48 @@ def parse_address(text: str) -> Column:
     return F.when(~is_blank(text), F.coalesce(parse_object(text, ADDRESS_FIELDS), unknown))
 
 
+@built_once
+def _typed_fields() -> dict[str, Column]:
+    """How each field of the five feeds is read. Ids and the remaining fields stay as they landed."""
+    dates = ("dob", "start_date", "end_date", "filed_date", "payment_date")
+    numbers = ("premium_amount", "coverage_limit", "claim_amount", "amount_paid", "speed", "mileage")
+    labels = ("policy_type", "status", "claim_type", "payment_method")
+    return {
+        **{field: parse_date(field) for field in dates},
+        **{field: parse_number(field) for field in numbers},
+        **{field: F.upper(field) for field in labels},
+        "incident_date": parse_date("incident_date", parsing.INCIDENT_DATE_FORMATS),
+        "updated_at": parse_time("updated_at", parsing.UPDATE_TIME_FORMATS),
+        "timestamp": parse_time("timestamp", parsing.READING_TIME_FORMATS),
+        "credit_score": parse_integer("credit_score"),
+        "hard_braking_event": parse_boolean("hard_braking_event"),
+    }
+
+
+def _typed(raw: DataFrame, feed: Feed, **columns: Column) -> DataFrame:
+    return raw.withColumns({field: typed for field, typed in _typed_fields().items() if field in feed.fields} | columns)
+
+
 def type_customers(raw: DataFrame) -> DataFrame:
-    return rename_clashes(raw, ["address_struct"], "extra_").withColumns(
-        {
-            "dob": parse_date("dob"),
-            "updated_at": parse_time("updated_at", parsing.UPDATE_TIME_FORMATS),
-            "credit_score": parse_integer("credit_score"),
-            "address_struct": parse_address("address"),
-        }
-    )
+    return _typed(rename_clashes(raw, ["address_struct"], "extra_"), CUSTOMERS, address_struct=parse_address("address"))
 
 
 def type_policies(raw: DataFrame) -> DataFrame:
-    return raw.withColumns(
-        {
-            "policy_type": F.upper("policy_type"),
-            "start_date": parse_date("start_date"),
-            "end_date": parse_date("end_date"),
-            "premium_amount": parse_number("premium_amount"),
-            "coverage_limit": parse_number("coverage_limit"),
-        }
-    )
-
-
-def type_claims(raw: DataFrame, incident_formats: Sequence[str] = parsing.INCIDENT_DATE_FORMATS) -> DataFrame:
-    return raw.withColumns(
-        {
-            "incident_date": parse_date("incident_date", incident_formats),
-            "filed_date": parse_date("filed_date"),
-            "claim_amount": parse_number("claim_amount"),
-            "status": F.upper("status"),
-            "claim_type": F.upper("claim_type"),
-        }
-    )
+    return _typed(raw, POLICIES)
+
+
+def type_claims(raw: DataFrame, incident_formats: Sequence[str] | None = None) -> DataFrame:
+    if incident_formats is None:
+        return _typed(raw, CLAIMS)
+    return _typed(raw, CLAIMS, incident_date=parse_date("incident_date", incident_formats))
 
 
 def type_payouts(raw: DataFrame) -> DataFrame:
-    return raw.withColumns(
-        {
-            "payment_date": parse_date("payment_date"),
-            "amount_paid": parse_number("amount_paid"),
-            "payment_method": F.upper("payment_method"),
-        }
-    )
+    return _typed(raw, PAYOUTS)
 
 
 def type_readings(raw: DataFrame) -> DataFrame:
-    return raw.withColumns(
-        {
-            "timestamp": parse_time("timestamp", parsing.READING_TIME_FORMATS),
-            "speed": parse_number("speed"),
-            "mileage": parse_number("mileage"),
-            "hard_braking_event": parse_boolean("hard_braking_event"),
-        }
-    )
+    return _typed(raw, TELEMATICS)
 
 
 TYPE_FEED = {
@@ -153,7 +141,7 @@ def flag_claims(claims: DataFrame) -> DataFrame:
     return with_flags(claims, flags)
 
 
-def bronze_claims(raw: DataFrame, incident_formats: Sequence[str] = parsing.INCIDENT_DATE_FORMATS) -> DataFrame:
+def bronze_claims(raw: DataFrame, incident_formats: Sequence[str] | None = None) -> DataFrame:
     """Pass `REPAIRED_INCIDENT_DATE_FORMATS` to read 02-15-2024 as 15 February."""
     return flag_claims(type_claims(raw, incident_formats))
 

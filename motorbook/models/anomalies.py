@@ -28,7 +28,8 @@ def warning_signs(
 ) -> DataFrame:
     """Each claim with one column per warning sign. Greater is more suspicious; null is unknown."""
     paid = latest_claims.join(payout_rollup(payouts), "claim_id", "left")
-    claims = with_pre_incident_driving(with_policy(paid, latest_policies, "start_date", "end_date", how="left"), readings)
+    insured = with_policy(paid, latest_policies, "start_date", "end_date", how="left")
+    claims = with_pre_incident_driving(materialize(insured), readings)
     days_in = F.datediff("incident_date", "start_date")
     harsh_events = F.col("hard_braking_count") + F.col("speeding_events_count")
     signs = {
@@ -65,7 +66,9 @@ def rank_by_rarity(signs: DataFrame) -> DataFrame:
         *[or_zero(F.max(F.when(F.col("sign") == name, F.col("rarity")))).alias(score) for name, score in scores.items()]
     )
     total = sum(F.col(score) for score in scores.values())
-    strongest = F.greatest(*[F.struct(F.col(score).alias("score"), F.lit(name).alias("sign")) for name, score in scores.items()])
+    strongest = F.greatest(
+        *[F.struct(F.col(score).alias("score"), F.lit(name).alias("sign")) for name, score in scores.items()]
+    )
     ranked = with_position(claims.withColumn("_calmness", -total), [], ["_calmness", "claim_id"])
     return ranked.select(
         *_IDENTITY,

@@ -1,59 +1,62 @@
-"""Ready-made model runs over an archive. Each stores its fitted model in a new workspace."""
+"""Ready-made model runs. `source_dir` is an archive of the feeds or the output of a build.
+
+Each run stores its fitted model in a new workspace.
+"""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.models import anomalies, claims, pricing, segments
-from motorbook.plans.book import YEAR_END, Book
+from motorbook.plans.book import YEAR_END, open_book
 from motorbook.session import new_workspace
 
 # Records from this day on are held out, so that a model's accuracy can be judged on them.
 HOLD_OUT_FROM = date(2025, 1, 1)
 
 
-def rating_relativities(spark: SparkSession, archive_dir: str) -> DataFrame:
+def rating_relativities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim-frequency factors for policy type, risk category and state, balanced to the observed claims."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return pricing.rating_relativities(book.policy_facts, book.claims)
 
 
-def claim_propensity_model(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def claim_propensity_model(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """How likely each policy is to have a claim, from its type, exposure, credit score and driving."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     features = pricing.policy_features(book.latest_policies, book.dimension, book.readings, as_of)
     return pricing.claim_propensity(features, book.claims, HOLD_OUT_FROM, new_workspace(spark, "model"))
 
 
-def expected_premium_model(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def expected_premium_model(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """A fair premium for each active policy, learned from all experience up to the as-of date."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     features = pricing.policy_features(book.latest_policies, book.dimension, book.readings, as_of)
     costs = pricing.claim_costs(book.latest_policies, book.latest_claims, book.payouts, as_of)
     expected = pricing.expected_costs(features, costs, as_of + timedelta(days=1), new_workspace(spark, "model"))
     return pricing.fair_premiums(expected, as_of)
 
 
-def claim_severity_model(spark: SparkSession, archive_dir: str) -> DataFrame:
+def claim_severity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The expected size of each claim, from its type and its policy's type."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return claims.severity(book.latest_claims, book.latest_policies, HOLD_OUT_FROM, new_workspace(spark, "model"))
 
 
-def claim_reopen_model(spark: SparkSession, archive_dir: str) -> DataFrame:
+def claim_reopen_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each closed claim is to be paid after its filing day, and so to count as reopened."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return claims.reopening(book.latest_claims, book.payouts, HOLD_OUT_FROM, new_workspace(spark, "model"))
 
 
-def driver_segments(spark: SparkSession, archive_dir: str) -> DataFrame:
+def driver_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each policy's driving style, one of four, from speed, speeding, hard braking and night driving."""
-    styles = segments.driving_styles(Book.from_archive(spark, archive_dir).readings)
+    styles = segments.driving_styles(open_book(spark, source_dir).readings)
     return segments.segment(styles, new_workspace(spark, "model"))
 
 
-def claim_anomaly_scores(spark: SparkSession, archive_dir: str) -> DataFrame:
+def claim_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """All claims, ranked by how unusual their amount, timing, payments and preceding driving are."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     signs = anomalies.warning_signs(book.latest_claims, book.latest_policies, book.payouts, book.readings)
     return anomalies.rank_by_rarity(signs)

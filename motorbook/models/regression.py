@@ -84,4 +84,5 @@ class Regression:
         levels = [F.concat_ws("=", F.lit(name), name) for name in self.categories]
         levels += [F.when(is_finite(name), None).otherwise(name) for name in self.numbers]
         numbers = [F.when(is_finite(name), F.col(name)).otherwise(0.0) for name in self.numbers]
-        return rows.withColumns({"_levels": F.array_compact(F.array(*levels)), **dict(zip(self._number_columns, numbers))})
+        encoded = rows.withColumn("_levels", F.array_compact(F.array(*levels)))
+        return encoded.withColumns(dict(zip(self._number_columns, numbers)))

@@ -36,11 +36,12 @@ def segment(styles: DataFrame, model_dir: str, segments: int = 4, restarts: int
     if styles.isEmpty():
         return styles.withColumn("segment", F.lit(0))
     assembler = VectorAssembler(inputCols=list(STYLE_FEATURES), outputCol="_raw")
-    scaling = Pipeline(stages=[assembler, StandardScaler(withMean=True, inputCol="_raw", outputCol="_scaled")]).fit(styles)
-    with cached(scaling.transform(styles).select("_scaled")) as points:
+    scaler = StandardScaler(withMean=True, inputCol="_raw", outputCol="features")
+    scaling = Pipeline(stages=[assembler, scaler]).fit(styles)
+    with cached(scaling.transform(styles).select("features")) as points:
 
         def cluster(seed: int) -> KMeansModel:
-            return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, featuresCol="_scaled", predictionCol="segment").fit(points)
+            return KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
 
         fits = in_parallel(styles.sparkSession, cluster, range(restarts))
     PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)]).save(model_dir)

@@ -18,7 +18,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select by plain name. Columns that came from a sender's fields may have dots or backticks in theirs."""
-    return rows.select(*["`" + name.replace("`", "``") + "`" for name in names])
+    return rows.selectExpr(*["`" + name.replace("`", "``") + "`" for name in names])
 
 
 def fill_zeros(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,7 +36,8 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def rename_clashes(rows: DataFrame, taken: Iterable[str], prefix: str) -> DataFrame:
     """Put `prefix` before the columns of `rows` whose names, ignoring case, are taken."""
-    return rows.toDF(*free_names(rows.columns, taken, prefix))
+    names = free_names(rows.columns, taken, prefix)
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def free_names(names: Sequence[str], taken: Iterable[str], prefix: str) -> list[str]:

@@ -2,13 +2,17 @@
 
 from collections.abc import Callable
 from datetime import date, datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.layers import bronze, rollups, silver
+from motorbook.plans.refresh import has_builds, last_build
+from motorbook.plans.tables import BRONZE_TABLES, TABLES
+from motorbook.session import configure
 from motorbook.sources.feeds import CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMATICS, Feed, read_archive
+from motorbook.sources.warehouse import Warehouse
 
 # The last day of the business year that the ready-made reports describe unless told otherwise.
 YEAR_END = date(2025, 12, 31)
@@ -18,24 +22,22 @@ class Book:
     """Views over one set of raw feeds.
 
     Nothing is stored in between, so Spark reads and parses only the feeds and columns that a report uses.
-    The views carry no quality flags. Every report function takes plain DataFrames, so the stored tables of a
-    warehouse can be passed in their place.
     """
 
     def __init__(self, raw: Callable[[Feed], DataFrame]):
         self.raw = raw
 
-    @classmethod
-    def from_archive(cls, spark: SparkSession, archive_dir: str) -> "Book":
-        return cls(lambda feed: read_archive(spark, archive_dir, feed))
-
     def as_known_at(self, moment: datetime) -> "Book":
         """The book made of only those records that had landed before `moment`."""
         return Book(lambda feed: self.raw(feed).where(F.col("landed_at") < moment))
 
     def typed(self, feed: Feed) -> DataFrame:
         """The feed's declared fields, typed, and `landed_at`."""
-        return bronze.TYPE_FEED[feed](self.raw(feed).select(*feed.fields, "landed_at"))
+        return bronze.TYPE_FEED[feed](self.raw(feed))
+
+    def flagged(self, feed: Feed) -> DataFrame:
+        """The feed's bronze table."""
+        return TABLES[BRONZE_TABLES[feed]].build(self.raw(feed))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -76,3 +78,37 @@ class Book:
     @cached_property
     def claim_facts(self) -> DataFrame:
         return silver.fact_claims_lifecycle(self.claims, self.payouts, self.policy_facts)
+
+
+class StoredBook(Book):
+    """The same views, served from the tables of a finished build, so that no report parses or joins them again."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(partial(last_build(warehouse.spark, warehouse.root).read, warehouse.spark))
+        self._warehouse = warehouse
+
+    def typed(self, feed: Feed) -> DataFrame:
+        derived = ["address_struct"] if feed == CUSTOMERS else []
+        return self.flagged(feed).select(*feed.fields, "landed_at", *derived)
+
+    def flagged(self, feed: Feed) -> DataFrame:
+        return self._warehouse.read(BRONZE_TABLES[feed])
+
+    @cached_property
+    def dimension(self) -> DataFrame:
+        return self._warehouse.read("dim_customers")
+
+    @cached_property
+    def policy_facts(self) -> DataFrame:
+        return self._warehouse.read("fact_policy_risk_profile")
+
+    @cached_property
+    def claim_facts(self) -> DataFrame:
+        return self._warehouse.read("fact_claims_lifecycle")
+
+
+def open_book(spark: SparkSession, source_dir: str) -> Book:
+    """The book in a folder, which is either the output of a build or an archive of the raw feeds."""
+    if has_builds(configure(spark), source_dir):
+        return StoredBook(Warehouse(spark, source_dir))
+    return Book(partial(read_archive, spark, source_dir))

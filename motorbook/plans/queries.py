@@ -4,7 +4,8 @@ A bronze table is built by landing its feed again as JSON lines and loading that
 table is built together with all the tables that it needs, which are loaded straight from the archive.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from motorbook.plans.book import YEAR_END
 from motorbook.plans.refresh import full_refresh, refresh_feeds, row_counts
 from motorbook.plans.tables import TABLES
-from motorbook.session import in_parallel, new_workspace
+from motorbook.session import in_parallel, new_workspace, temporary_workspace
 from motorbook.sources.feeds import FEEDS, PAYOUTS, Feed, read_archive, read_archived_lines
 from motorbook.sources.landing import deliver_lines, deliver_records
 from motorbook.sources.warehouse import Warehouse
@@ -23,11 +24,16 @@ PREVIEW_DATABASE = "motorbook_preview"
 LAST_QUARTER_START = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
 
-def land_archive(spark: SparkSession, archive_dir: str, feeds: Iterable[Feed] = FEEDS.values()) -> str:
-    """Land archived feeds again as JSON-lines folders, and return the new folder that holds them."""
-    landing = new_workspace(spark, "landing")
-    in_parallel(spark, lambda feed: deliver_records(read_archive(spark, archive_dir, feed), landing, feed), feeds)
-    return landing
+@contextmanager
+def landed_archive(spark: SparkSession, archive_dir: str, feeds: Iterable[Feed] = FEEDS.values()) -> Iterator[str]:
+    """A temporary landing folder in which archived feeds have landed again as JSON lines."""
+    with temporary_workspace(spark, "landing") as landing:
+
+        def land(feed: Feed) -> None:
+            deliver_records(read_archive(spark, archive_dir, feed, with_unknown=True), landing, feed)
+
+        in_parallel(spark, land, feeds)
+        yield landing
 
 
 def _build(spark: SparkSession, input_dir: str, input_format: str, name: str, as_of: date = YEAR_END) -> DataFrame:
@@ -37,7 +43,8 @@ def _build(spark: SparkSession, input_dir: str, input_format: str, name: str, as
 
 
 def _load(spark: SparkSession, archive_dir: str, name: str) -> DataFrame:
-    return _build(spark, land_archive(spark, archive_dir, [TABLES[name].feed]), "json", name)
+    with landed_archive(spark, archive_dir, [TABLES[name].feed]) as landing:
+        return _build(spark, landing, "json", name)
 
 
 def bronze_customers(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -102,8 +109,9 @@ def kpi_frequency_severity(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def medallion_full_refresh(spark: SparkSession, archive_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Build all twelve tables from JSON lines, with exact percentiles, and count their rows."""
-    landing, output = land_archive(spark, archive_dir), new_workspace(spark, "warehouse")
-    full_refresh(spark, landing, output, as_of, percentile_error=0, database=PREVIEW_DATABASE)
+    output = new_workspace(spark, "warehouse")
+    with landed_archive(spark, archive_dir) as landing:
+        full_refresh(spark, landing, output, as_of, percentile_error=0, database=PREVIEW_DATABASE)
     return row_counts(spark, output)
 
 
@@ -112,14 +120,14 @@ def medallion_selective_refresh(
 ) -> DataFrame:
     """Build all tables without the newest payments, let those land, and rebuild only what they affect."""
     payouts, is_new = read_archive(spark, archive_dir, PAYOUTS), F.col("landed_at") >= new_since
-    landing = land_archive(spark, archive_dir, [feed for feed in FEEDS.values() if feed != PAYOUTS])
     output = new_workspace(spark, "warehouse")
-    deliver_records(payouts.where(~is_new), landing, PAYOUTS)
-    full_refresh(spark, landing, output, as_of, percentile_error=0, database=PREVIEW_DATABASE)
-    before = row_counts(spark, output).select("table_name", F.col("row_count").alias("rows_before"))
+    with landed_archive(spark, archive_dir, [feed for feed in FEEDS.values() if feed != PAYOUTS]) as landing:
+        deliver_records(payouts.where(~is_new), landing, PAYOUTS)
+        full_refresh(spark, landing, output, as_of, percentile_error=0, database=PREVIEW_DATABASE)
+        before = row_counts(spark, output).select("table_name", F.col("row_count").alias("rows_before"))
 
-    deliver_records(payouts.where(is_new), landing, PAYOUTS)
-    rebuilt = refresh_feeds(spark, output, [PAYOUTS.name])
+        deliver_records(payouts.where(is_new), landing, PAYOUTS)
+        rebuilt = refresh_feeds(spark, output, [PAYOUTS.name])
     action = F.when(F.col("table_name").isin(rebuilt), "rebuilt").otherwise("kept").alias("action")
     counts = before.join(row_counts(spark, output), "table_name")
     return counts.select("table_name", action, "rows_before", F.col("row_count").alias("rows_after"))
@@ -127,6 +135,6 @@ def medallion_selective_refresh(
 
 def landing_to_loss_ratio(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Take unparsed, partly broken JSON lines through bronze and silver to the monthly loss ratio."""
-    landing = new_workspace(spark, "landing")
-    deliver_lines(read_archived_lines(spark, archive_dir), landing)
-    return _build(spark, landing, "json", "kpi_loss_ratio")
+    with temporary_workspace(spark, "landing") as landing:
+        deliver_lines(read_archived_lines(spark, archive_dir), landing)
+        return _build(spark, landing, "json", "kpi_loss_ratio")

@@ -17,7 +17,7 @@ from motorbook.operators.frames import union_all
 from motorbook.operators.quantiles import DEFAULT_RANK_ERROR
 from motorbook.plans.tables import BRONZE_TABLES, TABLES, with_downstream, with_upstream
 from motorbook.session import configure, in_parallel
-from motorbook.sources.feeds import FEEDS, read_archive
+from motorbook.sources.feeds import FEEDS, Feed, read_archive
 from motorbook.sources.files import Journal
 from motorbook.sources.landing import read_landing
 from motorbook.sources.warehouse import Warehouse
@@ -37,6 +37,10 @@ class Build:
     database: str | None
     number: int | None = None
 
+    def read(self, spark: SparkSession, feed: Feed, with_unknown: bool = False) -> DataFrame:
+        """A feed's raw records, from this build's input."""
+        return INPUT_READERS[self.input_format](spark, self.input_dir, feed, with_unknown)
+
 
 def full_refresh(
     spark: SparkSession,
@@ -104,6 +108,10 @@ def begin(spark: SparkSession, output_dir: str, build: Build) -> None:
     journal.append(asdict(build) | {"number": journal.length + 1, "as_of": build.as_of.isoformat()})
 
 
+def has_builds(spark: SparkSession, output_dir: str) -> bool:
+    return _builds(spark, output_dir).length > 0
+
+
 def last_build(spark: SparkSession, output_dir: str) -> Build:
     entry = _builds(spark, output_dir).last
     if not entry:
@@ -133,7 +141,7 @@ def _unfinished(warehouse: Warehouse, build: Build) -> list[str]:
 def _write_table(warehouse: Warehouse, name: str, build: Build) -> None:
     spec = TABLES[name]
     if spec.feed:
-        inputs = [INPUT_READERS[build.input_format](warehouse.spark, build.input_dir, spec.feed)]
+        inputs = [build.read(warehouse.spark, spec.feed, with_unknown=True)]
     else:
         inputs = [warehouse.read(needed) for needed in spec.inputs]
     rows = spec.build(*inputs, **{setting: getattr(build, setting) for setting in spec.settings})

@@ -1,89 +1,89 @@
-"""Ready-made quality reports over an archive."""
+"""Ready-made quality reports. `source_dir` is an archive of the feeds or the output of a build."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.operators.frames import union_all
-from motorbook.plans.book import Book
-from motorbook.plans.tables import BRONZE_TABLES, TABLES
+from motorbook.plans.book import open_book
+from motorbook.plans.tables import BRONZE_TABLES
 from motorbook.quality import flags, integrity, profiles, suspects
-from motorbook.sources.feeds import CLAIMS, CUSTOMERS, POLICIES, read_archive
+from motorbook.sources.feeds import CLAIMS, CUSTOMERS, POLICIES
 from motorbook.sources.warehouse import Warehouse
 
 
-def date_format_profile(spark: SparkSession, archive_dir: str) -> DataFrame:
+def date_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which format read each date column, how much was unreadable, and how many dates were ambiguous."""
-    return profiles.date_formats(Book.from_archive(spark, archive_dir).raw)
+    return profiles.date_formats(open_book(spark, source_dir).raw)
 
 
-def timestamp_format_profile(spark: SparkSession, archive_dir: str) -> DataFrame:
+def timestamp_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which format read the update and reading times, and how many lie after their own arrival."""
-    return profiles.time_formats(Book.from_archive(spark, archive_dir).raw)
+    return profiles.time_formats(open_book(spark, source_dir).raw)
 
 
-def value_cast_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
+def value_cast_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing against unreadable numbers and booleans, which bronze turns into the same null."""
-    return profiles.cast_audit(Book.from_archive(spark, archive_dir).raw)
+    return profiles.cast_audit(open_book(spark, source_dir).raw)
 
 
-def address_strict_validation(spark: SparkSession, archive_dir: str) -> DataFrame:
+def address_strict_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer address, flattened, with a verdict that tells malformed from incomplete."""
-    return profiles.validate_addresses(read_archive(spark, archive_dir, CUSTOMERS))
+    return profiles.validate_addresses(open_book(spark, source_dir).raw(CUSTOMERS))
 
 
-def incident_date_repair(spark: SparkSession, archive_dir: str) -> DataFrame:
+def incident_date_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims whose incident date changes when month-first dash dates are read as month and day."""
-    return profiles.incident_date_repairs(read_archive(spark, archive_dir, CLAIMS))
+    return profiles.incident_date_repairs(open_book(spark, source_dir).raw(CLAIMS))
 
 
-def dq_flag_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
+def dq_flag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """A monthly scorecard of every bronze quality flag."""
-    book = Book.from_archive(spark, archive_dir)
-    return flags.flag_summary({name: TABLES[name].build(book.raw(feed)) for feed, name in BRONZE_TABLES.items()})
+    book = open_book(spark, source_dir)
+    return flags.flag_summary({name: book.flagged(feed) for feed, name in BRONZE_TABLES.items()})
 
 
-def dq_enforced_split(spark: SparkSession, archive_dir: str) -> DataFrame:
+def dq_enforced_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store passing rows as clean and failing rows in quarantine, and count them by reason."""
-    return flags.enforce_rules(Book.from_archive(spark, archive_dir).raw, Warehouse.scratch(spark))
+    return flags.enforce_rules(open_book(spark, source_dir).raw, Warehouse.scratch(spark))
 
 
-def orphan_references(spark: SparkSession, archive_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids that match nothing in the feed that they point to, which the silver joins drop silently."""
-    return integrity.orphans(Book.from_archive(spark, archive_dir).raw)
+    return integrity.orphans(open_book(spark, source_dir).raw)
 
 
-def duplicate_key_conflicts(spark: SparkSession, archive_dir: str) -> DataFrame:
+def duplicate_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated ids, told apart into harmless redeliveries and records that contradict each other."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return union_all(integrity.key_conflicts(book.typed(feed), feed) for feed in (CUSTOMERS, POLICIES, CLAIMS))
 
 
-def customer_dedup_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
+def customer_dedup_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer ids that the deduplication merged into another id, and the policies that this strands."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return integrity.dedup_audit(book.customers, book.policies)
 
 
-def layer_reconciliation(spark: SparkSession, archive_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and money from bronze to silver: what the joins dropped and what they multiplied."""
-    book = Book.from_archive(spark, archive_dir)
+    book = open_book(spark, source_dir)
     return integrity.reconcile_layers(book.policies, book.claims, book.dimension, book.policy_facts, book.claim_facts)
 
 
-def policy_true_overlaps(spark: SparkSession, archive_dir: str) -> DataFrame:
+def policy_true_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of policies that cover the same customer's vehicle on the same days."""
-    return suspects.policy_overlaps(Book.from_archive(spark, archive_dir).latest_policies)
+    return suspects.policy_overlaps(open_book(spark, source_dir).latest_policies)
 
 
-def duplicate_payment_suspects(spark: SparkSession, archive_dir: str) -> DataFrame:
+def duplicate_payment_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments that repeat an earlier one on the same claim within a week."""
-    return suspects.repeated_payments(Book.from_archive(spark, archive_dir).payouts)
+    return suspects.repeated_payments(open_book(spark, source_dir).payouts)
 
 
-def odometer_anomalies(spark: SparkSession, archive_dir: str) -> DataFrame:
+def odometer_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policies whose odometer runs backwards or jumps, which distorts their risk score."""
-    return suspects.odometer_anomalies(Book.from_archive(spark, archive_dir).readings)
+    return suspects.odometer_anomalies(open_book(spark, source_dir).readings)
 
 
-def customer_fuzzy_matches(spark: SparkSession, archive_dir: str) -> DataFrame:
+def customer_fuzzy_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nearly equal names with the same birth date, which the exact deduplication misses."""
-    return suspects.similar_customers(Book.from_archive(spark, archive_dir).customers)
+    return suspects.similar_customers(open_book(spark, source_dir).customers)

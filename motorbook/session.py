@@ -17,17 +17,26 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SQL_DEFAULTS = {
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing costs far more than reading, so even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Let a cached batch have as many partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Fold readings into partial sessions before the shuffle, so a fleet sends sessions and not readings.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# These take effect only when the application starts.
+# For applications that `build_session` starts.
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A day of readings doesn't fit the executors' heaps, so streams keep their state on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -62,6 +71,17 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/motorbook/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared one, which is removed at the end of the block."""
+    folder = Folder(spark, new_workspace(spark, label))
+    folder.create()
+    try:
+        yield folder.path
+    finally:
+        folder.delete()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
@@ -91,3 +111,8 @@ def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
         # Wrapped once per item: threads that shared one copy of the job properties would overwrite it.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run a few independent actions at once and return their results."""
+    return in_parallel(spark, lambda action: action(), actions)

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -18,14 +19,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._folder, name)
 
-    def _matching(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
-
     def names(self, pattern: str = "*") -> list[str]:
-        return sorted(status.getPath().getName() for status in self._matching(pattern))
+        return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or [])
 
-    def count(self, pattern: str) -> int:
-        return len(self._matching(pattern))
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
 
     def create(self) -> None:
         self._files.mkdirs(self._folder)
@@ -62,11 +60,22 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self.length = self._folder.count("*.json")
-        self.last: dict = json.loads(self._folder.read_text(f"{self.length:08d}.json")) if self.length else {}
+        self.length = self._count_entries()
+        self.last: dict = json.loads(self._folder.read_text(_entry_name(self.length))) if self.length else {}
 
     def append(self, entry: dict) -> None:
         """Fails if someone else has added an entry since this journal was opened."""
-        self._folder.write_text(f"{self.length + 1:08d}.json", json.dumps(entry))
+        self._folder.write_text(_entry_name(self.length + 1), json.dumps(entry))
         self.length += 1
         self.last = entry
+
+    def _count_entries(self) -> int:
+        """By bisection, because a stream adds an entry per batch and listing them all would get slow."""
+        beyond = 1
+        while self._folder.has(_entry_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._folder.has(_entry_name(n)))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:08d}.json"

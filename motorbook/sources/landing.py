@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import is_blank
-from motorbook.functions.json_text import parse_object
+from motorbook.functions.json_text import is_plain_object, parse_object
 from motorbook.operators.frames import compute_once, free_names
 from motorbook.session import configure, in_parallel
 from motorbook.sources.feeds import FEEDS, Feed
@@ -32,32 +32,35 @@ class Drift:
     has_more_fields: bool = False
 
 
-def read_landing(spark: SparkSession, landing_dir: str, feed: Feed, drift: Drift | None = None) -> DataFrame:
-    """Read a feed's folder without losing anything.
+def read_landing(spark: SparkSession, landing_dir: str, feed: Feed, with_unknown: bool = False) -> DataFrame:
+    """A feed's landed records: its declared fields as text, and `landed_at`, which defaults to the file's time.
 
-    Undeclared fields become further text columns. A line that isn't one JSON object gives a record of nulls,
-    with its text in `corrupt_record`. Finding out which of these columns are needed takes a pass over the
-    files; give `drift` to skip it.
+    A line that isn't one JSON object gives a record of nulls. `with_unknown` loses nothing, at the price of a
+    quick pass over the files: undeclared fields become further text columns, and the text of broken lines is
+    kept in `corrupt_record`.
     """
     lines = _non_blank(configure(spark).read.text(f"{landing_dir}/{feed.name}", lineSep="\n"))
-    return _records(lines, feed, drift or _find_drift(lines, feed))
+    return _records(lines, feed, _find_drift(lines, feed) if with_unknown else Drift())
 
 
 def stream_landing(
-    spark: SparkSession, landing_dir: str, feed: Feed, max_files_per_batch: int | None = None
+    spark: SparkSession, landing_dir: str, feed: Feed, file_format: str = "json", max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a feed's folder as a stream of records with the declared fields and `landed_at`."""
-    reader = configure(spark).readStream
+    """Follow a feed's folder of "json" lines or "parquet" files as a stream of records with the declared schema."""
+    reader, path = configure(spark).readStream, f"{landing_dir}/{feed.name}"
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _records(_non_blank(reader.text(f"{landing_dir}/{feed.name}", lineSep="\n")), feed, Drift())
+    if file_format == "json":
+        return _records(_non_blank(reader.text(path, lineSep="\n")), feed, Drift())
+    return reader.load(path, file_format, feed.schema)
 
 
-def deliver_records(records: DataFrame, landing_dir: str, feed: Feed) -> None:
+def deliver_records(records: DataFrame, landing_dir: str, feed: Feed, file_format: str = "json") -> None:
     """Add archived records to a feed's landing folder as new files, with their original `landed_at`."""
-    # The JSON writer's own timestamp format would drop microseconds.
-    stamped = records.withColumn("landed_at", F.col("landed_at").cast("string"))
-    stamped.write.mode("append").json(f"{landing_dir}/{feed.name}")
+    if file_format == "json":
+        # The JSON writer's own timestamp format would drop microseconds.
+        records = records.withColumn("landed_at", F.col("landed_at").cast("string"))
+    records.write.save(f"{landing_dir}/{feed.name}", file_format, "append")
 
 
 def deliver_lines(lines: DataFrame, landing_dir: str) -> None:
@@ -77,10 +80,11 @@ def _non_blank(files: DataFrame) -> DataFrame:
 
 
 def _find_drift(lines: DataFrame, feed: Feed) -> Drift:
+    known = [*feed.fields, "landed_at"]
     # A null name stands for a corrupt line, and sorts first.
-    undeclared = F.array_except(F.json_object_keys("line"), F.lit([*feed.fields, "landed_at"]))
+    undeclared = F.array_except(F.json_object_keys("line"), F.lit(known))
     names = F.when(parse_object("line", [feed.key]).isNull(), F.array(F.lit(None))).otherwise(undeclared)
-    counts = lines.select(F.explode(names).alias("name")).groupBy("name").count()
+    counts = lines.where(~is_plain_object("line", known)).select(F.explode(names).alias("name")).groupBy("name").count()
     commonest = counts.orderBy(F.col("name").isNotNull(), F.desc("count"), "name").take(MAX_EXTRA_COLUMNS + 2)
     extra = [row["name"] for row in commonest if row["name"] is not None]
     return Drift(sorted(extra[:MAX_EXTRA_COLUMNS]), len(extra) < len(commonest), len(extra) > MAX_EXTRA_COLUMNS)

@@ -10,19 +10,22 @@ holds the id of the batch that made it, which lets a replayed batch be recognise
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from motorbook.operators.frames import select_named
-from motorbook.session import cached, new_workspace
+from motorbook.operators.frames import select_named, union_all
+from motorbook.session import new_workspace
+from motorbook.sources.catalog import publish
 from motorbook.sources.files import Folder, Journal
 
 _PART = "table_part"
+_BATCH = "batch "
 
 
 @dataclass(frozen=True)
@@ -30,19 +33,26 @@ class Warehouse:
     """A folder of tables. With a `database`, they are also published in Spark's catalog with their comments.
 
     `buckets` is the number of partitions of tables that are updated by key. A batch rewrites only the buckets
-    that it touches; a bucket may be of any size, since many tasks write it.
+    that it touches; a bucket may be of any size, since many tasks write it. Whenever `batches_per_folder`
+    batches have been appended to a table, their small files are rewritten into one folder.
     """
 
     spark: SparkSession
     root: str
     database: str | None = None
     buckets: int = 8
+    batches_per_folder: int = 100
+    # Per table, the folders that were written through this object. No others are ever removed.
+    own_folders: dict[str, set[str]] = field(default_factory=lambda: defaultdict(set), init=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the session's shared folder."""
         return cls(spark, new_workspace(spark, "warehouse"))
 
+    def folder(self, path: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{path}")
+
     def table(self, name: str, comment: str = "", partition_by: str | None = None) -> "Table":
         """Open a table as it is now. `partition_by` is a SQL expression with few, never null, values."""
         return Table(self, name, comment, partition_by)
@@ -50,9 +60,20 @@ class Warehouse:
     def keyed_table(self, name: str, key: str, comment: str = "") -> "Table":
         return self.table(name, comment, f"pmod(xxhash64({key}), {self.buckets})")
 
+    def tables(self) -> list["Table"]:
+        """All complete tables."""
+        return [table for table in map(self.table, self.folder("").names("[!_]*")) if table.exists]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def unused_folders(self) -> list[str]:
+        """Replaced versions and unfinished writes. They are safe to remove while no job is running."""
+        used = {"/".join(path.split("/")[:2]) for table in self.tables() for path in table.folders.values()}
+        names = self.folder("").names("[!_]*")
+        written = [f"{name}/{write}" for name in names for write in self.folder(name).names("write-*")]
+        return [f"{self.root}/{path}" for path in written if path not in used]
+
     def route(
         self, rows: DataFrame, to: Column, tables: Mapping["Table", Sequence[str]], batch_id: int | None = None
     ) -> None:
@@ -65,15 +86,19 @@ class Warehouse:
             return
         written = self.write_parts(rows.withColumn(_PART, to), _fresh(pending[0].name))
         for table in pending:
-            kept = {} if batch_id is None else table.folders
-            added = {f"batch {batch_id}": written[table.name]} if table.name in written else {}
+            kept, label = ({}, "all") if batch_id is None else (table.folders, f"{_BATCH}{batch_id}")
+            added = {label: written[table.name]} if table.name in written else {}
             table.commit(select_named(rows, tables[table]).schema, kept | added, batch_id)
+            table.merge_small_batches()
 
     def write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows that carry their partition's label, and return each label's folder."""
         rows.write.partitionBy(_PART).parquet(f"{self.root}/{folder}")
-        names = Folder(self.spark, f"{self.root}/{folder}").names(f"{_PART}=*")
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in self.folder(folder).names(f"{_PART}=*")}
+
+
+# Merges one batch of rows, with its id, into a warehouse.
+BatchJob = Callable[[Warehouse, DataFrame, int], None]
 
 
 class Table:
@@ -84,7 +109,7 @@ class Table:
         self._warehouse = warehouse
         self._journal = Journal(warehouse.spark, f"{warehouse.root}/{name}/_journal")
         self._partition_by = partition_by
-        self._made_here: set[str] = set()
+        self._own_folders = warehouse.own_folders[name]
         self.comment = comment or self._journal.last.get("comment", "")
 
     @property
@@ -116,7 +141,7 @@ class Table:
         labels = [label for label in self.folders if partitions is None or label in partitions]
         schema = StructType.fromJson(self._journal.last["schema"])
         if not labels:
-            return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+            return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
         return spark.read.schema(schema).parquet(*[f"{root}/{self.folders[label]}" for label in labels])
 
     def replace(self, rows: DataFrame, build: int | None = None) -> None:
@@ -125,29 +150,36 @@ class Table:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows, unless this batch was added before."""
         if not self.has_batch(batch_id):
-            self.commit(rows.schema, self.folders | {f"batch {batch_id}": self._write(rows)}, batch_id)
+            self.commit(rows.schema, self.folders | {f"{_BATCH}{batch_id}": self._write(rows)}, batch_id)
+            self.merge_small_batches()
+
+    def merge_small_batches(self) -> None:
+        """Rewrite the latest appended batches as one folder, if there are enough. A row is rewritten only once."""
+        batches = [label for label in self.folders if label.startswith(_BATCH)]
+        if len(batches) >= self._warehouse.batches_per_folder:
+            rows = self.read(batches).hint("rebalance")
+            kept = {label: folder for label, folder in self.folders.items() if label not in batches}
+            self.commit(rows.schema, kept | {f"through {self.last_batch}": self._write(rows)}, self.last_batch)
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream through Spark's file sink, which keeps its own record of batches."""
         folder = f"{self.name}/stream"
         if not self.exists:
-            Folder(self._warehouse.spark, f"{self._warehouse.root}/{folder}").create()
+            self._warehouse.folder(folder).create()
             self.commit(rows.schema, {"stream": folder}, None)
         elif self.folders != {"stream": folder}:
             raise ValueError(f"Table {self.name} is written by a batch job; give the stream its own warehouse.")
         return rows.writeStream.format("parquet").option("path", f"{self._warehouse.root}/{folder}")
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Rewrite the partitions that `changes` touch as `combine` of their stored rows plus the changes."""
-        if self.has_batch(batch_id):
-            return
-        if not self.exists:
-            self.replace_partitions(combine(changes), (), batch_id)
-            return
-        with cached(changes):
+        """Rewrite the partitions that `changes` touch as `combine` of their stored rows plus the changes.
+
+        The changes are read twice, so cache them if their keys are costly to compute.
+        """
+        if not self.has_batch(batch_id):
             touched = self.partitions_touched_by(changes)
-            rows = self.read(touched).unionByName(changes, allowMissingColumns=True)
-            self.replace_partitions(combine(rows), touched, batch_id)
+            stored = [self.read(touched)] if self.exists else []
+            self.replace_partitions(combine(union_all([*stored, changes])), touched, batch_id)
 
     def partitions_touched_by(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong in; all of them if the table is stored in another layout."""
@@ -159,7 +191,7 @@ class Table:
         """Let `rows` take the place of the given partitions; the files of all others stay as they are."""
         labelled = rows.withColumn(_PART, self._label()).hint("rebalance", _PART)
         written = self._warehouse.write_parts(labelled, _fresh(self.name))
-        self._made_here.update(written.values())
+        self._own_folders.update(written.values())
         kept = {label: folder for label, folder in self.folders.items() if label not in partitions}
         if kept.keys() & written.keys():
             raise ValueError(f"Rows for {self.name} fall outside the partitions that they are to replace.")
@@ -167,15 +199,24 @@ class Table:
 
     def commit(self, schema: StructType, folders: dict[str, str], batch_id: int | None, **details) -> None:
         """Switch the table to these folders."""
-        still_read = {*self.folders.values(), *folders.values()}
+        warehouse, still_read = self._warehouse, {*self.folders.values(), *folders.values()}
         entry = {"comment": self.comment, "schema": schema.jsonValue(), "batch_id": batch_id, "folders": folders}
         self._journal.append(entry | details)
-        if self._warehouse.database and folders:
-            self._publish(schema)
+        if warehouse.database:
+            location = self._location()
+            publish(warehouse.spark, warehouse.database, warehouse.root, self.name, location, schema, self.comment)
         # The version just replaced stays for readers that are under way, and so does all that other runs wrote.
-        for folder in self._made_here - still_read:
-            Folder(self._warehouse.spark, f"{self._warehouse.root}/{folder}").delete()
-        self._made_here &= still_read
+        for folder in self._own_folders - still_read:
+            warehouse.folder(folder).delete()
+        self._own_folders &= still_read
+
+    def _location(self) -> str:
+        """One path, or a pattern of paths, that holds exactly the table's rows."""
+        folders = list(self.folders.values())
+        if not folders:
+            folders = [f"{self.name}/empty"]
+            self._warehouse.folder(folders[0]).create()
+        return f"{self._warehouse.root}/" + (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
 
     def _label(self) -> Column:
         return F.expr(self._partition_by).cast("string")
@@ -183,21 +224,9 @@ class Table:
     def _write(self, rows: DataFrame) -> str:
         folder = _fresh(self.name)
         rows.write.parquet(f"{self._warehouse.root}/{folder}")
-        self._made_here.add(folder)
+        self._own_folders.add(folder)
         return folder
 
-    def _publish(self, schema: StructType) -> None:
-        """Point an external catalog table at the current folders. Dropping such a table removes no files."""
-        spark, name = self._warehouse.spark, f"{self._warehouse.database}.{self.name}"
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self._warehouse.database])
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog already has a {name} that doesn't belong to a warehouse.")
-            spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-        folders = list(self.folders.values())
-        location = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        spark.catalog.createTable(name, f"{self._warehouse.root}/{location}", "parquet", schema, self.comment)
-
 
 def _fresh(table: str) -> str:
-    return f"{table}/{uuid.uuid4().hex[:16]}"
+    return f"{table}/write-{uuid.uuid4().hex[:16]}"

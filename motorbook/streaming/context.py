@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from motorbook.sources.feeds import Feed
 from motorbook.sources.files import Folder
 from motorbook.sources.landing import stream_landing
-from motorbook.sources.warehouse import Warehouse
+from motorbook.sources.warehouse import BatchJob, Warehouse
 
 # Files are picked up in the order in which they landed, give or take this many hours. Watermarks allow for it.
 LANDING_DISORDER_HOURS = 1
@@ -29,6 +29,7 @@ class StreamContext:
     warehouse: Warehouse
     interval: str | None = None
     max_files_per_batch: int | None = None
+    file_format: str = "json"
 
     @property
     def spark(self) -> SparkSession:
@@ -36,13 +37,13 @@ class StreamContext:
 
     def records(self, feed: Feed) -> DataFrame:
         """The feed's raw records, as a stream."""
-        return stream_landing(self.spark, self.landing_dir, feed, self.max_files_per_batch)
+        return stream_landing(self.spark, self.landing_dir, feed, self.file_format, self.max_files_per_batch)
 
     def append(self, rows: DataFrame, table: str, comment: str) -> StreamingQuery:
         """Start appending a stream to a table."""
         return self._start(self.warehouse.table(table, comment).append_stream(rows), table)
 
-    def each_batch(self, rows: DataFrame, name: str, merge: Callable[[Warehouse, DataFrame, int], None]) -> StreamingQuery:
+    def each_batch(self, rows: DataFrame, name: str, merge: BatchJob) -> StreamingQuery:
         """Start giving each batch of a stream to an incremental job, which must ignore a batch id it has had."""
         writer = rows.writeStream.foreachBatch(lambda batch, batch_id: merge(self.warehouse, batch, batch_id))
         return self._start(writer, name)
@@ -59,7 +60,7 @@ class StreamContext:
 
     def end_input(self) -> None:
         """Declare that no more files will land, as at the end of a backfill. Any that do land count as late."""
-        if not self._end_folder.count("end"):
+        if not self._end_folder.has("end"):
             self._end_folder.write_text("end", "No more files will land.")
 
     @property

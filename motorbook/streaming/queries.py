@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from motorbook.incremental.upserts import upsert_policies
 from motorbook.layers.rollups import RISK_COLUMNS
 from motorbook.operators.frames import union_all
-from motorbook.session import new_workspace
+from motorbook.session import temporary_workspace
 from motorbook.sources.feeds import CLAIMS, PAYOUTS, POLICIES, TELEMATICS, Feed, read_archive
 from motorbook.sources.landing import deliver_records
 from motorbook.sources.warehouse import Warehouse
@@ -19,34 +19,41 @@ from motorbook.streaming.context import StreamContext, StreamJob, run
 DELIVERIES = 3
 
 
-def replay(job: StreamJob, feeds: Mapping[Feed, DataFrame], warehouse: Warehouse, deliveries: int = DELIVERIES) -> None:
+def replay(
+    job: StreamJob,
+    feeds: Mapping[Feed, DataFrame],
+    warehouse: Warehouse,
+    deliveries: int = DELIVERIES,
+    file_format: str = "parquet",
+) -> None:
     """Land archived records again, oldest first, in deliveries of about equal size.
 
     The job is started after each delivery and stops when it has caught up, so it resumes from its saved
     progress every time. The last delivery ends the input, which closes all open windows.
     """
-    context = StreamContext(new_workspace(warehouse.spark, "landing"), warehouse)
     landed = union_all(records.select(F.unix_seconds("landed_at").alias("second")) for records in feeds.values())
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = [F.timestamp_seconds(F.lit(int(cut))) for cut in sorted(set(landed.approxQuantile("second", shares, 0.01)))]
-    after = [F.lit(True)] + [F.col("landed_at") > cut for cut in cuts] + [F.lit(False)]
-    for number in range(len(cuts) + 1):
-        for feed, records in feeds.items():
-            deliver_records(records.where(after[number] & ~after[number + 1]), context.landing_dir, feed)
-        if number == len(cuts):
-            context.end_input()
-        run(job, context)
-
-
-def _replay_feed(spark: SparkSession, archive_dir: str, job: StreamJob, feed: Feed) -> Warehouse:
+    cuts = sorted(set(landed.approxQuantile("second", [number / deliveries for number in range(1, deliveries)], 0.01)))
+    after = [F.lit(True), *[F.col("landed_at") > F.timestamp_seconds(F.lit(int(cut))) for cut in cuts], F.lit(False)]
+    with temporary_workspace(warehouse.spark, "landing") as landing:
+        context = StreamContext(landing, warehouse, file_format=file_format)
+        for number in range(len(cuts) + 1):
+            for feed, records in feeds.items():
+                deliver_records(records.where(after[number] & ~after[number + 1]), landing, feed, file_format)
+            if number == len(cuts):
+                context.end_input()
+            run(job, context)
+
+
+def _replay_feed(spark: SparkSession, archive_dir: str, job: StreamJob, feed: Feed, **options) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    replay(job, {feed: read_archive(spark, archive_dir, feed)}, warehouse)
+    replay(job, {feed: read_archive(spark, archive_dir, feed)}, warehouse, **options)
     return warehouse
 
 
 def stream_bronze_telematics(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The bronze table of readings, ingested as a stream exactly once across restarts."""
-    return _replay_feed(spark, archive_dir, telematics.ingest_readings, TELEMATICS).read("bronze_iot_telematics")
+    warehouse = _replay_feed(spark, archive_dir, telematics.ingest_readings, TELEMATICS, file_format="json")
+    return warehouse.read("bronze_iot_telematics")
 
 
 def stream_telematics_dedup(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -79,7 +86,7 @@ def stream_policy_risk(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def stream_bronze_claims(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The bronze table of claims, ingested as a stream with the duplicate flag kept right."""
-    return _replay_feed(spark, archive_dir, claims.ingest_claims, CLAIMS).read("bronze_claims")
+    return _replay_feed(spark, archive_dir, claims.ingest_claims, CLAIMS, file_format="json").read("bronze_claims")
 
 
 def stream_claim_validation(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -93,6 +100,7 @@ def stream_claim_validation(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def stream_claim_payout_match(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every claim record with the payments that landed from thirty days before to sixty days after it."""
-    feeds, warehouse = {feed: read_archive(spark, archive_dir, feed) for feed in (CLAIMS, PAYOUTS)}, Warehouse.scratch(spark)
+    warehouse = Warehouse.scratch(spark)
+    feeds = {feed: read_archive(spark, archive_dir, feed) for feed in (CLAIMS, PAYOUTS)}
     replay(partial(claims.match_payouts, busy_ids=claims.busy_claim_ids(*feeds.values())), feeds, warehouse)
     return warehouse.read(claims.MATCH_TABLE)

@@ -16,6 +16,7 @@ from motorbook.incremental.facts import update_policy_risk
 from motorbook.layers import bronze
 from motorbook.operators.frames import compute_once, union_all
 from motorbook.plans.tables import TABLES
+from motorbook.session import cached
 from motorbook.sources.feeds import TELEMATICS
 from motorbook.sources.warehouse import Warehouse
 from motorbook.streaming.context import LANDING_DISORDER_HOURS, StreamContext
@@ -51,12 +52,13 @@ def raise_alerts(context: StreamContext) -> list[StreamingQuery]:
     """Append to `harsh_driving_alerts` each sliding half hour with three harsh events, once it is final."""
     harsh = _accepted(context).where(F.col("hard_braking_event") | is_speeding())
     braking, speeding = F.col("hard_braking_count"), F.col("speeding_events_count")
+    bounds = [F.col("window")[bound].alias(f"window_{bound}") for bound in ("start", "end")]
     alerts = (
         _distinct(union_all([harsh, context.end_marker("timestamp")]))
         .groupBy("policy_id", F.window("timestamp", ALERT_WINDOW, ALERT_SLIDE))
         .agg(*harsh_event_counts())
         .where(braking + speeding >= ALERT_EVENTS)
-        .select("policy_id", *[F.col("window")[end].alias(f"window_{end}") for end in ("start", "end")], braking, speeding)
+        .select("policy_id", *bounds, braking, speeding)
     )
     return _append_with_rejects(context, alerts, "harsh_driving_alerts", "Half hours with repeated harsh driving")
 
@@ -85,7 +87,8 @@ def track_hourly_driving(context: StreamContext, partition_unit: str = "day") ->
     def merge(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
         partition = f"unix_date(date(date_trunc('{partition_unit}', hour_start)))"
         table = warehouse.table("hourly_driving", "Speeds and harsh events per policy and clock hour", partition)
-        table.upsert(_hourly_totals(bronze.type_readings(raw)), _merge_hours, batch_id)
+        with cached(_hourly_totals(bronze.type_readings(raw))) as totals:
+            table.upsert(totals, _merge_hours, batch_id)
 
     return [context.each_batch(context.records(TELEMATICS), "hourly_driving", merge)]
 

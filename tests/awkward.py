@@ -63,7 +63,8 @@ class _Draw(random.Random):
         return self.mostly(f"{prefix}{number}", (None, "", f" {prefix}1", f"{prefix.lower()}2", f"{prefix}-unknown"))
 
     def day(self) -> date:
-        return date(2025, 12, 31) - timedelta(self.choice((0, 31, 61, 365, 400, 700)) + self.choice((-30, -1, 0, 0, 1, 7, 8)))
+        days_back = self.choice((0, 31, 61, 365, 400, 700)) + self.choice((-30, -1, 0, 0, 1, 7, 8))
+        return date(2025, 12, 31) - timedelta(days_back)
 
     def date_text(self) -> str | None:
         return self.mostly(self.day().strftime(self.choice(DATE_STYLES)), BAD_DATES)
