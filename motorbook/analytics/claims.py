@@ -17,6 +17,9 @@ AGE_BAND_CEILINGS = {"0-30": 30, "31-60": 60, "61-365": 365}
 OLDEST_AGE_BAND = "366+"
 # Sums of doubles aren't exact, so a limit counts as passed only by more than half a cent.
 BREACH_MARGIN = 0.005
+# A day is a surge if its claims exceed the mean of so many days before it by so many standard deviations.
+SURGE_BASELINE_DAYS = 28
+SURGE_DEVIATIONS = 5
 
 
 def with_policy(claims: DataFrame, latest_policies: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
@@ -100,6 +103,24 @@ def largest_claims(latest_claims: DataFrame, latest_policies: DataFrame, count:
     return compared.select(*keys, "position", "claim_id", "policy_id", "claim_amount", share)
 
 
+def surge_days(latest_claims: DataFrame) -> DataFrame:
+    """The days on which a type of incident was far more common than in the weeks before, as after a storm.
+
+    Independent incidents vary by about the root of their mean; 1 is added so that a few claims of a rare type
+    don't count as an event.
+    """
+    days = (
+        latest_claims.where(present("incident_date"))
+        .groupBy(F.trim("claim_type").alias("claim_type"), "incident_date")
+        .agg(F.count("*").alias("claim_count"), or_zero(F.sum(if_positive("claim_amount"))).alias("claimed_amount"))
+    )
+    timeline = Window.partitionBy("claim_type").orderBy(F.unix_date("incident_date"))
+    usual = or_zero(F.sum("claim_count").over(timeline.rangeBetween(-SURGE_BASELINE_DAYS, -1))) / SURGE_BASELINE_DAYS
+    deviations = (F.col("claim_count") - usual) / F.sqrt(usual + 1)
+    compared = days.withColumns({"usual_count": usual, "deviations": deviations})
+    return compared.where(F.col("deviations") > SURGE_DEVIATIONS)
+
+
 def audit_sample(latest_claims: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """Draw exactly one in `one_in` claims, at least one, from each combination of claim type and status.
 

@@ -4,17 +4,15 @@ One fleet policy may send a large share of all readings. So readings are reduced
 days or months before anything orders or joins them by policy.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions import rules
-from motorbook.functions.common import is_finite, month_start, or_zero, present, ratio_or_zero, unless_negative
+from motorbook.functions.common import is_finite, month_start, present, sum_where, unless_negative
 from motorbook.layers.bronze import timed_readings
-from motorbook.layers.rollups import driving_totals, policy_risk, with_risk
 from motorbook.operators.frames import fill_zeros
 from motorbook.operators.intervals import number_runs
 from motorbook.operators.joins import lookup
-from motorbook.operators.ordered import with_position
 from motorbook.sources.feeds import TELEMATICS
 
 TRIP_GAP_MINUTES = 30
@@ -79,20 +77,6 @@ def trips(readings: DataFrame, gap_minutes: int = TRIP_GAP_MINUTES) -> DataFrame
     )
 
 
-def risk_migration(readings: DataFrame) -> DataFrame:
-    """How many policies moved from each risk category to each other, scoring every month on its own."""
-    dated = timed_readings(readings).withColumn("risk_month", month_start("timestamp"))
-    scored = with_risk(driving_totals(dated, ["policy_id", "risk_month"]))
-    by_month = Window.partitionBy("policy_id").orderBy("risk_month")
-    follows = F.add_months(F.lag("risk_month").over(by_month), 1) == F.col("risk_month")
-    moves = scored.select(
-        "risk_month",
-        F.when(follows, F.lag("risk_category").over(by_month)).otherwise("NONE").alias("from_category"),
-        F.col("risk_category").alias("to_category"),
-    )
-    return moves.groupBy(*moves.columns).agg(F.count("*").alias("policy_count"))
-
-
 def driving_days(readings: DataFrame) -> DataFrame:
     """One row per policy and `day` with readings."""
     return (
@@ -145,8 +129,8 @@ def uncovered_driving(latest_policies: DataFrame, readings: DataFrame) -> DataFr
         .groupBy("policy_id")
         .agg(
             F.sum("reading_count").alias("moving_readings"),
-            or_zero(F.sum(F.when(is_early, F.col("reading_count")))).alias("readings_before_start"),
-            or_zero(F.sum(F.when(is_late, F.col("reading_count")))).alias("readings_after_end"),
+            sum_where(is_early, "reading_count").alias("readings_before_start"),
+            sum_where(is_late, "reading_count").alias("readings_after_end"),
             F.count_if(is_early | is_late).alias("uncovered_days"),
             F.max(F.when(is_early | is_late, F.col("last_reading"))).alias("last_uncovered_at"),
         )
@@ -154,25 +138,6 @@ def uncovered_driving(latest_policies: DataFrame, readings: DataFrame) -> DataFr
     )
 
 
-def risk_score_lift(latest_policies: DataFrame, latest_claims: DataFrame, readings: DataFrame) -> DataFrame:
-    """Claim frequency per decile of the risk score, relative to that of all policies that were driven."""
-    insured = policy_risk(readings).join(latest_policies, "policy_id", "left_semi")
-    driven = insured.where(F.col("total_miles_driven") > 0)
-    claimed = driven.join(latest_claims.groupBy("policy_id").count(), "policy_id", "left")
-    ranked = with_position(claimed.select("policy_id", "risk_score", "count"), [], ["risk_score", "policy_id"])
-    decile = (F.expr("10 * (position - 1) DIV group_size") + 1).cast("int").alias("decile")
-    deciles = ranked.groupBy("group_size", decile).agg(
-        F.count("*").alias("policy_count"),
-        F.min("risk_score").alias("min_score"),
-        F.max("risk_score").alias("max_score"),
-        or_zero(F.sum("count")).alias("claim_count"),
-    )
-    rate = ratio_or_zero("claim_count", "policy_count", 1000)
-    overall_rate = F.sum("claim_count").over(Window.partitionBy("group_size")) / F.col("group_size") * 1000
-    rated = deciles.withColumns({"claims_per_1000_policies": rate, "lift": ratio_or_zero(rate, overall_rate)})
-    return rated.drop("group_size")
-
-
 def speed_quantiles(latest_policies: DataFrame, readings: DataFrame) -> DataFrame:
     """Sketched percentiles of the speed per month and policy type."""
     speeds = (

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorbook.functions import rules
@@ -72,15 +72,14 @@ def earning_terms(latest_policies: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def earned_loss_ratio(latest_policies: DataFrame, latest_claims: DataFrame, as_of: date) -> DataFrame:
-    """Incurred claims over earned premium per month and policy type; each covered day earns an equal share.
+def earned_by_month(terms: DataFrame) -> DataFrame:
+    """Spread `earning_terms` over their months, as rows of `policy_days` and `earned_premium` to be summed.
 
-    Policies with the same type and dates are added up before they are spread over their months.
+    Policies with the same type and dates are added up first.
     """
-    terms = earning_terms(latest_policies, as_of)
     start, last, month = F.col("start_date"), F.col("last_day"), F.col("earned_month")
     days = F.datediff(F.least(last, F.last_day(month)), F.greatest(start, month)) + 1
-    earned = (
+    return (
         terms.groupBy("policy_type", start, last)
         .agg(F.count("*").alias("policies"), F.sum("daily_premium").alias("daily_premium"))
         .withColumn("earned_month", F.explode(F.sequence(month_start(start), last, F.expr("INTERVAL 1 MONTH"))))
@@ -91,6 +90,24 @@ def earned_loss_ratio(latest_policies: DataFrame, latest_claims: DataFrame, as_o
             (days * F.col("daily_premium")).alias("earned_premium"),
         )
     )
+
+
+def unearned_premium(latest_policies: DataFrame, as_of: date) -> DataFrame:
+    """Per month and policy type: premium written, premium earned, and what is held for cover still to be given."""
+    terms = earning_terms(latest_policies, as_of)
+    written = terms.select(
+        month_start("start_date").alias("month"), "policy_type", F.col("premium_amount").alias("written_premium")
+    )
+    movements = union_all([written, earned_by_month(terms).withColumnRenamed("earned_month", "month")])
+    months = movements.groupBy("month", "policy_type").agg(*_sums("written_premium", "earned_premium"))
+    change = F.col("written_premium") - F.col("earned_premium")
+    return months.withColumn("unearned_premium", F.sum(change).over(Window.partitionBy("policy_type").orderBy("month")))
+
+
+def earned_loss_ratio(latest_policies: DataFrame, latest_claims: DataFrame, as_of: date) -> DataFrame:
+    """Incurred claims over earned premium per month and policy type; each covered day earns an equal share."""
+    terms = earning_terms(latest_policies, as_of)
+    start, last = F.col("start_date"), F.col("last_day")
     payable = latest_claims.where((F.col("claim_amount") > 0) & ~rules.is_denied())
     incurred = (
         lookup(payable, terms.select("policy_id", "policy_type", start, last), ["policy_id"], "inner")
@@ -98,7 +115,7 @@ def earned_loss_ratio(latest_policies: DataFrame, latest_claims: DataFrame, as_o
         .groupBy(month_start("incident_date").alias("earned_month"), "policy_type")
         .agg(F.sum("claim_amount").alias("incurred"))
     )
-    cells = union_all([earned, incurred]).groupBy(month, "policy_type")
+    cells = union_all([earned_by_month(terms), incurred]).groupBy("earned_month", "policy_type")
     totals = cells.agg(*_sums("policy_days", "earned_premium", "incurred"))
     return totals.withColumn("loss_ratio_percentage", ratio_or_zero("incurred", "earned_premium", 100))
 

@@ -1,4 +1,4 @@
-"""The policy book over time: what is in force, where cover lapsed, what was renewed, and what is cheap."""
+"""The policy book over time: what is in force, where cover lapsed, what was renewed or amended, and what is cheap."""
 
 from datetime import date
 
@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorbook.functions import rules
-from motorbook.functions.common import month_start, present
+from motorbook.functions.common import month_start, names_where, present
 from motorbook.layers.gold import premium_quartiles
+from motorbook.operators.dedup import keep_latest
 from motorbook.operators.intervals import number_runs
 from motorbook.operators.joins import lookup
+from motorbook.operators.ordered import has_large_group, with_next_value
 from motorbook.operators.quantiles import DEFAULT_RANK_ERROR
+from motorbook.sources.feeds import POLICIES
 
 INSURED_VEHICLE = ("customer_id", "vehicle_id")
 RENEWAL_GRACE_DAYS = 30
+AMENDED_TERMS = ("premium_amount", "end_date")
 # The day number that stands for an open end; 9999-12-31 can't, because senders use it as a real date.
 _NEVER = 10**9
 
@@ -101,3 +105,22 @@ def renewal_retention(latest_policies: DataFrame, as_of: date, grace_days: int =
             (F.sum(F.when(is_priced, new)) / F.sum(F.when(is_priced, old))).alias("premium_ratio"),
         )
     )
+
+
+def amendments(policies: DataFrame) -> DataFrame:
+    """Each delivery that changed a policy: when it landed, what it changed, and the premium and end before and after.
+
+    Of deliveries that landed together, the one counts that `latest_policies` would keep.
+    """
+    delivered = policies.where(present("policy_id")).withColumn("delivery", F.col("landed_at"))
+    versions = keep_latest(delivered, ["policy_id", "delivery"], "landed_at", POLICIES.attributes)
+    packed = versions.select("policy_id", F.struct("landed_at", *POLICIES.attributes).alias("old"))
+    steps = with_next_value(packed, ["policy_id"], ["old"], "new", has_large_group(delivered, ["policy_id"]))
+    old, new = F.col("old"), F.col("new")
+    changes = steps.where(new.isNotNull()).select(
+        "policy_id",
+        new["landed_at"].alias("amended_at"),
+        names_where({name: ~old[name].eqNullSafe(new[name]) for name in POLICIES.attributes}).alias("changed_columns"),
+        *[F.col(side)[name].alias(f"{side}_{name}") for name in AMENDED_TERMS for side in ("old", "new")],
+    )
+    return changes.where(F.col("changed_columns") != "")

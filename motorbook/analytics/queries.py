@@ -4,7 +4,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorbook.analytics import claims, customers, driving, finance, portfolio, reserving
+from motorbook.analytics import claims, customers, driving, finance, portfolio, reserving, risk
 from motorbook.functions.common import present
 from motorbook.layers import gold, rollups
 from motorbook.plans.book import YEAR_END, open_book
@@ -45,6 +45,11 @@ def largest_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     return claims.largest_claims(book.latest_claims, book.latest_policies)
 
 
+def claim_surge_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which one type of claim surged, as after a storm."""
+    return claims.surge_days(open_book(spark, source_dir).latest_claims)
+
+
 def claim_audit_sample(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable stratified sample of one in twenty claims, with weights."""
     return claims.audit_sample(open_book(spark, source_dir).latest_claims, seed=seed)
@@ -61,6 +66,17 @@ def chain_ladder_reserves(spark: SparkSession, source_dir: str, as_of: date = YE
     return reserving.chain_ladder(paid_development_triangle(spark, source_dir, as_of))
 
 
+def cape_cod_reserves(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Each accident quarter's reserve from its earned premium, as a steadier check on the chain ladder."""
+    terms = finance.earning_terms(open_book(spark, source_dir).latest_policies, as_of)
+    return reserving.cape_cod(chain_ladder_reserves(spark, source_dir, as_of), finance.earned_by_month(terms))
+
+
+def unearned_premium_reserve(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Written, earned and not yet earned premium per month and policy type."""
+    return finance.unearned_premium(open_book(spark, source_dir).latest_policies, as_of)
+
+
 def monthly_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly premiums and claims on a gapless calendar, with a trailing twelve-month loss ratio."""
     book = open_book(spark, source_dir)
@@ -108,6 +124,11 @@ def renewal_retention(spark: SparkSession, source_dir: str, as_of: date = YEAR_E
     return portfolio.renewal_retention(open_book(spark, source_dir).latest_policies, as_of)
 
 
+def policy_amendments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit trail of policies: every delivery that changed one, and what it changed."""
+    return portfolio.amendments(open_book(spark, source_dir).policies)
+
+
 def telematics_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Miles, hard braking and speeding per reported policy id, known or not."""
     return driving.telematics_rollup(open_book(spark, source_dir).readings)
@@ -120,7 +141,7 @@ def telematics_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_risk_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """How policies move between risk categories from one month to the next."""
-    return driving.risk_migration(open_book(spark, source_dir).readings)
+    return risk.risk_migration(open_book(spark, source_dir).readings)
 
 
 def pre_incident_driving(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,7 +160,12 @@ def uncovered_driving(spark: SparkSession, source_dir: str) -> DataFrame:
 def risk_score_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the risk score predicts claims: claim frequency per score decile."""
     book = open_book(spark, source_dir)
-    return driving.risk_score_lift(book.latest_policies, book.latest_claims, book.readings)
+    return risk.risk_score_lift(book.latest_policies, book.latest_claims, book.readings)
+
+
+def credible_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Risk scores over believable miles, drawn toward the book's average where those are few."""
+    return risk.credible_scores(open_book(spark, source_dir).readings)
 
 
 def approx_speed_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,3 +68,29 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
         (paid * factor).alias("ultimate"),
         (paid * (factor - 1)).alias("reserve"),
     )
+
+
+def cape_cod(ladder: DataFrame, earned: DataFrame) -> DataFrame:
+    """Reserves that rest on earned premium, for a `chain_ladder` and the rows of `finance.earned_by_month`.
+
+    The chain ladder multiplies a young quarter's few payments by a large factor, so luck moves it a lot. This
+    method (Stanard and Bühlmann) instead applies the whole book's loss ratio to the share of each quarter's
+    premium whose claims are yet to be paid.
+    """
+    premiums = earned.groupBy(F.trunc("earned_month", "quarter").alias("accident_quarter")).agg(
+        F.sum("earned_premium").alias("earned_premium")
+    )
+    quarters = materialize(
+        ladder.where(F.col("factor_to_ultimate") > 0)
+        .join(premiums, "accident_quarter")
+        .select(
+            "accident_quarter",
+            "earned_premium",
+            "paid_to_date",
+            (1 / F.col("factor_to_ultimate")).alias("developed_share"),
+            F.col("reserve").alias("chain_ladder_reserve"),
+        )
+    )
+    premium, developed = F.col("earned_premium"), F.col("developed_share")
+    loss_ratio = F.lit(quarters.agg(ratio_or_zero(F.sum("paid_to_date"), F.sum(premium * developed))).first()[0])
+    return quarters.withColumns({"expected_loss_ratio": loss_ratio, "reserve": loss_ratio * premium * (1 - developed)})

@@ -58,6 +58,11 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def sum_where(condition: Column, number: ColumnOrName) -> Column:
+    """Aggregate: the sum over the rows that meet the condition, 0 without any."""
+    return or_zero(F.sum(F.when(condition, as_column(number))))
+
+
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName, scale: float = 1) -> Column:
     """`numerator / denominator * scale`, or 0 unless the denominator is above 0."""
     return F.when(as_column(denominator) > 0, F.try_divide(numerator, denominator) * scale).otherwise(0.0)

@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from motorbook.functions.common import ColumnOrName, as_column
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser skips over some errors and keeps what follows; it then fills this field.
+_DAMAGE = "_damage"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 # From a value nested deeper than this onwards, values are kept in the parser's spelling (1e3 as 1000.0).
 VERBATIM_DEPTH = 32
@@ -35,14 +37,21 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _parse_sealed(text: Column, record_type: DataType, seal_field: str, renamed: StructType | None = None) -> Column:
+    def envelope(item_type: DataType) -> StructType:
+        return StructType([StructField("_items", ArrayType(item_type)), StructField(_DAMAGE, StringType())])
+
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{{json.dumps(seal_field)}:"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, ArrayType(record_type), _STANDARD_JSON)
+    sealed = F.concat(F.lit('{"_items":['), text, F.lit(f',{{{json.dumps(seal_field)}:"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(sealed, envelope(record_type), _STANDARD_JSON)
     if renamed:
-        parsed, seal_field = parsed.cast(ArrayType(renamed)), renamed.names[0]
-    return _let(
-        parsed, lambda items: F.when((F.size(items) == 2) & (F.get(items, 1)[seal_field] == seal), F.get(items, 0))
-    )
+        parsed, seal_field = parsed.cast(envelope(renamed)), renamed.names[0]
+
+    def unseal(found: Column) -> Column:
+        items = found["_items"]
+        is_intact = found[_DAMAGE].isNull() & (F.size(items) == 2) & (F.get(items, 1)[seal_field] == seal)
+        return F.when(is_intact, F.get(items, 0))
+
+    return _let(parsed, unseal)
 
 
 def _text_struct(names: Sequence[str]) -> StructType:

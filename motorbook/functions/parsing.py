@@ -104,11 +104,12 @@ def parse_date(text: ColumnOrName, formats: Sequence[str] = DATE_FORMATS) -> Col
 
 def parse_time(text: ColumnOrName, formats: Sequence[str]) -> Column:
     """The timestamp under the first pattern that fits, else under the lenient reading."""
-    # The lenient reading covers the ISO patterns, and so most values. It goes first unless that changes a result.
     others = [pattern for pattern in formats if not _ISO_PATTERN.fullmatch(pattern)]
+    if not all(_NEVER_LENIENT.match(pattern) for pattern in others):
+        return F.coalesce(*time_readings(text, formats).values())
+    # The lenient reading covers the ISO patterns, and so most values, and no other pattern competes with it.
     *strict, lenient = time_readings(text, others).values()
-    is_unrivalled = all(_NEVER_LENIENT.match(pattern) for pattern in others)
-    return F.coalesce(lenient, *strict) if is_unrivalled else F.coalesce(*strict, lenient)
+    return F.coalesce(lenient, *strict)
 
 
 def parse_number(text: ColumnOrName) -> Column:

@@ -55,10 +55,10 @@ def type_policies(raw: DataFrame) -> DataFrame:
     return _typed(raw, POLICIES)
 
 
-def type_claims(raw: DataFrame, incident_formats: Sequence[str] | None = None) -> DataFrame:
-    if incident_formats is None:
-        return _typed(raw, CLAIMS)
-    return _typed(raw, CLAIMS, incident_date=parse_date("incident_date", incident_formats))
+def type_claims(raw: DataFrame, repair_incident_dates: bool = False) -> DataFrame:
+    if repair_incident_dates:
+        return _typed(raw, CLAIMS, incident_date=parse_date("incident_date", parsing.REPAIRED_INCIDENT_DATE_FORMATS))
+    return _typed(raw, CLAIMS)
 
 
 def type_payouts(raw: DataFrame) -> DataFrame:
@@ -141,9 +141,9 @@ def flag_claims(claims: DataFrame) -> DataFrame:
     return with_flags(claims, flags)
 
 
-def bronze_claims(raw: DataFrame, incident_formats: Sequence[str] | None = None) -> DataFrame:
-    """Pass `REPAIRED_INCIDENT_DATE_FORMATS` to read 02-15-2024 as 15 February."""
-    return flag_claims(type_claims(raw, incident_formats))
+def bronze_claims(raw: DataFrame, repair_incident_dates: bool = False) -> DataFrame:
+    """With `repair_incident_dates`, 02-15-2024 is read as 15 February; by default 15 would be a day of the year."""
+    return flag_claims(type_claims(raw, repair_incident_dates))
 
 
 def bronze_payouts(raw: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions import rules
-from motorbook.functions.common import ColumnOrName, or_zero, present, ratio_or_zero
+from motorbook.functions.common import ColumnOrName, present, ratio_or_zero, sum_where
 from motorbook.layers.silver import current_customers
 from motorbook.operators.frames import fill_zeros, union_all
 from motorbook.operators.joins import lookup
@@ -17,6 +17,7 @@ from motorbook.operators.quantiles import (
     LOWER_QUARTILE,
     MEDIAN,
     aggregate_with_quantile,
+    rank_histogram,
     value_at,
 )
 
@@ -62,20 +63,13 @@ def monthly_lag(claim_facts: DataFrame, quantiles: Mapping[str, Fraction]) -> Da
         .groupBy("month", "days")
         .count()
     )
-    in_month = Window.partitionBy("month")
-    ranked = histogram.withColumns(
-        {"position": F.sum(claims).over(in_month.orderBy(days)), "group_size": F.sum(claims).over(in_month)}
-    )
-
-    def claims_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, claims)))
-
+    ranked = rank_histogram(histogram, ["month"], "days", claims)
     return ranked.groupBy("month").agg(
         F.sum(claims).alias("total_claims_processed"),
         (F.sum(days * claims) / F.sum(claims)).alias("avg_processing_days"),
         *[value_at("days", fraction).alias(name) for name, fraction in quantiles.items()],
-        claims_where(days <= rules.PROMPT_SETTLEMENT_DAYS).alias("claims_processed_within_30_days"),
-        claims_where(days > rules.SLOW_SETTLEMENT_DAYS).alias("claims_processed_over_60_days"),
+        sum_where(days <= rules.PROMPT_SETTLEMENT_DAYS, claims).alias("claims_processed_within_30_days"),
+        sum_where(days > rules.SLOW_SETTLEMENT_DAYS, claims).alias("claims_processed_over_60_days"),
     )
 
 

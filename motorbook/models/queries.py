@@ -1,58 +1,83 @@
 """Ready-made model runs. `source_dir` is an archive of the feeds or the output of a build.
 
-Each run stores its fitted model in a new workspace.
+Each run stores its fitted model in `model_dir`, which must not exist yet, or else in a new workspace.
 """
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motorbook.models import anomalies, claims, pricing, segments
+from motorbook.models import anomalies, claims, evaluation, pricing, segments
+from motorbook.operators.frames import union_all
 from motorbook.plans.book import YEAR_END, open_book
-from motorbook.session import new_workspace
+from motorbook.session import new_workspace, run_together
 
 # Records from this day on are held out, so that a model's accuracy can be judged on them.
 HOLD_OUT_FROM = date(2025, 1, 1)
 
 
+def _or_new(spark: SparkSession, model_dir: str | None) -> str:
+    return model_dir or new_workspace(spark, "model")
+
+
 def rating_relativities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim-frequency factors for policy type, risk category and state, balanced to the observed claims."""
     book = open_book(spark, source_dir)
     return pricing.rating_relativities(book.policy_facts, book.claims)
 
 
-def claim_propensity_model(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def claim_propensity_model(
+    spark: SparkSession, source_dir: str, as_of: date = YEAR_END, model_dir: str | None = None
+) -> DataFrame:
     """How likely each policy is to have a claim, from its type, exposure, credit score and driving."""
     book = open_book(spark, source_dir)
     features = pricing.policy_features(book.latest_policies, book.dimension, book.readings, as_of)
-    return pricing.claim_propensity(features, book.claims, HOLD_OUT_FROM, new_workspace(spark, "model"))
+    return pricing.claim_propensity(features, book.claims, HOLD_OUT_FROM, _or_new(spark, model_dir))
 
 
-def expected_premium_model(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def expected_premium_model(
+    spark: SparkSession, source_dir: str, as_of: date = YEAR_END, model_dir: str | None = None
+) -> DataFrame:
     """A fair premium for each active policy, learned from all experience up to the as-of date."""
     book = open_book(spark, source_dir)
     features = pricing.policy_features(book.latest_policies, book.dimension, book.readings, as_of)
     costs = pricing.claim_costs(book.latest_policies, book.latest_claims, book.payouts, as_of)
-    expected = pricing.expected_costs(features, costs, as_of + timedelta(days=1), new_workspace(spark, "model"))
+    expected = pricing.expected_costs(features, costs, as_of + timedelta(days=1), _or_new(spark, model_dir))
     return pricing.fair_premiums(expected, as_of)
 
 
-def claim_severity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def claim_severity_model(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """The expected size of each claim, from its type and its policy's type."""
     book = open_book(spark, source_dir)
-    return claims.severity(book.latest_claims, book.latest_policies, HOLD_OUT_FROM, new_workspace(spark, "model"))
+    return claims.severity(book.latest_claims, book.latest_policies, HOLD_OUT_FROM, _or_new(spark, model_dir))
 
 
-def claim_reopen_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def claim_reopen_model(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """How likely each closed claim is to be paid after its filing day, and so to count as reopened."""
     book = open_book(spark, source_dir)
-    return claims.reopening(book.latest_claims, book.payouts, HOLD_OUT_FROM, new_workspace(spark, "model"))
+    return claims.reopening(book.latest_claims, book.payouts, HOLD_OUT_FROM, _or_new(spark, model_dir))
+
+
+def model_accuracy_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the propensity and reopening models do on their training rows and on held-out ones."""
+
+    def judge(model: str, scored: DataFrame, label: str, probability: str) -> DataFrame:
+        named = scored.withColumn("model", F.lit(model))
+        return evaluation.probability_accuracy(named, ["model", "is_training"], label, probability)
+
+    reports = run_together(
+        spark,
+        lambda: judge("propensity", claim_propensity_model(spark, source_dir), "has_claim", "claim_probability"),
+        lambda: judge("reopening", claim_reopen_model(spark, source_dir), "reopened", "reopen_probability"),
+    )
+    return union_all(reports)
 
 
-def driver_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+def driver_segments(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each policy's driving style, one of four, from speed, speeding, hard braking and night driving."""
     styles = segments.driving_styles(open_book(spark, source_dir).readings)
-    return segments.segment(styles, new_workspace(spark, "model"))
+    return segments.segment(styles, _or_new(spark, model_dir))
 
 
 def claim_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import sys
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import present
@@ -24,6 +24,13 @@ def value_at(value: str, fraction: Fraction) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
+def rank_histogram(histogram: DataFrame, keys: Sequence[str], value: str, count: Column) -> DataFrame:
+    """Add `position` and `group_size` to a histogram whose groups are small, such as one of whole days."""
+    group = Window.partitionBy(*keys)
+    so_far, in_all = F.sum(count).over(group.orderBy(value)), F.sum(count).over(group)
+    return histogram.withColumns({"position": so_far, "group_size": in_all})
+
+
 def aggregate_with_quantile(
     rows: DataFrame,
     keys: Sequence[str],

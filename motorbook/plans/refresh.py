@@ -34,7 +34,9 @@ class Build:
     input_format: str
     as_of: date
     percentile_error: float
-    database: str | None
+    database: str | None = None
+    strict_address: bool = False
+    repair_incident_dates: bool = False
     number: int | None = None
 
     def read(self, spark: SparkSession, feed: Feed, with_unknown: bool = False) -> DataFrame:
@@ -52,18 +54,21 @@ def full_refresh(
     input_format: str = "json",
     database: str | None = None,
     tables: Iterable[str] = TABLES,
+    strict_address: bool = False,
+    repair_incident_dates: bool = False,
 ) -> list[str]:
     """Build the tables from the five feeds, replacing any that are stored, and return their names.
 
     `input_dir` holds one JSON-lines folder per feed or, with the format "parquet", the feeds' archive. The
     as-of date is today if not given. A `percentile_error` of 0 makes quartiles and medians exact. `tables`
-    narrows the build to some tables and those that they need.
+    narrows the build to some tables and those that they need. The last two options are explained in
+    `layers.bronze`.
     """
     if input_format not in INPUT_READERS:
         raise ValueError(f"The input format must be one of {', '.join(INPUT_READERS)}, not {input_format}.")
     as_of = as_of or datetime.now(timezone.utc).date()
     build = Build(with_upstream(tables), input_dir, input_format, as_of, percentile_error, database)
-    begin(spark, output_dir, build)
+    begin(spark, output_dir, replace(build, strict_address=strict_address, repair_incident_dates=repair_incident_dates))
     return resume(spark, output_dir)
 
 
@@ -119,6 +124,11 @@ def last_build(spark: SparkSession, output_dir: str) -> Build:
     return Build(**entry | {"as_of": date.fromisoformat(entry["as_of"])})
 
 
+def open_warehouse(spark: SparkSession, output_dir: str) -> Warehouse:
+    """The warehouse in a folder. If a build published its tables in a database, later writes go there too."""
+    return Warehouse(spark, output_dir, _builds(spark, output_dir).last.get("database"))
+
+
 def row_counts(spark: SparkSession, output_dir: str, tables: Iterable[str] = TABLES) -> DataFrame:
     """The name, layer and number of rows of each table, as it is stored now."""
     warehouse = Warehouse(spark, output_dir)

@@ -28,6 +28,7 @@ TABLES = {
         "bronze",
         "Every delivered customer record, typed, with its parsed address and quality flags",
         feed=CUSTOMERS,
+        settings=("strict_address",),
     ),
     "bronze_policies": TableSpec(
         bronze.bronze_policies,
@@ -40,6 +41,7 @@ TABLES = {
         "bronze",
         "Every delivered claim, typed and upper-cased, with quality flags",
         feed=CLAIMS,
+        settings=("repair_incident_dates",),
     ),
     "bronze_payouts": TableSpec(
         bronze.bronze_payouts,

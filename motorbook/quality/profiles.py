@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions import parsing
-from motorbook.functions.common import all_of, is_blank, or_zero, present
+from motorbook.functions.common import all_of, is_blank, present, sum_where
 from motorbook.functions.json_text import parse_object_verbatim
 from motorbook.functions.parsing import DATE_FORMATS, parse_boolean, parse_date, parse_integer, parse_number
 from motorbook.layers.silver import ADDRESS_COLUMNS
@@ -57,7 +57,7 @@ def date_formats(raw: RawFeeds) -> DataFrame:
         .groupBy("column_name", "outcome")
         .agg(
             F.sum("count").alias("row_count"),
-            or_zero(F.sum(F.when(is_ambiguous, F.col("count")))).alias("ambiguous_count"),
+            sum_where(is_ambiguous, "count").alias("ambiguous_count"),
             F.min("value").alias("min_date"),
             F.max("value").alias("max_date"),
         )

@@ -1,11 +1,13 @@
 """Ready-made quality reports. `source_dir` is an archive of the feeds or the output of a build."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.operators.frames import union_all
-from motorbook.plans.book import open_book
+from motorbook.plans.book import YEAR_END, open_book
 from motorbook.plans.tables import BRONZE_TABLES
-from motorbook.quality import flags, integrity, profiles, suspects
+from motorbook.quality import flags, integrity, profiles, suspects, timeliness
 from motorbook.sources.feeds import CLAIMS, CUSTOMERS, POLICIES
 from motorbook.sources.warehouse import Warehouse
 
@@ -87,3 +89,14 @@ def odometer_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_fuzzy_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nearly equal names with the same birth date, which the exact deduplication misses."""
     return suspects.similar_customers(open_book(spark, source_dir).customers)
+
+
+def feed_landing_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days each feed's records take to land, per month."""
+    return timeliness.landing_delay(open_book(spark, source_dir).typed)
+
+
+def silent_devices(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Policies in force whose device has stopped reporting."""
+    book = open_book(spark, source_dir)
+    return timeliness.silent_devices(book.latest_policies, book.readings, as_of)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorbook.functions.common import or_zero, present
+from motorbook.functions.common import present, sum_where
 from motorbook.functions.rules import has_term
 from motorbook.layers.bronze import timed_readings
 from motorbook.layers.silver import with_clean_name
@@ -50,7 +50,12 @@ def repeated_payments(payouts: DataFrame, within_days: int = REPEAT_PAYMENT_DAYS
 
 
 def odometer_anomalies(readings: DataFrame) -> DataFrame:
-    """The policies whose odometer runs backwards or jumps, with the miles that remain believable.
+    """The policies whose odometer runs backwards or jumps."""
+    return odometer_steps(readings).where(F.col("rollback_count") + F.col("jump_count") > 0)
+
+
+def odometer_steps(readings: DataFrame) -> DataFrame:
+    """Per policy: the steps from one odometer reading to the next by kind, and the miles that are believable.
 
     Steps are taken inside each policy's clock hour, and then from each hour's last reading to the next hour's
     first. A fleet is thus spread over as many tasks as it has hours.
@@ -86,11 +91,10 @@ def odometer_anomalies(readings: DataFrame) -> DataFrame:
             "elapsed": F.col("first_micros") - F.lag("last_micros").over(by_hour),
         }
     )
-    policies = between.groupBy("policy_id").agg(
+    return between.groupBy("policy_id").agg(
         *[(F.sum(name) + total).alias(name) for name, total in _step_totals().items()],
         (F.max("greatest_mileage") - F.min("least_mileage")).alias("range_miles"),
     )
-    return policies.where(F.col("rollback_count") + F.col("jump_count") > 0)
 
 
 def _step_totals() -> dict[str, Column]:
@@ -101,7 +105,7 @@ def _step_totals() -> dict[str, Column]:
         "step_count": F.count(miles),
         "rollback_count": F.count_if(miles < 0),
         "jump_count": F.count_if(miles > possible),
-        "plausible_miles": or_zero(F.sum(F.when(miles.between(0, possible), miles))),
+        "plausible_miles": sum_where(miles.between(0, possible), miles),
     }
 
 

@@ -75,8 +75,8 @@ class StreamContext:
 StreamJob = Callable[[StreamContext], Sequence[StreamingQuery]]
 
 
-def run(job: StreamJob, context: StreamContext) -> None:
-    """Start a job and wait until its queries stop. If one fails, stop the others and raise its error."""
+def run(job: StreamJob, context: StreamContext) -> Sequence[StreamingQuery]:
+    """Start a job and return its queries when they have stopped. If one fails, stop the others and raise its error."""
     queries = job(context)
     try:
         while not all([query.awaitTermination(1) for query in queries]):
@@ -84,3 +84,4 @@ def run(job: StreamJob, context: StreamContext) -> None:
     finally:
         for query in queries:
             query.stop()
+    return queries
