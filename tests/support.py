@@ -2,17 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from motorbook import plain_sql
+from motorbook.session import configure
 from motorbook.sources.feeds import FEEDS, Feed
+from motorbook.sources.warehouse import Table
 
 LANDED_AT = pa.field("landed_at", pa.timestamp("us", "UTC"))
 SCHEMAS = {
@@ -27,6 +32,32 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session of the same application, whose settings don't affect other tests."""
+    session = configure(spark.newSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_commit(table: str) -> Iterator[None]:
+    """Expect the block to stop when it has written the table's files but not yet switched to them."""
+    commit = Table.commit
+
+    def commit_or_stop(self: Table, *args, **kwargs) -> None:
+        if self.name == table:
+            raise Stopped(f"stopped at {table}")
+        commit(self, *args, **kwargs)
+
+    with patch.object(Table, "commit", commit_or_stop), pytest.raises(Exception, match=f"stopped at {table}"):
+        yield
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
@@ -40,6 +71,12 @@ def raw_frame(spark: SparkSession, feed: Feed, records: Iterable[Mapping]) -> Da
     return spark.createDataFrame(_table(feed.archive_table, records))
 
 
+def evaluate(spark: SparkSession, expression: Callable[[str], Column], texts: Iterable[str | None]) -> dict:
+    """What an expression makes of each text, with structs and arrays as tuples."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())})).repartition(2)
+    return dict(rows_of(rows.select("text", expression("text").alias("value"))))
+
+
 def write_archive(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """An archive with these records; tables that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
