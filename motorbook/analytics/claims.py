@@ -75,7 +75,7 @@ def limit_breaches(latest_claims: DataFrame, latest_policies: DataFrame, payouts
     )
     running = days.withColumn("so_far", F.sum("paid").over(Window.partitionBy("claim_id").orderBy("payment_date")))
     limited = with_policy(latest_claims, latest_policies.where(F.col("coverage_limit") > 0), "coverage_limit")
-    day_over = F.when(F.col("so_far") - F.col("coverage_limit") > BREACH_MARGIN, F.col("payment_date"))
+    day_over = F.when(F.col("so_far") > F.col("coverage_limit") + BREACH_MARGIN, F.col("payment_date"))
     return (
         running.join(limited, "claim_id")
         .groupBy("claim_id", "policy_id", "coverage_limit")

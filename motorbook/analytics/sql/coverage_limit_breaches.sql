@@ -9,5 +9,5 @@ WITH running AS (
 SELECT claim_id, policy_id, coverage_limit, min(payment_date) AS breach_date,
        arg_min(so_far, payment_date) AS paid_at_breach, any_value(total) AS total_paid
 FROM running JOIN latest_claims USING (claim_id) JOIN latest_policies USING (policy_id)
-WHERE coverage_limit > 0 AND so_far - coverage_limit > 0.005
+WHERE coverage_limit > 0 AND so_far > coverage_limit + 0.005
 GROUP BY ALL

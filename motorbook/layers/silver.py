@@ -16,7 +16,8 @@ from motorbook.operators.ordered import has_large_group, with_validity
 from motorbook.sources.feeds import ADDRESS_FIELDS, POLICIES
 
 ADDRESS_COLUMNS = ("street", "city", "state", "zip_code")
-VERSION_COLUMNS = ("customer_id", "name", "dob", *ADDRESS_COLUMNS, "credit_score", "occupation_clean", "valid_from")
+DETAIL_COLUMNS = (*ADDRESS_COLUMNS, "credit_score", "occupation_clean")
+VERSION_COLUMNS = ("customer_id", "name", "dob", *DETAIL_COLUMNS, "valid_from")
 # Two customer records describe one person if they agree in these columns, whatever their ids.
 PERSON = ("clean_name", "dob")
 # In the claims fact these names mean the policy's columns, even if a sender adds them to its claims.
@@ -40,8 +41,9 @@ def customer_versions(customers: DataFrame) -> DataFrame:
 
 def surviving_versions(versions: DataFrame) -> DataFrame:
     """The latest version of each person. History thus survives only where a name or birth date changed."""
-    ties = [column for column in VERSION_COLUMNS if column not in ("dob", "valid_from")]
-    return keep_latest(with_clean_name(versions), PERSON, "valid_from", ties).select(*VERSION_COLUMNS)
+    people = with_clean_name(versions)
+    survivors = keep_latest(people, PERSON, "valid_from", ["customer_id", "name"], costly_ties=DETAIL_COLUMNS)
+    return survivors.select(*VERSION_COLUMNS)
 
 
 def customer_history(versions: DataFrame) -> DataFrame:

@@ -24,18 +24,23 @@ def keep_latest(
     time: str,
     ties: Sequence[str],
     aggregates: Mapping[str, Column] | None = None,
+    costly_ties: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep one whole row per key: the latest by `time`, then the smallest by `ties`, all with nulls last.
+    """Keep one whole row per key: the latest by `time`, then the smallest by the ties, all with nulls last.
 
-    The result has the keys, the `ties`, `time`, and any `aggregates` over all of the key's rows. The choice
-    is associative, so applying it to earlier winners plus new rows equals applying it to everything.
+    The result has the keys, the ties, `time`, and any `aggregates` over all of the key's rows. The choice is
+    associative, so applying it to earlier winners plus new rows equals applying it to everything.
+    `costly_ties` are compared last, and aren't computed at all for a caller that selects none of them.
     """
+
+    def winner(columns: Sequence[str]) -> Column:
+        rank = []
+        for name, value in ({"_age": -F.unix_micros(time)} | {column: F.col(column) for column in columns}).items():
+            rank += [value.isNull().alias(f"_no_{name}"), value.alias(name)]
+        return F.min(F.struct(*rank, time))
+
     aggregates = aggregates or {}
-    ranked_by = {"_age": -F.unix_micros(time)} | {column: F.col(column) for column in ties}
-    rank = []
-    for name, value in ranked_by.items():
-        rank += [value.isNull().alias(f"_no_{name}"), value.alias(name)]
-    winners = rows.groupBy(*keys).agg(
-        F.min(F.struct(*rank, time)).alias("_winner"), *[value.alias(name) for name, value in aggregates.items()]
-    )
-    return winners.select(*keys, *[f"_winner.{column}" for column in (*ties, time)], *aggregates)
+    winners = {"_winner": winner(ties)} | ({"_whole": winner([*ties, *costly_ties])} if costly_ties else {})
+    kept = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in {**winners, **aggregates}.items()])
+    columns = [f"_winner.{column}" for column in ties] + [f"_whole.{column}" for column in costly_ties]
+    return kept.selectExpr(*keys, *columns, f"_winner.{time}", *aggregates)

@@ -18,7 +18,7 @@ from motorbook.operators.quantiles import DEFAULT_RANK_ERROR
 from motorbook.plans.tables import BRONZE_TABLES, TABLES, with_downstream, with_upstream
 from motorbook.session import configure, in_parallel
 from motorbook.sources.feeds import FEEDS, Feed, read_archive
-from motorbook.sources.files import Journal
+from motorbook.sources.files import Folder, Journal
 from motorbook.sources.landing import read_landing
 from motorbook.sources.warehouse import Warehouse
 
@@ -67,6 +67,7 @@ def full_refresh(
     if input_format not in INPUT_READERS:
         raise ValueError(f"The input format must be one of {', '.join(INPUT_READERS)}, not {input_format}.")
     as_of = as_of or datetime.now(timezone.utc).date()
+    input_dir = Folder(spark, input_dir).full_path
     build = Build(with_upstream(tables), input_dir, input_format, as_of, percentile_error, database)
     begin(spark, output_dir, replace(build, strict_address=strict_address, repair_incident_dates=repair_incident_dates))
     return resume(spark, output_dir)

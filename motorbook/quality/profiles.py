@@ -34,11 +34,11 @@ CAST_COLUMNS = {
 }
 
 
-def _with_outcome(texts: DataFrame, readings: Mapping[str, Column]) -> DataFrame:
-    """Add the `value` of the first reading that succeeds, and its name as the `outcome`."""
+def _with_outcome(texts: DataFrame, readings: Mapping[str, Column], value: Column) -> DataFrame:
+    """Add the `value` that was read, and the name of the first reading that succeeds as the `outcome`."""
     names = [F.when(value.isNotNull(), name) for name, value in readings.items()]
     outcome = F.coalesce(F.when(F.isnull("text"), "missing"), *names, F.lit("unreadable"))
-    return texts.withColumns({"outcome": outcome, "value": F.coalesce(*readings.values())})
+    return texts.withColumns({"outcome": outcome, "value": value})
 
 
 def date_formats(raw: RawFeeds) -> DataFrame:
@@ -53,7 +53,7 @@ def date_formats(raw: RawFeeds) -> DataFrame:
     }
     is_ambiguous = readings["MM/dd/yyyy"] != readings["dd/MM/yyyy"]
     return (
-        _with_outcome(texts.groupBy("column_name", "text").count(), readings)
+        _with_outcome(texts.groupBy("column_name", "text").count(), readings, F.coalesce(*readings.values()))
         .groupBy("column_name", "outcome")
         .agg(
             F.sum("count").alias("row_count"),
@@ -70,6 +70,7 @@ def time_formats(raw: RawFeeds) -> DataFrame:
         _with_outcome(
             raw(feed).select(F.lit(name).alias("column_name"), F.col(name).alias("text"), "landed_at"),
             parsing.time_readings("text", formats),
+            parsing.parse_time("text", formats),
         )
         for feed, (name, formats) in TIME_COLUMNS.items()
     )

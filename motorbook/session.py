@@ -56,11 +56,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
+    """The folder that every executor can reach. Only a session on one machine may fall back on a temporary one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="motorbook-"))
     return spark.sparkContext.getCheckpointDir()
@@ -88,11 +88,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor, and gives the optimizer true sizes for the
     joins that follow. The files are removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, new_workspace(spark, "step"))
-    rows.write.parquet(folder.path)
+    folder = Folder(rows.sparkSession, new_workspace(rows.sparkSession, "step"))
+    stored = _write_and_read(rows, folder.path)
     folder.delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return stored
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for applications that never end: the files are removed at the end of the block."""
+    with temporary_workspace(rows.sparkSession, "step") as folder:
+        yield _write_and_read(rows, f"{folder}/rows")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

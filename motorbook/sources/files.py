@@ -16,6 +16,11 @@ class Folder:
         self._folder = self._hadoop_path(self.path)
         self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._folder).toString()
+
     def _child(self, name: str):
         return self._hadoop_path(self._folder, name)
 

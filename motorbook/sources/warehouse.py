@@ -201,22 +201,23 @@ class Table:
         """Switch the table to these folders."""
         warehouse, still_read = self._warehouse, {*self.folders.values(), *folders.values()}
         entry = {"comment": self.comment, "schema": schema.jsonValue(), "batch_id": batch_id, "folders": folders}
-        self._journal.append(entry | details)
+        # The journal comes last: after a stop in between, the write is redone and the catalog can't stay behind.
         if warehouse.database:
-            location = self._location()
-            publish(warehouse.spark, warehouse.database, warehouse.root, self.name, location, schema, self.comment)
+            self._publish(schema, list(folders.values()))
+        self._journal.append(entry | details)
         # The version just replaced stays for readers that are under way, and so does all that other runs wrote.
         for folder in self._own_folders - still_read:
             warehouse.folder(folder).delete()
         self._own_folders &= still_read
 
-    def _location(self) -> str:
-        """One path, or a pattern of paths, that holds exactly the table's rows."""
-        folders = list(self.folders.values())
+    def _publish(self, schema: StructType, folders: list[str]) -> None:
+        warehouse = self._warehouse
         if not folders:
             folders = [f"{self.name}/empty"]
-            self._warehouse.folder(folders[0]).create()
-        return f"{self._warehouse.root}/" + (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
+            warehouse.folder(folders[0]).create()
+        root = warehouse.folder("").full_path
+        location = f"{root}/{folders[0]}" if len(folders) == 1 else f"{root}/{{{','.join(folders)}}}"
+        publish(warehouse.spark, warehouse.database, root, self.name, location, schema, self.comment)
 
     def _label(self) -> Column:
         return F.expr(self._partition_by).cast("string")

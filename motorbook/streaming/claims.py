@@ -12,7 +12,7 @@ from motorbook.functions.rules import is_covered
 from motorbook.layers import bronze
 from motorbook.operators.frames import union_all
 from motorbook.plans.tables import TABLES
-from motorbook.session import materialize
+from motorbook.session import materialized
 from motorbook.sources.feeds import CLAIMS, PAYOUTS, Feed
 from motorbook.sources.files import Journal
 from motorbook.sources.warehouse import Warehouse
@@ -110,11 +110,11 @@ def _in_cells(context: StreamContext, feed: Feed, busy_ids: Sequence[str], lanes
 
 def _store_matches(warehouse: Warehouse, joined: DataFrame, batch_id: int) -> None:
     """A claim's copies expire in the same batch; it is unmatched if every one of them is."""
-    # Stored first, and for a replayed batch too: the join must run exactly once to save its state.
-    joined = materialize(joined)
-    claim = ["claim_id", "claim_landed_at", "status"]
-    pairs = joined.where(present("payout_landed_at")).select(*claim, "payout_landed_at", "payment_date", "amount_paid")
-    lonely = joined.where(F.isnull("payout_landed_at")).groupBy("record", "lanes", *claim).count()
-    unmatched = lonely.where(F.col("count") == F.col("lanes")).select(*claim)
     table = warehouse.table(MATCH_TABLE, "Claim records with each payment that landed near them, or with none")
-    table.append(union_all([pairs, unmatched]), batch_id)
+    claim, payment = ["claim_id", "claim_landed_at", "status"], ["payout_landed_at", "payment_date", "amount_paid"]
+    # Stored first, and for a replayed batch too: the join must run exactly once to save its state.
+    with materialized(joined) as rows:
+        pairs = rows.where(present("payout_landed_at")).select(*claim, *payment)
+        lonely = rows.where(F.isnull("payout_landed_at")).groupBy("record", "lanes", *claim).count()
+        unmatched = lonely.where(F.col("count") == F.col("lanes")).select(*claim)
+        table.append(union_all([pairs, unmatched]), batch_id)

@@ -30,6 +30,12 @@ def either_mode(spark, request) -> SparkSession:
     return session_with(spark, {"spark.sql.ansi.enabled": request.param})
 
 
+@pytest.fixture(scope="session")
+def stream_session(spark) -> SparkSession:
+    """A session with few partitions, since each one has state stores to open at every restart of a stream."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))

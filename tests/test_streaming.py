@@ -7,14 +7,15 @@ import pytest
 
 from motorbook.sources.feeds import CLAIMS, PAYOUTS, TELEMATICS, Feed
 from motorbook.sources.landing import deliver_records
+from motorbook.sources.warehouse import Warehouse
 from motorbook.streaming import claims, telematics
 from motorbook.streaming.context import StreamContext, run
 from tests.support import assert_same_rows, raw_frame, stopped_before_commit, utc
 
 
 @pytest.fixture
-def context(warehouse, tmp_path) -> StreamContext:
-    return StreamContext(str(tmp_path / "landing"), warehouse)
+def context(stream_session, tmp_path) -> StreamContext:
+    return StreamContext(str(tmp_path), Warehouse.scratch(stream_session))
 
 
 def deliver(context: StreamContext, feed: Feed, landed_at: str, *records: dict) -> None:

@@ -1,5 +1,6 @@
 """Stored tables: whole or not at all, each batch once, and no file removed that another run wrote."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -70,8 +71,8 @@ def test_routing_resumes_between_two_tables(spark, warehouse):
     }
 
 
-def test_the_catalog_follows_the_table(spark, warehouse):
-    warehouse = replace(warehouse, database="published")
+def test_the_catalog_follows_a_table_in_a_relative_folder(spark, warehouse):
+    warehouse = replace(warehouse, root=os.path.relpath(warehouse.root), database="published")
     for batch_id in (0, 1):
         warehouse.table("numbers", "Some numbers").append(spark.range(batch_id, batch_id + 1), batch_id)
         assert ids(spark.table("published.numbers")) == list(range(batch_id + 1))
@@ -82,6 +83,13 @@ def test_the_catalog_follows_the_table(spark, warehouse):
     assert spark.table("published.numbers").isEmpty()
 
 
+def test_a_catalog_table_whose_files_are_gone_is_replaced(spark, warehouse):
+    with temporary_workspace(spark, "test") as folder:
+        replace(warehouse, root=folder, database="moved").table("numbers").replace(spark.range(1))
+    replace(warehouse, database="moved").table("numbers").replace(spark.range(2))
+    assert ids(spark.table("moved.numbers")) == [0, 1]
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
     spark.range(2).write.saveAsTable("default.managed")
     with pytest.raises(ValueError, match="already has"):
