@@ -67,6 +67,12 @@ def _refresh_feeds(spark: SparkSession, output_dir: str, feeds: list[str]) -> No
     print("Built:", *refresh.refresh_feeds(spark, output_dir, feeds))
 
 
+def _refresh_gold(spark: SparkSession, output_dir: str) -> None:
+    """Rebuild the gold tables from the stored facts, as after a merge."""
+    gold = [name for name, spec in TABLES.items() if spec.layer == "gold"]
+    print("Built:", *refresh.refresh_tables(spark, output_dir, gold))
+
+
 def _merge(spark: SparkSession, feed: str, input_dir: str, output_dir: str, input_format: str, batch_id: int) -> None:
     """Merge a folder that holds one new batch of a feed into the stored tables."""
     batch = refresh.INPUT_READERS[input_format](spark, input_dir, FEEDS[feed])
@@ -131,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("refresh-feeds", _refresh_feeds)
     rebuild.add_argument("output_dir")
     rebuild.add_argument("feeds", nargs="+", choices=FEEDS)
+    command("refresh-gold", _refresh_gold).add_argument("output_dir")
 
     merge = command("merge", _merge)
     merge.add_argument("feed", choices=FEEDS)

@@ -28,7 +28,9 @@ _NESTED = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|' * VERBATIM_DEPTH + "(?!)" + r")
 _MEMBER = rf'\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?=("|{_NESTED}|[\w.+-]++))(?:{_STRING}|\1)'
 # A value that the parser might write differently: a nested one, or any number but a short and ordinary one.
 _RESPELT = r'"\s*+:\s*+(?!-?[1-9]\d{0,6}(?:\.\d?[1-9])?[,}])[-\d\[{]'
-_PLAIN_VALUE = r'(?:"[^"\\\x00-\x1f]*+"|-?(?:0|[1-9]\d{0,99}+)(?:\.\d{1,99}+)?|true|false|null)'
+# Printable ASCII that needs no escape. Java matches a listed set faster than ranges.
+_PLAIN_CHARACTERS = re.escape("".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\'))
+_PLAIN_VALUE = rf'(?:"[{_PLAIN_CHARACTERS}]*"|-?(?:0|[1-9]\d{{0,99}})(?:\.\d{{1,99}})?|true|false|null)'
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -54,7 +56,7 @@ def _parse_sealed(text: Column, record_type: DataType, seal_field: str, renamed:
     return _let(parsed, unseal)
 
 
-def _text_struct(names: Sequence[str]) -> StructType:
+def text_struct(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
@@ -65,16 +67,16 @@ def parse_object(text: ColumnOrName, fields: Sequence[str], aliases: Sequence[st
     content, another value its JSON text, and an absent field or JSON null gives null. Of a name given twice
     the last value counts.
     """
-    return _parse_sealed(as_column(text), _text_struct(fields), fields[0], _text_struct(aliases))
+    return _parse_sealed(as_column(text), text_struct(fields), fields[0], text_struct(aliases))
 
 
 def is_plain_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
     """A quick test, without parsing, that `text` is one JSON object with no fields but these.
 
-    It recognises only flat objects without escapes, so false means that the text must be parsed to tell.
+    It recognises only flat objects of plain ASCII, so false means that the text must be parsed to tell.
     """
     member = rf' *+"(?:{"|".join(map(re.escape, fields))})": *+{_PLAIN_VALUE}'
-    return as_column(text).rlike(rf"\A\{{{member}(?:,{member})*+\}}\z")
+    return as_column(text).rlike(rf"\A\{{{member}(?:,{member})*+\}}[ \r]*\z")
 
 
 def object_members(text: ColumnOrName) -> Column:

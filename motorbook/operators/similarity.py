@@ -16,8 +16,10 @@ from motorbook.operators.joins import lookup
 from motorbook.session import materialize
 
 MAX_EDITS = 2
-# Up to this many texts under one key are compared with each other directly.
+# Up to this many texts under one key are compared with each other directly. Longer texts have far more
+# deletions, so the number is allowed once more for each further so many characters.
 CROWD_SIZE = 64
+CROWD_CHARACTERS = 32
 
 
 def near_matches(rows: DataFrame, block: Sequence[str], text: str, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -35,10 +37,12 @@ def near_matches(rows: DataFrame, block: Sequence[str], text: str, crowd_size: i
         )
     )
     keyed = _keys_by_third(entries)
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("owns").alias("is_owned"))
+    sizes = keyed.groupBy("key").agg(
+        F.count("*").alias("size"), F.bool_or("owns").alias("is_owned"), F.min("length").alias("shortest")
+    )
     met = materialize(lookup(keyed, sizes.where(F.col("is_owned") & (F.col("size") > 1)), ["key"], "inner"))
 
-    is_crowded = F.col("size") > crowd_size
+    is_crowded = F.col("size") > crowd_size * F.ceil(F.col("shortest") / CROWD_CHARACTERS)
     in_crowds = entries.join(met.where(is_crowded), "id", "left_semi")
     candidates = _meetings(met.where(~is_crowded)).unionByName(_meetings(_keys_by_deletion(in_crowds))).distinct()
 
@@ -71,6 +75,7 @@ def _keys_by_third(entries: DataFrame) -> DataFrame:
     piece = F.substring(text, start + F.col("shift") + 1, end - start)
     return entries.select("id", "block", "text", F.inline(F.array(*probes))).select(
         "id",
+        F.length(text).alias("length"),
         F.xxhash64("block", length, "third", piece).alias("key"),
         ((F.col("extra") == 0) & (F.col("shift") == 0)).alias("owns"),
     )

@@ -74,14 +74,19 @@ def full_refresh(
 
 
 def refresh_feeds(spark: SparkSession, output_dir: str, feeds: Iterable[str]) -> list[str]:
-    """Rebuild only the tables that depend on the named feeds, with the last build's settings.
+    """Rebuild only the tables that depend on the named feeds."""
+    return refresh_tables(spark, output_dir, [BRONZE_TABLES[FEEDS[feed]] for feed in feeds])
+
+
+def refresh_tables(spark: SparkSession, output_dir: str, tables: Iterable[str]) -> list[str]:
+    """Rebuild some tables and all that are built from them, with the last build's settings.
 
     Whatever the last build left unfinished is built too. Returns the names of the tables written.
     """
     last, warehouse = last_build(spark, output_dir), Warehouse(spark, output_dir)
-    affected = with_downstream(BRONZE_TABLES[FEEDS[feed]] for feed in feeds) + _unfinished(warehouse, last)
-    tables = [name for name in with_upstream(affected) if name in affected or not warehouse.table(name).exists]
-    begin(spark, output_dir, replace(last, tables=tables))
+    affected = with_downstream(tables) + _unfinished(warehouse, last)
+    due = [name for name in with_upstream(affected) if name in affected or not warehouse.table(name).exists]
+    begin(spark, output_dir, replace(last, tables=due))
     return resume(spark, output_dir)
 
 

@@ -106,9 +106,7 @@ BRONZE_TABLES = {spec.feed: name for name, spec in TABLES.items() if spec.feed}
 
 def with_upstream(names: Iterable[str]) -> list[str]:
     """These tables and all that they are built from, in build order."""
-    needed = set(names)
-    if unknown := needed - TABLES.keys():
-        raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
+    needed = _known(names)
     for name in reversed(TABLES):
         if name in needed:
             needed.update(TABLES[name].inputs)
@@ -117,8 +115,15 @@ def with_upstream(names: Iterable[str]) -> list[str]:
 
 def with_downstream(names: Iterable[str]) -> list[str]:
     """These tables and all that are built from them, in build order."""
-    affected = set(names)
+    affected = _known(names)
     for name, spec in TABLES.items():
         if affected.intersection(spec.inputs):
             affected.add(name)
     return [name for name in TABLES if name in affected]
+
+
+def _known(names: Iterable[str]) -> set[str]:
+    names = set(names)
+    if unknown := names - TABLES.keys():
+        raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
+    return names

@@ -32,6 +32,8 @@ LAUNCH_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build or merge generates more classes than the default of 100, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A day of readings doesn't fit the executors' heaps, so streams keep their state on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

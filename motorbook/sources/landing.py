@@ -1,32 +1,35 @@
 """Landing folders: one folder of JSON-lines files per feed, read as a batch or as a stream.
 
-Every non-blank line is exactly one record. Files are read as text and then parsed against the feed's schema,
-because the JSON file reader turns a line that holds an array into several records or none, and accepts junk
-after an object.
+Every non-blank line is exactly one record. Spark's JSON file reader turns a line that holds an array into
+several records or none, and accepts junk after an object. So it is used only for a folder that was checked and
+found clean; any other is read as text and parsed line by line, which takes about three times as long.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import is_blank
-from motorbook.functions.json_text import is_plain_object, parse_object
+from motorbook.functions.json_text import is_plain_object, parse_object, text_struct
 from motorbook.operators.frames import compute_once, free_names
 from motorbook.session import configure, in_parallel
-from motorbook.sources.feeds import FEEDS, Feed
+from motorbook.sources.feeds import FEEDS, TELEMATICS, Feed
+from motorbook.sources.files import Folder
 
 CORRUPT_RECORD = "corrupt_record"
 WHOLE_RECORD = "whole_record"
 MAX_EXTRA_COLUMNS = 200
+# Read instead where there is no folder with the feed's own name.
+OTHER_FOLDER_NAMES = {TELEMATICS: "iot_telematics"}
+_FILE_TIME = "_metadata.file_modification_time"
 
 
 @dataclass(frozen=True)
 class Drift:
     """What a folder holds beyond its declared schema, and hence which columns reading it must add."""
 
-    extra_fields: Sequence[str] = ()
+    extra_fields: tuple[str, ...] = ()
     has_corrupt_lines: bool = False
     # There are more undeclared names than fit a table, so each record's whole text is kept beside them.
     has_more_fields: bool = False
@@ -39,15 +42,21 @@ def read_landing(spark: SparkSession, landing_dir: str, feed: Feed, with_unknown
     quick pass over the files: undeclared fields become further text columns, and the text of broken lines is
     kept in `corrupt_record`.
     """
-    lines = _non_blank(configure(spark).read.text(f"{landing_dir}/{feed.name}", lineSep="\n"))
-    return _records(lines, feed, _find_drift(lines, feed) if with_unknown else Drift())
+    path = _folder_of(spark, landing_dir, feed)
+    lines = _non_blank(configure(spark).read.text(path, lineSep="\n"))
+    if not with_unknown:
+        return _records(lines, feed, Drift())
+    if (drift := _find_drift(lines, feed)) != Drift():
+        return _records(lines, feed, drift)
+    records = spark.read.json(path, text_struct([*feed.fields, "landed_at"]), lineSep="\n")
+    return records.select(*feed.fields, _landed_at(F.col("landed_at"), _FILE_TIME))
 
 
 def stream_landing(
     spark: SparkSession, landing_dir: str, feed: Feed, file_format: str = "json", max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a feed's folder of "json" lines or "parquet" files as a stream of records with the declared schema."""
-    reader, path = configure(spark).readStream, f"{landing_dir}/{feed.name}"
+    reader, path = configure(spark).readStream, _folder_of(spark, landing_dir, feed)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if file_format == "json":
@@ -74,11 +83,23 @@ def deliver_lines(lines: DataFrame, landing_dir: str) -> None:
     in_parallel(lines.sparkSession, deliver, FEEDS)
 
 
+def _folder_of(spark: SparkSession, landing_dir: str, feed: Feed) -> str:
+    name = feed.name
+    if feed in OTHER_FOLDER_NAMES:
+        landing = Folder(spark, landing_dir)
+        name = next(filter(landing.has, (name, OTHER_FOLDER_NAMES[feed])), name)
+    return f"{landing_dir}/{name}"
+
+
 def _non_blank(files: DataFrame) -> DataFrame:
-    file_time = F.col("_metadata.file_modification_time").alias("file_time")
+    file_time = F.col(_FILE_TIME).alias("file_time")
     return files.select(F.col("value").alias("line"), file_time).where(~is_blank("line"))
 
 
+def _landed_at(stated: Column, file_time: str) -> Column:
+    return F.coalesce(stated.try_cast("timestamp"), file_time).alias("landed_at")
+
+
 def _find_drift(lines: DataFrame, feed: Feed) -> Drift:
     known = [*feed.fields, "landed_at"]
     # A null name stands for a corrupt line, and sorts first.
@@ -87,7 +108,8 @@ def _find_drift(lines: DataFrame, feed: Feed) -> Drift:
     counts = lines.where(~is_plain_object("line", known)).select(F.explode(names).alias("name")).groupBy("name").count()
     commonest = counts.orderBy(F.col("name").isNotNull(), F.desc("count"), "name").take(MAX_EXTRA_COLUMNS + 2)
     extra = [row["name"] for row in commonest if row["name"] is not None]
-    return Drift(sorted(extra[:MAX_EXTRA_COLUMNS]), len(extra) < len(commonest), len(extra) > MAX_EXTRA_COLUMNS)
+    kept = tuple(sorted(extra[:MAX_EXTRA_COLUMNS]))
+    return Drift(kept, has_corrupt_lines=len(extra) < len(commonest), has_more_fields=len(kept) < len(extra))
 
 
 def _records(lines: DataFrame, feed: Feed, drift: Drift) -> DataFrame:
@@ -97,7 +119,7 @@ def _records(lines: DataFrame, feed: Feed, drift: Drift) -> DataFrame:
     parsed = compute_once(lines, "record", parse_object("line", [*known, *drift.extra_fields], aliases))
     record = F.col("record")
     columns = [record[field].alias(field) for field in feed.fields]
-    columns.append(F.coalesce(record["landed_at"].try_cast("timestamp"), "file_time").alias("landed_at"))
+    columns.append(_landed_at(record["landed_at"], "file_time"))
     columns += [record[name].alias(name) for name in extra]
     if drift.has_more_fields:
         columns.append(F.col("line").alias(WHOLE_RECORD))

@@ -71,6 +71,9 @@ def test_built_facts_take_payments_and_readings_once(spark, warehouse, tmp_path)
     policies = warehouse.read("fact_policy_risk_profile").select("policy_id", "total_miles_driven", "risk_category")
     assert_same_rows(policies, [("P1", 100.0, "MEDIUM"), ("P2", None, "LOW")])
 
+    assert refresh.refresh_tables(spark, warehouse.root, ["kpi_claim_processing_lag"]) == ["kpi_claim_processing_lag"]
+    assert warehouse.read("kpi_claim_processing_lag").isEmpty()
+
 
 def test_a_stopped_load_is_finished_and_a_rerun_changes_nothing(spark, warehouse, awkward_dir):
     landed = read_archived_lines(spark, awkward_dir)

@@ -22,6 +22,7 @@ def loaded(text: str) -> dict | None:
 def damaged_objects() -> set[str]:
     draw, texts = random.Random(5), set(BROKEN_LINES)
     values = ['"x"', '""', r'"q\"}é"', "1", "-0", "1.50", "120.25", "12345678.5", "1e3", "true", "null"]
+    values += ['":5,"', '"a"', '": "', "9223372036854775807", "9223372036854775808"]
     for _ in range(1500):
         members = [f'"{draw.choice("abc")}":{draw.choice(["", " "])}{draw.choice(values)}' for _ in range(3)]
         text = "{" + ",".join(members[: draw.randrange(4)]) + "}"

@@ -1,17 +1,20 @@
 """Properties of the physical plans that decide whether a job survives a large, skewed input."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from motorbook.analytics import portfolio
 from motorbook.analytics import queries as analytics
 from motorbook.layers import bronze, gold, rollups, silver
 from motorbook.operators.dedup import flag_duplicates
 from motorbook.operators.joins import lookup
+from motorbook.operators.ordered import has_large_group
 from motorbook.plans.book import open_book
 from motorbook.sources.feeds import PAYOUTS, POLICIES, TELEMATICS
-from tests.support import final_plan, session_with
+from tests.support import assert_same_rows, final_plan, session_with
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +67,20 @@ def test_the_largest_claims_are_cut_down_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit .* Partial", final_plan(analytics.largest_claims(spark, awkward_dir)))
 
 
+def test_addresses_are_not_parsed_for_a_report_that_shows_none(spark, awkward_dir):
+    plan = final_plan(analytics.open_claims_aging(spark, awkward_dir))
+    assert "from_json" not in plan and "mileage" not in plan
+
+
 def test_costly_text_is_parsed_once(spark, awkward_dir):
     book = open_book(spark, awkward_dir)
     assert final_plan(silver.customer_versions(book.customers)).count("from_json") == 1
     assert final_plan(bronze.timed_readings(book.readings)).count("dd-MM-yyyy HH:mm:ss") == 1
+
+
+def test_histories_are_the_same_when_one_id_must_be_sliced(large, awkward_dir, awkward_sql, monkeypatch):
+    for module in (silver, portfolio):
+        monkeypatch.setattr(module, "has_large_group", partial(has_large_group, limit=10))
+    book = open_book(large, awkward_dir)
+    assert_same_rows(book.dimension, awkward_sql.result("dim_customers"))
+    assert_same_rows(portfolio.amendments(book.policies), awkward_sql.result("policy_amendments"))

@@ -16,7 +16,7 @@ from motorbook.quality import queries as quality
 from motorbook.sources import landing
 from motorbook.sources.feeds import FEEDS, PAYOUTS
 from motorbook.sources.warehouse import Warehouse
-from tests.support import PlainSql, assert_same_rows, rows_of, stopped_before_commit, write_archive
+from tests.support import PlainSql, assert_same_rows, final_plan, rows_of, stopped_before_commit, write_archive
 
 
 def land(folder: Path, feed: str, *lines: str) -> None:
@@ -72,7 +72,7 @@ def test_unknown_fields_and_broken_lines_are_kept(spark, warehouse, tmp_path):
     claim = '{"claim_id": 1, "policy_id": "P1", "Claim_ID": [1], "a.b": 2, "incident_date": "02-15-2024"}'
     land(tmp_path, "claims", claim, " ", '{"claim_id": "L2"} junk')
     land(tmp_path, "payouts")
-    land(tmp_path, "telematics", "[{}, {}]")
+    land(tmp_path, "iot_telematics", "[{}, {}]")
     tables = ["fact_claims_lifecycle"]
     refresh.full_refresh(spark, str(tmp_path), warehouse.root, tables=tables, repair_incident_dates=True)
 
@@ -83,6 +83,14 @@ def test_unknown_fields_and_broken_lines_are_kept(spark, warehouse, tmp_path):
     assert_same_rows(facts, [("QA", "sold", "2", "1", date(2024, 2, 15))])
 
 
+def test_a_clean_folder_reads_the_same_by_either_reader(spark, tmp_path):
+    stamped = '{"claim_id": "é\\n", "amount_paid": 1.5, "landed_at": "2024-01-01 00:00:00.000001"}\r'
+    land(tmp_path, "payouts", stamped, " \t", "{}", '{"claim_id": 1,\r"claim_id": null, "payment_method": true}')
+    checked = landing.read_landing(spark, str(tmp_path), PAYOUTS, with_unknown=True)
+    assert "FileScan json" in final_plan(checked) and checked.count() == 3
+    assert_same_rows(checked, landing.read_landing(spark, str(tmp_path), PAYOUTS))
+
+
 def test_more_unknown_fields_than_fit_are_kept_as_text(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "MAX_EXTRA_COLUMNS", 1)
     lines = ['{"often": 1, "rare": 2}', '{"often": 3}']
