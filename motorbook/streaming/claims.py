@@ -1,6 +1,6 @@
 """Streaming jobs on claims and their payments."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from motorbook.streaming.context import LANDING_DISORDER_HOURS, StreamContext
 # A payment belongs to a claim record if it lands from so many days before it to so many days after.
 PAYMENT_DAYS_BEFORE = 30
 PAYMENT_DAYS_AFTER = 60
+LANES = 64
 MATCH_TABLE = "claim_payout_matches"
 VALIDATION_TABLES = {
     "accepted_claims": "Arriving claims that agree with the policy book",
@@ -68,25 +69,29 @@ def _route_claims(warehouse: Warehouse, claims: DataFrame, batch_id: int) -> Non
     warehouse.route(judged, destination, {accepted: judged.columns, review: judged.columns}, batch_id)
 
 
-def busy_claim_ids(claims: DataFrame, payouts: DataFrame, one_in: int = 200) -> list[str]:
-    """The ids on at least one in `one_in` of all these records. There can't be more than `one_in` of them."""
-    ids = claims.select("claim_id").union(payouts.select("claim_id"))
-    counts = ids.where(present("claim_id")).groupBy("claim_id").count()
-    return sorted(row["claim_id"] for row in counts.where(F.col("count") * one_in >= ids.count()).collect())
+def busy_claim_ids(records: DataFrame, one_in: int = 200) -> list[str]:
+    """The ids on at least one in `one_in` of a feed's records. There can't be more than `one_in` of them."""
+    counts = records.where(present("claim_id")).groupBy("claim_id").count()
+    busy = counts.where(F.col("count") >= max(records.count() / one_in, LANES))
+    return sorted(row["claim_id"] for row in busy.collect())
 
 
-def match_payouts(context: StreamContext, busy_ids: Sequence[str] = (), lanes: int = 16) -> list[StreamingQuery]:
+def match_payouts(
+    context: StreamContext, busy_claims: Sequence[str] = (), busy_payouts: Sequence[str] = (), lanes: int = LANES
+) -> list[StreamingQuery]:
     """Pair each claim record with the payments that land near it; a claim that gets none is stored alone.
 
-    A stream's join can't split a hot key by itself. So the state of each of the `busy_ids`, such as a suspense
-    account, is spread over a grid: a claim takes one row of it and a payment one column, and they meet in one
-    cell. The ids and the number of lanes are kept from the first start, since the state depends on them.
+    A stream's join can't split a hot key by itself. So where an id is busy in one feed, as a suspense account
+    is in the payouts, its records there are dealt into lanes, and its records in the other feed are copied to
+    every lane. The ids and the number of lanes are kept from the first start, since the state depends on them.
     """
     layout = Journal(context.spark, f"{context.warehouse.root}/_streams/{MATCH_TABLE}_layout")
     if not layout.last:
-        layout.append({"busy_ids": list(busy_ids), "lanes": lanes})
+        layout.append({"busy": {CLAIMS.name: list(busy_claims), PAYOUTS.name: list(busy_payouts)}, "lanes": lanes})
     claims, payouts = (_in_cells(context, feed, **layout.last) for feed in (CLAIMS, PAYOUTS))
-    claims = claims.select("cell", "record", "lanes", "claim_id", F.col("landed_at").alias("claim_landed_at"), "status")
+    claims = claims.select(
+        "cell", "record", "copies", "claim_id", F.col("landed_at").alias("claim_landed_at"), "status"
+    )
     payouts = payouts.select(
         F.col("cell").alias("payout_cell"), F.col("landed_at").alias("payout_landed_at"), "payment_date", "amount_paid"
     )
@@ -96,16 +101,22 @@ def match_payouts(context: StreamContext, busy_ids: Sequence[str] = (), lanes: i
     return [context.each_batch(joined.drop("cell", "payout_cell"), MATCH_TABLE, _store_matches)]
 
 
-def _in_cells(context: StreamContext, feed: Feed, busy_ids: Sequence[str], lanes: int) -> DataFrame:
-    """The feed's typed records, each copied into its cells. One without an id has a cell to itself."""
+def _in_cells(context: StreamContext, feed: Feed, busy: Mapping[str, Sequence[str]], lanes: int) -> DataFrame:
+    """The feed's typed records with their `cell`: an id, a lane of claims and a lane of payments.
+
+    Two records of an id meet in exactly one cell. A record without an id has a cell to itself.
+    """
+    other = PAYOUTS if feed == CLAIMS else CLAIMS
+    own_lanes, other_lanes = (F.when(F.col("claim_id").isin(busy[f.name]), lanes).otherwise(1) for f in (feed, other))
     records = bronze.TYPE_FEED[feed](union_all([context.records(feed), context.end_marker("landed_at")]))
-    copies = records.withColumns(
-        {"record": F.uuid(), "lanes": F.when(F.col("claim_id").isin(busy_ids), lanes).otherwise(1)}
-    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    own_lane = F.pmod(F.hash("record"), F.col("lanes"))
-    row, column = (own_lane, F.col("lane")) if feed == CLAIMS else (F.col("lane"), own_lane)
-    cell = F.when(present("claim_id"), F.concat_ws("/", row, column, "claim_id")).otherwise(F.col("record"))
-    return copies.withColumn("cell", cell).withWatermark("landed_at", f"{LANDING_DISORDER_HOURS} hours")
+    placed = (
+        records.withColumns({"record": F.uuid(), "copies": other_lanes})
+        .withColumn(f"{feed.name}_lane", F.pmod(F.hash("record"), own_lanes))
+        .withColumn(f"{other.name}_lane", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    )
+    shared = F.concat_ws("/", f"{CLAIMS.name}_lane", f"{PAYOUTS.name}_lane", "claim_id")
+    cell = F.when(present("claim_id"), shared).otherwise(F.col("record"))
+    return placed.withColumn("cell", cell).withWatermark("landed_at", f"{LANDING_DISORDER_HOURS} hours")
 
 
 def _store_matches(warehouse: Warehouse, joined: DataFrame, batch_id: int) -> None:
@@ -115,6 +126,6 @@ def _store_matches(warehouse: Warehouse, joined: DataFrame, batch_id: int) -> No
     # Stored first, and for a replayed batch too: the join must run exactly once to save its state.
     with materialized(joined) as rows:
         pairs = rows.where(present("payout_landed_at")).select(*claim, *payment)
-        lonely = rows.where(F.isnull("payout_landed_at")).groupBy("record", "lanes", *claim).count()
-        unmatched = lonely.where(F.col("count") == F.col("lanes")).select(*claim)
+        lonely = rows.where(F.isnull("payout_landed_at")).groupBy("record", "copies", *claim).count()
+        unmatched = lonely.where(F.col("count") == F.col("copies")).select(*claim)
         table.append(union_all([pairs, unmatched]), batch_id)

@@ -1,5 +1,6 @@
 """Ready-made backfills: replay an archive through the streaming jobs, and return the table that each kept."""
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -9,21 +10,23 @@ from pyspark.sql import functions as F
 from motorbook.incremental.upserts import upsert_policies
 from motorbook.layers.rollups import RISK_COLUMNS
 from motorbook.operators.frames import union_all
-from motorbook.session import temporary_workspace
+from motorbook.session import in_parallel, temporary_workspace
 from motorbook.sources.feeds import CLAIMS, PAYOUTS, POLICIES, TELEMATICS, Feed, read_archive
 from motorbook.sources.landing import deliver_records
 from motorbook.sources.warehouse import Warehouse
 from motorbook.streaming import claims, telematics
 from motorbook.streaming.context import StreamContext, StreamJob, run
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
+# A stream forgets old state only between batches, so the size of a delivery is what bounds its state.
+ROWS_PER_DELIVERY = 1_000_000_000
 
 
 def replay(
     job: StreamJob,
     feeds: Mapping[Feed, DataFrame],
     warehouse: Warehouse,
-    deliveries: int = DELIVERIES,
+    rows_per_delivery: int = ROWS_PER_DELIVERY,
     file_format: str = "parquet",
 ) -> None:
     """Land archived records again, oldest first, in deliveries of about equal size.
@@ -32,7 +35,9 @@ def replay(
     progress every time. The last delivery ends the input, which closes all open windows.
     """
     landed = union_all(records.select(F.unix_seconds("landed_at").alias("second")) for records in feeds.values())
-    cuts = sorted(set(landed.approxQuantile("second", [number / deliveries for number in range(1, deliveries)], 0.01)))
+    deliveries = max(MIN_DELIVERIES, math.ceil(landed.count() / rows_per_delivery))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = sorted(set(landed.approxQuantile("second", shares, 0.05 / deliveries)))
     after = [F.lit(True), *[F.col("landed_at") > F.timestamp_seconds(F.lit(int(cut))) for cut in cuts], F.lit(False)]
     with temporary_workspace(warehouse.spark, "landing") as landing:
         context = StreamContext(landing, warehouse, file_format=file_format)
@@ -102,5 +107,6 @@ def stream_claim_payout_match(spark: SparkSession, archive_dir: str) -> DataFram
     """Every claim record with the payments that landed from thirty days before to sixty days after it."""
     warehouse = Warehouse.scratch(spark)
     feeds = {feed: read_archive(spark, archive_dir, feed) for feed in (CLAIMS, PAYOUTS)}
-    replay(partial(claims.match_payouts, busy_ids=claims.busy_claim_ids(*feeds.values())), feeds, warehouse)
+    busy_claims, busy_payouts = in_parallel(spark, claims.busy_claim_ids, feeds.values())
+    replay(partial(claims.match_payouts, busy_claims=busy_claims, busy_payouts=busy_payouts), feeds, warehouse)
     return warehouse.read(claims.MATCH_TABLE)

@@ -2,14 +2,17 @@
 
 from datetime import datetime
 from functools import partial
+from itertools import product
 
 import pytest
 
-from motorbook.sources.feeds import CLAIMS, PAYOUTS, TELEMATICS, Feed
+from motorbook.layers.rollups import RISK_COLUMNS
+from motorbook.sources.feeds import CLAIMS, PAYOUTS, TELEMATICS, Feed, read_archive
 from motorbook.sources.landing import deliver_records
 from motorbook.sources.warehouse import Warehouse
 from motorbook.streaming import claims, telematics
 from motorbook.streaming.context import StreamContext, run
+from motorbook.streaming.queries import replay
 from tests.support import assert_same_rows, raw_frame, stopped_before_commit, utc
 
 
@@ -66,14 +69,23 @@ def test_a_batch_that_was_stopped_counts_once(context):
     assert_same_rows(hours, [("P1", datetime(2024, 1, 1, 10), 2, 60.0, 90.0, 0, 1)])
 
 
-def test_a_busy_id_matches_like_any_other(context):
-    job = partial(claims.match_payouts, busy_ids=["busy", "unpaid"], lanes=3)
-    deliver(context, PAYOUTS, "2024-01-01", {"claim_id": "busy", "amount_paid": "1"}, {"amount_paid": "9"})
-    deliver(context, CLAIMS, "2024-01-31", *[{"claim_id": key} for key in ("busy", "busy", "unpaid", None)])
+def test_an_id_matches_alike_in_whichever_feed_it_is_busy(context):
+    paid = ["claims", "payouts", "both", "neither"]
+    job = partial(claims.match_payouts, busy_claims=["claims", "both"], busy_payouts=["payouts", "both", "unpaid"])
+    deliver(context, PAYOUTS, "2024-01-01", *[{"claim_id": key, "amount_paid": "1"} for key in (*paid, None)])
+    deliver(context, CLAIMS, "2024-01-31", *[{"claim_id": key} for key in (*paid, *paid, "unpaid", None)])
     run(job, context)
-    deliver(context, PAYOUTS, "2024-03-31", {"claim_id": "busy", "amount_paid": "2"})
+    deliver(context, PAYOUTS, "2024-03-31", *[{"claim_id": key, "amount_paid": "2"} for key in paid])
     deliver(context, PAYOUTS, "2024-03-31 00:00:01", {"claim_id": "unpaid", "amount_paid": "3"})
     context.end_input()
     run(job, context)
     matches = context.warehouse.read(claims.MATCH_TABLE).select("claim_id", "amount_paid")
-    assert_same_rows(matches, [("busy", 1.0), ("busy", 2.0)] * 2 + [("unpaid", None), (None, None)])
+    assert_same_rows(matches, [*product(paid, [1.0, 2.0])] * 2 + [("unpaid", None), (None, None)])
+
+
+def test_a_larger_archive_is_replayed_in_more_deliveries(context, awkward_dir, awkward_sql):
+    readings = read_archive(context.spark, awkward_dir, TELEMATICS)
+    replay(telematics.track_policy_risk, {TELEMATICS: readings}, context.warehouse, rows_per_delivery=400)
+    table = context.warehouse.table("policy_risk")
+    assert table.last_batch == 4
+    assert_same_rows(table.read().select("policy_id", *RISK_COLUMNS), awkward_sql.result("policy_risk"))
