@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorbook.analytics import queries as analytics
 from motorbook.incremental import facts, upserts
 from motorbook.intake import queries as intake
+from motorbook.intake.load_once import load_new_files
 from motorbook.models import queries as models
 from motorbook.operators.quantiles import DEFAULT_RANK_ERROR
 from motorbook.plans import refresh
@@ -17,6 +19,7 @@ from motorbook.plans.tables import TABLES
 from motorbook.quality import queries as quality
 from motorbook.session import build_session
 from motorbook.sources.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYOUTS, POLICIES, TELEMATICS
+from motorbook.sources.landing import read_lines
 from motorbook.sources.warehouse import Warehouse
 from motorbook.streaming import claims, telematics
 from motorbook.streaming.context import StreamContext, run
@@ -73,6 +76,15 @@ def _refresh_gold(spark: SparkSession, output_dir: str) -> None:
     print("Built:", *refresh.refresh_tables(spark, output_dir, gold))
 
 
+def _load(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Load the landed files that were neither loaded before nor are copies of others."""
+    ledger = load_new_files(read_lines(spark, input_dir), refresh.open_warehouse(spark, output_dir))
+    runs = ledger.groupBy("run_no").agg(
+        F.count("*").alias("files"), F.count("copy_of").alias("copies"), F.sum("rows_loaded").alias("rows_loaded")
+    )
+    runs.orderBy(F.desc("run_no")).show()
+
+
 def _merge(spark: SparkSession, feed: str, input_dir: str, output_dir: str, input_format: str, batch_id: int) -> None:
     """Merge a folder that holds one new batch of a feed into the stored tables."""
     batch = refresh.INPUT_READERS[input_format](spark, input_dir, FEEDS[feed])
@@ -139,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("feeds", nargs="+", choices=FEEDS)
     command("refresh-gold", _refresh_gold).add_argument("output_dir")
 
+    load = command("load", _load)
+    load.add_argument("input_dir", help="holds one folder of files per feed")
+    load.add_argument("output_dir", help="the warehouse")
+
     merge = command("merge", _merge)
     merge.add_argument("feed", choices=FEEDS)
     add_folders(merge)
@@ -153,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"{name:32}{_summary(function)}" for name, function in REPORTS.items())
     report = command("report", _report, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     report.add_argument("name", choices=REPORTS, metavar="name")
-    report.add_argument("source_dir", help="the output of a build, or an archive of the feeds")
+    report.add_argument("source_dir", help="a built warehouse (for landing_*: a landing folder), or an archive")
     report.add_argument("--output-dir", help="the warehouse in which to store the result")
     report.add_argument("--as-of", type=date.fromisoformat)
     report.add_argument("--model-dir", help="a new folder for the fitted model")

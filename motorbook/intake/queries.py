@@ -1,4 +1,4 @@
-"""Ready-made intake jobs over the unparsed lines of an archive."""
+"""Ready-made intake jobs. `source_dir` is a landing folder, or an archive of unparsed lines."""
 
 from datetime import datetime, timezone
 
@@ -8,36 +8,37 @@ from pyspark.sql import functions as F
 from motorbook.intake.lines import infer_schemas, quarantine, read_records, store_extra_fields
 from motorbook.intake.load_once import FILE, load_new_files
 from motorbook.operators.joins import lookup
-from motorbook.sources.feeds import CLAIMS, read_archived_lines
+from motorbook.sources.feeds import CLAIMS
+from motorbook.sources.landing import read_lines
 from motorbook.sources.warehouse import Warehouse
 
 FIRST_RUN_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def landing_claims_read(spark: SparkSession, archive_dir: str) -> DataFrame:
+def landing_claims_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed claims from landed lines, with corrupt lines kept and each row's source."""
-    return read_records(read_archived_lines(spark, archive_dir), CLAIMS).drop("landed_at")
+    return read_records(read_lines(spark, source_dir), CLAIMS).drop("landed_at")
 
 
-def landing_quarantine(spark: SparkSession, archive_dir: str) -> DataFrame:
+def landing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed lines that can't become records, with the reason."""
     warehouse = Warehouse.scratch(spark)
-    return quarantine(read_archived_lines(spark, archive_dir), f"{warehouse.root}/accepted", warehouse)
+    return quarantine(read_lines(spark, source_dir), f"{warehouse.root}/accepted", warehouse)
 
 
-def landing_schema_inference(spark: SparkSession, archive_dir: str) -> DataFrame:
+def landing_schema_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fields that each landing folder really holds, their types, and when each first appeared."""
-    return infer_schemas(read_archived_lines(spark, archive_dir))
+    return infer_schemas(read_lines(spark, source_dir))
 
 
-def landing_extra_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
+def landing_extra_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """The values of all fields that senders added beyond the declared schemas."""
-    return store_extra_fields(read_archived_lines(spark, archive_dir), Warehouse.scratch(spark))
+    return store_extra_fields(read_lines(spark, source_dir), Warehouse.scratch(spark))
 
 
-def landing_load_once(spark: SparkSession, archive_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
+def landing_load_once(spark: SparkSession, source_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
     """The ledger of files after an early load, a full load, and a rerun that finds nothing new."""
-    lines, warehouse = read_archived_lines(spark, archive_dir), Warehouse.scratch(spark)
+    lines, warehouse = read_lines(spark, source_dir), Warehouse.scratch(spark)
     early_files = lines.where(F.col("landed_at") < first_run_at).select(*FILE).distinct()
     load_new_files(lookup(lines, early_files, FILE, "left_semi"), warehouse)
     load_new_files(lines, warehouse)

@@ -15,8 +15,8 @@ from motorbook.plans.book import YEAR_END
 from motorbook.plans.refresh import full_refresh, refresh_feeds, row_counts
 from motorbook.plans.tables import TABLES
 from motorbook.session import in_parallel, new_workspace, temporary_workspace
-from motorbook.sources.feeds import FEEDS, PAYOUTS, Feed, read_archive, read_archived_lines
-from motorbook.sources.landing import deliver_lines, deliver_records
+from motorbook.sources.feeds import FEEDS, PAYOUTS, Feed, read_archive
+from motorbook.sources.landing import deliver_lines, deliver_records, read_lines
 from motorbook.sources.warehouse import Warehouse
 
 # The catalog database in which each table of the latest ready-made build can be looked at.
@@ -136,5 +136,5 @@ def medallion_selective_refresh(
 def landing_to_loss_ratio(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Take unparsed, partly broken JSON lines through bronze and silver to the monthly loss ratio."""
     with temporary_workspace(spark, "landing") as landing:
-        deliver_lines(read_archived_lines(spark, archive_dir), landing)
+        deliver_lines(read_lines(spark, archive_dir), landing)
         return _build(spark, landing, "json", "kpi_loss_ratio")

@@ -57,15 +57,9 @@ TELEMATICS = Feed("telematics", ("policy_id", "timestamp", "speed", "mileage", "
 
 FEEDS = {feed.name: feed for feed in (CUSTOMERS, POLICIES, CLAIMS, PAYOUTS, TELEMATICS)}
 ADDRESS_FIELDS = ("street", "city", "state", "zip")
-LINES_SCHEMA = "file_name string, line_no bigint, folder string, line_text string, landed_at timestamp"
 
 
 def read_archive(spark: SparkSession, archive_dir: str, feed: Feed, with_unknown: bool = False) -> DataFrame:
     """A feed's archived records: its declared fields as text, `landed_at` and, on request, any other columns."""
     path = f"{archive_dir}/{feed.archive_table}.parquet"
     return configure(spark).read.load(path, "parquet", None if with_unknown else feed.schema)
-
-
-def read_archived_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Files that were archived unparsed, one row per line."""
-    return configure(spark).read.schema(LINES_SCHEMA).parquet(f"{archive_dir}/landing_lines.parquet")

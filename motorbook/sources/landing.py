@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from motorbook.functions.common import is_blank
 from motorbook.functions.json_text import is_plain_object, parse_object, text_struct
 from motorbook.operators.frames import compute_once, free_names
+from motorbook.operators.ordered import with_position
 from motorbook.session import configure, in_parallel
 from motorbook.sources.feeds import FEEDS, TELEMATICS, Feed
 from motorbook.sources.files import Folder
 
+# Where an archive keeps files unparsed, one row per line.
+LINES_TABLE = "landing_lines.parquet"
+LINES_SCHEMA = "file_name string, line_no bigint, folder string, line_text string, landed_at timestamp"
 CORRUPT_RECORD = "corrupt_record"
 WHOLE_RECORD = "whole_record"
 MAX_EXTRA_COLUMNS = 200
@@ -52,6 +56,27 @@ def read_landing(spark: SparkSession, landing_dir: str, feed: Feed, with_unknown
     return records.select(*feed.fields, _landed_at(F.col("landed_at"), _FILE_TIME))
 
 
+def read_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines of an archive, or of all files in a landing folder's subfolders, with their place and time.
+
+    A large file is read in blocks by many tasks, so its lines are numbered block by block.
+    """
+    source = Folder(configure(spark), source_dir)
+    if source.has(LINES_TABLE):
+        return spark.read.schema(LINES_SCHEMA).parquet(f"{source_dir}/{LINES_TABLE}")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text([f"{source_dir}/{name}" for name in source.names("[!_.]*")], lineSep="\n").select(
+        F.split_part(path, F.lit("/"), F.lit(-1)).alias("file_name"),
+        F.split_part(path, F.lit("/"), F.lit(-2)).alias("folder"),
+        F.col("value").alias("line_text"),
+        F.col(_FILE_TIME).alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+    numbered = with_position(lines, ["folder", "file_name"], ["read_order"], slice_by=F.col("block"))
+    return numbered.select("file_name", F.col("position").alias("line_no"), "folder", "line_text", "landed_at")
+
+
 def stream_landing(
     spark: SparkSession, landing_dir: str, feed: Feed, file_format: str = "json", max_files_per_batch: int | None = None
 ) -> DataFrame:

@@ -72,7 +72,7 @@ class Warehouse:
         used = {"/".join(path.split("/")[:2]) for table in self.tables() for path in table.folders.values()}
         names = self.folder("").names("[!_]*")
         written = [f"{name}/{write}" for name in names for write in self.folder(name).names("write-*")]
-        return [f"{self.root}/{path}" for path in written if path not in used]
+        return [self.folder(path).full_path for path in written if path not in used]
 
     def route(
         self, rows: DataFrame, to: Column, tables: Mapping["Table", Sequence[str]], batch_id: int | None = None

@@ -27,6 +27,17 @@ def test_build_merge_stream_and_report(spark, warehouse, awkward_dir, awkward_sq
     assert listed == [table.name for table in warehouse.tables()] and "latest_policies" in listed
 
 
+def test_a_file_that_lands_again_under_another_name_is_skipped(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing" / "payouts"
+    folder.mkdir(parents=True)
+    for deliveries in ({"january": "L1"}, {"january-again": "L1", "february": "L2"}):
+        for name, claim_id in deliveries.items():
+            (folder / name).write_text(f'{{"claim_id": "{claim_id}"}}\n')
+        main(["load", str(folder.parent), warehouse.root])
+    loaded = warehouse.read("landed_payouts").select("file_name", "claim_id")
+    assert_same_rows(loaded, [("january", "L1"), ("february", "L2")])
+
+
 def test_the_help_lists_every_report(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--help"])

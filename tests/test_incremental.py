@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from motorbook.incremental import facts, upserts
 from motorbook.intake import lines, load_once
 from motorbook.plans import refresh
-from motorbook.sources.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYOUTS, TELEMATICS, read_archived_lines
-from tests.support import assert_same_rows, raw_frame, stopped_before_commit, utc, write_archive
+from motorbook.sources.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYOUTS, TELEMATICS
+from motorbook.sources.landing import read_lines
+from tests.support import assert_same_rows, raw_frame, session_with, stopped_before_commit, utc, write_archive
 
 
 def test_late_and_reassigned_versions_rechain_the_history(spark, warehouse):
@@ -76,7 +77,7 @@ def test_built_facts_take_payments_and_readings_once(spark, warehouse, tmp_path)
 
 
 def test_a_stopped_load_is_finished_and_a_rerun_changes_nothing(spark, warehouse, awkward_dir):
-    landed = read_archived_lines(spark, awkward_dir)
+    landed = read_lines(spark, awkward_dir)
     with stopped_before_commit("landed_claims"):
         load_once.load_new_files(landed, warehouse)
     load_once.load_new_files(landed, warehouse)
@@ -90,7 +91,20 @@ def test_a_stopped_load_is_finished_and_a_rerun_changes_nothing(spark, warehouse
 
 
 def test_every_line_is_accepted_or_quarantined(spark, warehouse, awkward_dir, tmp_path):
-    landed = read_archived_lines(spark, awkward_dir)
+    landed = read_lines(spark, awkward_dir)
     rejected = lines.quarantine(landed, str(tmp_path / "accepted"), warehouse)
     accepted = spark.read.text([str(tmp_path / "accepted" / feed) for feed in FEEDS])
     assert_same_rows(rejected.select("line_text").union(accepted), landed.select("line_text"))
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    texts = ["", *[f"line {number}" for number in range(300)], " "]
+    files = [("claims", "a b+c.json"), ("claims", "d.json"), ("unknown", "d.json")]
+    for folder, name in files:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_text("\n".join(texts))
+    in_small_blocks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "700"})
+    assert_same_rows(
+        read_lines(in_small_blocks, str(tmp_path)).drop("landed_at"),
+        [(name, number, folder, text) for folder, name in files for number, text in enumerate(texts, 1)],
+    )
