@@ -22,7 +22,7 @@ def initial_weights(inputs: int, outputs: int, context: int, width: int, seed: i
     random = np.random.default_rng(seed)
     weights = {
         "embedding": random.normal(0, 0.3, (width, inputs)),
-        "position": random.normal(0.3, 0.1, (width, context)),
+        "position": random.normal(0.3, 0.3, (width, context)),
         "query_key": random.normal(0, 1 / width, (width, width)),
         "value": random.normal(0, width**-0.5, (width, width)),
         "output": np.zeros((outputs, width)),
@@ -53,11 +53,16 @@ def _per_window(left: np.ndarray, right: np.ndarray, context: int, transpose: st
     return product
 
 
+def _query_key(weights: Weights) -> np.ndarray:
+    """Scaled down by the width. Otherwise the softmax saturates within a few steps, and attention stops learning."""
+    return weights["query_key"] / len(weights["query_key"])
+
+
 def _forward(weights: Weights, windows: np.ndarray) -> _Pass:
     count, context = windows.shape
     embedded = weights["embedding"].take(windows.ravel(), axis=1)
     embedded += np.tile(weights["position"], count)
-    queries = weights["query_key"] @ embedded
+    queries = _query_key(weights) @ embedded
 
     attention = _per_window(embedded, queries, context, "left")
     np.exp(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
@@ -101,7 +106,7 @@ def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray, counte
     d_scores *= attention
     d_queries = _per_window(embedded, d_scores, context)
 
-    d_embedded = weights["query_key"].T @ d_queries
+    d_embedded = _query_key(weights).T @ d_queries
     d_embedded += d_hidden
     d_embedded += _per_window(d_attended, attention, context, "right")
     d_embedded += _per_window(queries, d_scores, context, "right")
@@ -109,7 +114,7 @@ def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray, counte
     return {
         "embedding": np.array([np.bincount(windows.ravel(), row, inputs) for row in d_embedded], hidden.dtype),
         "position": np.ones(count, hidden.dtype) @ d_embedded.reshape(-1, count, context),
-        "query_key": d_queries @ embedded.T,
+        "query_key": d_queries @ embedded.T / len(embedded),
         "value": d_hidden @ attended.T,
         "output": d_logits @ hidden.T,
         "bias": d_logits.sum(axis=1, keepdims=True),
