@@ -16,7 +16,7 @@ from motorbook.operators.joins import lookup
 from motorbook.operators.ordered import with_position
 from motorbook.session import materialize
 
-# Strengths are compared in bins about 2% wide, so that a histogram stays small however many claims there are.
+# By default, bins of strength are about 2% wide, so that a histogram stays small however many claims there are.
 BINS_PER_LOG_UNIT = 50
 # Harsh events are set against this many calm readings extra, so that one event in two readings isn't extreme.
 CALM_READINGS = 20
@@ -45,15 +45,18 @@ def warning_signs(
     return claims.select(*_IDENTITY, *[strength.cast("double").alias(sign) for sign, strength in signs.items()])
 
 
-def rank_by_rarity(signs: DataFrame) -> DataFrame:
-    """Each claim's `anomaly_rank` from 1, its `anomaly_score`, its `main_reason`, and the score of every sign."""
+def rank_by_rarity(signs: DataFrame, bins_per_log_unit: int = BINS_PER_LOG_UNIT) -> DataFrame:
+    """Each claim's `anomaly_rank` from 1, its `anomaly_score`, its `main_reason`, and the score of every sign.
+
+    Strengths count as tied within a bin, whose width is about 1 / `bins_per_log_unit` of their size.
+    """
     signs = materialize(signs)
     names = signs.drop(*_IDENTITY).columns
     strength = F.when(is_finite("strength"), F.col("strength"))
     binned = signs.unpivot(list(_IDENTITY), names, "sign", "strength").withColumns(
         {
             "peers": F.coalesce(F.trim("claim_type"), F.lit("")),
-            "bin": (F.signum(strength) * F.log1p(F.abs(strength)) * BINS_PER_LOG_UNIT).cast("int"),
+            "bin": (F.signum(strength) * F.log1p(F.abs(strength)) * bins_per_log_unit).cast("long"),
         }
     )
     among_peers = Window.partitionBy("sign", "peers")

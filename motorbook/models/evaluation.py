@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Probabilities that fall into the same one of this many bins count as tied for the area under the ROC curve.
-PROBABILITY_BINS = 10_000
+from motorbook.operators.ordered import with_position
 
 
 def probability_accuracy(scored: DataFrame, keys: Sequence[str], label: str, probability: str) -> DataFrame:
@@ -15,16 +14,16 @@ def probability_accuracy(scored: DataFrame, keys: Sequence[str], label: str, pro
     The area is the chance that a random positive row outranks a random negative one; it is null without both.
     """
     estimate, rows, positives = F.col(probability), F.col("rows"), F.col("positives")
-    bins = scored.groupBy(*keys, F.floor(estimate * PROBABILITY_BINS).alias("bin")).agg(
+    ties = scored.groupBy(*keys, probability).agg(
         F.count("*").alias("rows"),
         F.count_if(label).alias("positives"),
         F.sum(estimate).alias("predicted"),
         F.sum((estimate - F.col(label).cast("int")) ** 2).alias("squared_error"),
     )
     negatives = rows - positives
-    outranked = F.sum(negatives).over(Window.partitionBy(*keys).orderBy("bin")) - negatives / 2
+    ranked = with_position(ties.withColumn("negatives", negatives), keys, [probability], weight="negatives")
     return (
-        bins.withColumn("wins", positives * outranked)
+        ranked.withColumn("wins", positives * (F.col("position") - negatives / 2))
         .groupBy(*keys)
         .agg(
             F.sum(rows).alias("row_count"),

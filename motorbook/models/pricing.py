@@ -18,8 +18,6 @@ from motorbook.session import materialize
 
 RATING_FACTORS = {"policy_type": "type_factor", "risk_category": "risk_factor", "state": "state_factor"}
 DAYS_PER_YEAR = 365
-# A broken odometer can give any score; beyond this one, more says nothing new about the driving.
-MAX_INFORMATIVE_RISK_SCORE = 30
 
 PROPENSITY = Regression("binomial", "has_claim", ["policy_type"], ["log_years", "credit", "log_risk"])
 FREQUENCY = Regression("poisson", "claims_per_year", ["policy_type"], ["credit", "log_risk"], weight="years")
@@ -45,14 +43,13 @@ def policy_features(latest_policies: DataFrame, dimension: DataFrame, readings:
     scored = with_risk(terms.join(driving_totals(readings), "policy_id", "left"))
     credit = current_customers(dimension).groupBy("customer_id").agg(F.max("credit_score").alias("credit_score"))
     years = if_positive(F.datediff(F.least("end_date", F.lit(as_of)), "start_date") + 1) / DAYS_PER_YEAR
-    risk = if_positive(F.least("risk_score", F.lit(MAX_INFORMATIVE_RISK_SCORE)))
     return lookup(scored, credit, ["customer_id"]).withColumns(
         {
             "policy_type": F.trim("policy_type"),
             "years": years,
             "log_years": F.log(years),
             "credit": (F.col("credit_score") - sum(rules.CREDIT_SCORE_RANGE) / 2) / 100,
-            "log_risk": F.log1p(risk),
+            "log_risk": F.log1p(if_positive("risk_score")),
         }
     )
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from motorbook.functions.common import is_finite
 from motorbook.session import materialize
 
-# Only the commonest levels get a coefficient, which bounds the model however much junk a column holds.
-MAX_LEVELS = 512
+# The most coefficients that Spark's solver for these models takes.
+SOLVER_FEATURES = 4096
 # How many rows of evidence it takes to move a coefficient noticeably away from 0.
 RIDGE_ROWS = 2.0
 _SMALLEST_ESTIMATE = 1e-9
@@ -23,7 +23,7 @@ _SMALLEST_ESTIMATE = 1e-9
 class Regression:
     """A model of the mean of `label`: a probability (family "binomial") or an amount ("gamma" or "poisson").
 
-    A rare or unseen level of a category counts as average. Null is a level, and so is "this number is missing".
+    An unseen level counts as average, and a rare one nearly so. Null is a level, and so is "this number is missing".
     """
 
     family: str
@@ -35,7 +35,8 @@ class Regression:
     def fit(self, training: DataFrame, model_dir: str) -> None:
         """Fit the model and store it in `model_dir`, which must not exist yet.
 
-        Rows with equal features are first merged into one weighted row, which leaves the fit unchanged.
+        Rows with equal features are first merged into one weighted row, which leaves the fit unchanged. Every level
+        gets a coefficient; if there are more than the solver takes, this raises a `ValueError`.
         """
         weight = F.col(self.weight) if self.weight else F.lit(1.0)
         label = F.col(self.label).cast("double")
@@ -46,8 +47,11 @@ class Regression:
         neutral = [F.array().cast("array<string>"), *[F.lit(0.0)] * len(self.numbers), F.lit(0.5), F.lit(1e-6)]
         cells = materialize(cells.union(training.sparkSession.range(1).select(*neutral)))
         evidence = cells.agg(F.sum("_weight")).first()[0]
+        levels = CountVectorizer(inputCol="_levels", outputCol="_indicators", vocabSize=SOLVER_FEATURES + 1).fit(cells)
+        if len(levels.vocabulary) + len(self.numbers) > SOLVER_FEATURES:
+            raise ValueError(f"{self.categories} need over {SOLVER_FEATURES} coefficients; group their levels.")
         stages = [
-            CountVectorizer(inputCol="_levels", outputCol="_indicators", vocabSize=MAX_LEVELS),
+            levels,
             VectorAssembler(inputCols=["_indicators", *self._number_columns], outputCol="_features"),
             GeneralizedLinearRegression(
                 family=self.family,

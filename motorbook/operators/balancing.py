@@ -1,18 +1,19 @@
 """Fit one multiplicative factor per level of each rating variable, so that fitted totals match observed ones.
 
 This is the method of marginal totals (Bailey, "Insurance Rates with Minimum Bias", 1963): rescale the levels
-of one variable after the other until all of them balance.
+of one variable after the other until all of them balance. The cells are stored once, and a step writes only one
+variable's table of factors.
 """
 
 import warnings
 from collections.abc import Mapping
+from itertools import cycle, islice
+from math import prod
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import ratio_or_zero
-from motorbook.operators.frames import union_all
 from motorbook.operators.joins import lookup
 from motorbook.session import materialize
 
@@ -20,8 +21,6 @@ from motorbook.session import materialize
 ABSOLUTE_TOLERANCE = 0.005
 RELATIVE_TOLERANCE = 0.0005
 MAX_SWEEPS = 5_000
-# A rating table up to this size is swept in one task, where a sweep takes milliseconds and not several jobs.
-SMALL_TABLE_CELLS = 100_000
 
 
 class UnbalancedFactors(RuntimeWarning):
@@ -35,63 +34,31 @@ def balance(
     observed: str,
     fitted: str,
     max_sweeps: int = MAX_SWEEPS,
-    small_table_cells: int = SMALL_TABLE_CELLS,
 ) -> DataFrame:
     """Add a factor column per rating variable, and `fitted`: the exposure times all factors.
 
     `cells` has one row per combination of levels; `factors` maps each variable to its factor's column. Null
     is a level like any other. Warns with `UnbalancedFactors` if the result doesn't balance.
     """
-    start = {name: F.lit(1.0) for name in factors.values()} | {fitted: F.col(exposure).cast("double")}
-    cells = materialize(cells.withColumns(start))
-    if cells.count() <= small_table_cells:
-        cells = materialize(_balance_small_table(cells, factors, observed, fitted, max_sweeps))
-        max_sweeps = 0
-    for sweeps_left in range(max_sweeps, -1, -1):
-        if _is_balanced(cells, factors, observed, fitted):
-            return cells
-        if sweeps_left:
-            cells = _sweep(cells, factors, observed, fitted)
+    cells, tables = materialize(cells), {}
+
+    def with_factors() -> DataFrame:
+        rated = cells
+        for variable, table in tables.items():
+            rated = lookup(rated, table, [variable], match_nulls=True)
+        own = [(F.col(name) if variable in tables else F.lit(1.0)).alias(name) for variable, name in factors.items()]
+        return rated.select(*cells.columns, *own, prod(own, start=F.col(exposure)).alias(fitted))
+
+    settled = 0
+    for variable in islice(cycle(factors), max_sweeps * len(factors)):
+        name, due, total = factors[variable], F.sum(observed), F.sum(fitted)
+        is_off = (F.abs(total - due) > ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * due).alias("_is_off")
+        factor = (F.max(name) * ratio_or_zero(due, total)).alias(name)
+        rescaled = materialize(with_factors().groupBy(variable).agg(factor, is_off))
+        if not rescaled.where("_is_off").isEmpty():
+            tables[variable], settled = rescaled.drop("_is_off"), 0
+        # A variable balances right after its step, so all do once the others have needed none since.
+        if (settled := settled + 1) == len(factors):
+            return with_factors()
     warnings.warn(f"The factors for {', '.join(factors)} don't balance.", UnbalancedFactors, stacklevel=2)
-    return cells
-
-
-def _totals(cells: DataFrame, variable: str, observed: str, fitted: str) -> DataFrame:
-    return cells.groupBy(variable).agg(F.sum(observed).alias("observed"), F.sum(fitted).alias("fitted"))
-
-
-def _is_balanced(cells: DataFrame, factors: Mapping[str, str], observed: str, fitted: str) -> bool:
-    totals = union_all(_totals(cells, variable, observed, fitted).drop(variable) for variable in factors)
-    allowed = ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.col("observed")
-    return totals.where(F.abs(F.col("fitted") - F.col("observed")) > allowed).isEmpty()
-
-
-def _sweep(cells: DataFrame, factors: Mapping[str, str], observed: str, fitted: str) -> DataFrame:
-    for variable, factor in factors.items():
-        totals = _totals(cells, variable, observed, fitted)
-        steps = totals.select(variable, ratio_or_zero("observed", "fitted").alias("_step"))
-        stepped = lookup(cells, steps, [variable], match_nulls=True)
-        rescaled = stepped.withColumns({name: F.col(name) * F.col("_step") for name in (factor, fitted)})
-        cells = materialize(rescaled.drop("_step"))
-    return cells
-
-
-def _balance_small_table(
-    cells: DataFrame, factors: Mapping[str, str], observed: str, fitted: str, max_sweeps: int
-) -> DataFrame:
-    def sweep_until_balanced(table: pd.DataFrame) -> pd.DataFrame:
-        def total(column: str, variable: str) -> pd.Series:
-            return table.groupby(variable, dropna=False)[column].transform("sum")
-
-        targets = {variable: total(observed, variable) for variable in factors}
-        for _ in range(max_sweeps):
-            for variable, target in targets.items():
-                step = (target / total(fitted, variable)).fillna(0.0)
-                table[factors[variable]] *= step
-                table[fitted] *= step
-            errors = [(total(fitted, name) - due).abs() - RELATIVE_TOLERANCE * due for name, due in targets.items()]
-            if max(error.max() for error in errors) < ABSOLUTE_TOLERANCE / 2:
-                break
-        return table
-
-    return cells.groupBy().applyInPandas(sweep_until_balanced, cells.schema)
+    return with_factors()

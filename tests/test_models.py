@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from motorbook.models import anomalies, queries
+from motorbook.models import anomalies, queries, regression
 from motorbook.models.evaluation import probability_accuracy
 from motorbook.models.regression import Regression
 from motorbook.models.segments import STYLE_FEATURES
@@ -54,7 +54,7 @@ def test_probabilities_are_calibrated_and_rank_held_out_rows(sample, name, model
     area = roc_area(held_out.label, held_out.probability)
     assert area >= least_area
     report = sample[queries.model_accuracy_report].to_pandas().set_index(["model", "is_training"])
-    assert report.roc_area[name, False] == pytest.approx(area, abs=0.001)
+    assert report.roc_area[name, False] == pytest.approx(area, abs=1e-6)
 
 
 def test_severity_beats_the_mean_on_held_out_claims(sample):
@@ -142,12 +142,25 @@ def test_a_regression_learns_from_training_rows_only(spark, tmp_path):
     assert {kind: chance for kind, size, chance in chances if size == 1} == pytest.approx(rates, abs=0.04)
 
 
+def test_every_one_of_many_levels_is_learned(spark, tmp_path):
+    def rows(levels: int):
+        return spark.range(levels).selectExpr("string(id) AS kind", "1d + id % 7 AS cost", "1d * 1e4 AS weight")
+
+    model = Regression("gamma", "cost", ["kind"], weight="weight")
+    model.fit(rows(600), str(tmp_path / "wide"))
+    scored = model.score(rows(600), str(tmp_path / "wide"), "estimate").toPandas()
+    assert list(scored.estimate) == pytest.approx(list(scored.cost), rel=0.01)
+    with pytest.raises(ValueError, match="coefficients"):
+        model.fit(rows(regression.SOLVER_FEATURES + 1), str(tmp_path / "too wide"))
+
+
 def test_accuracy_counts_ties_as_half(spark):
     rows = [("a", True, 0.9), ("a", True, 0.5), ("a", False, 0.5), ("a", False, 0.1), (None, True, 0.5)]
+    rows += [("close", True, 0.5 + 1e-12), ("close", False, 0.5)]
     scored = spark.createDataFrame(rows, "group string, hit boolean, chance double")
     assert_same_rows(
         probability_accuracy(scored, ["group"], "hit", "chance"),
-        [("a", 4, 0.5, 0.5, 0.13, 0.875), (None, 1, 1.0, 0.5, 0.25, None)],
+        [("a", 4, 0.5, 0.5, 0.13, 0.875), (None, 1, 1.0, 0.5, 0.25, None), ("close", 2, 0.5, 0.5, 0.25, 1.0)],
     )
 
 

@@ -162,9 +162,8 @@ def cells(spark):
 FACTORS = {"kind": "kind_factor", "place": "place_factor"}
 
 
-@pytest.mark.parametrize("small_table_cells", [0, 100])
-def test_factors_balance_every_level(cells, small_table_cells):
-    table = balance(cells, FACTORS, "policies", "claims", "fitted", small_table_cells=small_table_cells).toPandas()
+def test_factors_balance_every_level(cells):
+    table = balance(cells, FACTORS, "policies", "claims", "fitted").toPandas()
     assert list(table.fitted) == pytest.approx(list(table.policies * table.kind_factor * table.place_factor))
     for variable, factor in FACTORS.items():
         levels = table.groupby(variable, dropna=False)
