@@ -12,6 +12,7 @@ from motorbook.layers.gold import monthly_lag
 from motorbook.operators.joins import lookup, lookup_as_of
 from motorbook.operators.ordered import top_per_group, with_position
 from motorbook.operators.quantiles import MEDIAN
+from motorbook.session import materialize
 
 AGE_BAND_CEILINGS = {"0-30": 30, "31-60": 60, "61-365": 365}
 OLDEST_AGE_BAND = "366+"
@@ -107,18 +108,28 @@ def surge_days(latest_claims: DataFrame) -> DataFrame:
     """The days on which a type of incident was far more common than in the weeks before, as after a storm.
 
     Independent incidents vary by about the root of their mean; 1 is added so that a few claims of a rare type
-    don't count as an event.
+    don't count as an event. The mean is taken over those days of the baseline that have a claim of any type, since
+    on other days the book may not have been kept. A day is judged only if the data began a whole baseline before it.
     """
     days = (
         latest_claims.where(present("incident_date"))
         .groupBy(F.trim("claim_type").alias("claim_type"), "incident_date")
         .agg(F.count("*").alias("claim_count"), or_zero(F.sum(if_positive("claim_amount"))).alias("claimed_amount"))
     )
-    timeline = Window.partitionBy("claim_type").orderBy(F.unix_date("incident_date"))
-    usual = or_zero(F.sum("claim_count").over(timeline.rangeBetween(-SURGE_BASELINE_DAYS, -1))) / SURGE_BASELINE_DAYS
+    days, day = materialize(days), F.unix_date("incident_date")
+    # One row per day of the calendar at most.
+    calendar = days.select("incident_date", F.lit(0).alias("book")).distinct()
+    observed = calendar.select(
+        "incident_date",
+        F.count("*").over(Window.partitionBy("book").orderBy(day).rangeBetween(-SURGE_BASELINE_DAYS, -1)).alias("days"),
+        (day - F.min(day).over(Window.partitionBy("book"))).alias("history"),
+    )
+    baseline = Window.partitionBy("claim_type").orderBy(day).rangeBetween(-SURGE_BASELINE_DAYS, -1)
+    usual = F.try_divide(or_zero(F.sum("claim_count").over(baseline)), "days")
     deviations = (F.col("claim_count") - usual) / F.sqrt(usual + 1)
-    compared = days.withColumns({"usual_count": usual, "deviations": deviations})
-    return compared.where(F.col("deviations") > SURGE_DEVIATIONS)
+    compared = lookup(days, observed, ["incident_date"]).withColumns({"usual_count": usual, "deviations": deviations})
+    is_surge = (F.col("history") >= SURGE_BASELINE_DAYS) & (F.col("deviations") > SURGE_DEVIATIONS)
+    return compared.where(is_surge).drop("days", "history")
 
 
 def audit_sample(latest_claims: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:

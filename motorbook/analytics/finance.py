@@ -14,6 +14,7 @@ from motorbook.session import materialize
 
 TRAILING_MONTHS = 12
 OPEN_ENDED_TERM_DAYS = 365
+PLACEHOLDER_END_YEAR = 9999
 SEGMENTS = ("state", "policy_type", "risk_category")
 
 
@@ -72,6 +73,12 @@ def earning_terms(latest_policies: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def balance_sheet_terms(latest_policies: DataFrame, as_of: date) -> DataFrame:
+    """`earning_terms`, with an end in the year 9999 read as no end, so that its premium is earned over one year."""
+    real_end = F.when(F.year("end_date") < PLACEHOLDER_END_YEAR, F.col("end_date"))
+    return earning_terms(latest_policies.withColumn("end_date", real_end), as_of)
+
+
 def earned_by_month(terms: DataFrame) -> DataFrame:
     """Spread `earning_terms` over their months, as rows of `policy_days` and `earned_premium` to be summed.
 
@@ -94,7 +101,7 @@ def earned_by_month(terms: DataFrame) -> DataFrame:
 
 def unearned_premium(latest_policies: DataFrame, as_of: date) -> DataFrame:
     """Per month and policy type: premium written, premium earned, and what is held for cover still to be given."""
-    terms = earning_terms(latest_policies, as_of)
+    terms = balance_sheet_terms(latest_policies, as_of)
     written = terms.select(
         month_start("start_date").alias("month"), "policy_type", F.col("premium_amount").alias("written_premium")
     )

@@ -68,8 +68,15 @@ def chain_ladder_reserves(spark: SparkSession, source_dir: str, as_of: date = YE
 
 def cape_cod_reserves(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Each accident quarter's reserve from its earned premium, as a steadier check on the chain ladder."""
-    terms = finance.earning_terms(open_book(spark, source_dir).latest_policies, as_of)
-    return reserving.cape_cod(chain_ladder_reserves(spark, source_dir, as_of), finance.earned_by_month(terms))
+    terms = finance.balance_sheet_terms(open_book(spark, source_dir).latest_policies, as_of)
+    triangle = paid_development_triangle(spark, source_dir, as_of)
+    return reserving.cape_cod(triangle, finance.earned_by_month(terms), as_of)
+
+
+def claim_reserve_rollforward(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Each month's outstanding claim reserves as known at its close: opening, new, increases, decreases, closing."""
+    book = open_book(spark, source_dir)
+    return reserving.rollforward(book.claims, book.payouts, as_of)
 
 
 def unearned_premium_reserve(spark: SparkSession, source_dir: str, as_of: date = YEAR_END) -> DataFrame:

@@ -5,9 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from motorbook.functions.common import ColumnOrName, or_zero, present, ratio_or_zero
+from motorbook.functions import rules
+from motorbook.functions.common import ColumnOrName, month_start, or_zero, present, ratio_or_zero, sum_where
+from motorbook.operators.dedup import keep_latest
+from motorbook.operators.frames import union_all
 from motorbook.operators.joins import lookup
 from motorbook.session import materialize
+from motorbook.sources.feeds import CLAIMS
 
 
 def _quarters_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -51,18 +55,22 @@ def development_factors(triangle: DataFrame) -> DataFrame:
     return steps.groupBy("development").agg((1 + ratio_or_zero(F.sum("paid"), F.sum("paid_before"))).alias("factor"))
 
 
+def _factors_ahead(triangle: DataFrame) -> DataFrame:
+    """For each `latest_development`, the product of the factors of all later ones."""
+    behind = F.explode(F.sequence(F.lit(0), F.col("development") - 1)).alias("latest_development")
+    ahead = development_factors(triangle).select(behind, "factor")
+    return ahead.groupBy("latest_development").agg(F.product("factor").alias("factor"))
+
+
 def chain_ladder(triangle: DataFrame) -> DataFrame:
     """The ultimate cost and the reserve of each accident quarter by the chain ladder method, without a tail."""
     triangle = materialize(triangle)
-    # A factor lies ahead of every quarter that hasn't reached its development yet.
-    behind = F.explode(F.sequence(F.lit(0), F.col("development") - 1)).alias("latest_development")
-    ahead = development_factors(triangle).select(behind, "factor").groupBy("latest_development")
     diagonal = triangle.groupBy("accident_quarter").agg(
         F.max("development").alias("latest_development"),
         F.max_by("cumulative_paid", "development").alias("paid_to_date"),
     )
     paid, factor = F.col("paid_to_date"), F.coalesce("factor", F.lit(1.0))
-    return diagonal.join(ahead.agg(F.product("factor").alias("factor")), "latest_development", "left").select(
+    return diagonal.join(_factors_ahead(triangle), "latest_development", "left").select(
         *diagonal.columns,
         factor.alias("factor_to_ultimate"),
         (paid * factor).alias("ultimate"),
@@ -70,27 +78,85 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
     )
 
 
-def cape_cod(ladder: DataFrame, earned: DataFrame) -> DataFrame:
-    """Reserves that rest on earned premium, for a `chain_ladder` and the rows of `finance.earned_by_month`.
+def cape_cod(triangle: DataFrame, earned: DataFrame, as_of: date) -> DataFrame:
+    """Reserves that rest on earned premium, for a `paid_triangle` and the rows of `finance.earned_by_month`.
 
     The chain ladder multiplies a young quarter's few payments by a large factor, so luck moves it a lot. This
     method (Stanard and Bühlmann) instead applies the whole book's loss ratio to the share of each quarter's
-    premium whose claims are yet to be paid.
+    premium whose claims are yet to be paid. Every quarter with premium gets a row, paid or not, and is as developed
+    as others were at its age. Where recoveries leave no positive factor, a quarter counts as fully developed.
     """
     premiums = earned.groupBy(F.trunc("earned_month", "quarter").alias("accident_quarter")).agg(
         F.sum("earned_premium").alias("earned_premium")
     )
+    triangle = materialize(triangle)
+    payments = triangle.groupBy("accident_quarter").agg(F.sum("paid").alias("paid"))
+    paid, factor = or_zero("paid"), F.coalesce("factor", F.lit(1.0))
     quarters = materialize(
-        ladder.where(F.col("factor_to_ultimate") > 0)
-        .join(premiums, "accident_quarter")
+        premiums.withColumn("latest_development", _quarters_between("accident_quarter", F.lit(as_of)))
+        .join(_factors_ahead(triangle), "latest_development", "left")
+        .join(payments, "accident_quarter", "left")
         .select(
             "accident_quarter",
             "earned_premium",
-            "paid_to_date",
-            (1 / F.col("factor_to_ultimate")).alias("developed_share"),
-            F.col("reserve").alias("chain_ladder_reserve"),
+            paid.alias("paid_to_date"),
+            F.when(factor > 0, 1 / factor).otherwise(1.0).alias("developed_share"),
+            (paid * (factor - 1)).alias("chain_ladder_reserve"),
         )
     )
     premium, developed = F.col("earned_premium"), F.col("developed_share")
     loss_ratio = F.lit(quarters.agg(ratio_or_zero(F.sum("paid_to_date"), F.sum(premium * developed))).first()[0])
     return quarters.withColumns({"expected_loss_ratio": loss_ratio, "reserve": loss_ratio * premium * (1 - developed)})
+
+
+def monthly_reserves(claims: DataFrame, payouts: DataFrame) -> DataFrame:
+    """Each claim's `reserve` in exact cents, and that at the close before (null at first), where either can change.
+
+    A `month`'s close sees only what had landed by its end. Deliveries and payments are first reduced to one row per
+    claim and month, so the calendar bounds a claim's timeline however many records it has.
+    """
+
+    def cents(amount: str) -> Column:
+        return F.col(amount).try_cast("decimal(26,2)")
+
+    keys, month = ["claim_id", "month"], month_start("landed_at").alias("month")
+    delivered = keep_latest(claims.withColumn("month", month), keys, "landed_at", CLAIMS.attributes)
+    state = F.struct("status", "filed_date", cents("claim_amount").alias("due"))
+    states = delivered.select(*keys, state.alias("state"))
+    paid = payouts.groupBy("claim_id", month).agg(
+        F.sum(cents("amount_paid")).alias("paid"), F.max("payment_date").alias("last_payment_date")
+    )
+    timeline = Window.partitionBy("claim_id").orderBy("month")
+    known = states.where(present("claim_id")).join(paid.where(present("claim_id")), keys, "full").select(
+        *keys,
+        F.last("state", ignorenulls=True).over(timeline).alias("state"),
+        or_zero(F.sum("paid").over(timeline)).cast("decimal(36,2)").alias("paid"),
+        F.max("last_payment_date").over(timeline).alias("last_payment_date"),
+    )
+    outstanding = F.col("due") - F.col("paid")
+    return (
+        known.where(present("state"))
+        .select("*", "state.*")
+        .withColumn("status", rules.lifecycle_status())
+        .select(*keys, F.when(rules.is_reserved() & (outstanding > 0), outstanding).otherwise(0).alias("reserve"))
+        .withColumn("earlier_reserve", F.lag("reserve").over(timeline))
+    )
+
+
+def rollforward(claims: DataFrame, payouts: DataFrame, as_of: date) -> DataFrame:
+    """How the outstanding reserve moved in each month from the first landed claim through the as-of date's."""
+    reserve, earlier = F.col("reserve"), F.col("earlier_reserve")
+    bounds = claims.agg(F.min(month_start("landed_at")).alias("first")).where(F.col("first") <= as_of)
+    calendar = bounds.select(F.explode(F.sequence("first", F.lit(as_of), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    movements = union_all([monthly_reserves(claims, payouts), calendar]).where(F.col("month") <= as_of)
+    months = movements.groupBy("month").agg(
+        sum_where(earlier.isNull(), reserve).alias("new_reserve"),
+        sum_where(reserve > earlier, reserve - earlier).alias("increases"),
+        sum_where(reserve < earlier, earlier - reserve).alias("decreases"),
+        F.lit(0).alias("book"),
+    )
+    change = F.col("new_reserve") + F.col("increases") - F.col("decreases")
+    closing = F.sum(change).over(Window.partitionBy("book").orderBy("month"))
+    figures = {name: F.col(name) for name in ("new_reserve", "increases", "decreases")}
+    figures = {"opening_reserve": closing - change, **figures, "closing_reserve": closing}
+    return months.select("month", *[value.cast("double").alias(name) for name, value in figures.items()])

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorbook.analytics.driving import TRIP_GAP_MINUTES
 from motorbook.functions import rules
 from motorbook.functions.common import month_start, or_zero, ratio_or_zero
 from motorbook.layers.bronze import timed_readings
 from motorbook.layers.rollups import driving_totals, policy_risk, with_risk
 from motorbook.operators.ordered import with_position
-from motorbook.quality.suspects import odometer_steps
+from motorbook.quality.suspects import possible_miles
 from motorbook.session import materialize
+from motorbook.sources.feeds import TELEMATICS
 
 # After this many miles a policy's own record counts as much as the average of the book.
 HALF_CREDIBILITY_MILES = 100
@@ -48,25 +50,43 @@ def risk_score_lift(latest_policies: DataFrame, latest_claims: DataFrame, readin
     return rated.drop("group_size")
 
 
+def believable_driving(readings: DataFrame, gap_minutes: int = TRIP_GAP_MINUTES) -> DataFrame:
+    """Per policy, the `plausible_miles` of its odometer's steps within trips, and the `harsh_events` at their ends.
+
+    A step counts if it takes no longer than the gap between trips, and neither runs backwards nor beats the top speed.
+    Re-sent readings count once. A policy is cut into slices of time, each with the last gap's worth of the one before.
+    """
+    gap = gap_minutes * 60_000_000
+    micros, width = F.col("micros"), 8 * gap
+    distinct = timed_readings(readings).where(F.col("mileage") >= 0).select(*TELEMATICS.fields).distinct()
+    points = distinct.groupBy("policy_id", F.unix_micros("timestamp").alias("micros"), "mileage")
+    slices = F.explode(F.sequence(F.floor(micros / width), F.floor((micros + gap) / width)))
+    in_slice = Window.partitionBy("policy_id", "slice").orderBy(micros, "mileage")
+    miles, elapsed = (F.col(name) - F.lag(name).over(in_slice) for name in ("mileage", "micros"))
+    return (
+        points.agg(*rules.harsh_event_counts())
+        .withColumn("slice", slices)
+        .withColumns({"miles": miles, "counts": (elapsed <= gap) & miles.between(0, possible_miles(elapsed))})
+        .where(F.col("counts") & (F.col("slice") == F.floor(micros / width)))
+        .groupBy("policy_id")
+        .agg(
+            F.sum(F.col("hard_braking_count") + F.col("speeding_events_count")).alias("harsh_events"),
+            F.sum("miles").alias("plausible_miles"),
+        )
+    )
+
+
 def credible_scores(readings: DataFrame, half_credibility_miles: float = HALF_CREDIBILITY_MILES) -> DataFrame:
-    """Each policy's risk score beside one that bad odometers and short histories can't distort.
+    """Each policy's risk score beside one that bad odometers, bad clocks and short histories can't distort.
 
     The plain score divides by the odometer's range, so one lost decimal point makes any driving look safe, and
-    one event in a few miles looks reckless. The credible score counts only believable miles, and leans on the
-    book's average as far as those are few (Bühlmann credibility).
+    one event in a few miles looks reckless. The credible score counts only `believable_driving`, and leans on the
+    book's average as far as there is little of that (Bühlmann credibility).
     """
     events, miles = F.col("harsh_events"), F.col("plausible_miles")
-    policies = materialize(
-        policy_risk(readings)
-        .join(odometer_steps(readings), "policy_id", "left")
-        .select(
-            "policy_id",
-            "risk_score",
-            "risk_category",
-            (F.col("hard_braking_count") + F.col("speeding_events_count")).alias("harsh_events"),
-            or_zero(miles).alias("plausible_miles"),
-        )
-    )
+    plain = policy_risk(readings).select("policy_id", "risk_score", "risk_category")
+    believed = plain.join(believable_driving(readings), "policy_id", "left")
+    policies = materialize(believed.withColumns({"harsh_events": or_zero(events), "plausible_miles": or_zero(miles)}))
     book_score = policies.where(miles > 0).agg(rules.risk_score(F.sum(events), F.sum(miles))).first()[0]
     credibility = miles / (miles + half_credibility_miles)
     score = credibility * rules.risk_score(events, miles) + (1 - credibility) * book_score

@@ -1,14 +1,7 @@
 -- The volume-weighted chain ladder, without a tail.
-WITH factors AS (
-    SELECT now.development,
-           if(sum(before.cumulative_paid) > 0, 1 + sum(now.paid) / sum(before.cumulative_paid), 1) AS factor
-    FROM paid_development_triangle now
-    JOIN paid_development_triangle before
-      ON before.accident_quarter = now.accident_quarter AND before.development = now.development - 1
-    GROUP BY now.development
-), diagonal AS (
+WITH diagonal AS (
     SELECT accident_quarter, development AS latest_development, cumulative_paid AS paid_to_date,
-           coalesce((SELECT product(factor) FROM factors f WHERE f.development > t.development), 1)
+           coalesce((SELECT product(factor) FROM development_factors f WHERE f.development > t.development), 1)
                AS factor_to_ultimate
     FROM paid_development_triangle t
     QUALIFY development = max(development) OVER (PARTITION BY accident_quarter)

@@ -6,5 +6,5 @@ WITH written AS (
 SELECT earned_month AS month, earned.policy_type, coalesce(amount, 0) AS written_premium, earned_premium,
        sum(written_premium - earned_premium) OVER (PARTITION BY earned.policy_type ORDER BY earned_month)
            AS unearned_premium
-FROM earned_loss_ratio earned
+FROM balance_sheet_premiums earned
 LEFT JOIN written ON written.month = earned_month AND written.policy_type IS NOT DISTINCT FROM earned.policy_type

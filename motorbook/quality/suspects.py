@@ -97,10 +97,14 @@ def odometer_steps(readings: DataFrame) -> DataFrame:
     )
 
 
+def possible_miles(elapsed_micros: Column) -> Column:
+    """The most that an odometer can gain in this time."""
+    return ODOMETER_SLACK_MILES + elapsed_micros / 1e6 / (3600 / TOP_SPEED_MPH)
+
+
 def _step_totals() -> dict[str, Column]:
     """Aggregates over odometer steps of `miles` in `elapsed` microseconds."""
-    miles = F.col("miles")
-    possible = ODOMETER_SLACK_MILES + F.col("elapsed") / 1e6 / (3600 / TOP_SPEED_MPH)
+    miles, possible = F.col("miles"), possible_miles(F.col("elapsed"))
     return {
         "step_count": F.count(miles),
         "rollback_count": F.count_if(miles < 0),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import in_period, month_start, sum_where, unless_negative
-from motorbook.layers.bronze import timed_readings
 from motorbook.operators.frames import union_all
 from motorbook.operators.quantiles import MEDIAN, rank_histogram, value_at
 from motorbook.sources.feeds import CLAIMS, CUSTOMERS, PAYOUTS, TELEMATICS, Feed
@@ -54,15 +53,20 @@ def silent_devices(
 ) -> DataFrame:
     """Policies in force whose device once reported but has been quiet for long, so that their score is stale.
 
-    A reading dated after its own landing comes from a wrong clock, and is no sign of life.
+    Silence is measured from the last landing, because the score counts a reading whatever its clock says. Readings
+    whose time is unreadable, after their landing or over a year before it are counted in `bad_clock_count`.
     """
-    time = F.col("timestamp")
+    time, landed_at = F.col("timestamp"), F.col("landed_at")
+    is_believable = F.coalesce(time.between(landed_at - F.expr("INTERVAL 365 DAYS"), landed_at), F.lit(False))
     heard = (
-        timed_readings(readings)
-        .where((time <= F.col("landed_at")) & (F.to_date(time) <= as_of))
+        readings.where(F.to_date(landed_at) <= as_of)
         .groupBy("policy_id")
-        .agg(F.count("*").alias("reading_count"), F.max(time).alias("last_reading"))
-        .withColumn("silent_days", F.datediff(F.lit(as_of), "last_reading"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.count_if(~is_believable).alias("bad_clock_count"),
+            F.max(landed_at).alias("last_landed_at"),
+        )
+        .withColumn("silent_days", F.datediff(F.lit(as_of), "last_landed_at"))
     )
     in_force = latest_policies.where(in_period(F.lit(as_of), "start_date", "end_date"))
     vehicles = in_force.select("policy_id", "customer_id", "vehicle_id")
