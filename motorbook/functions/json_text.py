@@ -19,15 +19,19 @@ from motorbook.functions.common import ColumnOrName, as_column
 _DAMAGE = "_damage"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
-# From a value nested deeper than this onwards, values are kept in the parser's spelling (1e3 as 1000.0).
-VERBATIM_DEPTH = 32
+# A pattern finds values nested up to this deep. A text with a deeper one is walked token by token instead.
+_PATTERN_DEPTH = 8
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NESTED = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|' * VERBATIM_DEPTH + "(?!)" + r")*+[\]}]" * VERBATIM_DEPTH
+_NESTED = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|' * _PATTERN_DEPTH + "(?!)" + r")*+[\]}]" * _PATTERN_DEPTH
 # One top-level member. The group is the value as written, or just the opening quote if it is a string.
 _MEMBER = rf'\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?=("|{_NESTED}|[\w.+-]++))(?:{_STRING}|\1)'
-# A value that the parser might write differently: a nested one, or any number but a short and ordinary one.
-_RESPELT = r'"\s*+:\s*+(?!-?[1-9]\d{0,6}(?:\.\d?[1-9])?[,}])[-\d\[{]'
+_TOKEN = rf'{_STRING}|[\w.+-]++|\S'
+# Signs of a value that the parser might write differently: a nested one, or a bare number.
+_NESTED_VALUE = r'"\s*+:\s*+[\[{]'
+_UNQUOTED_VALUE = r'"\s*+:\s*+[-\d\[{]'
+# All up to the next number outside a string, and that number.
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}}])'
 # Printable ASCII that needs no escape. Java matches a listed set faster than ranges.
 _PLAIN_CHARACTERS = re.escape("".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\'))
 _PLAIN_VALUE = rf'(?:"[{_PLAIN_CHARACTERS}]*"|-?(?:0|[1-9]\d{{0,99}})(?:\.\d{{1,99}})?|true|false|null)'
@@ -88,24 +92,55 @@ def object_members(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     parsed = F.map_entries(_parse_sealed(text, MapType(StringType(), StringType()), "seal"))
-    members = F.zip_with(parsed, F.regexp_extract_all(text, F.lit(_MEMBER), 1), _member)
+    members = _let(parsed, lambda entries: F.zip_with(entries, _values_as_written(text, F.size(entries)), _member))
     return _let(members, _last_of_each_name)
 
 
-def parse_object_verbatim(text: ColumnOrName, fields: Sequence[str]) -> Column:
-    """Like `parse_object`, but bare numbers keep their spelling: 1.50 doesn't become 1.5."""
+def parse_object_verbatim(text: ColumnOrName, fields: Sequence[str], aliases: Sequence[str] = ()) -> Column:
+    """Like `parse_object`, but numbers keep their spelling: 1.50 doesn't become 1.5."""
     text = as_column(text)
 
     def pick(members: Column) -> Column:
-        places = {field: F.array_position(members["name"], field).cast("int") for field in fields}
-        values = [F.get(members, place - 1)["value"].alias(field) for field, place in places.items()]
-        return F.when(members.isNotNull(), F.struct(*values))
+        def values(by_name: Column) -> Column:
+            return F.struct(*[by_name[field].alias(alias) for field, alias in zip(fields, aliases or fields)])
 
-    return F.when(text.rlike(_RESPELT), _let(object_members(text), pick)).otherwise(parse_object(text, fields))
+        return F.when(members.isNotNull(), _let(F.map_from_arrays(members["name"], members["value"]), values))
+
+    # In a flat object, quoting the numbers is enough, and several times faster than taking its members apart.
+    quoted = _let(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), lambda flat: parse_object(flat, fields, aliases))
+    return (
+        F.when(~text.rlike(_UNQUOTED_VALUE), parse_object(text, fields, aliases))
+        .when(text.rlike(_NESTED_VALUE), _let(object_members(text), pick))
+        .otherwise(quoted)
+    )
+
+
+def _values_as_written(text: Column, count: Column) -> Column:
+    """The `count` top-level values of a well-formed object; for a string, just its opening quote."""
+
+    def state(place: Column, depth: Column, start: Column, values: Column) -> Column:
+        return F.struct(place.alias("place"), depth.alias("depth"), start.alias("start"), values.alias("values"))
+
+    def walk(tokens: Column) -> Column:
+        def step(before: Column, token: Column) -> Column:
+            place, depth, start = before["place"] + 1, before["depth"], before["start"]
+            value = F.regexp_replace(F.array_join(F.slice(tokens, start, place - start), ""), r'(?s)\A".*', '"')
+            with_value = F.when((depth == 1) & token.isin(",", "}"), F.array_append(before["values"], value))
+            return state(
+                place,
+                depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int"),
+                F.when((depth == 1) & (token == ":"), place + 1).otherwise(start),
+                with_value.otherwise(before["values"]),
+            )
+
+        return F.aggregate(tokens, state(*[F.lit(0)] * 3, F.array().cast("array<string>")), step)["values"]
+
+    walked = _let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), walk)
+    matched = F.regexp_extract_all(text, F.lit(_MEMBER), 1)
+    return _let(matched, lambda values: F.when(F.size(values) == count, values).otherwise(walked))
 
 
 def _member(entry: Column, written: Column) -> Column:
-    written = F.coalesce(written, entry["value"])
     kind = (
         F.when(entry["value"].isNull(), "null")
         .when(written == '"', "string")

@@ -67,3 +67,12 @@ def test_members_have_their_kind_and_whole_value(spark):
         "{}": (),
         "[]": None,
     }
+
+
+def test_a_deeply_nested_value_changes_nothing_around_it(spark):
+    nested = {depth: '{"k":[' * depth + '1.50,"]},:"' + "]}" * depth for depth in (1, 4, 5, 50)}
+    texts = {depth: f'{{"a": {value.replace("[", "[ ")} , "n": 1e3, "s": "12"}}' for depth, value in nested.items()}
+    assert evaluate(spark, object_members, texts.values()) == {
+        texts[depth]: (("a", "struct", value), ("n", "double", "1e3"), ("s", "string", "12"))
+        for depth, value in nested.items()
+    }
