@@ -29,6 +29,9 @@ SCHEMAS = {
 
 
 def data_dir(scale: str) -> str:
+    """A sample archive. Tests that need one are skipped where none is named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
