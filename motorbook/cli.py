@@ -4,18 +4,21 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.analytics import queries as analytics
-from motorbook.incremental import facts, upserts
+from motorbook.incremental import medallion, upserts
+from motorbook.incremental.erasure import erase_former_customers
 from motorbook.intake import queries as intake
-from motorbook.intake.load_once import load_new_files
+from motorbook.intake.evolution import load_lines
+from motorbook.intake.load_once import load_landing_folder
 from motorbook.models import queries as models
 from motorbook.operators.quantiles import DEFAULT_RANK_ERROR
 from motorbook.plans import refresh
-from motorbook.plans.tables import TABLES
+from motorbook.plans.tables import BRONZE_TABLES, TABLES
 from motorbook.quality import queries as quality
 from motorbook.session import build_session
 from motorbook.sources.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYOUTS, POLICIES, TELEMATICS
@@ -30,13 +33,10 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     for name, report in inspect.getmembers(module, inspect.isfunction)
     if report.__module__ == module.__name__ and not name.startswith("_")
 }
-MERGES = {
-    CUSTOMERS: upserts.merge_customers,
-    POLICIES: upserts.upsert_policies,
-    CLAIMS: upserts.upsert_claims,
-    PAYOUTS: facts.merge_payouts,
-    TELEMATICS: facts.merge_readings,
-}
+# What a merge of one feed keeps besides the twelve tables, and what it keeps in a warehouse that has none of them.
+MERGES_WITH_CHANGES = {PAYOUTS: medallion.merge_payouts, TELEMATICS: medallion.merge_readings}
+UPSERTS = {POLICIES: upserts.upsert_policies, CLAIMS: upserts.upsert_claims}
+UPSERTS_WITHOUT_BUILD = UPSERTS | {CUSTOMERS: upserts.merge_customers}
 STREAMS = {
     "bronze-telematics": telematics.ingest_readings,
     "distinct-readings": telematics.deduplicate_readings,
@@ -71,44 +71,77 @@ def _refresh_feeds(spark: SparkSession, output_dir: str, feeds: list[str]) -> No
 
 
 def _refresh_gold(spark: SparkSession, output_dir: str) -> None:
-    """Rebuild the gold tables from the stored facts, as after a merge."""
+    """Rebuild the gold tables from the stored facts."""
     gold = [name for name, spec in TABLES.items() if spec.layer == "gold"]
     print("Built:", *refresh.refresh_tables(spark, output_dir, gold))
 
 
 def _load(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Load the landed files that were neither loaded before nor are copies of others."""
-    ledger = load_new_files(read_lines(spark, input_dir), refresh.open_warehouse(spark, output_dir))
+    ledger = load_landing_folder(input_dir, refresh.open_warehouse(spark, output_dir))
     runs = ledger.groupBy("run_no").agg(
         F.count("*").alias("files"), F.count("copy_of").alias("copies"), F.sum("rows_loaded").alias("rows_loaded")
     )
     runs.orderBy(F.desc("run_no")).show()
 
 
+def _load_typed(spark: SparkSession, input_dir: str, output_dir: str, batch_id: int) -> None:
+    """Load a folder that holds one new batch into bronze tables that give undeclared fields typed columns."""
+    load_lines(refresh.open_warehouse(spark, output_dir), read_lines(spark, input_dir), batch_id)
+
+
 def _merge(spark: SparkSession, feed: str, input_dir: str, output_dir: str, input_format: str, batch_id: int) -> None:
-    """Merge a folder that holds one new batch of a feed into the stored tables."""
-    batch = refresh.INPUT_READERS[input_format](spark, input_dir, FEEDS[feed])
-    MERGES[FEEDS[feed]](refresh.open_warehouse(spark, output_dir), batch, batch_id)
+    """Merge a folder that holds one new batch of a feed, or of all feeds, into the stored tables."""
+    warehouse = refresh.open_warehouse(spark, output_dir).for_source(feed)
+    is_built = refresh.has_builds(spark, output_dir)
+    read = partial(refresh.INPUT_READERS[input_format], spark, input_dir, with_unknown=True)
+    batch = {each: read(each) for name, each in FEEDS.items() if feed in (name, "all")}
+    if not is_built:
+        for each, raw in batch.items():
+            upserts.add_to_bronze(warehouse, each, TABLES[BRONZE_TABLES[each]].build(raw), batch_id)
+    elif FEEDS.get(feed) in MERGES_WITH_CHANGES:
+        MERGES_WITH_CHANGES[FEEDS[feed]](warehouse, batch[FEEDS[feed]], batch_id)
+    else:
+        medallion.load_batch(warehouse, batch, batch_id)
+    for each, upsert in (UPSERTS if is_built else UPSERTS_WITHOUT_BUILD).items():
+        if each in batch:
+            upsert(warehouse, batch[each], batch_id)
+
+
+def _erase(spark: SparkSession, output_dir: str, retention_date: date) -> None:
+    """Erase the customers whose policies all ended before a date, with their claims, payments and readings."""
+    for folder in erase_former_customers(refresh.open_warehouse(spark, output_dir), retention_date):
+        print("May still hold erased records:", folder)
 
 
 def _stream(spark: SparkSession, job: str, input_dir: str, output_dir: str, input_format: str, **options) -> None:
     """Follow the landing folders with a streaming job."""
+    busy = _options_for(STREAMS[job], job, {name: options.pop(name) for name in ("busy_claims", "busy_payouts")})
     warehouse = refresh.open_warehouse(spark, output_dir)
-    run(STREAMS[job], StreamContext(input_dir, warehouse, file_format=input_format, **options))
+    run(partial(STREAMS[job], **busy), StreamContext(input_dir, warehouse, file_format=input_format, **options))
 
 
 def _report(spark: SparkSession, name: str, source_dir: str, output_dir: str | None, **options) -> None:
     """Run a report or a model, and show its first rows or store it as a table."""
-    given = {option: value for option, value in options.items() if value is not None}
-    if unknown := given.keys() - inspect.signature(REPORTS[name]).parameters.keys():
-        raise SystemExit(f"{name} takes no {', '.join(sorted(unknown))}.")
-    rows = REPORTS[name](spark, source_dir, **given)
+    if "output_dir" in inspect.signature(REPORTS[name]).parameters:
+        if not output_dir:
+            raise SystemExit(f"{name} writes further output, and needs --output-dir.")
+        options["output_dir"] = output_dir
+    rows = REPORTS[name](spark, source_dir, **_options_for(REPORTS[name], name, options))
     if output_dir:
         refresh.open_warehouse(spark, output_dir).table(name, _summary(REPORTS[name])).replace(rows)
     else:
         rows.show(truncate=40)
 
 
+def _options_for(job: Callable, name: str, options: dict) -> dict:
+    """The options that were given, all of which the job must take."""
+    given = {option: value for option, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{name} takes no {', '.join(sorted(unknown))}.")
+    return given
+
+
 def _status(spark: SparkSession, output_dir: str) -> None:
     """List the stored tables, and the folders that none of them uses any more."""
     warehouse = Warehouse(spark, output_dir)
@@ -151,20 +184,29 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("feeds", nargs="+", choices=FEEDS)
     command("refresh-gold", _refresh_gold).add_argument("output_dir")
 
-    load = command("load", _load)
-    load.add_argument("input_dir", help="holds one folder of files per feed")
-    load.add_argument("output_dir", help="the warehouse")
+    typed = command("load-typed", _load_typed)
+    for load in (command("load", _load), typed):
+        load.add_argument("input_dir", help="holds one folder of files per feed")
+        load.add_argument("output_dir", help="the warehouse")
 
     merge = command("merge", _merge)
-    merge.add_argument("feed", choices=FEEDS)
+    merge.add_argument("feed", choices=[*FEEDS, "all"])
     add_folders(merge)
-    merge.add_argument("--batch-id", type=int, required=True, help="must grow; a repeated id changes nothing")
+    for batch in (merge, typed):
+        batch.add_argument("--batch-id", type=int, required=True, help="must grow; a repeated id changes nothing")
+
+    erase = command("erase", _erase)
+    erase.add_argument("output_dir", help="the warehouse")
+    erase.add_argument("--retention-date", type=date.fromisoformat, required=True)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     add_folders(stream)
     stream.add_argument("--interval", help='such as "1 minute"; without one, the job stops when it has caught up')
     stream.add_argument("--max-files-per-batch", type=int)
+    for feed in (CLAIMS, PAYOUTS):
+        purpose = f"for payout-matches: claim ids with so many {feed.name} that several tasks should share them"
+        stream.add_argument(f"--busy-{feed.name}", nargs="+", metavar="ID", help=purpose)
 
     listing = "\n".join(f"{name:32}{_summary(function)}" for name, function in REPORTS.items())
     report = command("report", _report, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -1,27 +1,43 @@
 """Ready-made backfills: replay an archive through the incremental jobs, in the order in which it landed."""
 
-from datetime import datetime, timezone
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.incremental import facts, upserts
-from motorbook.layers import silver
-from motorbook.plans.book import open_book
-from motorbook.sources.feeds import CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMATICS
+from motorbook.functions.common import present
+from motorbook.incremental import facts, kpis, medallion, upserts
+from motorbook.incremental.erasure import erase_former_customers
+from motorbook.operators.frames import union_all
+from motorbook.plans import refresh
+from motorbook.plans.book import YEAR_END, open_book
+from motorbook.plans.tables import TABLES, with_upstream
+from motorbook.session import materialize
+from motorbook.sources.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYOUTS, POLICIES, TELEMATICS, Feed, read_archive
 from motorbook.sources.warehouse import BatchJob, Warehouse
 
 HALF_YEAR_CLOSE = datetime(2025, 7, 1, tzinfo=timezone.utc)
+RETENTION_DATE = date(2024, 7, 1)
+
+
+def landing_years(*records: DataFrame) -> dict[int, Column]:
+    """Each year in which any of the records landed, oldest first, with the filter for it."""
+    landed_at = F.col("landed_at")
+    years = union_all(rows.select(F.year(landed_at).alias("year")) for rows in records).distinct().collect()
+
+    def new_year(year: int) -> Column:
+        return F.make_date(F.lit(year), F.lit(1), F.lit(1))
+
+    return {year: (landed_at >= new_year(year)) & (landed_at < new_year(year + 1)) for (year,) in sorted(years)}
 
 
 def backfill_by_year(raw: DataFrame, merge: BatchJob) -> Warehouse:
     """Merge the records into a new warehouse in one batch per year of landing; the year is the batch id."""
-    warehouse, landed_at = Warehouse.scratch(raw.sparkSession), F.col("landed_at")
-    years = sorted(row[0] for row in raw.select(F.year(landed_at)).distinct().collect())
+    warehouse = Warehouse.scratch(raw.sparkSession)
     # An empty archive still gets one batch, which creates the tables.
-    for year in years or [1970]:
-        first, after = (F.make_date(F.lit(number), F.lit(1), F.lit(1)) for number in (year, year + 1))
-        merge(warehouse, raw.where((landed_at >= first) & (landed_at < after)), year)
+    for year, in_year in (landing_years(raw) or {1970: F.lit(True)}).items():
+        merge(warehouse, raw.where(in_year), year)
     return warehouse
 
 
@@ -41,29 +57,91 @@ def claims_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def claims_lifecycle_payout_merge(
-    spark: SparkSession, source_dir: str, new_since: datetime = HALF_YEAR_CLOSE
+    spark: SparkSession, archive_dir: str, new_since: datetime = HALF_YEAR_CLOSE
 ) -> DataFrame:
     """How the payments that landed since a close change the totals and statuses of the stored claims."""
-    book, warehouse = open_book(spark, source_dir), Warehouse.scratch(spark)
-    is_new = F.col("landed_at") >= new_since
-    policy_facts = silver.fact_policy_risk_profile(book.flagged(POLICIES), book.readings, book.dimension)
-    at_close = silver.fact_claims_lifecycle(book.flagged(CLAIMS), book.payouts.where(~is_new), policy_facts)
-    facts.claim_facts_table(warehouse).replace_partitions(at_close, (), batch_id=0)
-
-    facts.merge_payouts(warehouse, book.raw(PAYOUTS).where(is_new), batch_id=1)
+    warehouse, new = _stored_at_close(spark, archive_dir, [PAYOUTS], new_since, ["fact_claims_lifecycle"])
+    medallion.merge_payouts(warehouse, new[PAYOUTS], batch_id=1)
     return warehouse.read(facts.CLAIM_CHANGES_TABLE)
 
 
 def policy_risk_telematics_merge(
-    spark: SparkSession, source_dir: str, new_since: datetime = HALF_YEAR_CLOSE
+    spark: SparkSession, archive_dir: str, new_since: datetime = HALF_YEAR_CLOSE
 ) -> DataFrame:
     """The stored policies that the readings landed since a close move to another risk category."""
-    book, warehouse = open_book(spark, source_dir), Warehouse.scratch(spark)
-    readings, is_new = book.raw(TELEMATICS), F.col("landed_at") >= new_since
-    facts.update_policy_risk(warehouse, readings.where(~is_new), batch_id=0)
-    totals = facts.policy_risk_table(warehouse).read()
-    at_close = silver.risk_profile_from_totals(book.flagged(POLICIES), totals, book.dimension)
-    facts.policy_facts_table(warehouse).replace_partitions(at_close, (), batch_id=0)
-
-    facts.merge_readings(warehouse, readings.where(is_new), batch_id=1)
+    warehouse, new = _stored_at_close(spark, archive_dir, [TELEMATICS], new_since, ["fact_policy_risk_profile"])
+    medallion.merge_readings(warehouse, new[TELEMATICS], batch_id=1)
     return warehouse.read(facts.RISK_CHANGES_TABLE)
+
+
+def gold_after_merge(spark: SparkSession, archive_dir: str, new_since: datetime = HALF_YEAR_CLOSE) -> DataFrame:
+    """Each KPI month and leaking policy before and after new payments and readings, and whether they touched it."""
+    warehouse, new = _stored_at_close(spark, archive_dir, [PAYOUTS, TELEMATICS], new_since, TABLES)
+    paid = new[PAYOUTS].select("claim_id").where(present("claim_id"))
+
+    def snapshot(value: str) -> DataFrame:
+        figures = [
+            warehouse.read(name).select(
+                F.lit(name).alias("table_name"),
+                "policy_id" if name == kpis.LEAKAGE else "month",
+                F.col(spec.measure).cast("double").alias(value),
+            )
+            for name, spec in TABLES.items()
+            if spec.layer == "gold"
+        ]
+        marks = [
+            F.struct(F.lit(name).alias("table_name"), F.date_trunc("month", day).alias("month"))
+            for name in ("kpi_loss_ratio", "kpi_claim_processing_lag")
+            for day in kpis.MONTHLY_USES[name]["fact_claims_lifecycle"].dates
+        ]
+        touched = warehouse.table("fact_claims_lifecycle").rows_with(paid).select(F.inline(F.array(*marks))).distinct()
+        return materialize(union_all([*figures, touched.withColumn("affected", F.lit(True))]))
+
+    before = snapshot("old_value")
+    medallion.load_batch(warehouse, new, batch_id=1)
+    driven = new[TELEMATICS].where(present("policy_id")).select("policy_id", F.lit(kpis.LEAKAGE).alias("table_name"))
+    return (
+        union_all([before, snapshot("new_value"), driven.withColumn("affected", F.lit(True))])
+        .groupBy("table_name", "month", "policy_id")
+        .agg((F.count("affected") > 0).alias("affected"), *[F.sum(x).alias(x) for x in ("old_value", "new_value")])
+        .where(present(F.coalesce("old_value", "new_value")))
+    )
+
+
+def medallion_incremental_load(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The control figures of the twelve tables after each year's records of all feeds were merged into them."""
+    warehouse = _empty_warehouse(spark, archive_dir)
+    raw = {feed: read_archive(spark, archive_dir, feed, with_unknown=True) for feed in FEEDS.values()}
+    columns = "batch_year int, table_name string, row_count long, true_count long, control_total double"
+    figures = [spark.createDataFrame([], columns)]
+    for year, in_year in landing_years(*raw.values()).items():
+        medallion.load_batch(warehouse, {feed: records.where(in_year) for feed, records in raw.items()}, year)
+        figures.append(materialize(refresh.control_figures(warehouse).withColumn("batch_year", F.lit(year))))
+    return union_all(figures)
+
+
+def customer_erasure(spark: SparkSession, archive_dir: str, retention_date: date = RETENTION_DATE) -> DataFrame:
+    """The twelve tables before and after erasing the customers whose last policy ended before the retention date."""
+    warehouse = _empty_warehouse(spark, archive_dir)
+    refresh.rebuild(warehouse, TABLES)
+    before = materialize(refresh.row_counts(spark, warehouse.root).selectExpr("table_name", "row_count AS rows_before"))
+    erase_former_customers(warehouse, retention_date)
+    return before.join(refresh.control_figures(warehouse).withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+def _empty_warehouse(spark: SparkSession, archive_dir: str) -> Warehouse:
+    """A warehouse without tables yet, set to the year end and to exact percentiles."""
+    warehouse = Warehouse.scratch(spark)
+    refresh.full_refresh(spark, archive_dir, warehouse.root, YEAR_END, 0, input_format="parquet", tables=[])
+    return warehouse
+
+
+def _stored_at_close(
+    spark: SparkSession, archive_dir: str, held_back: Sequence[Feed], close: datetime, tables: Iterable[str]
+) -> tuple[Warehouse, dict[Feed, DataFrame]]:
+    """Tables over all records but those of some feeds that landed since a close, and those records."""
+    warehouse, is_new = _empty_warehouse(spark, archive_dir), F.col("landed_at") >= close
+    feeds = [TABLES[name].feed for name in with_upstream(tables) if TABLES[name].feed]
+    raw = {feed: read_archive(spark, archive_dir, feed, with_unknown=True) for feed in feeds}
+    medallion.load_batch(warehouse, raw | {feed: raw[feed].where(~is_new) for feed in held_back}, 0, tables)
+    return warehouse, {feed: raw[feed].where(is_new) for feed in held_back}

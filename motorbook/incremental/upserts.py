@@ -1,16 +1,47 @@
-"""One current row per policy and per claim, and the customer dimension."""
+"""Merge a batch into one table: a bronze table, the latest policies or claims, running totals, or the dimension."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorbook.functions.common import present
 from motorbook.layers import bronze, rollups, silver
+from motorbook.operators.frames import union_all
 from motorbook.operators.joins import lookup
-from motorbook.plans.tables import TABLES
-from motorbook.session import run_together
+from motorbook.plans.tables import BRONZE_TABLES, TABLES
+from motorbook.session import materialize, run_together
+from motorbook.sources.erased import without_erased
 from motorbook.sources.feeds import CLAIMS, POLICIES, Feed
-from motorbook.sources.warehouse import Warehouse
+from motorbook.sources.warehouse import Table, Warehouse
+
+
+def medallion_table(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table(name, TABLES[name].comment)
+
+
+def add_to_bronze(warehouse: Warehouse, feed: Feed, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's bronze rows to the feed's table, and keep the duplicate flags right across batches.
+
+    A stored row is rewritten only when a flag of its id turns true, so an id that is known to repeat costs nothing.
+    """
+    table, flags = medallion_table(warehouse, BRONZE_TABLES[feed]), bronze.DUPLICATE_FLAGS[feed]
+    if table.has_batch(batch_id) or not (flags and table.exists):
+        return table.append(rows, batch_id)
+
+    def flag_if_among(own: DataFrame, others: DataFrame) -> DataFrame:
+        flagged = own
+        for flag, keys in flags.items():
+            shared = lookup(others.select(*keys), own, keys, "left_semi", match_nulls=True).distinct()
+            flagged = lookup(flagged, shared.withColumn("_shared", F.lit(True)), keys, match_nulls=True)
+            flagged = flagged.withColumn(flag, F.col(flag) | present("_shared")).drop("_shared")
+        return flagged
+
+    rows = materialize(rows)
+    turning = [table.rows_with(rows.select(*keys)).where(~F.col(flag)) for flag, keys in flags.items()]
+    # A row that is alone with its id is all there is to rewrite. By another flag, it may have siblings.
+    old = materialize(turning[0] if len(flags) == 1 else table.rows_with(union_all(turning).select(feed.key)))
+    table.amend(feed.key, old, union_all([flag_if_among(old, rows), flag_if_among(rows, table.read())]), batch_id)
 
 
 def upsert_policies(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
@@ -27,33 +58,58 @@ def _upsert(
     warehouse: Warehouse, feed: Feed, latest: Callable[[DataFrame], DataFrame], raw: DataFrame, batch_id: int
 ) -> None:
     rejects = warehouse.table(f"rejected_{feed.name}", f"Delivered {feed.name} without an id, as they landed")
-    table = warehouse.keyed_table(f"latest_{feed.name}", feed.key, f"The last delivery for each {feed.key}")
-    has_key = present(feed.key)
+    table = warehouse.table(f"latest_{feed.name}", f"The last delivery for each {feed.key}")
+    raw, has_key = without_erased(raw, feed, warehouse), present(feed.key)
+    declared = raw.where(has_key).select(*feed.fields, "landed_at")
     run_together(
         warehouse.spark,
-        lambda: table.upsert(bronze.TYPE_FEED[feed](raw.where(has_key)), latest, batch_id),
+        lambda: table.upsert(feed.key, bronze.TYPE_FEED[feed](declared), latest, batch_id),
         lambda: rejects.append(raw.where(~has_key), batch_id),
     )
 
 
+def policy_risk_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("policy_risk", "Running driving totals and risk per policy id")
+
+
+def claim_payments_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("claim_payments", "Running payment totals per claim id")
+
+
+def add_driving(warehouse: Warehouse, readings: DataFrame, batch_id: int) -> None:
+    """Fold typed readings into `policy_risk`, whose totals are all that is needed of the earlier ones."""
+
+    def combine(totals: DataFrame) -> DataFrame:
+        return rollups.with_risk(rollups.merge_driving_totals(totals))
+
+    policy_risk_table(warehouse).upsert("policy_id", rollups.driving_totals(readings), combine, batch_id)
+
+
+def add_payments(warehouse: Warehouse, payouts: DataFrame, batch_id: int) -> None:
+    """Fold typed payments into `claim_payments`, whose totals are all that is needed of the earlier ones."""
+    totals = rollups.payout_rollup(payouts.where(present("claim_id")))
+    claim_payments_table(warehouse).upsert("claim_id", totals, rollups.merge_payout_rollups, batch_id)
+
+
 def merge_customers(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
-    """Merge delivered customer records into `dim_customers`, in whatever order their versions were made.
+    """Merge delivered customer records into `dim_customers`, in whatever order their versions were made."""
+    add_customer_versions(warehouse, bronze.type_customers(raw), batch_id)
+
+
+def add_customer_versions(warehouse: Warehouse, customers: DataFrame, batch_id: int) -> None:
+    """`merge_customers`, for records that are typed already.
 
     The dimension is its own state, because a version that lost once can never win again. A new version may
     displace one that is stored under another customer id; the histories of both ids are then chained anew,
     which closes, reopens and deletes versions as needed.
     """
-    table = warehouse.keyed_table("dim_customers", "customer_id", TABLES["dim_customers"].comment)
+    table = medallion_table(warehouse, "dim_customers")
     if table.has_batch(batch_id):
         return
-    versions = silver.customer_versions(bronze.type_customers(raw))
-    if not table.exists:
-        table.replace_partitions(silver.customer_history(versions), (), batch_id)
-        return
-    touched = table.partitions_touched_by(versions)
-    if others := table.folders.keys() - touched:
-        people = silver.with_clean_name(versions).select(*silver.PERSON).distinct()
-        stored = silver.with_clean_name(table.read(others))
-        touched |= table.partitions_touched_by(lookup(stored, people, silver.PERSON, "left_semi", match_nulls=True))
-    contenders = table.read(touched).select(*silver.VERSION_COLUMNS).unionByName(versions)
-    table.replace_partitions(silver.customer_history(contenders), touched, batch_id)
+    versions, old = materialize(silver.customer_versions(customers)), None
+    if table.exists:
+        stored, people = silver.with_clean_name(table.read()), silver.with_clean_name(versions)
+        rivals = lookup(stored, people, silver.PERSON, "left_semi", match_nulls=True)
+        old = materialize(table.rows_with(rivals.select("customer_id").union(versions.select("customer_id"))))
+        versions = old.select(*silver.VERSION_COLUMNS).unionByName(versions)
+    table.amend("customer_id", old, silver.customer_history(versions), batch_id)

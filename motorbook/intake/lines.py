@@ -48,7 +48,10 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
 
 
 def quarantine(lines: DataFrame, accepted_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Deliver the good lines to one folder per feed, store the others with their reason, and return those."""
+    """Deliver the good lines to one folder per feed, store the others with their reason, and return those.
+
+    A rerun replaces the stored lines, and delivers only those that the folders don't hold yet.
+    """
     judged = with_rejection_reason(lines)
     rejected = judged.where(present("reason")).select(*SOURCE, "folder", "reason", "line_text")
     table = warehouse.table(QUARANTINE_TABLE, "Landed lines that can't become records, and why")

@@ -12,8 +12,9 @@ from motorbook.intake.lines import read_records
 from motorbook.operators.frames import union_all
 from motorbook.operators.joins import lookup
 from motorbook.operators.ordered import WHOLE_GROUP_ROWS, with_position
-from motorbook.session import cached, in_parallel
+from motorbook.session import in_parallel, materialize, scratch_scope
 from motorbook.sources.feeds import FEEDS
+from motorbook.sources.landing import LINES_SCHEMA, landed_files, read_files
 from motorbook.sources.warehouse import Table, Warehouse
 
 FILE = ("folder", "file_name")
@@ -26,6 +27,18 @@ def record_table(warehouse: Warehouse, folder: str) -> Table:
     return warehouse.table(f"landed_{folder}", "Records of the files loaded so far, with their source lines")
 
 
+def load_landing_folder(landing_dir: str, warehouse: Warehouse) -> DataFrame:
+    """`load_new_files` for a folder. Its listing is held against the ledger first, so no known file is opened."""
+    spark, ledger = warehouse.spark, warehouse.table(LEDGER_TABLE)
+    files = landed_files(spark, landing_dir)
+    if ledger.exists:
+        finished_run = ledger.last_batch - bool(_unloaded_folders(ledger, warehouse))
+        files = lookup(files, ledger.read().where(F.col("run_no") <= finished_run), FILE, "left_anti")
+    paths = [row["path"] for row in files.select("path").collect()]
+    with scratch_scope():
+        return load_new_files(read_files(spark, paths) if paths else spark.createDataFrame([], LINES_SCHEMA), warehouse)
+
+
 def load_new_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the files among `lines` that are neither in the ledger nor copies, and return the ledger."""
     ledger = warehouse.table(LEDGER_TABLE, "Every file seen, the run that saw it, and whether it was a copy")
@@ -34,11 +47,13 @@ def load_new_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         _load(lines, ledger, warehouse)
         earlier = [ledger.read()]
         lines = lookup(lines, ledger.read().select(*FILE), FILE, "left_anti")
-    if not (ledger.exists and lines.isEmpty()):
-        run_no = (ledger.last_batch or 0) + 1
-        with cached(describe_files(lines)) as files:
-            ledger.append(_decide(files.withColumn("run_no", F.lit(run_no)), earlier), run_no)
-        _load(lines, ledger, warehouse)
+    with scratch_scope():
+        lines = materialize(lines)
+        if not (ledger.exists and lines.isEmpty()):
+            run_no = (ledger.last_batch or 0) + 1
+            files = materialize(describe_files(lines).withColumn("run_no", F.lit(run_no)))
+            ledger.append(_decide(files, earlier), run_no)
+            _load(lines, ledger, warehouse)
     return ledger.read().drop("fingerprint")
 
 
@@ -76,10 +91,13 @@ def _decide(files: DataFrame, earlier: list[DataFrame]) -> DataFrame:
     )
 
 
+def _unloaded_folders(ledger: Table, warehouse: Warehouse) -> list[str]:
+    return [name for name in (*FEEDS, OTHER_FOLDERS) if not record_table(warehouse, name).has_batch(ledger.last_batch)]
+
+
 def _load(lines: DataFrame, ledger: Table, warehouse: Warehouse) -> None:
     """Append the files of the ledger's last run to those record tables that don't have that run yet."""
     run_no = ledger.last_batch
-    folders = [folder for folder in (*FEEDS, OTHER_FOLDERS) if not record_table(warehouse, folder).has_batch(run_no)]
     due = ledger.read().where((F.col("run_no") == run_no) & F.isnull("copy_of")).select(*FILE)
     chosen = lookup(lines, due, FILE, "left_semi")
 
@@ -90,4 +108,4 @@ def _load(lines: DataFrame, ledger: Table, warehouse: Warehouse) -> None:
             rows = chosen.where(~F.col("folder").isin(*FEEDS) & ~is_blank("line_text"))
         record_table(warehouse, folder).append(rows, run_no)
 
-    in_parallel(warehouse.spark, load, folders)
+    in_parallel(warehouse.spark, load, _unloaded_folders(ledger, warehouse))

@@ -5,11 +5,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorbook.incremental.queries import landing_years
+from motorbook.intake.evolution import load_lines, stored_scalars
 from motorbook.intake.lines import infer_schemas, quarantine, read_records, store_extra_fields
 from motorbook.intake.load_once import FILE, load_new_files
 from motorbook.operators.joins import lookup
-from motorbook.sources.feeds import CLAIMS
-from motorbook.sources.landing import read_lines
+from motorbook.plans.refresh import open_warehouse
+from motorbook.session import temporary_workspace
+from motorbook.sources.feeds import CLAIMS, FEEDS
+from motorbook.sources.landing import LINES_SCHEMA, read_lines
 from motorbook.sources.warehouse import Warehouse
 
 FIRST_RUN_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -20,9 +24,12 @@ def landing_claims_read(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_records(read_lines(spark, source_dir), CLAIMS).drop("landed_at")
 
 
-def landing_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landed lines that can't become records, with the reason."""
-    warehouse = Warehouse.scratch(spark)
+def landing_quarantine(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The landed lines that can't become records, with the reason.
+
+    All other lines go to one folder per feed under `accepted` in the output folder.
+    """
+    warehouse = open_warehouse(spark, output_dir) if output_dir else Warehouse.scratch(spark)
     return quarantine(read_lines(spark, source_dir), f"{warehouse.root}/accepted", warehouse)
 
 
@@ -43,3 +50,14 @@ def landing_load_once(spark: SparkSession, source_dir: str, first_run_at: dateti
     load_new_files(lookup(lines, early_files, FILE, "left_semi"), warehouse)
     load_new_files(lines, warehouse)
     return load_new_files(lines, warehouse)
+
+
+def bronze_schema_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed values of all undeclared fields, after bronze has taken in one year of lines after the other."""
+    lines, warehouse = read_lines(spark, source_dir).where(F.col("folder").isin(*FEEDS)), Warehouse.scratch(spark)
+    for year, in_year in (landing_years(lines) or {1970: F.lit(True)}).items():
+        with temporary_workspace(spark, "landing") as landing:
+            # Each line lands again wrapped in an object, so that it keeps the name of its file and its number there.
+            lines.where(in_year).write.partitionBy("folder").json(landing, "append")
+            load_lines(warehouse, spark.read.json(landing, LINES_SCHEMA), year)
+    return stored_scalars(warehouse)

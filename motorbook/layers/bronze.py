@@ -18,6 +18,15 @@ from motorbook.operators.dedup import flag_duplicates
 from motorbook.operators.frames import compute_once, rename_clashes
 from motorbook.sources.feeds import ADDRESS_FIELDS, CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMATICS, Feed
 
+# The flags that look at the whole table, each with the columns that shouldn't repeat.
+DUPLICATE_FLAGS = {
+    CUSTOMERS: {"is_duplicate_customer": ["customer_id"]},
+    POLICIES: {"is_duplicate_policy": ["policy_id"], "has_overlapping_policies": ["customer_id", "vehicle_id"]},
+    CLAIMS: {"is_duplicate_claim": ["claim_id"]},
+    PAYOUTS: {},
+    TELEMATICS: {},
+}
+
 
 def parse_address(text: str) -> Column:
     """The address fields. Null for null or blank text; four null fields for text that isn't a JSON object."""
@@ -112,7 +121,7 @@ def bronze_customers(raw: DataFrame, strict_address: bool = False) -> DataFrame:
     else:
         bad_address = missing_beside("address_struct", "address")
     flags = {
-        "is_duplicate_customer": ["customer_id"],
+        **DUPLICATE_FLAGS[CUSTOMERS],
         "invalid_credit_score": ~has_valid_credit_score(),
         "invalid_dob": missing_beside("dob", "updated_at"),
         "invalid_address_json": bad_address,
@@ -122,28 +131,19 @@ def bronze_customers(raw: DataFrame, strict_address: bool = False) -> DataFrame:
 
 def bronze_policies(raw: DataFrame) -> DataFrame:
     """`has_overlapping_policies` only says that a customer's vehicle is on several rows, whatever their dates."""
-    flags = {
-        "is_duplicate_policy": ["policy_id"],
-        **negative_value_flags("premium_amount", "coverage_limit"),
-        "invalid_policy_dates": ~has_term(),
-        "has_overlapping_policies": ["customer_id", "vehicle_id"],
-    }
-    return with_flags(type_policies(raw), flags)
+    duplicate, overlapping = DUPLICATE_FLAGS[POLICIES].items()
+    invalid = negative_value_flags("premium_amount", "coverage_limit") | {"invalid_policy_dates": ~has_term()}
+    return with_flags(type_policies(raw), dict([duplicate, *invalid.items(), overlapping]))
 
 
-def flag_claims(claims: DataFrame) -> DataFrame:
-    """The flags of `bronze_claims`, for claims that are typed already."""
+def bronze_claims(raw: DataFrame, repair_incident_dates: bool = False) -> DataFrame:
+    """With `repair_incident_dates`, 02-15-2024 is read as 15 February; by default 15 would be a day of the year."""
     flags = {
-        "is_duplicate_claim": ["claim_id"],
+        **DUPLICATE_FLAGS[CLAIMS],
         **negative_value_flags("claim_amount"),
         "invalid_incident_date": missing_beside("incident_date", "filed_date"),
     }
-    return with_flags(claims, flags)
-
-
-def bronze_claims(raw: DataFrame, repair_incident_dates: bool = False) -> DataFrame:
-    """With `repair_incident_dates`, 02-15-2024 is read as 15 February; by default 15 would be a day of the year."""
-    return flag_claims(type_claims(raw, repair_incident_dates))
+    return with_flags(type_claims(raw, repair_incident_dates), flags)
 
 
 def bronze_payouts(raw: DataFrame) -> DataFrame:

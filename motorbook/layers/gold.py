@@ -20,6 +20,7 @@ from motorbook.operators.quantiles import (
     rank_histogram,
     value_at,
 )
+from motorbook.session import materialize
 
 MONTHLY_AMOUNTS = ("total_premiums_collected", "total_claims_paid", "claims_reserved")
 
@@ -94,16 +95,22 @@ def kpi_premium_leakage_analysis(
     dimension: DataFrame,
     as_of: date | None = None,
     percentile_error: float = DEFAULT_RANK_ERROR,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Active high-risk policies that cost less than the floor or are in their type's cheapest quarter.
 
-    A fact row counts once per current version of its holder. The as-of date is today if not given.
+    A fact row counts once per current version of its holder. The as-of date is today if not given. `only` may
+    give the `policy_id`s to judge; the quartiles are always those of all policies.
     """
     holders = current_customers(dimension).select("customer_id")
-    active = lookup(policy_facts.where(rules.is_active(as_of)), holders, ["customer_id"], "inner").select(
-        "policy_id", "customer_id", "risk_score", "risk_category", "premium_amount", "policy_type"
+    held = lookup(policy_facts.where(rules.is_active(as_of)), holders, ["customer_id"], "inner")
+    # Stored, so that the quartiles and the risky rows come from one join.
+    active = materialize(
+        held.select("policy_id", "customer_id", "risk_score", "risk_category", "premium_amount", "policy_type")
     )
     risky = active.where(F.col("risk_category") == rules.HIGH_RISK)
+    if only is not None:
+        risky = lookup(risky, only, ["policy_id"], "left_semi", match_nulls=True)
     compared = lookup(risky, premium_quartiles(active, percentile_error), ["policy_type"], match_nulls=True)
     premium, midpoint = F.col("premium_amount"), rules.premium_midpoint("risk_category")
     cheap = compared.where((premium < rules.HIGH_RISK_PREMIUM_FLOOR) | (premium <= F.col("premium_25th_percentile")))

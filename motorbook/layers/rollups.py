@@ -43,6 +43,16 @@ def payout_rollup(payouts: DataFrame) -> DataFrame:
     )
 
 
+def merge_payout_rollups(totals: DataFrame) -> DataFrame:
+    """Fold several rows of `payout_rollup` per claim into one."""
+    return totals.groupBy("claim_id").agg(
+        F.sum("payment_count").alias("payment_count"),
+        F.sum("total_amount_paid").alias("total_amount_paid"),
+        F.min("first_payment_date").alias("first_payment_date"),
+        F.max("last_payment_date").alias("last_payment_date"),
+    )
+
+
 def driving_totals(readings: DataFrame, keys: Sequence[str] = ("policy_id",)) -> DataFrame:
     """All that a risk score needs to know about a policy's readings: the odometer's range and harsh events."""
     odometer = [F.min("mileage").alias("least_mileage"), F.max("mileage").alias("greatest_mileage")]

@@ -86,10 +86,15 @@ def fact_claims_lifecycle(claims: DataFrame, payouts: DataFrame, policy_facts: D
 
     Claims on unknown policies drop out. Payments are joined first, while the rows are still narrow.
     """
+    return lifecycle_from_totals(claims, payout_rollup(payouts), policy_facts)
+
+
+def lifecycle_from_totals(claims: DataFrame, totals: DataFrame, policy_facts: DataFrame) -> DataFrame:
+    """`fact_claims_lifecycle`, for payments that are summarised already."""
     claims = rename_clashes(claims, [*_POLICY_COLUMNS, *_CLAIM_MEASURES], "claim_")
     taken = [*claims.drop("policy_id").columns, *_CLAIM_MEASURES]
     policies = rename_clashes(policy_facts.drop("landed_at"), taken, "policy_")
-    payments = payout_rollup(payouts).select("claim_id", "total_amount_paid", "last_payment_date")
+    payments = totals.select("claim_id", "total_amount_paid", "last_payment_date")
     joined = lookup(lookup(claims, payments, ["claim_id"]), policies, ["policy_id"], "inner")
     tracked = joined.withColumns(
         {

@@ -16,9 +16,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def quoted(name: str) -> str:
+    """A column's plain name as Spark must be given it. A sender's fields may have dots or backticks in theirs."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def select_named(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Select by plain name. Columns that came from a sender's fields may have dots or backticks in theirs."""
-    return rows.selectExpr(*["`" + name.replace("`", "``") + "`" for name in names])
+    return rows.selectExpr(*map(quoted, names))
 
 
 def fill_zeros(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -84,7 +84,7 @@ class StoredBook(Book):
     """The same views, served from the tables of a finished build, so that no report parses or joins them again."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(partial(last_build(warehouse.spark, warehouse.root).read, warehouse.spark))
+        super().__init__(partial(last_build(warehouse.spark, warehouse.root).read, warehouse))
         self._warehouse = warehouse
 
     def typed(self, feed: Feed) -> DataFrame:

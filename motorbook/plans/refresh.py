@@ -5,7 +5,7 @@ build's number, so a later run can tell from the stored state alone what is stil
 build left a complete table of the same name.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timezone
@@ -13,10 +13,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.operators.frames import union_all
+from motorbook.functions.common import or_zero
+from motorbook.operators.frames import quoted, union_all
 from motorbook.operators.quantiles import DEFAULT_RANK_ERROR
 from motorbook.plans.tables import BRONZE_TABLES, TABLES, with_downstream, with_upstream
-from motorbook.session import configure, in_parallel
+from motorbook.session import configure, in_parallel, scratch_scope
+from motorbook.sources.erased import without_erased
 from motorbook.sources.feeds import FEEDS, Feed, read_archive
 from motorbook.sources.files import Folder, Journal
 from motorbook.sources.landing import read_landing
@@ -39,9 +41,15 @@ class Build:
     repair_incident_dates: bool = False
     number: int | None = None
 
-    def read(self, spark: SparkSession, feed: Feed, with_unknown: bool = False) -> DataFrame:
-        """A feed's raw records, from this build's input."""
-        return INPUT_READERS[self.input_format](spark, self.input_dir, feed, with_unknown)
+    def read(self, warehouse: Warehouse, feed: Feed, with_unknown: bool = False) -> DataFrame:
+        """A feed's raw records from this build's input, but for those that were erased from the warehouse."""
+        records = INPUT_READERS[self.input_format](warehouse.spark, self.input_dir, feed, with_unknown)
+        return without_erased(records, feed, warehouse)
+
+    def compute(self, name: str, *inputs: DataFrame, **options) -> DataFrame:
+        """The rows that a table's function makes of these inputs, with this build's settings."""
+        spec = TABLES[name]
+        return spec.build(*inputs, **{setting: getattr(self, setting) for setting in spec.settings}, **options)
 
 
 def full_refresh(
@@ -83,34 +91,39 @@ def refresh_tables(spark: SparkSession, output_dir: str, tables: Iterable[str])
 
     Whatever the last build left unfinished is built too. Returns the names of the tables written.
     """
-    last, warehouse = last_build(spark, output_dir), Warehouse(spark, output_dir)
-    affected = with_downstream(tables) + _unfinished(warehouse, last)
+    return rebuild(open_warehouse(spark, output_dir), tables)
+
+
+def rebuild(warehouse: Warehouse, tables: Iterable[str]) -> list[str]:
+    """`refresh_tables`, as part of a run that has the warehouse open."""
+    last = last_build(warehouse.spark, warehouse.root)
+    affected = with_downstream(tables) + unfinished(warehouse, last)
     due = [name for name in with_upstream(affected) if name in affected or not warehouse.table(name).exists]
-    begin(spark, output_dir, replace(last, tables=due))
-    return resume(spark, output_dir)
+    begin(warehouse.spark, warehouse.root, replace(last, tables=due))
+    return _carry_on(warehouse, TABLES)
 
 
 def resume(spark: SparkSession, output_dir: str, tables: Iterable[str] = TABLES) -> list[str]:
-    """Carry the last build on, as far as `tables`, and return the names of those that were still to write.
+    """Carry the last build on, as far as `tables`, and return the names of those that were still to write."""
+    return _carry_on(open_warehouse(spark, output_dir), tables)
 
-    Each table starts as soon as the tables that it reads are stored.
-    """
-    build = last_build(configure(spark), output_dir)
-    warehouse = Warehouse(spark, output_dir, build.database)
-    wanted = with_upstream(tables)
-    outcomes = {name: Future() for name in _unfinished(warehouse, build) if name in wanted}
+
+def in_dependency_order(spark: SparkSession, write: Callable[[str], None], tables: Iterable[str]) -> None:
+    """Call `write` for each table as soon as it has returned for those that the table reads."""
+    outcomes = {name: Future() for name in tables}
 
     def write_when_ready(name: str) -> None:
         try:
             for needed in outcomes.keys() & TABLES[name].inputs:
                 outcomes[needed].result()
-            outcomes[name].set_result(_write_table(warehouse, name, build))
+            with scratch_scope():
+                write(name)
+            outcomes[name].set_result(None)
         except BaseException as error:
             outcomes[name].set_exception(error)
             raise
 
-    in_parallel(spark, write_when_ready, outcomes)
-    return list(outcomes)
+    in_parallel(configure(spark), write_when_ready, outcomes)
 
 
 def begin(spark: SparkSession, output_dir: str, build: Build) -> None:
@@ -146,19 +159,36 @@ def row_counts(spark: SparkSession, output_dir: str, tables: Iterable[str] = TAB
     )
 
 
+def control_figures(warehouse: Warehouse) -> DataFrame:
+    """Per table, figures by which two warehouses can be reconciled: its rows, its true flags, and its control total."""
+
+    def figures(name: str) -> DataFrame:
+        rows, measure = warehouse.read(name), TABLES[name].measure
+        trues = [F.count_if(quoted(column)) for column, kind in rows.dtypes if kind == "boolean"]
+        total = or_zero(F.sum(measure)) if measure else F.lit(0)
+        return rows.agg(F.lit(name), F.count("*"), sum(trues, F.lit(0)).cast("long"), total.cast("double"))
+
+    names = ("table_name", "row_count", "true_count", "control_total")
+    return union_all(table.toDF(*names) for table in in_parallel(warehouse.spark, figures, TABLES))
+
+
+def unfinished(warehouse: Warehouse, build: Build) -> list[str]:
+    return [name for name in build.tables if warehouse.table(name).build != build.number]
+
+
 def _builds(spark: SparkSession, output_dir: str) -> Journal:
     return Journal(spark, f"{output_dir}/_builds")
 
 
-def _unfinished(warehouse: Warehouse, build: Build) -> list[str]:
-    return [name for name in build.tables if warehouse.table(name).build != build.number]
+def _carry_on(warehouse: Warehouse, tables: Iterable[str]) -> list[str]:
+    build, wanted = last_build(warehouse.spark, warehouse.root), with_upstream(tables)
+    due = [name for name in unfinished(warehouse, build) if name in wanted]
 
+    def write(name: str) -> None:
+        spec = TABLES[name]
+        records = [build.read(warehouse, spec.feed, with_unknown=True)] if spec.feed else []
+        rows = build.compute(name, *records, *map(warehouse.read, spec.inputs))
+        warehouse.table(name, spec.comment).replace(rows, build=build.number)
 
-def _write_table(warehouse: Warehouse, name: str, build: Build) -> None:
-    spec = TABLES[name]
-    if spec.feed:
-        inputs = [build.read(warehouse.spark, spec.feed, with_unknown=True)]
-    else:
-        inputs = [warehouse.read(needed) for needed in spec.inputs]
-    rows = spec.build(*inputs, **{setting: getattr(build, setting) for setting in spec.settings})
-    warehouse.table(name, spec.comment).replace(rows, build.number)
+    in_dependency_order(warehouse.spark, write, due)
+    return due

@@ -11,7 +11,10 @@ from motorbook.sources.feeds import CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMA
 
 @dataclass(frozen=True)
 class TableSpec:
-    """`build` gets the feed's records or the `inputs`, in order, and then the named `settings` of the run."""
+    """`build` gets the feed's records or the `inputs`, in order, and then the named `settings` of the run.
+
+    The sum of the column `measure` is the table's control total.
+    """
 
     build: Callable[..., DataFrame]
     layer: str
@@ -19,6 +22,7 @@ class TableSpec:
     feed: Feed | None = None
     inputs: tuple[str, ...] = ()
     settings: tuple[str, ...] = ()
+    measure: str | None = None
 
 
 # Every table stands after those that it reads.
@@ -66,24 +70,28 @@ TABLES = {
         "silver",
         "Policies with their current holder and a risk score from their vehicle's readings",
         inputs=("bronze_policies", "bronze_iot_telematics", "dim_customers"),
+        measure="risk_score",
     ),
     "fact_claims_lifecycle": TableSpec(
         silver.fact_claims_lifecycle,
         "silver",
         "Claims with their policy, their payments, their status and whether they were covered",
         inputs=("bronze_claims", "bronze_payouts", "fact_policy_risk_profile"),
+        measure="total_amount_paid",
     ),
     "kpi_loss_ratio": TableSpec(
         gold.kpi_loss_ratio,
         "gold",
         "Paid and reserved claims as a percentage of premiums, per month",
         inputs=("fact_policy_risk_profile", "fact_claims_lifecycle"),
+        measure="loss_ratio_percentage",
     ),
     "kpi_claim_processing_lag": TableSpec(
         gold.kpi_claim_processing_lag,
         "gold",
         "Days from filing to last payment of closed claims, per filing month",
         inputs=("fact_claims_lifecycle",),
+        measure="total_claims_processed",
     ),
     "kpi_premium_leakage_analysis": TableSpec(
         gold.kpi_premium_leakage_analysis,
@@ -91,6 +99,7 @@ TABLES = {
         "Active high-risk policies that are priced too low, with the shortfall",
         inputs=("fact_policy_risk_profile", "dim_customers"),
         settings=("as_of", "percentile_error"),
+        measure="premium_leakage_amount",
     ),
     "kpi_frequency_severity": TableSpec(
         gold.kpi_frequency_severity,
@@ -98,6 +107,7 @@ TABLES = {
         "How often covered claims occur and how large they are, per month and policy type",
         inputs=("fact_policy_risk_profile", "fact_claims_lifecycle"),
         settings=("percentile_error",),
+        measure="claims_per_1000_policies",
     ),
 }
 

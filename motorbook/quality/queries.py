@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motorbook.operators.frames import union_all
 from motorbook.plans.book import YEAR_END, open_book
+from motorbook.plans.refresh import open_warehouse
 from motorbook.plans.tables import BRONZE_TABLES
 from motorbook.quality import flags, integrity, profiles, suspects, timeliness
 from motorbook.sources.feeds import CLAIMS, CUSTOMERS, POLICIES
@@ -43,9 +44,10 @@ def dq_flag_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return flags.flag_summary({name: book.flagged(feed) for feed, name in BRONZE_TABLES.items()})
 
 
-def dq_enforced_split(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_enforced_split(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store passing rows as clean and failing rows in quarantine, and count them by reason."""
-    return flags.enforce_rules(open_book(spark, source_dir).raw, Warehouse.scratch(spark))
+    warehouse = open_warehouse(spark, output_dir) if output_dir else Warehouse.scratch(spark)
+    return flags.enforce_rules(open_book(spark, source_dir).raw, warehouse)
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:

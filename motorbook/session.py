@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Fold readings into partial sessions before the shuffle, so a fleet sends sessions and not readings.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A day of readings doesn't fit the executors' heaps, so streams keep their state on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # For applications that `build_session` starts.
@@ -34,13 +40,10 @@ LAUNCH_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build or merge generates more classes than the default of 100, so the next would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A day of readings doesn't fit the executors' heaps, so streams keep their state on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_scratch_folders: ContextVar[list[Folder]] = ContextVar("scratch_folders")
+
 
 def build_session(app_name: str = "motorbook", settings: dict[str, str] | None = None) -> SparkSession:
     """Start (or join) a session that is ready for this library."""
@@ -88,24 +91,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer true sizes for the
-    joins that follow. The files are removed when the application ends.
+    joins that follow. The files are removed when the application ends, or the `scratch_scope` around the call.
     """
     folder = Folder(rows.sparkSession, new_workspace(rows.sparkSession, "step"))
-    stored = _write_and_read(rows, folder.path)
+    _scratch_folders.get([]).append(folder)
+    rows.write.parquet(folder.path)
     folder.delete_on_exit()
-    return stored
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for applications that never end: the files are removed at the end of the block."""
-    with temporary_workspace(rows.sparkSession, "step") as folder:
-        yield _write_and_read(rows, f"{folder}/rows")
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def scratch_scope() -> Iterator[None]:
+    """Remove what `materialize` stores within the block at its end, so that no copy outlives a build or a batch."""
+    outer = _scratch_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            folder.delete()
 
 
 @contextmanager
@@ -122,7 +126,7 @@ def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         # Wrapped once per item: threads that shared one copy of the job properties would overwrite it.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -1,24 +1,51 @@
 """Make stored tables, with their comments, available to SQL users through Spark's catalog."""
 
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# The external tables behind a table that has patches are named after it, with these endings.
+PARTS = ("base", "patches")
+
 # Replacing a catalog table takes two statements, between which no other thread may take its name.
 _REPLACING = Lock()
 
 
 def publish(
-    spark: SparkSession, database: str, root: str, table: str, location: str, schema: StructType, comment: str
+    spark: SparkSession,
+    database: str,
+    root: str,
+    table: str,
+    comment: str,
+    parts: Mapping[str, tuple[str, StructType]],
+    query: str | None = None,
 ) -> None:
-    """Point an external table at the Parquet files in `location`. Dropping such a table removes no files."""
+    """Point an external table at the location and schema of the part "base". Dropping such a table removes no files.
+
+    With a `query`, which names the parts in braces, each part gets an external table and the table itself is a view.
+    """
     name = f"{database}.{table}"
+    part_names = {part: f"{name}__{part}" for part in PARTS}
     with _REPLACING:
         if not spark.catalog.databaseExists(database):
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, f"{root}/_catalog"])
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog already has a {name} that doesn't belong to a warehouse.")
-            spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-        spark.catalog.createTable(name, location, "parquet", schema, comment)
+        if spark.catalog.tableExists(part_names["base"]):
+            _drop(spark, name, may_be_view=True)
+            for part_name in reversed(part_names.values()):
+                _drop(spark, part_name)
+        _drop(spark, name)
+        for part, (location, schema) in parts.items():
+            spark.catalog.createTable(part_names[part] if query else name, location, "parquet", schema, comment)
+        if query:
+            quoted = comment.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE VIEW {name} COMMENT '{quoted}' AS {query.format(**part_names)}")
+
+
+def _drop(spark: SparkSession, name: str, may_be_view: bool = False) -> None:
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL" and not (kind == "VIEW" and may_be_view):
+            raise ValueError(f"The catalog already has a {name} that doesn't belong to a warehouse.")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IDENTIFIER(?)", [name])

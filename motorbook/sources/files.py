@@ -30,6 +30,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._folder).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._folder)
 
@@ -54,6 +58,7 @@ class Folder:
     def delete(self) -> None:
         """Only for a folder that this run made itself."""
         self._files.delete(self._folder, True)
+        self._files.cancelDeleteOnExit(self._folder)
 
     def delete_on_exit(self) -> None:
         """Only for a folder that this run made itself."""

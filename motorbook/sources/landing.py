@@ -1,20 +1,21 @@
 """Landing folders: one folder of JSON-lines files per feed, read as a batch or as a stream.
 
-Every non-blank line is exactly one record. Spark's JSON file reader turns a line that holds an array into
-several records or none, and accepts junk after an object. So it is used only for a folder that was checked and
-found clean; any other is read as text and parsed line by line, which takes about three times as long.
+Every non-blank line is exactly one record, whose values depend on that line alone. Spark's JSON file reader turns a
+line that holds an array into several records or none, and accepts junk after an object. So files are read as text,
+and batches and streams share one parser.
 """
 
-from dataclasses import dataclass
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.functions.common import is_blank
-from motorbook.functions.json_text import is_plain_object, parse_object, text_struct
+from motorbook.functions.common import is_blank, present
+from motorbook.functions.json_text import is_plain_object, parse_object_verbatim
 from motorbook.operators.frames import compute_once, free_names
 from motorbook.operators.ordered import with_position
-from motorbook.session import configure, in_parallel
+from motorbook.session import configure, in_parallel, materialize
 from motorbook.sources.feeds import FEEDS, TELEMATICS, Feed
 from motorbook.sources.files import Folder
 
@@ -23,69 +24,75 @@ LINES_TABLE = "landing_lines.parquet"
 LINES_SCHEMA = "file_name string, line_no bigint, folder string, line_text string, landed_at timestamp"
 CORRUPT_RECORD = "corrupt_record"
 WHOLE_RECORD = "whole_record"
-MAX_EXTRA_COLUMNS = 200
 # Read instead where there is no folder with the feed's own name.
 OTHER_FOLDER_NAMES = {TELEMATICS: "iot_telematics"}
 _FILE_TIME = "_metadata.file_modification_time"
 
 
-@dataclass(frozen=True)
-class Drift:
-    """What a folder holds beyond its declared schema, and hence which columns reading it must add."""
-
-    extra_fields: tuple[str, ...] = ()
-    has_corrupt_lines: bool = False
-    # There are more undeclared names than fit a table, so each record's whole text is kept beside them.
-    has_more_fields: bool = False
-
-
 def read_landing(spark: SparkSession, landing_dir: str, feed: Feed, with_unknown: bool = False) -> DataFrame:
     """A feed's landed records: its declared fields as text, and `landed_at`, which defaults to the file's time.
 
-    A line that isn't one JSON object gives a record of nulls. `with_unknown` loses nothing, at the price of a
-    quick pass over the files: undeclared fields become further text columns, and the text of broken lines is
-    kept in `corrupt_record`.
+    A line that isn't one JSON object gives a record of nulls. `with_unknown` loses nothing: every undeclared field
+    becomes a further text column, and the text of broken lines, if any, is kept in `corrupt_record`. The files are
+    then parsed just once, into Parquet, from which all later steps read.
     """
-    path = _folder_of(spark, landing_dir, feed)
-    lines = _non_blank(configure(spark).read.text(path, lineSep="\n"))
-    if not with_unknown:
-        return _records(lines, feed, Drift())
-    if (drift := _find_drift(lines, feed)) != Drift():
-        return _records(lines, feed, drift)
-    records = spark.read.json(path, text_struct([*feed.fields, "landed_at"]), lineSep="\n")
-    return records.select(*feed.fields, _landed_at(F.col("landed_at"), _FILE_TIME))
+    records = _records(configure(spark).read.text(_folder_of(spark, landing_dir, feed), lineSep="\n"), feed)
+    return _widened(materialize(records), feed) if with_unknown else records.drop(WHOLE_RECORD, CORRUPT_RECORD)
 
 
-def read_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The lines of an archive, or of all files in a landing folder's subfolders, with their place and time.
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The `folder`, `file_name` and `path` of all files in a landing folder's subfolders. None of them is opened."""
+    return spark.read.load(_subfolders(spark, landing_dir), "binaryFile").select(*_file_columns(F.col("path")), "path")
 
-    A large file is read in blocks by many tasks, so its lines are numbered block by block.
-    """
-    source = Folder(configure(spark), source_dir)
-    if source.has(LINES_TABLE):
+
+def read_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines of an archive, or of all files in a landing folder's subfolders, with their place and time."""
+    if Folder(configure(spark), source_dir).has(LINES_TABLE):
         return spark.read.schema(LINES_SCHEMA).parquet(f"{source_dir}/{LINES_TABLE}")
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text([f"{source_dir}/{name}" for name in source.names("[!_.]*")], lineSep="\n").select(
-        F.split_part(path, F.lit("/"), F.lit(-1)).alias("file_name"),
-        F.split_part(path, F.lit("/"), F.lit(-2)).alias("folder"),
+    return read_files(spark, _subfolders(spark, source_dir))
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of some landed files. A large file is read in blocks by many tasks, and numbered block by block."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    lines = configure(spark).read.text(literal_paths, lineSep="\n").select(
+        *_file_columns(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))),
         F.col("value").alias("line_text"),
         F.col(_FILE_TIME).alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = with_position(lines, ["folder", "file_name"], ["read_order"], slice_by=F.col("block"))
+    numbered = with_position(materialize(lines), ["folder", "file_name"], ["read_order"], slice_by=F.col("block"))
     return numbered.select("file_name", F.col("position").alias("line_no"), "folder", "line_text", "landed_at")
 
 
+def with_parsed_fields(lines: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:
+    """Replace the column `text` of the non-blank lines by the named fields, and by what those don't capture.
+
+    That is the line's text: as `whole_record` if it has further fields, as `corrupt_record` if it isn't one object.
+    """
+    line, record = F.col(text), F.col("record")
+    has_more = ~is_plain_object(line, fields) & (F.size(F.array_except(F.json_object_keys(line), F.lit([*fields]))) > 0)
+    return compute_once(lines.where(~is_blank(line)), "record", parse_object_verbatim(line, fields)).select(
+        *lines.drop(text).columns,
+        "record.*",
+        F.when(record.isNotNull() & has_more, line).alias(WHOLE_RECORD),
+        F.when(record.isNull(), line).alias(CORRUPT_RECORD),
+    )
+
+
 def stream_landing(
     spark: SparkSession, landing_dir: str, feed: Feed, file_format: str = "json", max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a feed's folder of "json" lines or "parquet" files as a stream of records with the declared schema."""
+    """Follow a feed's folder of "json" lines or "parquet" files as a stream of records with the declared schema.
+
+    Records from JSON also have the two columns of `with_parsed_fields`.
+    """
     reader, path = configure(spark).readStream, _folder_of(spark, landing_dir, feed)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if file_format == "json":
-        return _records(_non_blank(reader.text(path, lineSep="\n")), feed, Drift())
+        return _records(reader.text(path, lineSep="\n"), feed)
     return reader.load(path, file_format, feed.schema)
 
 
@@ -98,14 +105,21 @@ def deliver_records(records: DataFrame, landing_dir: str, feed: Feed, file_forma
 
 
 def deliver_lines(lines: DataFrame, landing_dir: str) -> None:
-    """Add archived lines to the landing folders of the five feeds. Lines of other folders are left out."""
+    """Make the landing folders of the five feeds hold these lines. Lines of other folders are left out.
+
+    Lines that a folder holds already aren't added again, so a rerun, even after a stop, doubles nothing.
+    """
+    spark = lines.sparkSession
     # A line feed inside a line would split it in two; to JSON a carriage return means the same.
     text = F.replace("line_text", F.lit("\n"), F.lit("\r"))
 
     def deliver(name: str) -> None:
-        lines.where(F.col("folder") == name).select(text).write.mode("append").text(f"{landing_dir}/{name}")
+        due = lines.where(F.col("folder") == name).select(text)
+        if Folder(spark, landing_dir).has(name):
+            due = due.exceptAll(spark.read.text(f"{landing_dir}/{name}", lineSep="\n"))
+        due.write.mode("append").text(f"{landing_dir}/{name}")
 
-    in_parallel(lines.sparkSession, deliver, FEEDS)
+    in_parallel(spark, deliver, FEEDS)
 
 
 def _folder_of(spark: SparkSession, landing_dir: str, feed: Feed) -> str:
@@ -116,38 +130,31 @@ def _folder_of(spark: SparkSession, landing_dir: str, feed: Feed) -> str:
     return f"{landing_dir}/{name}"
 
 
-def _non_blank(files: DataFrame) -> DataFrame:
-    file_time = F.col(_FILE_TIME).alias("file_time")
-    return files.select(F.col("value").alias("line"), file_time).where(~is_blank("line"))
+def _subfolders(spark: SparkSession, landing_dir: str) -> list[str]:
+    return [f"{landing_dir}/{name}" for name in Folder(spark, landing_dir).names("[!_.]*")]
 
 
-def _landed_at(stated: Column, file_time: str) -> Column:
-    return F.coalesce(stated.try_cast("timestamp"), file_time).alias("landed_at")
+def _file_columns(path: Column) -> list[Column]:
+    parts = F.split(path, "/")
+    return [F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file_name")]
 
 
-def _find_drift(lines: DataFrame, feed: Feed) -> Drift:
-    known = [*feed.fields, "landed_at"]
-    # A null name stands for a corrupt line, and sorts first.
-    undeclared = F.array_except(F.json_object_keys("line"), F.lit(known))
-    names = F.when(parse_object("line", [feed.key]).isNull(), F.array(F.lit(None))).otherwise(undeclared)
-    counts = lines.where(~is_plain_object("line", known)).select(F.explode(names).alias("name")).groupBy("name").count()
-    commonest = counts.orderBy(F.col("name").isNotNull(), F.desc("count"), "name").take(MAX_EXTRA_COLUMNS + 2)
-    extra = [row["name"] for row in commonest if row["name"] is not None]
-    kept = tuple(sorted(extra[:MAX_EXTRA_COLUMNS]))
-    return Drift(kept, has_corrupt_lines=len(extra) < len(commonest), has_more_fields=len(kept) < len(extra))
+def _records(files: DataFrame, feed: Feed) -> DataFrame:
+    lines = files.select("value", F.col(_FILE_TIME).alias("file_time"))
+    records = with_parsed_fields(lines, "value", [*feed.fields, "landed_at"])
+    landed_at = F.coalesce(F.col("landed_at").try_cast("timestamp"), "file_time")
+    return records.withColumn("landed_at", landed_at).drop("file_time")
 
 
-def _records(lines: DataFrame, feed: Feed, drift: Drift) -> DataFrame:
+def _widened(records: DataFrame, feed: Feed) -> DataFrame:
+    """Give each undeclared field its column. What is collected is just the names of the columns to be."""
     known = [*feed.fields, "landed_at"]
-    extra = free_names(drift.extra_fields, ["", *known, CORRUPT_RECORD, WHOLE_RECORD], "extra_")
-    aliases = [*known, *extra] if extra != list(drift.extra_fields) else ()
-    parsed = compute_once(lines, "record", parse_object("line", [*known, *drift.extra_fields], aliases))
-    record = F.col("record")
-    columns = [record[field].alias(field) for field in feed.fields]
-    columns.append(_landed_at(record["landed_at"], "file_time"))
-    columns += [record[name].alias(name) for name in extra]
-    if drift.has_more_fields:
-        columns.append(F.col("line").alias(WHOLE_RECORD))
-    if drift.has_corrupt_lines:
-        columns.append(F.when(record.isNull(), F.col("line")).alias(CORRUPT_RECORD))
-    return parsed.select(*columns)
+    # A null name stands for a corrupt line.
+    names = F.when(present(CORRUPT_RECORD), F.array(F.lit(None))).otherwise(F.json_object_keys(WHOLE_RECORD))
+    found = {row[0] for row in records.select(F.explode(names)).distinct().collect()}
+    extra, corrupt = sorted(found - {None, *known}), [CORRUPT_RECORD] * (None in found)
+    if not extra:
+        return records.select(*known, *corrupt)
+    aliases = free_names(extra, ["", *known, CORRUPT_RECORD], "extra_")
+    widened = compute_once(records, "extra", parse_object_verbatim(WHOLE_RECORD, extra, aliases))
+    return widened.select(*known, "extra.*", *corrupt)

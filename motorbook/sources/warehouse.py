@@ -7,12 +7,15 @@ holds the id of the batch that made it, which lets a replayed batch be recognise
 
     <root>/<table>/_journal/00000007.json    comment, schema, batch id, folders
     <root>/<table>/<write id>/...            Parquet files
+
+A change to some keys' rows is written as a *patch*, which holds just the old and the new rows of those keys. Reading
+the table hides the old ones with an anti join. So a batch writes as much as it changes, however large the table is.
 """
 
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,28 +23,44 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from motorbook.operators.frames import select_named, union_all
-from motorbook.session import new_workspace
+from motorbook.operators.joins import lookup
+from motorbook.session import materialize, new_workspace
 from motorbook.sources.catalog import publish
 from motorbook.sources.files import Folder, Journal
 
+# Marks the old rows among a table's changes.
+REMOVED = "table_removed"
+# Up to so many keys are looked up with a filter, which lets Parquet skip the pages of all others.
+FILTER_KEYS = 1000
+
 _PART = "table_part"
 _BATCH = "batch "
+_PATCH = "patch "
+_PATCHED_ROWS = """
+SELECT * EXCEPT (table_patch)
+FROM (SELECT *, 0 AS table_patch FROM {{base}}
+      UNION ALL SELECT * EXCEPT (table_removed) FROM {{patches}} WHERE NOT table_removed) AS written
+LEFT ANTI JOIN (SELECT {key} AS id, max(table_patch) AS patch
+                FROM {{patches}} WHERE table_removed GROUP BY 1) AS removal
+  ON written.{key} <=> removal.id AND written.table_patch < removal.patch
+"""
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of tables. With a `database`, they are also published in Spark's catalog with their comments.
 
-    `buckets` is the number of partitions of tables that are updated by key. A batch rewrites only the buckets
-    that it touches; a bucket may be of any size, since many tasks write it. Whenever `batches_per_folder`
-    batches have been appended to a table, their small files are rewritten into one folder.
+    Whenever `batches_per_folder` batches have been appended to a table or have patched it, their small files are
+    rewritten into one folder. Patches that have by then grown to `fold_share` of the table are folded into it.
+    Batch ids are counted per `source`, so that several jobs can take turns at one table.
     """
 
     spark: SparkSession
     root: str
     database: str | None = None
-    buckets: int = 8
-    batches_per_folder: int = 100
+    batches_per_folder: int = 20
+    fold_share: float = 0.2
+    source: str = ""
     # Per table, the folders that were written through this object. No others are ever removed.
     own_folders: dict[str, set[str]] = field(default_factory=lambda: defaultdict(set), init=False, compare=False)
 
@@ -50,6 +69,12 @@ class Warehouse:
         """An empty warehouse in the session's shared folder."""
         return cls(spark, new_workspace(spark, "warehouse"))
 
+    def for_source(self, source: str) -> "Warehouse":
+        """The same warehouse in the same run, for batches that are numbered by another source."""
+        other = replace(self, source=source)
+        object.__setattr__(other, "own_folders", self.own_folders)
+        return other
+
     def folder(self, path: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{path}")
 
@@ -57,9 +82,6 @@ class Warehouse:
         """Open a table as it is now. `partition_by` is a SQL expression with few, never null, values."""
         return Table(self, name, comment, partition_by)
 
-    def keyed_table(self, name: str, key: str, comment: str = "") -> "Table":
-        return self.table(name, comment, f"pmod(xxhash64({key}), {self.buckets})")
-
     def tables(self) -> list["Table"]:
         """All complete tables."""
         return [table for table in map(self.table, self.folder("").names("[!_]*")) if table.exists]
@@ -74,6 +96,13 @@ class Warehouse:
         written = [f"{name}/{write}" for name in names for write in self.folder(name).names("write-*")]
         return [self.folder(path).full_path for path in written if path not in used]
 
+    def remove_own_old_versions(self) -> None:
+        """Remove the replaced versions that were written through this object, without waiting for their readers."""
+        for name, folders in list(self.own_folders.items()):
+            for folder in folders - set(self.table(name).folders.values()):
+                self.folder(folder).delete()
+                folders.remove(folder)
+
     def route(
         self, rows: DataFrame, to: Column, tables: Mapping["Table", Sequence[str]], batch_id: int | None = None
     ) -> None:
@@ -89,7 +118,7 @@ class Warehouse:
             kept, label = ({}, "all") if batch_id is None else (table.folders, f"{_BATCH}{batch_id}")
             added = {label: written[table.name]} if table.name in written else {}
             table.commit(select_named(rows, tables[table]).schema, kept | added, batch_id)
-            table.merge_small_batches()
+            table.compact()
 
     def write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows that carry their partition's label, and return each label's folder."""
@@ -102,7 +131,7 @@ BatchJob = Callable[[Warehouse, DataFrame, int], None]
 
 
 class Table:
-    """One table of a warehouse. It has one writer at a time, whose batch ids increase."""
+    """One table of a warehouse. It has one writer at a time, and the batch ids of each source increase."""
 
     def __init__(self, warehouse: Warehouse, name: str, comment: str, partition_by: str | None):
         self.name = name
@@ -118,48 +147,99 @@ class Table:
 
     @property
     def folders(self) -> dict[str, str]:
-        """The folder of each partition or appended batch, relative to the warehouse."""
-        return self._journal.last.get("folders", {})
+        """The folder of each partition, appended batch or patch, relative to the warehouse."""
+        return self.detail("folders", {})
 
     @property
     def last_batch(self) -> int | None:
-        return self._journal.last.get("batch_id")
+        return self.detail("batches", {}).get(self._warehouse.source)
+
+    @property
+    def schema(self) -> StructType:
+        if not self.exists:
+            raise LookupError(f"There is no complete table {self.name} in {self._warehouse.root}.")
+        return StructType.fromJson(self.detail("schema"))
 
     @property
     def build(self) -> int | None:
         """The number of the build that last replaced the table as a whole."""
-        return self._journal.last.get("build")
+        return self.detail("build")
+
+    def detail(self, name: str, default=None):
+        """What the commits so far have recorded under a name."""
+        return self._journal.last.get(name, default)
 
     def has_batch(self, batch_id: int) -> bool:
         return self.last_batch is not None and batch_id <= self.last_batch
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions."""
-        spark, root = self._warehouse.spark, self._warehouse.root
-        if not self.exists:
-            raise LookupError(f"There is no complete table {self.name} in {root}.")
-        labels = [label for label in self.folders if partitions is None or label in partitions]
-        schema = StructType.fromJson(self._journal.last["schema"])
-        if not labels:
-            return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
-        return spark.read.schema(schema).parquet(*[f"{root}/{self.folders[label]}" for label in labels])
+    def read(self) -> DataFrame:
+        base = self._scan(self.folders.keys() - self._labels(_PATCH), self.schema)
+        if not self._labels(_PATCH):
+            return base
+        patches = self._scan(self._labels(_PATCH), _patch_schema(self.schema))
+        return self._warehouse.spark.sql(_PATCHED_ROWS.format(key=self.detail("key")), base=base, patches=patches)
+
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of `keys` in all its columns. Nulls are equal."""
+        return lookup(self.read(), keys, keys.columns, "left_semi", match_nulls=True)
 
-    def replace(self, rows: DataFrame, build: int | None = None) -> None:
-        self.commit(rows.schema, {"all": self._write(rows)}, self.last_batch, build=build)
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that a batch added and, marked `REMOVED`, those it took out; none once another write followed."""
+        label = self.detail("changes", {}).get(f"{self._warehouse.source} {batch_id}")
+        rows = self._scan(self.folders.keys() & {label}, self.schema.add(REMOVED, "boolean"))
+        return rows.withColumn(REMOVED, F.coalesce(REMOVED, F.lit(False)))
+
+    def replace(self, rows: DataFrame, batch_id: int | None = None, **details) -> None:
+        """Let the rows take the place of all that are stored, and record the details with them."""
+        self.commit(rows.schema, {"all": self._write(rows)}, batch_id, partition_by=None, **details)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows, unless this batch was added before."""
+        """Add the rows, and any columns that are new in them, unless this batch was added before."""
         if not self.has_batch(batch_id):
-            self.commit(rows.schema, self.folders | {f"{_BATCH}{batch_id}": self._write(rows)}, batch_id)
-            self.merge_small_batches()
+            self._add(f"{_BATCH}{self._journal.length}", rows, rows.schema, batch_id)
+
+    def amend(self, key: str, old: DataFrame | None, new: DataFrame, batch_id: int) -> None:
+        """Take out `old`, which must be all stored rows of their `key` values, and add `new`.
 
-    def merge_small_batches(self) -> None:
-        """Rewrite the latest appended batches as one folder, if there are enough. A row is rewritten only once."""
-        batches = [label for label in self.folders if label.startswith(_BATCH)]
+        Nothing happens if the table has had this batch. A table that doesn't exist yet has no old rows.
+        """
+        if self.has_batch(batch_id):
+            return
+        if not self.exists:
+            return self._add("all", new.sortWithinPartitions(key), new.schema, batch_id, key=key)
+        number = self._journal.length
+        patch = union_all([old.withColumn(REMOVED, F.lit(True)), new.withColumn(REMOVED, F.lit(False))])
+        self._add(f"{_PATCH}{number}", patch.withColumn("table_patch", F.lit(number)), new.schema, batch_id, key=key)
+
+    def upsert(self, key: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Replace the rows of the keys in `changes` by `combine` of those rows plus the changes."""
+        if self.has_batch(batch_id):
+            return
+        if not self.exists:
+            return self.amend(key, None, combine(changes), batch_id)
+        changes = materialize(changes)
+        keys = [row[0] for row in changes.select(key).take(FILTER_KEYS + 1)]
+        is_few = len(keys) <= FILTER_KEYS and None not in keys
+        old = materialize(self.read().where(F.col(key).isin(keys)) if is_few else self.rows_with(changes.select(key)))
+        self.amend(key, old, combine(union_all([old, changes])), batch_id)
+
+    def compact(self) -> None:
+        """Rewrite the latest appended batches, or the patches, as one folder if there are enough of them."""
+        batches, patches = self._labels(_BATCH), self._labels(_PATCH)
         if len(batches) >= self._warehouse.batches_per_folder:
-            rows = self.read(batches).hint("rebalance")
-            kept = {label: folder for label, folder in self.folders.items() if label not in batches}
-            self.commit(rows.schema, kept | {f"through {self.last_batch}": self._write(rows)}, self.last_batch)
+            rows = self._scan(batches, self.schema).hint("rebalance")
+            self._rewrite(batches, f"through {self._journal.length}", rows)
+        if len(patches) < self._warehouse.batches_per_folder:
+            return
+        key = self.detail("key")
+        sizes = {label: self._warehouse.folder(folder).size() for label, folder in self.folders.items()}
+        if sum(sizes[label] for label in patches) >= self._warehouse.fold_share * sum(sizes.values()):
+            return self._rewrite(self.folders, "all", self.read().sortWithinPartitions(key))
+        # Whatever came before a key's last removal is dead.
+        rows = self._scan(patches, _patch_schema(self.schema))
+        removals = rows.where(REMOVED).groupBy(key).agg(F.max("table_patch").alias("table_removal"))
+        alive = lookup(rows, removals, [key], match_nulls=True).where("table_patch >= coalesce(table_removal, 0)")
+        self._rewrite(patches, patches[-1], alive.drop("table_removal").hint("rebalance"))
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream through Spark's file sink, which keeps its own record of batches."""
@@ -171,56 +251,77 @@ class Table:
             raise ValueError(f"Table {self.name} is written by a batch job; give the stream its own warehouse.")
         return rows.writeStream.format("parquet").option("path", f"{self._warehouse.root}/{folder}")
 
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+    def upsert_partitions(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Rewrite the partitions that `changes` touch as `combine` of their stored rows plus the changes.
 
-        The changes are read twice, so cache them if their keys are costly to compute.
+        This suits a table that is partitioned by time, of which a batch touches little. The changes are read twice,
+        so cache them if they are costly to compute.
         """
-        if not self.has_batch(batch_id):
-            touched = self.partitions_touched_by(changes)
-            stored = [self.read(touched)] if self.exists else []
-            self.replace_partitions(combine(union_all([*stored, changes])), touched, batch_id)
-
-    def partitions_touched_by(self, rows: DataFrame) -> set[str]:
-        """The partitions that these rows belong in; all of them if the table is stored in another layout."""
-        if self._journal.last.get("partition_by") != self._partition_by:
-            return set(self.folders)
-        return {row[0] for row in rows.select(self._label()).distinct().collect()}
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int) -> None:
-        """Let `rows` take the place of the given partitions; the files of all others stay as they are."""
-        labelled = rows.withColumn(_PART, self._label()).hint("rebalance", _PART)
-        written = self._warehouse.write_parts(labelled, _fresh(self.name))
+        if self.has_batch(batch_id):
+            return
+        label, touched = F.expr(self._partition_by).cast("string"), set(self.folders)
+        if self.detail("partition_by") == self._partition_by:
+            touched &= {row[0] for row in changes.select(label).distinct().collect()}
+        rows = combine(union_all([self._scan(touched, self.schema), changes]) if self.exists else changes)
+        written = self._warehouse.write_parts(rows.withColumn(_PART, label).hint("rebalance", _PART), _fresh(self.name))
         self._own_folders.update(written.values())
-        kept = {label: folder for label, folder in self.folders.items() if label not in partitions}
-        if kept.keys() & written.keys():
-            raise ValueError(f"Rows for {self.name} fall outside the partitions that they are to replace.")
-        self.commit(rows.schema, kept | written, batch_id, build=self.build, partition_by=self._partition_by)
+        kept = {name: folder for name, folder in self.folders.items() if name not in touched}
+        self.commit(rows.schema, kept | written, batch_id, partition_by=self._partition_by)
 
     def commit(self, schema: StructType, folders: dict[str, str], batch_id: int | None, **details) -> None:
-        """Switch the table to these folders."""
+        """Switch the table to these folders. Details of earlier commits hold until they are given anew."""
         warehouse, still_read = self._warehouse, {*self.folders.values(), *folders.values()}
-        entry = {"comment": self.comment, "schema": schema.jsonValue(), "batch_id": batch_id, "folders": folders}
+        batches = self.detail("batches", {}) | ({} if batch_id is None else {warehouse.source: batch_id})
+        entry = {"comment": self.comment, "schema": schema.jsonValue(), "batches": batches, "folders": folders}
+        entry = self._journal.last | entry | {"changes": {}} | details
         # The journal comes last: after a stop in between, the write is redone and the catalog can't stay behind.
         if warehouse.database:
-            self._publish(schema, list(folders.values()))
-        self._journal.append(entry | details)
+            self._publish(schema, folders, entry.get("key"))
+        self._journal.append(entry)
         # The version just replaced stays for readers that are under way, and so does all that other runs wrote.
         for folder in self._own_folders - still_read:
             warehouse.folder(folder).delete()
         self._own_folders &= still_read
 
-    def _publish(self, schema: StructType, folders: list[str]) -> None:
-        warehouse = self._warehouse
-        if not folders:
-            folders = [f"{self.name}/empty"]
-            warehouse.folder(folders[0]).create()
-        root = warehouse.folder("").full_path
-        location = f"{root}/{folders[0]}" if len(folders) == 1 else f"{root}/{{{','.join(folders)}}}"
-        publish(warehouse.spark, warehouse.database, root, self.name, location, schema, self.comment)
+    def _add(self, label: str, rows: DataFrame, schema: StructType, batch_id: int, **details) -> None:
+        """The rows may have been read from this table, so they are written before it is compacted."""
+        folder = _fresh(self.name)
+        rows.write.parquet(f"{self._warehouse.root}/{folder}")
+        self.compact()
+        self._own_folders.add(folder)
+        stored = list(self.schema) if self.exists else []
+        added = [column for column in schema if column.name.lower() not in {known.name.lower() for known in stored}]
+        changes = {f"{self._warehouse.source} {batch_id}": label}
+        self.commit(StructType(stored + added), self.folders | {label: folder}, batch_id, changes=changes, **details)
+
+    def _rewrite(self, labels: Collection[str], label: str, rows: DataFrame) -> None:
+        kept = {name: folder for name, folder in self.folders.items() if name not in labels}
+        self.commit(self.schema, kept | {label: self._write(rows)}, None)
 
-    def _label(self) -> Column:
-        return F.expr(self._partition_by).cast("string")
+    def _labels(self, kind: str) -> list[str]:
+        return [label for label in self.folders if label.startswith(kind)]
+
+    def _scan(self, labels: Collection[str], schema: StructType) -> DataFrame:
+        spark, root = self._warehouse.spark, self._warehouse.root
+        if not labels:
+            return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])
+        return spark.read.schema(schema).parquet(*[f"{root}/{self.folders[label]}" for label in sorted(labels)])
+
+    def _publish(self, schema: StructType, folders: dict[str, str], key: str | None) -> None:
+        warehouse, root = self._warehouse, self._warehouse.folder("").full_path
+
+        def location(paths: list[str]) -> str:
+            if not paths:
+                paths = [f"{self.name}/empty"]
+                warehouse.folder(paths[0]).create()
+            return f"{root}/{paths[0]}" if len(paths) == 1 else f"{root}/{{{','.join(paths)}}}"
+
+        patches = [folder for label, folder in folders.items() if label.startswith(_PATCH)]
+        parts = {"base": (location([folder for folder in folders.values() if folder not in patches]), schema)}
+        if patches:
+            parts["patches"] = location(patches), _patch_schema(schema)
+        query = _PATCHED_ROWS.format(key=key) if patches else None
+        publish(warehouse.spark, warehouse.database, root, self.name, self.comment, parts, query)
 
     def _write(self, rows: DataFrame) -> str:
         folder = _fresh(self.name)
@@ -229,5 +330,9 @@ class Table:
         return folder
 
 
+def _patch_schema(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("table_patch", "integer").add(REMOVED, "boolean")
+
+
 def _fresh(table: str) -> str:
     return f"{table}/write-{uuid.uuid4().hex[:16]}"

@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motorbook.analytics.claims import with_policy
 from motorbook.functions.common import if_positive, present
 from motorbook.functions.rules import is_covered
+from motorbook.incremental.upserts import add_to_bronze
 from motorbook.layers import bronze
 from motorbook.operators.frames import union_all
-from motorbook.plans.tables import TABLES
-from motorbook.session import materialized
+from motorbook.session import materialize
 from motorbook.sources.feeds import CLAIMS, PAYOUTS, Feed
 from motorbook.sources.files import Journal
 from motorbook.sources.warehouse import Warehouse
@@ -21,6 +21,7 @@ from motorbook.streaming.context import LANDING_DISORDER_HOURS, StreamContext
 # A payment belongs to a claim record if it lands from so many days before it to so many days after.
 PAYMENT_DAYS_BEFORE = 30
 PAYMENT_DAYS_AFTER = 60
+BLOCK_DAYS = PAYMENT_DAYS_BEFORE + PAYMENT_DAYS_AFTER
 LANES = 64
 MATCH_TABLE = "claim_payout_matches"
 VALIDATION_TABLES = {
@@ -31,14 +32,11 @@ VALIDATION_TABLES = {
 
 def ingest_claims(context: StreamContext) -> list[StreamingQuery]:
     """Add claims to `bronze_claims`, and flag a stored row as duplicate when its id comes again."""
-    return [context.each_batch(context.records(CLAIMS), "bronze_claims", _merge_bronze_claims)]
 
+    def merge(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
+        add_to_bronze(warehouse, CLAIMS, bronze.bronze_claims(materialize(raw)), batch_id)
 
-def _merge_bronze_claims(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
-    """All rows of an id lie in one bucket, so flagging the touched buckets anew keeps the whole table right."""
-    claims = bronze.type_claims(raw)
-    table = warehouse.keyed_table("bronze_claims", "claim_id", TABLES["bronze_claims"].comment)
-    table.upsert(claims, lambda rows: bronze.flag_claims(rows.select(*claims.columns)), batch_id)
+    return [context.each_batch(context.records(CLAIMS), "bronze_claims", merge), *context.keep_unparsed(CLAIMS)]
 
 
 def with_verdict(claims: DataFrame, latest_policies: DataFrame) -> DataFrame:
@@ -81,14 +79,13 @@ def match_payouts(
 ) -> list[StreamingQuery]:
     """Pair each claim record with the payments that land near it; a claim that gets none is stored alone.
 
-    A stream's join can't split a hot key by itself. So where an id is busy in one feed, as a suspense account
-    is in the payouts, its records there are dealt into lanes, and its records in the other feed are copied to
-    every lane. The ids and the number of lanes are kept from the first start, since the state depends on them.
+    A stream's join can't split a hot key by itself. So records meet per id and block of landing time. And where an
+    id is busy in one feed, as a suspense account is in the payouts, its records there are dealt into lanes, and its
+    records in the other feed are copied to every lane. The first start takes as busy the ids that are so in the files
+    landed by then. Any start may name more.
     """
-    layout = Journal(context.spark, f"{context.warehouse.root}/_streams/{MATCH_TABLE}_layout")
-    if not layout.last:
-        layout.append({"busy": {CLAIMS.name: list(busy_claims), PAYOUTS.name: list(busy_payouts)}, "lanes": lanes})
-    claims, payouts = (_in_cells(context, feed, **layout.last) for feed in (CLAIMS, PAYOUTS))
+    layout = _layout(context, {CLAIMS: busy_claims, PAYOUTS: busy_payouts}, lanes)
+    claims, payouts = (_in_cells(context, feed, **layout) for feed in (CLAIMS, PAYOUTS))
     claims = claims.select(
         "cell", "record", "copies", "claim_id", F.col("landed_at").alias("claim_landed_at"), "status"
     )
@@ -101,22 +98,56 @@ def match_payouts(
     return [context.each_batch(joined.drop("cell", "payout_cell"), MATCH_TABLE, _store_matches)]
 
 
-def _in_cells(context: StreamContext, feed: Feed, busy: Mapping[str, Sequence[str]], lanes: int) -> DataFrame:
-    """The feed's typed records with their `cell`: an id, a lane of claims and a lane of payments.
+def _layout(context: StreamContext, named: Mapping[Feed, Sequence[str]], lanes: int) -> dict:
+    """The number of lanes and, per feed, each busy id with the first block in which it has them.
 
-    Two records of an id meet in exactly one cell. A record without an id has a cell to itself.
+    The join's state depends on both, so they are stored. An id that is named later gets its lanes from the first
+    block that no record landed so far reaches.
     """
-    other = PAYOUTS if feed == CLAIMS else CLAIMS
-    own_lanes, other_lanes = (F.when(F.col("claim_id").isin(busy[f.name]), lanes).otherwise(1) for f in (feed, other))
+    journal = Journal(context.spark, f"{context.warehouse.root}/_streams/{MATCH_TABLE}_layout")
+    if not journal.last:
+        found = {feed.name: [*ids, *busy_claim_ids(context.landed(feed))] for feed, ids in named.items()}
+        journal.append({"busy": {name: dict.fromkeys(ids, -(2**31)) for name, ids in found.items()}, "lanes": lanes})
+    busy = journal.last["busy"]
+    if any(set(ids) - busy[feed.name].keys() for feed, ids in named.items()):
+        landed = union_all(context.landed(feed).select("landed_at") for feed in named)
+        free = (landed.agg(F.max(_block(PAYMENT_DAYS_AFTER))).first()[0] or 0) + 1
+        busy = {feed.name: dict.fromkeys(ids, free) | busy[feed.name] for feed, ids in named.items()}
+        journal.append(journal.last | {"busy": busy})
+    return journal.last
+
+
+def _block(days_after_landing: int) -> Column:
+    return F.floor((F.unix_seconds("landed_at") + days_after_landing * 86_400) / (BLOCK_DAYS * 86_400))
+
+
+def _in_cells(context: StreamContext, feed: Feed, busy: Mapping[str, Mapping[str, int]], lanes: int) -> DataFrame:
+    """The feed's typed records with their `cell`: a block, a lane of claims, a lane of payments and an id.
+
+    A claim is copied to the two blocks in which its payments can land. Two records that match meet in exactly one
+    cell. A record without an id has a cell to itself.
+    """
+
+    def lanes_in(side: Feed, block: Column) -> Column:
+        is_busy = [(F.col("claim_id") == key) & (block >= first) for key, first in busy[side.name].items()]
+        return F.coalesce(*[F.when(condition, lanes) for condition in is_busy], F.lit(1))
+
+    def cells_in(block: Column) -> Column:
+        def cell(lane: Column) -> Column:
+            chosen = {other: lane, feed: F.pmod(F.hash("record"), lanes_in(feed, block))}
+            return F.concat_ws("/", block, chosen[CLAIMS], chosen[PAYOUTS], "claim_id")
+
+        return F.transform(F.sequence(F.lit(0), lanes_in(other, block) - 1), cell)
+
+    other, reach = (PAYOUTS, (-PAYMENT_DAYS_BEFORE, PAYMENT_DAYS_AFTER)) if feed == CLAIMS else (CLAIMS, (0,))
+    shared = F.concat(*[cells_in(_block(days)) for days in reach])
     records = bronze.TYPE_FEED[feed](union_all([context.records(feed), context.end_marker("landed_at")]))
-    placed = (
-        records.withColumns({"record": F.uuid(), "copies": other_lanes})
-        .withColumn(f"{feed.name}_lane", F.pmod(F.hash("record"), own_lanes))
-        .withColumn(f"{other.name}_lane", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return (
+        records.withColumn("record", F.uuid())
+        .withColumn("cells", F.when(present("claim_id"), shared).otherwise(F.array("record")))
+        .select(*records.columns, "record", F.size("cells").alias("copies"), F.explode("cells").alias("cell"))
+        .withWatermark("landed_at", f"{LANDING_DISORDER_HOURS} hours")
     )
-    shared = F.concat_ws("/", f"{CLAIMS.name}_lane", f"{PAYOUTS.name}_lane", "claim_id")
-    cell = F.when(present("claim_id"), shared).otherwise(F.col("record"))
-    return placed.withColumn("cell", cell).withWatermark("landed_at", f"{LANDING_DISORDER_HOURS} hours")
 
 
 def _store_matches(warehouse: Warehouse, joined: DataFrame, batch_id: int) -> None:
@@ -124,8 +155,8 @@ def _store_matches(warehouse: Warehouse, joined: DataFrame, batch_id: int) -> No
     table = warehouse.table(MATCH_TABLE, "Claim records with each payment that landed near them, or with none")
     claim, payment = ["claim_id", "claim_landed_at", "status"], ["payout_landed_at", "payment_date", "amount_paid"]
     # Stored first, and for a replayed batch too: the join must run exactly once to save its state.
-    with materialized(joined) as rows:
-        pairs = rows.where(present("payout_landed_at")).select(*claim, *payment)
-        lonely = rows.where(F.isnull("payout_landed_at")).groupBy("record", "copies", *claim).count()
-        unmatched = lonely.where(F.col("count") == F.col("copies")).select(*claim)
-        table.append(union_all([pairs, unmatched]), batch_id)
+    rows = materialize(joined)
+    pairs = rows.where(present("payout_landed_at")).select(*claim, *payment)
+    lonely = rows.where(F.isnull("payout_landed_at")).groupBy("record", "copies", *claim).count()
+    unmatched = lonely.where(F.col("count") == F.col("copies")).select(*claim)
+    table.append(union_all([pairs, unmatched]), batch_id)

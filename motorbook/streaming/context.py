@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from motorbook.functions.common import present
+from motorbook.session import scratch_scope
 from motorbook.sources.feeds import Feed
 from motorbook.sources.files import Folder
-from motorbook.sources.landing import stream_landing
+from motorbook.sources.landing import CORRUPT_RECORD, WHOLE_RECORD, read_landing, stream_landing
 from motorbook.sources.warehouse import BatchJob, Warehouse
 
 # Files are picked up in the order in which they landed, give or take this many hours. Watermarks allow for it.
@@ -37,7 +39,22 @@ class StreamContext:
 
     def records(self, feed: Feed) -> DataFrame:
         """The feed's raw records, as a stream."""
-        return stream_landing(self.spark, self.landing_dir, feed, self.file_format, self.max_files_per_batch)
+        return self._follow(feed).drop(WHOLE_RECORD, CORRUPT_RECORD)
+
+    def landed(self, feed: Feed) -> DataFrame:
+        """The feed's raw records that have landed by now, as a batch."""
+        if self.file_format == "json":
+            return read_landing(self.spark, self.landing_dir, feed)
+        return self.spark.read.load(f"{self.landing_dir}/{feed.name}", self.file_format, feed.schema)
+
+    def keep_unparsed(self, feed: Feed) -> list[StreamingQuery]:
+        """Start appending to `unparsed_<feed>` the text of each JSON line that is broken or has undeclared fields."""
+        if self.file_format != "json":
+            return []
+        lines = self._follow(feed).where(present(F.coalesce(WHOLE_RECORD, CORRUPT_RECORD)))
+        ids = [field for field in feed.fields if field.endswith("_id")]
+        rows = lines.select(*ids, "landed_at", WHOLE_RECORD, CORRUPT_RECORD)
+        return [self.append(rows, f"unparsed_{feed.name}", "Streamed lines that the declared fields don't capture")]
 
     def append(self, rows: DataFrame, table: str, comment: str) -> StreamingQuery:
         """Start appending a stream to a table."""
@@ -45,8 +62,12 @@ class StreamContext:
 
     def each_batch(self, rows: DataFrame, name: str, merge: BatchJob) -> StreamingQuery:
         """Start giving each batch of a stream to an incremental job, which must ignore a batch id it has had."""
-        writer = rows.writeStream.foreachBatch(lambda batch, batch_id: merge(self.warehouse, batch, batch_id))
-        return self._start(writer, name)
+
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                merge(self.warehouse, batch, batch_id)
+
+        return self._start(rows.writeStream.foreachBatch(merge_batch), name)
 
     def end_marker(self, time_column: str) -> DataFrame:
         """A stream that is empty until `end_input` is called, and then has one row at the end of time.
@@ -67,6 +88,9 @@ class StreamContext:
     def _end_folder(self) -> Folder:
         return Folder(self.spark, f"{self.warehouse.root}/_streams/end_of_input")
 
+    def _follow(self, feed: Feed) -> DataFrame:
+        return stream_landing(self.spark, self.landing_dir, feed, self.file_format, self.max_files_per_batch)
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}").trigger(**trigger).start()

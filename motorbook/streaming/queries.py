@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from motorbook.incremental.upserts import upsert_policies
 from motorbook.layers.rollups import RISK_COLUMNS
 from motorbook.operators.frames import union_all
-from motorbook.session import in_parallel, temporary_workspace
+from motorbook.session import temporary_workspace
 from motorbook.sources.feeds import CLAIMS, PAYOUTS, POLICIES, TELEMATICS, Feed, read_archive
 from motorbook.sources.landing import deliver_records
 from motorbook.sources.warehouse import Warehouse
@@ -107,6 +107,5 @@ def stream_claim_payout_match(spark: SparkSession, archive_dir: str) -> DataFram
     """Every claim record with the payments that landed from thirty days before to sixty days after it."""
     warehouse = Warehouse.scratch(spark)
     feeds = {feed: read_archive(spark, archive_dir, feed) for feed in (CLAIMS, PAYOUTS)}
-    busy_claims, busy_payouts = in_parallel(spark, claims.busy_claim_ids, feeds.values())
-    replay(partial(claims.match_payouts, busy_claims=busy_claims, busy_payouts=busy_payouts), feeds, warehouse)
+    replay(claims.match_payouts, feeds, warehouse)
     return warehouse.read(claims.MATCH_TABLE)

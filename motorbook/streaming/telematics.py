@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from motorbook.analytics.driving import TRIP_GAP_MINUTES, as_trips, stretch_measures
 from motorbook.functions.common import present, unless_negative
 from motorbook.functions.rules import harsh_event_counts, is_speeding
-from motorbook.incremental.facts import update_policy_risk
+from motorbook.incremental.upserts import add_driving
 from motorbook.layers import bronze
 from motorbook.operators.frames import compute_once, union_all
 from motorbook.plans.tables import TABLES
@@ -39,7 +39,8 @@ HOURLY_COLUMNS = (
 def ingest_readings(context: StreamContext) -> list[StreamingQuery]:
     """Append every reading, typed and flagged, to `bronze_iot_telematics`."""
     rows = bronze.bronze_iot_telematics(context.records(TELEMATICS))
-    return [context.append(rows, "bronze_iot_telematics", TABLES["bronze_iot_telematics"].comment)]
+    ingest = context.append(rows, "bronze_iot_telematics", TABLES["bronze_iot_telematics"].comment)
+    return [ingest, *context.keep_unparsed(TELEMATICS)]
 
 
 def deduplicate_readings(context: StreamContext) -> list[StreamingQuery]:
@@ -64,9 +65,14 @@ def raise_alerts(context: StreamContext) -> list[StreamingQuery]:
 
 
 def assemble_trips(context: StreamContext) -> list[StreamingQuery]:
-    """Append each trip to `trips` once no accepted reading can extend it or join it to another."""
+    """Append each trip to `trips` once no accepted reading can extend it or join it to another.
+
+    A time slot as long as the gap can't contain a cut. Each slot's readings meet in a task of their own and are
+    merged there, so a fleet sends its policy's task one row per slot, however many vehicles it has.
+    """
     sessions = (
         _distinct(union_all([_accepted(context), context.end_marker("timestamp")]))
+        .repartition("policy_id", F.floor(F.unix_seconds("timestamp") / (TRIP_GAP_MINUTES * 60)))
         .groupBy("policy_id", F.session_window("timestamp", f"{TRIP_GAP_MINUTES} minutes"))
         .agg(*stretch_measures())
     )
@@ -75,7 +81,7 @@ def assemble_trips(context: StreamContext) -> list[StreamingQuery]:
 
 def track_policy_risk(context: StreamContext) -> list[StreamingQuery]:
     """Keep every policy's score and category current in `policy_risk`."""
-    return [context.each_batch(context.records(TELEMATICS), "policy_risk", update_policy_risk)]
+    return [context.each_batch(bronze.type_readings(context.records(TELEMATICS)), "policy_risk", add_driving)]
 
 
 def track_hourly_driving(context: StreamContext, partition_unit: str = "day") -> list[StreamingQuery]:
@@ -88,7 +94,7 @@ def track_hourly_driving(context: StreamContext, partition_unit: str = "day") ->
         partition = f"unix_date(date(date_trunc('{partition_unit}', hour_start)))"
         table = warehouse.table("hourly_driving", "Speeds and harsh events per policy and clock hour", partition)
         with cached(_hourly_totals(bronze.type_readings(raw))) as totals:
-            table.upsert(totals, _merge_hours, batch_id)
+            table.upsert_partitions(totals, _merge_hours, batch_id)
 
     return [context.each_batch(context.records(TELEMATICS), "hourly_driving", merge)]
 

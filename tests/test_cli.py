@@ -4,7 +4,7 @@ import pytest
 
 from motorbook.cli import REPORTS, main
 from motorbook.plans.queries import landed_archive
-from motorbook.sources.feeds import CLAIMS
+from motorbook.sources.feeds import CLAIMS, FEEDS
 from tests.support import assert_same_rows
 
 
@@ -47,3 +47,20 @@ def test_the_help_lists_every_report(capsys):
 def test_an_option_that_a_report_would_ignore_is_refused(spark, awkward_dir):
     with pytest.raises(SystemExit, match="takes no as_of"):
         main(["report", "payout_rollup", awkward_dir, "--as-of", "2024-01-01"])
+
+
+def test_accepted_lines_go_to_the_named_folder(spark, warehouse, awkward_dir):
+    with pytest.raises(SystemExit, match="needs --output-dir"):
+        main(["report", "landing_quarantine", awkward_dir])
+    main(["report", "landing_quarantine", awkward_dir, "--output-dir", warehouse.root])
+    assert warehouse.folder("accepted").names() == sorted(FEEDS)
+
+
+def test_a_merge_keeps_unknown_fields_and_broken_lines(spark, warehouse, tmp_path):
+    (tmp_path / "claims").mkdir()
+    # The cut-off line is made up.
+    (tmp_path / "claims" / "batch.json").write_text('{"claim_id": "L1", "channel": "app"}\n{cut')
+    main(["merge", "claims", str(tmp_path), warehouse.root, "--batch-id", "1"])
+    kept = warehouse.read("bronze_claims").select("claim_id", "channel", "corrupt_record")
+    assert_same_rows(kept, [("L1", "app", None), (None, None, "{cut")])
+    assert warehouse.read("latest_claims").count() == 1

@@ -1,11 +1,14 @@
 """Merging batches: late versions, replays and stops. All people are made up."""
 
+import gzip
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from motorbook.incremental import facts, upserts
+from motorbook.incremental import facts, medallion, upserts
 from motorbook.intake import lines, load_once
+from motorbook.layers.bronze import bronze_claims
 from motorbook.plans import refresh
 from motorbook.sources.feeds import CLAIMS, CUSTOMERS, FEEDS, PAYOUTS, TELEMATICS
 from motorbook.sources.landing import read_lines
@@ -25,7 +28,7 @@ def test_late_and_reassigned_versions_rechain_the_history(spark, warehouse):
     assert_same_rows(history(), [("C1", "Ana", 2022), ("C1", "Ana Vel", 2024), ("C1", "Ana Ro", None)])
     for _ in range(2):
         merge(2, ("C2", "ANA RO", 2025))
-    assert len(warehouse.table("dim_customers").folders) == 2
+    assert list(warehouse.table("dim_customers").folders) == ["all", "patch 1", "patch 2"]
     assert_same_rows(history(), [("C1", "Ana", 2022), ("C1", "Ana Vel", None), ("C2", "ANA RO", None)])
 
 
@@ -42,6 +45,32 @@ def test_a_stopped_upsert_doubles_neither_claims_nor_rejects(spark, warehouse):
     assert_same_rows(warehouse.read("rejected_claims").select("status"), [("no id",)])
 
 
+def ingest_claims(warehouse, raw, batch_id):
+    upserts.add_to_bronze(warehouse, CLAIMS, bronze_claims(raw), batch_id)
+
+
+@pytest.mark.parametrize(
+    ("merge", "feed", "name"),
+    [
+        (upserts.upsert_claims, CLAIMS, "latest_claims"),
+        (ingest_claims, CLAIMS, "bronze_claims"),
+        (upserts.merge_customers, CUSTOMERS, "dim_customers"),
+    ],
+)
+def test_a_small_batch_writes_little_of_a_large_table(spark, warehouse, merge, feed, name):
+    def records(start: int, stop: int):
+        """A third of the records are copies with one id."""
+        text = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("n"), "id"))
+        fields = [text.alias(field) for field in feed.fields]
+        return spark.range(start, stop).select(*fields, F.lit(utc("2024-01-01")).alias("landed_at"))
+
+    merge(warehouse, records(0, 150_000), 0)
+    before = warehouse.table(name).folders
+    merge(warehouse, records(149_985, 150_015), 1)
+    [(_, patch)] = warehouse.table(name).folders.items() ^ before.items()
+    assert spark.read.parquet(f"{warehouse.root}/{patch}").count() <= 50 and warehouse.read(name).count() > 100_000
+
+
 def test_built_facts_take_payments_and_readings_once(spark, warehouse, tmp_path):
     archive = {
         "raw_customers": [{"customer_id": "C1", "name": "Ana"}],
@@ -56,8 +85,8 @@ def test_built_facts_take_payments_and_readings_once(spark, warehouse, tmp_path)
     reading = raw_frame(spark, TELEMATICS, [{"policy_id": "P1", "mileage": "410", "hard_braking_event": "y"}])
 
     for merge, batch, table in [
-        (facts.merge_payouts, payment, "fact_claims_lifecycle"),
-        (facts.merge_readings, reading, "fact_policy_risk_profile"),
+        (medallion.merge_payouts, payment, "fact_claims_lifecycle"),
+        (medallion.merge_readings, reading, "fact_policy_risk_profile"),
     ]:
         with stopped_before_commit(table):
             merge(warehouse, batch, 1)
@@ -66,8 +95,8 @@ def test_built_facts_take_payments_and_readings_once(spark, warehouse, tmp_path)
 
     change = ("L1", "P1", "CLOSED", "REOPENED", 100.0, 120.0, date(2024, 1, 5), date(2024, 2, 1))
     assert_same_rows(warehouse.read(facts.CLAIM_CHANGES_TABLE), [change])
-    claims = warehouse.read("fact_claims_lifecycle").select("status", "total_amount_paid")
-    assert_same_rows(claims, [("REOPENED", 120.0)])
+    claims = warehouse.read("fact_claims_lifecycle").select("status", "total_amount_paid", "risk_category")
+    assert_same_rows(claims, [("REOPENED", 120.0, "MEDIUM")])
     assert_same_rows(warehouse.read(facts.RISK_CHANGES_TABLE), [("P1", "C1", 20.0, 3.0, "HIGH", "MEDIUM")])
     policies = warehouse.read("fact_policy_risk_profile").select("policy_id", "total_miles_driven", "risk_category")
     assert_same_rows(policies, [("P1", 100.0, "MEDIUM"), ("P2", None, "LOW")])
@@ -90,9 +119,26 @@ def test_a_stopped_load_is_finished_and_a_rerun_changes_nothing(spark, warehouse
         assert table.read().count() == loaded > 0
 
 
-def test_every_line_is_accepted_or_quarantined(spark, warehouse, awkward_dir, tmp_path):
+def test_a_load_opens_no_file_that_is_in_the_ledger(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing" / "claims"
+    folder.mkdir(parents=True)
+    (folder / "old.json.gz").write_bytes(gzip.compress(b'{"claim_id": "L1"}'))
+    with stopped_before_commit("landed_claims"):
+        load_once.load_landing_folder(str(folder.parent), warehouse)
+    load_once.load_landing_folder(str(folder.parent), warehouse)
+    # Made-up damage, on which any read of the file would fail.
+    (folder / "old.json.gz").write_bytes(b"not compressed")
+    (folder / "new [1] 50%+.json").write_text('{"claim_id": "L2"}')
+    for _ in range(2):
+        assert load_once.load_landing_folder(str(folder.parent), warehouse).count() == 2
+    assert_same_rows(warehouse.read("landed_claims").select("claim_id"), [("L1",), ("L2",)])
+
+
+def test_every_line_is_accepted_or_quarantined_once_however_often_the_job_runs(spark, warehouse, awkward_dir, tmp_path):
     landed = read_lines(spark, awkward_dir)
-    rejected = lines.quarantine(landed, str(tmp_path / "accepted"), warehouse)
+    lines.quarantine(landed.where("line_no % 2 = 0"), str(tmp_path / "accepted"), warehouse)
+    for _ in range(2):
+        rejected = lines.quarantine(landed, str(tmp_path / "accepted"), warehouse)
     accepted = spark.read.text([str(tmp_path / "accepted" / feed) for feed in FEEDS])
     assert_same_rows(rejected.select("line_text").union(accepted), landed.select("line_text"))
 

@@ -12,7 +12,8 @@ from motorbook.layers import bronze, gold, rollups, silver
 from motorbook.operators.dedup import flag_duplicates
 from motorbook.operators.joins import lookup
 from motorbook.operators.ordered import has_large_group
-from motorbook.plans.book import open_book
+from motorbook.plans.book import YEAR_END, open_book
+from motorbook.session import materialize
 from motorbook.sources.feeds import PAYOUTS, POLICIES, TELEMATICS
 from tests.support import assert_same_rows, final_plan, session_with
 
@@ -84,3 +85,10 @@ def test_histories_are_the_same_when_one_id_must_be_sliced(large, awkward_dir, a
     book = open_book(large, awkward_dir)
     assert_same_rows(book.dimension, awkward_sql.result("dim_customers"))
     assert_same_rows(portfolio.amendments(book.policies), awkward_sql.result("policy_amendments"))
+
+
+def test_the_leakage_report_joins_its_customers_once(large, awkward_dir, monkeypatch):
+    book, plans = open_book(large, awkward_dir), []
+    monkeypatch.setattr(gold, "materialize", lambda rows: plans.append(final_plan(rows)) or materialize(rows))
+    report = gold.kpi_premium_leakage_analysis(materialize(book.policy_facts), materialize(book.dimension), YEAR_END)
+    assert len(re.findall(r"Join\S* \[customer_id", final_plan(report) + "".join(plans))) == 1

@@ -8,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from motorbook.analytics import queries as analytics
+from motorbook.layers.bronze import bronze_policies
 from motorbook.plans import refresh
 from motorbook.plans.book import YEAR_END
 from motorbook.plans.queries import landed_archive, landing_to_loss_ratio
 from motorbook.plans.tables import TABLES, with_downstream
 from motorbook.quality import queries as quality
 from motorbook.sources import landing
-from motorbook.sources.feeds import FEEDS, PAYOUTS
+from motorbook.sources.feeds import FEEDS, PAYOUTS, POLICIES
 from motorbook.sources.warehouse import Warehouse
+from motorbook.streaming.context import StreamContext, run
 from tests.support import PlainSql, assert_same_rows, final_plan, rows_of, stopped_before_commit, write_archive
 
 
@@ -83,20 +85,35 @@ def test_unknown_fields_and_broken_lines_are_kept(spark, warehouse, tmp_path):
     assert_same_rows(facts, [("QA", "sold", "2", "1", date(2024, 2, 15))])
 
 
-def test_a_clean_folder_reads_the_same_by_either_reader(spark, tmp_path):
-    stamped = '{"claim_id": "é\\n", "amount_paid": 1.5, "landed_at": "2024-01-01 00:00:00.000001"}\r'
-    land(tmp_path, "payouts", stamped, " \t", "{}", '{"claim_id": 1,\r"claim_id": null, "payment_method": true}')
-    checked = landing.read_landing(spark, str(tmp_path), PAYOUTS, with_unknown=True)
-    assert "FileScan json" in final_plan(checked) and checked.count() == 3
-    assert_same_rows(checked, landing.read_landing(spark, str(tmp_path), PAYOUTS))
-
-
-def test_more_unknown_fields_than_fit_are_kept_as_text(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_EXTRA_COLUMNS", 1)
-    lines = ['{"often": 1, "rare": 2}', '{"often": 3}']
-    land(tmp_path, "payouts", *lines)
-    records = landing.read_landing(spark, str(tmp_path), PAYOUTS, with_unknown=True)
-    assert_same_rows(records.drop(*PAYOUTS.fields, "landed_at"), [("1", lines[0]), ("3", lines[1])])
+@pytest.mark.parametrize("others", [[], ["{cut"], ['{"note": 1}']], ids=["clean", "broken", "drifted"])
+def test_a_line_reads_the_same_in_any_folder_and_in_a_stream(spark, warehouse, tmp_path, others):
+    lines = {
+        '{"claim_id": 1.50, "amount_paid": 1e3, "landed_at": "2024-01-01 00:00:00.000001"}\r': ("1.50", "1e3"),
+        '{"claim_id": [ 1.50 ], "amount_paid": -0}': ("[1.50]", "-0"),
+        '{"claim_id": 1,\r"claim_id": "é\\n", "amount_paid": true}': ("é\n", "true"),
+    }
+    land(tmp_path, "payouts", *lines, " \t", *others)
+    context = StreamContext(str(tmp_path), warehouse)
+    run(lambda context: [context.append(context.records(PAYOUTS), "all", ""), *context.keep_unparsed(PAYOUTS)], context)
+    batches = [landing.read_landing(spark, str(tmp_path), PAYOUTS, with_unknown) for with_unknown in (False, True)]
+    for records in (*batches, warehouse.read("all")):
+        assert_same_rows(records.select("claim_id", "amount_paid"), [*lines.values(), *[(None, None)] * len(others)])
+        assert records.where("landed_at = TIMESTAMP '2024-01-01 00:00:00.000001'").count() == 1
+    unparsed = warehouse.read("unparsed_payouts").selectExpr("coalesce(whole_record, corrupt_record)")
+    assert_same_rows(unparsed, [(line,) for line in others])
+
+
+def test_every_unknown_field_gets_its_column(spark, tmp_path):
+    land(tmp_path, "payouts", *[f'{{"field{number:03}": {number}.0}}' for number in range(300)])
+    records = landing.read_landing(spark, str(tmp_path), PAYOUTS, with_unknown=True).drop(*PAYOUTS.fields, "landed_at")
+    assert records.columns == [f"field{number:03}" for number in range(300)]
+    assert_same_rows(records, [[f"{row}.0" if row == column else None for column in range(300)] for row in range(300)])
+
+
+def test_duplicates_are_counted_without_reading_the_lines_again(spark, tmp_path):
+    land(tmp_path, "policies", '{"policy_id": "P1"}', '{"policy_id": "P1", "note": 1}', "{cut")
+    plan = final_plan(bronze_policies(landing.read_landing(spark, str(tmp_path), POLICIES, with_unknown=True)))
+    assert "FileScan parquet" in plan and "FileScan text" not in plan
 
 
 def test_landed_lines_give_the_loss_ratio_of_their_records(spark, awkward_dir, tmp_path):

@@ -1,11 +1,13 @@
 """Streams at their edges: late readings, wrong clocks, bounded state, hot ids and stops."""
 
+import re
 from datetime import datetime
 from functools import partial
 from itertools import product
 
 import pytest
 
+from motorbook import cli
 from motorbook.layers.rollups import RISK_COLUMNS
 from motorbook.sources.feeds import CLAIMS, PAYOUTS, TELEMATICS, Feed, read_archive
 from motorbook.sources.landing import deliver_records
@@ -83,6 +85,42 @@ def test_an_id_matches_alike_in_whichever_feed_it_is_busy(context):
     assert_same_rows(matches, [*product(paid, [1.0, 2.0])] * 2 + [("unpaid", None), (None, None)])
 
 
+@pytest.mark.parametrize("named_later", [False, True])
+def test_the_command_line_spreads_a_hot_id_over_several_tasks(context, monkeypatch, named_later):
+    def lanes_of_payments() -> tuple[int, int]:
+        state = context.spark.read.format("statestore").option("joinSide", "right")
+        rows = state.load(f"{context.warehouse.root}/_streams/{claims.MATCH_TABLE}")
+        return tuple(rows.selectExpr("count(DISTINCT partition_id)", "count(DISTINCT key)").first())
+
+    monkeypatch.setattr(cli, "build_session", lambda: context.spark)
+    command = ["stream", "payout-matches", context.landing_dir, context.warehouse.root]
+    deliver(context, CLAIMS, "2024-01-01", {"claim_id": "hot"})
+    deliver(context, PAYOUTS, "2024-01-01", {"claim_id": "hot"})
+    if named_later:
+        cli.main(command)
+        command += ["--busy-payouts", "hot"]
+        cli.main(command)
+    deliver(context, PAYOUTS, "2024-03-01", {"claim_id": "hot"})
+    deliver(context, CLAIMS, "2024-09-01", {"claim_id": "hot"})
+    deliver(context, PAYOUTS, "2024-09-01", *[{"claim_id": "hot"}] * 300)
+    cli.main(command)
+    tasks, cells = lanes_of_payments()
+    assert tasks == 2 and cells > claims.LANES / 2
+    matches = context.warehouse.read(claims.MATCH_TABLE).selectExpr("month(claim_landed_at)", "month(payout_landed_at)")
+    assert_same_rows(matches, [(1, 1), (1, 3), *[(9, 9)] * 300])
+
+
+def test_a_fleet_reaches_its_trips_task_as_a_few_slots(context):
+    times = [f"2024-01-01 {hour:02}:{minute:02}:00" for hour in (8, 9) for minute in range(60)]
+    deliver(context, TELEMATICS, "2024-01-01 12:00", *map(reading, times))
+    context.end_input()
+    trips, _ = run(telematics.assemble_trips, context)
+    assert_same_rows(context.warehouse.read("trips").select("reading_count"), [(120,)])
+    plan = trips._jsq.explainInternal(False)
+    assert re.search(r"hashpartitioning\(policy_id#\d+, \d+\).*MergingSessions.*hashpartitioning.*FLOOR", plan, re.S)
+    assert "rocksdbSstFileSize" in trips.lastProgress["stateOperators"][0]["customMetrics"]
+
+
 def test_a_larger_archive_is_replayed_in_more_deliveries(context, awkward_dir, awkward_sql):
     readings = read_archive(context.spark, awkward_dir, TELEMATICS)
     replay(telematics.track_policy_risk, {TELEMATICS: readings}, context.warehouse, rows_per_delivery=400)

@@ -1,16 +1,18 @@
 """Stored tables: whole or not at all, each batch once, and no file removed that another run wrote."""
 
 import os
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from motorbook.session import materialize, shared_folder, temporary_workspace
+from motorbook.session import in_parallel, materialize, scratch_scope, shared_folder, temporary_workspace
 from motorbook.sources.files import Journal
-from tests.support import rows_of, stopped_before_commit
+from tests.support import assert_same_rows, rows_of, stopped_before_commit
 
 
 def ids(rows) -> list[int]:
@@ -36,18 +38,40 @@ def test_batches_are_appended_once_and_their_folders_merged(spark, warehouse):
     assert len(warehouse.table("numbers").folders) == 2
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
-    table = warehouse.keyed_table("numbers", "id")
-    table.upsert(spark.range(100), lambda rows: rows.distinct(), 0)
+def test_an_upsert_by_partition_rewrites_only_those_it_touches(spark, warehouse):
+    table = warehouse.table("numbers", partition_by="id DIV 10")
+    table.upsert_partitions(spark.range(100), lambda rows: rows.distinct(), 0)
     before = table.folders
-    table.upsert(spark.range(99, 100), lambda rows: rows.distinct(), 1)
+    table.upsert_partitions(spark.range(99, 100), lambda rows: rows.distinct(), 1)
     assert len(before.items() - table.folders.items()) == 1
 
-    with_more_buckets = replace(warehouse, buckets=11).keyed_table("numbers", "id")
-    with_more_buckets.upsert(spark.range(99, 101), lambda rows: rows.distinct(), 2)
+    in_another_layout = warehouse.table("numbers", partition_by="id DIV 7")
+    in_another_layout.upsert_partitions(spark.range(99, 101), lambda rows: rows.distinct(), 2)
     assert ids(warehouse.read("numbers")) == list(range(101))
 
 
+@pytest.mark.parametrize(("fold_share", "is_folded"), [(0.0, True), (1.0, False)])
+def test_patches_read_alike_before_and_after_they_are_compacted(spark, warehouse, fold_share, is_folded):
+    warehouse, totals, bases = replace(warehouse, batches_per_folder=2, fold_share=fold_share), Counter(), set()
+    for batch_id, keys in enumerate([(1, 2, 3, None), (1, 4), (1, None), (2, 4), (5,), (1, 5, None)]):
+        changes = spark.createDataFrame(pa.table({"id": pa.array(keys, pa.int64()), "total": [1] * len(keys)}))
+        for _ in range(2):
+            table = warehouse.table("sums")
+            table.upsert("id", changes, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")), batch_id)
+        totals.update(keys)
+        bases.add(table.folders["all"])
+        assert_same_rows(warehouse.read("sums"), list(totals.items()))
+        assert len(table.folders) <= 3
+    assert (len(bases) > 1) == is_folded
+
+
+def test_each_source_counts_its_own_batches_and_new_columns_are_added(spark, warehouse):
+    warehouse.for_source("a").table("numbers").append(spark.range(1), 7)
+    warehouse.for_source("b").table("numbers").append(spark.range(1, 2).withColumn("note", F.lit("new")), 1)
+    warehouse.for_source("a").table("numbers").append(spark.range(9), 7)
+    assert_same_rows(warehouse.read("numbers"), [(0, None), (1, "new")])
+
+
 def test_a_run_removes_only_its_own_old_versions(spark, warehouse):
     warehouse.table("numbers").replace(spark.range(1))
     next_run = replace(warehouse)
@@ -78,8 +102,13 @@ def test_the_catalog_follows_a_table_in_a_relative_folder(spark, warehouse):
         assert ids(spark.table("published.numbers")) == list(range(batch_id + 1))
     assert spark.catalog.getTable("published.numbers").description == "Some numbers"
 
-    emptied = warehouse.keyed_table("numbers", "id")
-    emptied.replace_partitions(spark.range(0), emptied.folders, 2)
+    for batch_id in (2, 3):
+        old, new = spark.range(batch_id - 1, batch_id), spark.range(7, 8)
+        warehouse.table("numbers", "Ana's").amend("id", old, new, batch_id)
+    assert ids(spark.table("published.numbers")) == [0, 7, 7]
+    assert spark.catalog.getTable("published.numbers").description == "Ana's"
+    warehouse.table("numbers").replace(spark.range(0))
+    assert [table.name for table in spark.catalog.listTables("published") if not table.isTemporary] == ["numbers"]
     assert spark.table("published.numbers").isEmpty()
 
 
@@ -114,6 +143,14 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert not Path(folder).exists()
 
 
+def test_a_scope_removes_what_its_threads_stored_and_nothing_else(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        [inside] = in_parallel(spark, materialize, [spark.range(3)])
+    assert not any(Path(path.removeprefix("file://")).exists() for path in inside.inputFiles())
+    assert ids(outside) == [0, 1, 2]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
