@@ -42,14 +42,15 @@ class _Pass(NamedTuple):
     odds: np.ndarray
 
 
-def _per_window(left: np.ndarray, right: np.ndarray, context: int, transpose: str = "") -> np.ndarray:
+def _per_window(left: np.ndarray, right: np.ndarray, windows: int, transpose: str = "") -> np.ndarray:
     """Multiply each window's columns of `left` by its columns of `right`, after transposing the side named."""
 
     def stacked(values: np.ndarray, transposed: bool = False) -> np.ndarray:
-        return values.reshape(len(values), -1, context).transpose((1, 2, 0) if transposed else (1, 0, 2))
+        return values.reshape(len(values), windows, -1).transpose((1, 2, 0) if transposed else (1, 0, 2))
 
-    product = np.empty((context if transpose == "left" else len(left), left.shape[1]), left.dtype)
-    np.matmul(stacked(left, transpose == "left"), stacked(right, transpose == "right"), out=stacked(product))
+    left, right = stacked(left, transpose == "left"), stacked(right, transpose == "right")
+    product = np.empty((left.shape[1], windows * right.shape[2]), left.dtype)
+    np.matmul(left, right, out=stacked(product))
     return product
 
 
@@ -58,20 +59,22 @@ def _query_key(weights: Weights) -> np.ndarray:
     return weights["query_key"] / len(weights["query_key"])
 
 
-def _forward(weights: Weights, windows: np.ndarray) -> _Pass:
+def _forward(weights: Weights, windows: np.ndarray, predicted: int) -> _Pass:
+    """Only the last `predicted` places of each window ask; the others are just attended to."""
     count, context = windows.shape
-    embedded = weights["embedding"].take(windows.ravel(), axis=1)
-    embedded += np.tile(weights["position"], count)
-    queries = _query_key(weights) @ embedded
+    embedded = weights["embedding"].take(windows, axis=1)
+    embedded += np.tile(weights["position"], count).reshape(embedded.shape)
+    embedded, asking = (values.reshape(len(values), -1) for values in (embedded, embedded[:, :, -predicted:]))
+    queries = _query_key(weights) @ asking
 
-    attention = _per_window(embedded, queries, context, "left")
+    attention = _per_window(embedded, queries, count, "left")
     np.exp(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
-    attention *= np.tile(np.tri(context, dtype=attention.dtype).T, count)
+    attention *= np.tile(np.tri(context, dtype=attention.dtype)[-predicted:].T, count)
     attention *= 1 / attention.sum(axis=0)
-    attended = _per_window(embedded, attention, context)
+    attended = _per_window(embedded, attention, count)
 
     hidden = weights["value"] @ attended
-    hidden += embedded
+    hidden += asking
     hidden *= hidden > 0
     logits = weights["output"] @ hidden
     logits += weights["bias"]
@@ -84,16 +87,19 @@ def _cells(targets: np.ndarray) -> np.ndarray:
 
 
 def log_probabilities(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The natural log probability of each target, given its window's inputs up to and including its own place."""
-    odds = _forward(weights, windows).odds
+    """The natural log probability of each target, given its window's inputs up to and including its own place.
+
+    If a window has fewer targets than inputs, they are those of its last places.
+    """
+    odds = _forward(weights, windows, targets.shape[1]).odds
     chosen = odds.take(_cells(targets)) / odds.sum(axis=0)
     return np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny)).reshape(targets.shape)
 
 
 def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy over the `counted` places."""
-    embedded, queries, attention, attended, hidden, d_logits = _forward(weights, windows)
     count, context = windows.shape
+    embedded, queries, attention, attended, hidden, d_logits = _forward(weights, windows, context)
     share = counted.ravel().astype(hidden.dtype) / int(counted.sum())
     d_logits *= share / d_logits.sum(axis=0)
     d_logits.ravel()[_cells(targets)] -= share
@@ -101,15 +107,15 @@ def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray, counte
     d_hidden = weights["output"].T @ d_logits
     d_hidden *= hidden > 0
     d_attended = weights["value"].T @ d_hidden
-    d_scores = _per_window(embedded, d_attended, context, "left")
+    d_scores = _per_window(embedded, d_attended, count, "left")
     d_scores -= np.einsum("fp,fp->p", d_attended, attended)
     d_scores *= attention
-    d_queries = _per_window(embedded, d_scores, context)
+    d_queries = _per_window(embedded, d_scores, count)
 
     d_embedded = _query_key(weights).T @ d_queries
     d_embedded += d_hidden
-    d_embedded += _per_window(d_attended, attention, context, "right")
-    d_embedded += _per_window(queries, d_scores, context, "right")
+    d_embedded += _per_window(d_attended, attention, count, "right")
+    d_embedded += _per_window(queries, d_scores, count, "right")
     inputs = weights["embedding"].shape[1]
     return {
         "embedding": np.array([np.bincount(windows.ravel(), row, inputs) for row in d_embedded], hidden.dtype),

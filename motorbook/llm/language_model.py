@@ -87,13 +87,13 @@ def score(tokens: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, column="ids"):
-            sums, counts = np.zeros(chunk.num_rows), np.zeros(chunk.num_rows, np.int64)
-            for windows in _windows(chunk["ids"], model, model.settings.overlap):
-                logs = attention.log_probabilities(model.weights, windows.inputs, model.class_of[windows.targets])
-                logs = (logs + model.log_share[windows.targets]) * windows.counted
-                np.add.at(sums, windows.rows, logs.sum(axis=1))
-                np.add.at(counts, windows.rows, windows.counted.sum(axis=1))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_subwords": counts, "score": sums / np.log(10)})
+            ids, offsets = _unpack(chunk["ids"], len(model.class_of))
+            sums = np.add.reduceat(model.log_share.take(ids), offsets[:-1])
+            for rows, inputs, targets, counted in _windows(ids, offsets, model, model.settings.overlap):
+                logs = attention.log_probabilities(model.weights, inputs, targets)
+                np.add.at(sums, rows, np.einsum("wp,wp->w", logs, counted).astype(sums.dtype))
+            scores = {"n_subwords": np.diff(offsets), "score": sums / np.log(10)}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **scores})
 
     return tokens.select("doc_id", "ids").mapInArrow(score_all, "doc_id long, n_subwords long, score double")
 
@@ -119,7 +119,7 @@ def _untrained(counts: np.ndarray, opens_word: np.ndarray, settings: Settings) -
 
 
 class _Windows(NamedTuple):
-    """A batch of windows. Places beyond a text's end, or scored by the window before, aren't `counted`."""
+    """A batch of windows, and the classes that their last places predict. Those past a text's end aren't `counted`."""
 
     rows: np.ndarray
     inputs: np.ndarray
@@ -127,42 +127,48 @@ class _Windows(NamedTuple):
     counted: np.ndarray
 
 
+def _unpack(packed: pa.Array, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(packed)
+    ids = data.view(np.min_scalar_type(vocabulary_size - 1))
+    return ids, offsets // ids.itemsize
+
+
 def _windows(
-    packed: pa.Array, model: LanguageModel, overlap: int, shuffle: np.random.Generator | None = None
+    ids: np.ndarray, offsets: np.ndarray, model: LanguageModel, overlap: int, shuffle: np.random.Generator | None = None
 ) -> Iterator[_Windows]:
-    context, end = model.settings.context, len(model.class_of) - 1
-    data, offsets = flat_bytes(packed)
-    ids = data.view(np.min_scalar_type(end))
-    offsets = offsets // ids.itemsize
-    lengths, stride = np.diff(offsets), context - overlap
-    per_text = np.maximum(1, -((overlap - lengths) // stride))
+    """A text's first window predicts at all its places, and each later one at those after the overlap."""
+    context, lengths = model.settings.context, np.diff(offsets)
+    per_text = np.maximum(1, -((overlap - lengths) // (context - overlap)))
     rows = np.repeat(np.arange(len(lengths)), per_text)
-    starts = ranges(np.zeros_like(per_text), per_text) * stride
+    starts = ranges(np.zeros_like(per_text), per_text) * (context - overlap)
     # The end of each text is the first input of the next, and the padding gives the first text one too.
-    stretches = np.lib.stride_tricks.sliding_window_view(np.pad(ids, (1, context), constant_values=end), context + 1)
-    before = np.tri(context + 1, context, -1, dtype=bool)
+    padded = np.pad(ids, (1, context), constant_values=len(model.class_of) - 1)
+    stretches = np.lib.stride_tricks.sliding_window_view(padded, context + 1)
 
-    order = shuffle.permutation(len(rows)) if shuffle else np.arange(len(rows))
-    for chosen in np.array_split(order, -(-len(order) // model.settings.batch_windows)):
-        row, start = rows[chosen], starts[chosen]
-        stretch = stretches[offsets[row] + start]
-        counted = before[np.minimum(lengths[row] - start, context)] & ~before[np.where(start > 0, overlap, 0)]
-        yield _Windows(row, model.embedding_of.take(stretch[:, :-1]), stretch[:, 1:].astype(np.int64), counted)
+    for skipped in sorted({0, overlap}):
+        alike = np.flatnonzero(np.where(starts > 0, overlap, 0) == skipped)
+        order = shuffle.permutation(alike) if shuffle else alike
+        inside = np.tri(context + 1, context - skipped, -1 - skipped, dtype=np.float32)
+        for chosen in np.array_split(order, -(-len(order) // model.settings.batch_windows)) if len(order) else ():
+            row, start = rows[chosen], starts[chosen]
+            stretch = stretches[offsets[row] + start]
+            inputs, targets = model.embedding_of.take(stretch[:, :-1]), model.class_of.take(stretch[:, skipped + 1 :])
+            yield _Windows(row, inputs, targets, inside.take(lengths[row] - start, axis=0, mode="clip"))
 
 
 def _learn(batches: Iterable[pa.RecordBatch], model: LanguageModel, rate: float, seed: int) -> Iterator[pa.RecordBatch]:
     """This task's weights times its number of steps, and then that number."""
     optimizer, shuffle = attention.Adam(model.weights, rate), np.random.default_rng([model.settings.seed, seed])
     for chunk in text_chunks(batches, column="ids"):
-        for _, inputs, targets, counted in _windows(chunk["ids"], model, 0, shuffle):
-            optimizer.step(attention.gradients(optimizer.weights, inputs, model.class_of[targets], counted))
+        for _, inputs, targets, counted in _windows(*_unpack(chunk["ids"], len(model.class_of)), model, 0, shuffle):
+            optimizer.step(attention.gradients(optimizer.weights, inputs, targets, counted))
     yield _as_sums(np.append(np.rint(optimizer.vector / _WEIGHT_UNIT).astype(np.int64), 1) * optimizer.steps)
 
 
 def _count_subwords(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(size, np.int64)
     for chunk in text_chunks(batches, column="ids"):
-        counts += np.bincount(flat_bytes(chunk["ids"])[0].view(np.min_scalar_type(size - 1)), minlength=size)
+        counts += np.bincount(_unpack(chunk["ids"], size)[0], minlength=size)
     yield _as_sums(counts)
 
 

@@ -6,7 +6,7 @@ The folder holds `documents.parquet`, and beside it `labels.parquet` and `benchm
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.llm import language_model, mixing, secret_scan, subwords, unigram
+from motorbook.llm import language_model, mixing, secret_scan, unigram
 from motorbook.llm.corpus import one_row_per_id, read_table, store
 from motorbook.llm.decontamination import find_contamination
 from motorbook.llm.licences import scan_licences
@@ -14,6 +14,8 @@ from motorbook.llm.quality_classifier import score_quality
 from motorbook.llm.quality_rules import judge_documents
 from motorbook.llm.simhash import near_duplicate_classes
 from motorbook.llm.substring_dedup import remove_repeats
+from motorbook.llm.subwords import Vocabulary, tokenizing_step
+from motorbook.llm.word_pass import map_words
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,10 +66,11 @@ def language_model_scores(spark: SparkSession, folder: str, rank_file: str | Non
     """
     docs = one_row_per_id(read_table(spark, folder, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
-    baseline = unigram.unigram_scores(docs, unigram.token_counts(docs.where(~held_out)))
+    vocabulary = Vocabulary.load(rank_file)
+    frequencies = unigram.UnigramModel(unigram.token_counts(docs.where(~held_out)))
+    tokens = store(map_words(docs, frequencies.step, tokenizing_step(spark, vocabulary)))
 
-    vocabulary = subwords.Vocabulary.load(rank_file)
-    tokens = store(subwords.tokenize(docs, vocabulary))
+    baseline = frequencies.finish(tokens)
     scores = language_model.score(tokens, language_model.train(tokens.where(~held_out), vocabulary))
     return baseline.join(scores, "doc_id").select(
         "doc_id",

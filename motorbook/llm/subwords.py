@@ -2,7 +2,6 @@
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -10,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from motorbook.llm.batches import CHUNK_BYTES, binary_array, offsets_of, ranges, split_words, text_chunks
-from motorbook.llm.corpus import texts_of
+from motorbook.llm.batches import Words, binary_array, offsets_of, ranges
+from motorbook.llm.word_pass import WordStep, map_words
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,24 +52,29 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Words lie between ASCII white space and have A to Z lowered. Each is encoded with one space before it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Vocabulary(shared.value)
-        encoder = tiktoken.Encoding("words", pat_str=_PIECE, mergeable_ranks=known.ranks, special_tokens={})
-        opens, end, id_type = known.word_openers(), known.end, known.id_type
-        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
-            words = split_words(pc.ascii_lower(chunk["text"]))
-            # Each distinct word is encoded once, all of them in one call.
-            spelled = encoder.encode_to_numpy(_with_leading_spaces(words.vocabulary)).astype(id_type)
-            starts = np.flatnonzero(opens[spelled])
-            lengths = np.diff(starts, append=len(spelled))[words.ids]
-            bounds = offsets_of(lengths)[offsets_of(words.per_text)]
-            ids = np.insert(spelled[ranges(starts[words.ids], lengths)], bounds[1:], end)
-            packed = binary_array(ids, bounds + np.arange(len(bounds)))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": packed})
-
-    return texts_of(docs).mapInArrow(encode, "doc_id long, ids binary")
+    return map_words(docs, tokenizing_step(docs.sparkSession, vocabulary))
+
+
+def tokenizing_step(spark: SparkSession, vocabulary: Vocabulary) -> WordStep:
+    """`tokenize`, as one of several steps in a pass."""
+    shared = spark.sparkContext.broadcast(vocabulary.ranks)
+    return WordStep("ids binary", lambda: _Encoder(Vocabulary(shared.value)))
+
+
+class _Encoder:
+    """Encodes each distinct word of a chunk once, and all of them in one call."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._encoding = tiktoken.Encoding("words", pat_str=_PIECE, mergeable_ranks=vocabulary.ranks, special_tokens={})
+        self._opens_word, self._end, self._id_type = vocabulary.word_openers(), vocabulary.end, vocabulary.id_type
+
+    def __call__(self, words: Words) -> dict[str, pa.Array]:
+        spelled = self._encoding.encode_to_numpy(_with_leading_spaces(words.vocabulary)).astype(self._id_type)
+        starts = np.flatnonzero(self._opens_word[spelled])
+        lengths = np.diff(starts, append=len(spelled))[words.ids]
+        bounds = offsets_of(lengths)[offsets_of(words.per_text)]
+        ids = np.insert(spelled[ranges(starts[words.ids], lengths)], bounds[1:], self._end)
+        return {"ids": binary_array(ids, bounds + np.arange(len(bounds)))}
 
 
 def _with_leading_spaces(words: pa.Array) -> str:

@@ -4,6 +4,7 @@ A text's tokens are its words, with A to Z lowered, and then one end token.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from math import log10
 
 import numpy as np
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import or_zero
-from motorbook.llm.batches import CHUNK_BYTES, offsets_of, split_words, text_chunks
+from motorbook.llm.batches import CHUNK_BYTES, Words, offsets_of, split_words, text_chunks
 from motorbook.llm.corpus import store, texts_of
+from motorbook.llm.word_pass import WordStep, map_words
 from motorbook.operators.joins import lookup
 
 SMOOTHING = 0.1
@@ -41,29 +43,37 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, common_words: int = COMMO
     The result has `doc_id`, `n_tokens`, `n_known` (tokens with a count), `train_tokens` (all counts) and
     `base_score`, the log10 probability. A null or empty text is just its end. Without counts every score is 0.
     """
-    counts = store(counts)
-    train_tokens, distinct, end_count = counts.agg(
-        or_zero(F.sum("count")), F.count("*"), or_zero(F.max(F.when(F.col("token") == END, F.col("count"))))
-    ).first()
-    common = docs.sparkSession.sparkContext.broadcast(_commonest(counts, common_words))
-
-    def score_common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
-            yield _score_common_words(chunk, common.value, end_count)
-
-    schema = "doc_id long, n_tokens long, n_known long, gain double, rare array<string>"
-    scored = store(texts_of(docs).mapInArrow(score_common, schema))
-    rare = lookup(scored.select("doc_id", F.explode("rare").alias("token")), counts, ["token"], "inner")
-    rare_gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1))
-    rare = rare.groupBy("doc_id").agg(F.count("*").alias("rare_known"), rare_gain.alias("rare_gain"))
-    unknown = log10(SMOOTHING / (train_tokens + SMOOTHING * (distinct + 1)))
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + or_zero("rare_known")).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("n_tokens") * unknown + F.col("gain") + or_zero("rare_gain")).alias("base_score"),
-    )
+    model = UnigramModel(counts, common_words)
+    return model.finish(store(map_words(docs, model.step)))
+
+
+class UnigramModel:
+    """`unigram_scores` in two halves: a `step` that scores the common words in a pass, and `finish` for the rest."""
+
+    def __init__(self, counts: DataFrame, common_words: int = COMMON_WORDS):
+        self._counts = store(counts)
+        self._train_tokens, self._distinct, end_count = self._counts.agg(
+            or_zero(F.sum("count")), F.count("*"), or_zero(F.max(F.when(F.col("token") == END, F.col("count"))))
+        ).first()
+        common = counts.sparkSession.sparkContext.broadcast(_commonest(self._counts, common_words))
+        self.step = WordStep(
+            "n_tokens long, n_known long, gain double, rare array<string>",
+            lambda: partial(_score_common_words, common=common.value, end_count=end_count),
+        )
+
+    def finish(self, scored: DataFrame) -> DataFrame:
+        """Join the other words in the stored result of `step` to their counts."""
+        rare = lookup(scored.select("doc_id", F.explode("rare").alias("token")), self._counts, ["token"], "inner")
+        rare_gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1))
+        rare = rare.groupBy("doc_id").agg(F.count("*").alias("rare_known"), rare_gain.alias("rare_gain"))
+        unknown = log10(SMOOTHING / (self._train_tokens + SMOOTHING * (self._distinct + 1)))
+        return scored.join(rare, "doc_id", "left").select(
+            "doc_id",
+            "n_tokens",
+            (F.col("n_known") + or_zero("rare_known")).alias("n_known"),
+            F.lit(self._train_tokens).cast("long").alias("train_tokens"),
+            (F.col("n_tokens") * unknown + F.col("gain") + or_zero("rare_gain")).alias("base_score"),
+        )
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
@@ -76,23 +86,20 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     return short.where(level > max(too_many, default=-1)).toArrow().combine_chunks()
 
 
-def _score_common_words(chunk: pa.RecordBatch, common: pa.Table, end_count: int) -> pa.RecordBatch:
+def _score_common_words(words: Words, common: pa.Table, end_count: int) -> dict:
     """A token's gain is how much its log10 probability exceeds that of an unknown one."""
-    words = split_words(pc.ascii_lower(chunk["text"]))
     places = pc.index_in(common["token"], value_set=words.vocabulary)
     counts = np.zeros(len(words.vocabulary), np.int64)
     counts[places.drop_null().to_numpy()] = common["count"].filter(places.is_valid()).to_numpy()
-    gains = np.bincount(words.rows, np.log10(counts / SMOOTHING + 1)[words.ids], chunk.num_rows)
+    gains = np.bincount(words.rows, np.log10(counts / SMOOTHING + 1)[words.ids], len(words.per_text))
     rare = np.flatnonzero((counts == 0)[words.ids])
-    n_rare = np.bincount(words.rows[rare], minlength=chunk.num_rows)
-    columns = {
-        "doc_id": chunk["doc_id"],
+    n_rare = np.bincount(words.rows[rare], minlength=len(words.per_text))
+    return {
         "n_tokens": words.per_text + 1,
         "n_known": words.per_text - n_rare + (end_count > 0),
         "gain": gains + log10(end_count / SMOOTHING + 1),
         "rare": pa.ListArray.from_arrays(offsets_of(n_rare), words.vocabulary.take(words.ids[rare])),
     }
-    return pa.record_batch(columns)
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +108,7 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return sums.rename_columns(["token", "count"]).to_batches()
 
     held = []
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
         words = split_words(pc.ascii_lower(chunk["text"]))
         tokens = pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)])
         held.append(pa.table({"token": tokens, "count": np.append(np.bincount(words.ids), chunk.num_rows)}))
