@@ -144,9 +144,10 @@ class _SeedIndex:
         self.words = _normal_words(items["text"].combine_chunks())
         self.offsets = offsets_of(self.words.per_text)
         places, hashes = _seeds(self.words.ids, self.words.rows, seed_words)
-        order = np.argsort(hashes)
-        self.places = places[order]
-        self.hashes, self.firsts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        self.hashes, seeds, self.counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        self.places, self.firsts = places[np.argsort(seeds)], offsets_of(self.counts)
+        self.seed_at = np.full(len(self.words.ids), -1)
+        self.seed_at[places] = seeds
 
     def matches(self, texts: pa.Array, min_coverage: float) -> list[list[tuple]]:
         words = _normal_words(texts)
@@ -155,21 +156,29 @@ class _SeedIndex:
         seeds = np.searchsorted(self.hashes, hashes)
         shared = np.flatnonzero(seeds < len(self.hashes))
         shared = shared[self.hashes[seeds[shared]] == hashes[shared]]
+        shared = shared[np.lexsort([seeds[shared], words.rows[places[shared]]])]
         rows, offsets = words.rows[places[shared]], offsets_of(words.per_text)
 
         found = [[] for _ in range(len(texts))]
         heads = run_starts(rows)
-        for row, own_seeds in zip(rows[heads], np.split(seeds[shared], heads[1:])):
+        for row, own in zip(rows[heads], np.split(shared, heads[1:])):
+            text, own_seeds, own_places = ids[offsets[row] : offsets[row + 1]], seeds[own], places[own] - offsets[row]
             for item in self._candidates(np.unique(own_seeds), min_coverage):
-                item_words = self.words.ids[self.offsets[item] : self.offsets[item + 1]]
-                text_words = ids[offsets[row] : offsets[row + 1]]
-                text_words = np.where(np.isin(text_words, item_words), text_words, -1)
-                tiles = greedy_tiles(item_words, text_words, self.seed_words)
-                coverage = sum(tile.words for tile in tiles) / len(item_words)
+                tiles = self._tile(item, text, own_seeds, own_places)
+                coverage = sum(tile.words for tile in tiles) / self.words.per_text[item]
                 if coverage >= min_coverage:
                     found[row].append((coverage, self.item_ids[item], tiles))
         return found
 
+    def _tile(self, item: int, text: np.ndarray, sorted_seeds: np.ndarray, places: np.ndarray) -> list[Tile]:
+        """Tile an item with just the stretches of a text that its seeds cover, so that a long text costs no more."""
+        own = slice(self.offsets[item], self.offsets[item + 1])
+        firsts, ends = (np.searchsorted(sorted_seeds, np.unique(self.seed_at[own]), side) for side in ("left", "right"))
+        covered = np.unique(places[ranges(firsts, ends - firsts), None] + np.arange(self.seed_words))
+        covered = np.insert(covered, np.flatnonzero(np.diff(covered) > 1) + 1, -1)
+        tiles = greedy_tiles(self.words.ids[own], np.where(covered < 0, -1, text[covered]), self.seed_words)
+        return [tile._replace(text_start=int(covered[tile.text_start])) for tile in tiles]
+
     def _candidates(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
         """The items of which these seeds cover enough words."""
         places = np.sort(self.places[ranges(self.firsts[seeds], self.counts[seeds])])

@@ -74,6 +74,12 @@ def test_a_text_covers_a_repetitive_item_only_as_often_as_it_says_it(spark):
     assert_same_rows(found, [(0, False, 0.0), (1, True, 0.5), (2, True, 1.0)])
 
 
+def test_a_page_that_quotes_a_whole_benchmark_matches_every_item(spark):
+    items = [prose(number, 30) for number in range(2000)]
+    [row] = find_contamination(documents(spark, ["\n".join(items)]), benchmark(spark, *enumerate(items))).collect()
+    assert row["matches"] == [(1.0, number, [(0, 30 * number, 30)]) for number in reversed(range(2000))]
+
+
 def test_repeated_ids_ties_and_empty_tables(spark):
     leak = " ".join(ITEM)
     rows = [(1, leak), (1, "clean"), (2, "clean"), (2, "clean"), (None, "clean")]
