@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motorbook.functions.common import present
 from motorbook.layers import bronze, rollups, silver
 from motorbook.operators.frames import union_all
-from motorbook.operators.joins import lookup
+from motorbook.operators.joins import having_keys, lookup
 from motorbook.plans.tables import BRONZE_TABLES, TABLES
 from motorbook.session import materialize, run_together
 from motorbook.sources.erased import without_erased
@@ -32,7 +32,7 @@ def add_to_bronze(warehouse: Warehouse, feed: Feed, rows: DataFrame, batch_id: i
     def flag_if_among(own: DataFrame, others: DataFrame) -> DataFrame:
         flagged = own
         for flag, keys in flags.items():
-            shared = lookup(others.select(*keys), own, keys, "left_semi", match_nulls=True).distinct()
+            shared = having_keys(others.select(*keys), own.select(*keys)).distinct()
             flagged = lookup(flagged, shared.withColumn("_shared", F.lit(True)), keys, match_nulls=True)
             flagged = flagged.withColumn(flag, F.col(flag) | present("_shared")).drop("_shared")
         return flagged
@@ -109,7 +109,7 @@ def add_customer_versions(warehouse: Warehouse, customers: DataFrame, batch_id:
     versions, old = materialize(silver.customer_versions(customers)), None
     if table.exists:
         stored, people = silver.with_clean_name(table.read()), silver.with_clean_name(versions)
-        rivals = lookup(stored, people, silver.PERSON, "left_semi", match_nulls=True)
+        rivals = having_keys(stored, people.select(*silver.PERSON))
         old = materialize(table.rows_with(rivals.select("customer_id").union(versions.select("customer_id"))))
         versions = old.select(*silver.VERSION_COLUMNS).unionByName(versions)
     table.amend("customer_id", old, silver.customer_history(versions), batch_id)

@@ -11,7 +11,7 @@ from motorbook.functions import rules
 from motorbook.functions.common import ColumnOrName, present, ratio_or_zero, sum_where
 from motorbook.layers.silver import current_customers
 from motorbook.operators.frames import fill_zeros, union_all
-from motorbook.operators.joins import lookup
+from motorbook.operators.joins import having_keys, lookup
 from motorbook.operators.quantiles import (
     DEFAULT_RANK_ERROR,
     LOWER_QUARTILE,
@@ -110,7 +110,7 @@ def kpi_premium_leakage_analysis(
     )
     risky = active.where(F.col("risk_category") == rules.HIGH_RISK)
     if only is not None:
-        risky = lookup(risky, only, ["policy_id"], "left_semi", match_nulls=True)
+        risky = having_keys(risky, only)
     compared = lookup(risky, premium_quartiles(active, percentile_error), ["policy_type"], match_nulls=True)
     premium, midpoint = F.col("premium_amount"), rules.premium_midpoint("risk_category")
     cheap = compared.where((premium < rules.HIGH_RISK_PREMIUM_FLOOR) | (premium <= F.col("premium_25th_percentile")))

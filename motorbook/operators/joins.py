@@ -31,6 +31,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of `keys` in all its columns. Nulls are equal, and a hot key may be on both sides."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=True)
+
+
 def lookup_as_of(rows: DataFrame, day: str, versions: DataFrame, since: str, keys: Sequence[str]) -> DataFrame:
     """Attach to each row the latest of its key's versions whose `since` date is not after the row's `day`.
 

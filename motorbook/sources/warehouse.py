@@ -23,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from motorbook.operators.frames import select_named, union_all
-from motorbook.operators.joins import lookup
+from motorbook.operators.joins import having_keys, lookup
 from motorbook.session import materialize, new_workspace
 from motorbook.sources.catalog import publish
 from motorbook.sources.files import Folder, Journal
@@ -181,7 +181,7 @@ class Table:
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys` in all its columns. Nulls are equal."""
-        return lookup(self.read(), keys, keys.columns, "left_semi", match_nulls=True)
+        return having_keys(self.read(), keys)
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that a batch added and, marked `REMOVED`, those it took out; none once another write followed."""
