@@ -1,10 +1,13 @@
 """What all corpus operators agree on: null texts, repeated and null ids, and where intermediate tables go."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorbook.operators.joins import lookup
-from motorbook.session import configure, materialize
+from motorbook.session import configure, materialize, scratch_scope
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -62,3 +65,10 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
     finally:
         settings.unset(_SHUFFLE_CLEANUP)
+
+
+def store_outcome(work: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `work` returns, and then remove the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(store, work())

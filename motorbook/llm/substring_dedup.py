@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorbook.llm.batches import binary_array, flat_bytes, offsets_of, ranges, run_starts, text_chunks, whole_groups
-from motorbook.llm.corpus import one_row_per_id, store, texts_of
+from motorbook.llm.corpus import one_row_per_id, store, store_outcome, texts_of
 from motorbook.llm.expressions import let
 from motorbook.llm.suffix_array import TERMINATOR, adjacent_common_prefixes, prefixes, sort_suffixes
 from motorbook.operators.joins import lookup
@@ -53,9 +53,10 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, lane_segments: i
     if length < 1:
         raise ValueError("A repeat must be at least one byte long.")
     texts = one_row_per_id(texts_of(docs)).withColumn("text", F.col("text").cast("binary"))
-    segments = _cut_out(texts, _suspect_segments(texts, length, lane_segments), length)
+    suspects = store_outcome(partial(_suspect_segments, texts, length, lane_segments))
     verdicts = store(
-        segments.repartition("lane")
+        _cut_out(texts, suspects, length)
+        .repartition("lane")
         .sortWithinPartitions("lane")
         .mapInArrow(partial(_judge_lanes, length=length), "doc_id long, start int, stop int, window binary")
     )
@@ -74,7 +75,7 @@ def _suspect_segments(texts: DataFrame, length: int, lane_segments: int) -> Data
     lanes = F.ceil(F.col("total") / lane_segments)
     lane = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), lanes))
     suspects = lookup(segments.drop("occurrences"), repeated, ["anchor"], "inner")
-    return store(suspects.select("doc_id", "start", "windows", lane.alias("lane"), (lanes > 1).alias("shared")))
+    return suspects.select("doc_id", "start", "windows", lane.alias("lane"), (lanes > 1).alias("shared"))
 
 
 def _cut_out(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
