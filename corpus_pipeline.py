@@ -6,10 +6,12 @@ as empty, texts of any length are processed whole, and an empty table passes thr
 drop rows without a `doc_id`, since no verdict could name them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.llm.corpus import read_table, store
+from motorbook.llm.corpus import read_table, store_outcome
 from motorbook.llm.decontamination import drop_contaminated
 from motorbook.llm.mixing import mix_sources, mixing_plan
 from motorbook.llm.quality_classifier import drop_low_quality
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents.parquet`. Each is written to the shared folder, and the next one reads that."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_outcome(partial(stage, spark, docs, sf_dir))
     return docs
