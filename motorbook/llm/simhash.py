@@ -82,7 +82,8 @@ def fingerprint_classes(prints: DataFrame, max_distance: int, cell_points: int =
     links = (
         _in_tiles(points, grid_masks(points.count(), max_distance), cell_points)
         .repartition("tile")
-        .sortWithinPartitions("tile")
+        # Which links span a tile depends on the order of its points, and a rerun task must choose the same ones.
+        .sortWithinPartitions("tile", "node")
         .mapInArrow(partial(_spanning_links, max_distance=max_distance), "node long, root long")
     )
     roots = points.join(connected_components(links), "node", "left")
