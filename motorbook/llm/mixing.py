@@ -1,8 +1,8 @@
 """Mix sources to target weights by Poisson replication.
 
 A source's *rate* is how often its documents must be seen for it to fill its share of the output. Each document is
-repeated a Poisson number of times with that mean, drawn from a hash of its id. A rerun, or a task that is computed
-again, therefore makes the same copies in the same order.
+repeated a Poisson number of times with that mean, drawn from a hash of its id and text. A rerun, or a task that is
+computed again, therefore makes the same copies in the same order.
 """
 
 from collections.abc import Mapping
@@ -49,12 +49,12 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0, copies_per_task
 
     The result has all columns of the documents, a `copy` number from 0, and the `shuffle_key` that it is sorted by
     across its partitions; these two replace columns of the same names. Null and empty texts are mixed like any
-    other. Rows with the same id, or none, get the same draw and keys, and are ordered by their text. An empty table
-    gives an empty result.
+    other. Rows that agree in id, null or not, and in text get the same draw and keys. An empty table gives an empty
+    result.
     """
     plan = plan.select("source", "rate").where(F.col("rate") > 0)
     packed = docs.drop("copy", "shuffle_key").select("source", F.struct("*").alias("row"))
-    count = poisson_quantile(_uniform(F.xxhash64("row.doc_id", F.lit(seed))), F.col("rate"))
+    count = poisson_quantile(_uniform(F.xxhash64("row.doc_id", "row.text", F.lit(seed))), F.col("rate"))
 
     def batches_of_copies(sources: DataFrame) -> DataFrame:
         counted = lookup(packed, sources, ["source"], "inner", match_nulls=True).select("row", count.alias("count"))
@@ -68,10 +68,10 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0, copies_per_task
 
     numbers = F.sequence("first", F.least(F.col("first") + copies_per_task, "count") - 1)
     copies = batches.where(F.col("first") < F.col("count")).select("row.*", F.explode(numbers).alias("copy"))
-    keyed = copies.withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed), "copy"), 1))
+    keyed = copies.withColumn("shuffle_key", F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed), "copy"), 1))
     # The keys are uniform, so equal ranges of them make even partitions, and no pass is spent on sampling bounds.
     key_range = F.floor(_uniform(F.shiftleft("shuffle_key", 1)) * partitions).cast("int")
-    return keyed.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key", "text")
+    return keyed.repartitionById(partitions, key_range).sortWithinPartitions("shuffle_key", "doc_id")
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:
