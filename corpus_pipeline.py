@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorbook.llm.corpus import read_table, store_outcome
+from motorbook.llm.corpus import read_table, store_outcome, whole_text
 from motorbook.llm.decontamination import drop_contaminated
 from motorbook.llm.mixing import mix_sources, mixing_plan
 from motorbook.llm.quality_classifier import drop_low_quality
@@ -35,8 +35,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced by a placeholder and `n_chars` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with its secrets replaced by a placeholder and `n_chars` changed by as much as its text."""
+    length = F.length(whole_text())
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
