@@ -15,10 +15,10 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def built_once(build: Callable[[], Mapping[str, Column]]) -> Callable[[], dict[str, Column]]:
-    """Reuse a set of expressions within a Spark application; building a large one takes many calls to the JVM."""
-    build_for = lru_cache(maxsize=1)(lambda application: build())
-    return wraps(build)(lambda: dict(build_for(SparkContext.getOrCreate())))
+def built_once(build: Callable) -> Callable:
+    """Reuse expressions within a Spark application; building a large one takes many calls to the JVM."""
+    build_for = lru_cache(maxsize=16)(lambda application, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: build_for(SparkContext.getOrCreate(), *arguments))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

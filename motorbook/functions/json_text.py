@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from motorbook.functions.common import ColumnOrName, as_column
+from motorbook.functions.common import ColumnOrName, as_column, built_once
 
 # The parser skips over some errors and keeps what follows; it then fills this field.
 _DAMAGE = "_damage"
@@ -34,7 +34,9 @@ _UNQUOTED_VALUE = r'"\s*+:\s*+[-\d\[{]'
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}}])'
 # Printable ASCII that needs no escape. Java matches a listed set faster than ranges.
 _PLAIN_CHARACTERS = re.escape("".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\'))
-_PLAIN_VALUE = rf'(?:"[{_PLAIN_CHARACTERS}]*"|-?(?:0|[1-9]\d{{0,99}})(?:\.\d{{1,99}})?|true|false|null)'
+# Numbers so short and ordinary that the parser writes them as they are.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,6})(?:\.(?:\d?[1-9]|0))?"
+_PLAIN_VALUE = rf'(?:"[{_PLAIN_CHARACTERS}]*"|{_PLAIN_NUMBER}|true|false|null)'
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -77,13 +79,19 @@ def parse_object(text: ColumnOrName, fields: Sequence[str], aliases: Sequence[st
 def is_plain_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
     """A quick test, without parsing, that `text` is one JSON object with no fields but these.
 
-    It recognises only flat objects of plain ASCII, so false means that the text must be parsed to tell.
+    It recognises only flat objects of plain ASCII and short numbers, so false leaves the question open.
     """
     member = rf' *+"(?:{"|".join(map(re.escape, fields))})": *+{_PLAIN_VALUE}'
     return as_column(text).rlike(rf"\A\{{{member}(?:,{member})*+\}}[ \r]*\z")
 
 
-def object_members(text: ColumnOrName) -> Column:
+def parse_plain_object(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """`parse_object_verbatim` at a fraction of its cost, for a text that `is_plain_object` and so needs no guards."""
+    return F.from_json(text, text_struct(fields))
+
+
+@built_once
+def object_members(text: str) -> Column:
     """The top-level members as `array<struct<name, kind, value>>`, or null unless `text` is one JSON object.
 
     `kind` is string, bigint, double, boolean, struct, array or null. `value` is a string's content, null
@@ -96,9 +104,8 @@ def object_members(text: ColumnOrName) -> Column:
     return _let(members, _last_of_each_name)
 
 
-def parse_object_verbatim(text: ColumnOrName, fields: Sequence[str], aliases: Sequence[str] = ()) -> Column:
+def parse_object_verbatim(text: str, fields: Sequence[str], aliases: Sequence[str] = ()) -> Column:
     """Like `parse_object`, but numbers keep their spelling: 1.50 doesn't become 1.5."""
-    text = as_column(text)
 
     def pick(members: Column) -> Column:
         def values(by_name: Column) -> Column:
@@ -109,8 +116,8 @@ def parse_object_verbatim(text: ColumnOrName, fields: Sequence[str], aliases: Se
     # In a flat object, quoting the numbers is enough, and several times faster than taking its members apart.
     quoted = _let(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), lambda flat: parse_object(flat, fields, aliases))
     return (
-        F.when(~text.rlike(_UNQUOTED_VALUE), parse_object(text, fields, aliases))
-        .when(text.rlike(_NESTED_VALUE), _let(object_members(text), pick))
+        F.when(~F.col(text).rlike(_UNQUOTED_VALUE), parse_object(text, fields, aliases))
+        .when(F.col(text).rlike(_NESTED_VALUE), _let(object_members(text), pick))
         .otherwise(quoted)
     )
 

@@ -1,5 +1,5 @@
 """Keep stored tables up to date from one batch of new records at a time.
 
-No job rereads an earlier batch, and each takes a batch id that must grow from batch to batch. A batch that is
-given again, as after a stop, changes nothing. Every function fits `foreachBatch` as well as a nightly run.
+No job rereads an earlier delivery, and each writes only the rows that its batch changes. Batch ids must grow from
+batch to batch, and a batch that is given again, as after a stop, changes nothing.
 """

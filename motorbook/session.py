@@ -34,6 +34,8 @@ SQL_DEFAULTS = {
 # For applications that `build_session` starts.
 LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every adaptive step describes the whole plan to the listeners, which is slow in the default format.
+    "spark.sql.ui.explainMode": "simple",
     # Beyond 2000 shuffle partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression makes wide plans slow to build.

@@ -31,11 +31,9 @@ def publish(
     with _REPLACING:
         if not spark.catalog.databaseExists(database):
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, f"{root}/_catalog"])
-        if spark.catalog.tableExists(part_names["base"]):
-            _drop(spark, name, may_be_view=True)
-            for part_name in reversed(part_names.values()):
+        if _drop(spark, name, view_of=part_names["base"]) or query:
+            for part_name in part_names.values():
                 _drop(spark, part_name)
-        _drop(spark, name)
         for part, (location, schema) in parts.items():
             spark.catalog.createTable(part_names[part] if query else name, location, "parquet", schema, comment)
         if query:
@@ -43,9 +41,13 @@ def publish(
             spark.sql(f"CREATE VIEW {name} COMMENT '{quoted}' AS {query.format(**part_names)}")
 
 
-def _drop(spark: SparkSession, name: str, may_be_view: bool = False) -> None:
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind != "EXTERNAL" and not (kind == "VIEW" and may_be_view):
-            raise ValueError(f"The catalog already has a {name} that doesn't belong to a warehouse.")
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IDENTIFIER(?)", [name])
+def _drop(spark: SparkSession, name: str, view_of: str | None = None) -> bool:
+    """Drop an external table, or a view if the table `view_of` shows it to be a warehouse's. True for a view."""
+    if not spark.catalog.tableExists(name):
+        return False
+    kind = spark.catalog.getTable(name).tableType
+    is_view = kind == "VIEW" and view_of is not None and spark.catalog.tableExists(view_of)
+    if kind != "EXTERNAL" and not is_view:
+        raise ValueError(f"The catalog already has a {name} that doesn't belong to a warehouse.")
+    spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IDENTIFIER(?)", [name])
+    return is_view

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import is_blank, present
-from motorbook.functions.json_text import is_plain_object, parse_object_verbatim
+from motorbook.functions.json_text import is_plain_object, parse_object_verbatim, parse_plain_object
 from motorbook.operators.frames import compute_once, free_names
 from motorbook.operators.ordered import with_position
 from motorbook.session import configure, in_parallel, materialize
@@ -71,9 +71,11 @@ def with_parsed_fields(lines: DataFrame, text: str, fields: Sequence[str]) -> Da
 
     That is the line's text: as `whole_record` if it has further fields, as `corrupt_record` if it isn't one object.
     """
-    line, record = F.col(text), F.col("record")
-    has_more = ~is_plain_object(line, fields) & (F.size(F.array_except(F.json_object_keys(line), F.lit([*fields]))) > 0)
-    return compute_once(lines.where(~is_blank(line)), "record", parse_object_verbatim(line, fields)).select(
+    line, record, is_plain = F.col(text), F.col("record"), F.col("is_plain")
+    judged = lines.where(~is_blank(line)).withColumn("is_plain", is_plain_object(line, fields))
+    parsed = F.when(is_plain, parse_plain_object(line, fields)).otherwise(parse_object_verbatim(text, fields))
+    has_more = ~is_plain & (F.size(F.array_except(F.json_object_keys(line), F.lit([*fields]))) > 0)
+    return compute_once(judged, "record", parsed).select(
         *lines.drop(text).columns,
         "record.*",
         F.when(record.isNotNull() & has_more, line).alias(WHOLE_RECORD),

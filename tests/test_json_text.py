@@ -3,7 +3,15 @@
 import json
 import random
 
-from motorbook.functions.json_text import is_plain_object, object_members, parse_object, parse_object_verbatim
+from pyspark.sql import functions as F
+
+from motorbook.functions.json_text import (
+    is_plain_object,
+    object_members,
+    parse_object,
+    parse_object_verbatim,
+    parse_plain_object,
+)
 from tests.awkward import BROKEN_LINES
 from tests.support import evaluate
 
@@ -53,6 +61,17 @@ def test_quick_test_never_passes_a_broken_or_wider_object(spark):
     assert all(record is not None and record.keys() <= set(FIELDS) for record in passed)
 
 
+def test_plain_objects_read_the_same_without_the_guards(spark):
+    def both_ways(text: str):
+        readings = F.array(parse_plain_object(text, FIELDS), parse_object_verbatim(text, FIELDS))
+        return F.when(is_plain_object(text, FIELDS), readings)
+
+    wholes = ("0", "-0", "2", "-131072", "9999999", "10000000")
+    numbers = [f"{whole}.{part:0{width}}" for whole in wholes for width in (1, 2, 3) for part in range(100)]
+    found = evaluate(spark, both_ways, damaged_objects() | {f'{{"a": {number}}}' for number in numbers})
+    assert {text: readings for text, readings in found.items() if readings and readings[0] != readings[1]} == {}
+
+
 def test_members_have_their_kind_and_whole_value(spark):
     long = "x " * 50_000
     text = f'{{"n": 1, "n": 9223372036854775808, "o": {{ "k" : [1.50, "a ]b"] }}, "l": [ ], "z": null, "s": "{long}"}}'
