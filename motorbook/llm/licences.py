@@ -68,8 +68,8 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     lines = compute_once(texts_of(docs), "lines", canonical_lines(F.col("text")))
     lines = compute_once(lines, "whole", _digest(F.col("lines")))
     paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
-    parts = F.transform(F.concat(paragraphs, F.split("lines", "\n")), _digest)
-    units = lines.select("doc_id", "whole", F.explode(F.array_append(parts, F.col("whole"))).alias("digest"))
+    units = lines.withColumn("unit", F.explode(F.concat(F.array("lines"), paragraphs, F.split("lines", "\n"))))
+    units = units.select("doc_id", "whole", _digest(F.col("unit")).alias("digest"))
 
     is_whole = F.col("digest") == F.col("whole")
     return (

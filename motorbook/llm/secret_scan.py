@@ -68,6 +68,8 @@ ENCODINGS = [
 # However long a token is, it isn't a key if it deviates by nearly this much.
 MAX_EXPECTED_DEVIATION = 6.0
 
+_BLOCK_SYMBOLS = 1024
+
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Each row's `doc_id` and its `secrets`; see `secret_spans`.
@@ -121,17 +123,31 @@ def battery(token: Column, alphabet: Column) -> Column:
     spread = 2 / (9 * (size - 1))
     uniformity = (F.cbrt(chi_squared / (size - 1)) - 1 + spread) / F.sqrt(spread)
 
-    def order_scores(centred: Column) -> Column:
-        def over_neighbours(term: Callable[[Column, Column], Column]) -> Column:
-            pairs = F.size(centred) - 1
-            return total(F.zip_with(F.slice(centred, 1, pairs), F.slice(centred, 2, pairs), term)) / F.sqrt(length - 1)
-
-        # A run ends where the token passes from one half of the alphabet to the other, as half of all steps should.
-        runs = over_neighbours(lambda left, right: F.when((left > 0) != (right > 0), 1.0).otherwise(-1.0))
-        serial = over_neighbours(lambda left, right: left * right) / ((size * size - 1) / 12)
+    def scores(sums: Column) -> Column:
+        runs, serial = sums[0] / F.sqrt(length - 1), sums[1] / F.sqrt(length - 1) / ((size * size - 1) / 12)
         return F.struct(uniformity.alias("uniformity"), runs.alias("runs"), serial.alias("serial"))
 
-    return let(F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (size + 1) / 2), order_scores)
+    return let(let(token.cast("binary"), lambda data: _neighbour_sums(data, alphabet)), scores)
+
+
+def _neighbour_sums(token: Column, alphabet: Column) -> Column:
+    """Over all neighbouring symbols: the changes of alphabet half less the stays, and the products of centred values.
+
+    A token may be a whole embedded file, so it is taken apart one block at a time.
+    """
+
+    def block_sums(centred: Column) -> Column:
+        pairs = F.slice(centred, 1, F.size(centred) - 1), F.slice(centred, 2, F.size(centred) - 1)
+        changes = F.zip_with(*pairs, lambda left, right: F.when((left > 0) != (right > 0), 1.0).otherwise(-1.0))
+        return F.array(total(changes), total(F.zip_with(*pairs, lambda left, right: left * right)))
+
+    def add_block(so_far: Column, start: Column) -> Column:
+        symbols = F.split(F.substring(token, start, _BLOCK_SYMBOLS + 1).cast("string"), "")
+        centred = F.transform(symbols, lambda symbol: F.instr(alphabet, symbol) - (F.length(alphabet) + 1) / 2)
+        return F.zip_with(so_far, let(centred, block_sums), lambda earlier, own: earlier + own)
+
+    starts = F.sequence(F.lit(1), F.length(token), F.lit(_BLOCK_SYMBOLS))
+    return F.aggregate(starts, F.lit([0.0, 0.0]), add_block)
 
 
 def _matches(text: Column, pattern: str, describe: Callable[[Column, Column], Column]) -> Column:

@@ -55,7 +55,7 @@ def test_shaped_secrets_are_placed_by_code_point(either_mode):
 
 
 def test_the_battery_computes_its_three_tests(spark):
-    tokens = [key(1, HEX, 40), HEX * 2, "0f" * 12, "7" * 20]
+    tokens = [*[key(1, HEX, length) for length in (40, 1024, 1025, 3000)], HEX * 2, "0f" * 12, "7" * 20]
     rows = spark.createDataFrame(pa.table({"token": tokens}))
     for token, scores in rows.select("token", battery(F.col("token"), F.lit(HEX))).collect():
         values, counts, steps = [int(digit, 16) - 7.5 for digit in token], Counter(token), len(token) - 1
