@@ -21,6 +21,8 @@ def text_chunks(
             stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
             yield batch.slice(start, stop - start)
             start = stop
+    # The worker outlives the task, and NumPy can't use what Arrow's allocator holds on to.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:

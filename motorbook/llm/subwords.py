@@ -65,7 +65,9 @@ class _Encoder:
     """Encodes each distinct word of a chunk once, and all of them in one call."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encoding = tiktoken.Encoding("words", pat_str=_PIECE, mergeable_ranks=vocabulary.ranks, special_tokens={})
+        # Without any special token, the encoder looks for one at every byte. No word can hold this one.
+        tokens = {"mergeable_ranks": vocabulary.ranks, "special_tokens": {"\n": vocabulary.end}}
+        self._encoding = tiktoken.Encoding("words", pat_str=_PIECE, **tokens)
         self._opens_word, self._end, self._id_type = vocabulary.word_openers(), vocabulary.end, vocabulary.id_type
 
     def __call__(self, words: Words) -> dict[str, pa.Array]:

@@ -5,11 +5,13 @@ A text's tokens are its words, with A to Z lowered, and then one end token.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import repeat
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ COMMON_WORDS = 1 << 20
 COMMON_WORD_BYTES = 48
 
 _HELD_COUNTS = 1_000_000
+_SPARK_SEED = 42
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -77,20 +80,32 @@ class UnigramModel:
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
-    """The short words above the lowest count that at most `limit` of them exceed."""
+    """The short words above the lowest count that at most `limit` of them exceed, sorted by their `hash`."""
     short = counts.where(F.octet_length("token") <= COMMON_WORD_BYTES)
     level = F.floor(4 * F.log2("count"))
     levels = sorted(short.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True)
     at_or_above = np.cumsum([row["words"] for row in levels])
     too_many = [row["level"] for row, words in zip(levels, at_or_above) if words > limit]
-    return short.where(level > max(too_many, default=-1)).toArrow().combine_chunks()
+    common = short.where(level > max(too_many, default=-1)).withColumn("hash", F.xxhash64("token"))
+    return common.toArrow().sort_by("hash").combine_chunks()
+
+
+def _counts_among(common: pa.Table, words: pa.Array) -> np.ndarray:
+    """Each word's count, or 0 if it isn't found. The hash only says where to look; the words are then compared."""
+    if not common.num_rows:
+        return np.zeros(len(words), np.int64)
+    hashes = map(xxhash.xxh64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False), repeat(_SPARK_SEED))
+    hashes = np.fromiter(hashes, np.uint64).view(np.int64)
+    # Searching in order keeps the table in the processor's cache.
+    order, places = np.argsort((hashes >> 48).astype(np.int16), kind="stable"), np.empty(len(words), np.int64)
+    places[order] = np.searchsorted(common["hash"].to_numpy(), hashes[order])
+    nearest = common.take(places.clip(max=common.num_rows - 1))
+    return nearest["count"].to_numpy() * pc.equal(nearest["token"], words).to_numpy()
 
 
 def _score_common_words(words: Words, common: pa.Table, end_count: int) -> dict:
     """A token's gain is how much its log10 probability exceeds that of an unknown one."""
-    places = pc.index_in(common["token"], value_set=words.vocabulary)
-    counts = np.zeros(len(words.vocabulary), np.int64)
-    counts[places.drop_null().to_numpy()] = common["count"].filter(places.is_valid()).to_numpy()
+    counts = _counts_among(common, words.vocabulary)
     gains = np.bincount(words.rows, np.log10(counts / SMOOTHING + 1)[words.ids], len(words.per_text))
     rare = np.flatnonzero((counts == 0)[words.ids])
     n_rare = np.bincount(words.rows[rare], minlength=len(words.per_text))
