@@ -1,10 +1,13 @@
 """A working day on the command line."""
 
+import json
+
 import pytest
 
 from motorbook.cli import REPORTS, main
 from motorbook.plans.queries import landed_archive
 from motorbook.sources.feeds import CLAIMS, FEEDS
+from motorbook.sources.warehouse import Warehouse
 from tests.support import assert_same_rows
 
 
@@ -64,3 +67,29 @@ def test_a_merge_keeps_unknown_fields_and_broken_lines(spark, warehouse, tmp_pat
     kept = warehouse.read("bronze_claims").select("claim_id", "channel", "corrupt_record")
     assert_same_rows(kept, [("L1", "app", None), (None, None, "{cut")])
     assert warehouse.read("latest_claims").count() == 1
+
+
+def test_published_tables_follow_merges_and_an_erasure(spark, warehouse, tmp_path, capsys):
+    def landing(name: str, end_date: str) -> str:
+        """One made-up customer with a policy, a claim, a payment and a reading."""
+        ids = dict.fromkeys(("customer_id", "policy_id", "claim_id", "name"), name)
+        for feed in FEEDS.values():
+            record = {field: (ids | {"end_date": end_date, "amount_paid": 5}).get(field) for field in feed.fields}
+            (tmp_path / name / feed.name).mkdir(parents=True)
+            (tmp_path / name / feed.name / "batch.json").write_text(json.dumps(record | {f"{name}.note": 1}))
+        return str(tmp_path / name)
+
+    def claims():
+        return spark.table("daily.fact_claims_lifecycle").select("claim_id", "total_amount_paid", "`new.note`")
+
+    old, new = landing("old", "2023-12-31"), landing("new", "2026-12-31")
+    main(["refresh", old, warehouse.root, "--database", "daily", "--tables", "fact_claims_lifecycle"])
+    for feed in ("all", "payouts"):
+        main(["merge", feed, new, warehouse.root, "--batch-id", "1"])
+    assert_same_rows(claims(), [("old", 5.0, None), ("new", 10.0, "1")])
+    main(["erase", warehouse.root, "--retention-date", "2024-07-01"])
+    assert_same_rows(claims(), [("new", 10.0, "1")])
+    assert capsys.readouterr().out.count("May still hold erased records") == len(warehouse.unused_folders()) > 0
+
+    main(["load-typed", new, str(tmp_path / "typed"), "--batch-id", "1"])
+    assert ("new.note", "bigint") in Warehouse(spark, str(tmp_path / "typed")).read("bronze_claims").dtypes
