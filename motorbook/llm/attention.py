@@ -3,10 +3,12 @@
 One block: token and position embeddings, one masked attention head, a residual connection, a rectifier and a softmax.
 With a single head, the query and key projections only ever act as their product, which is stored as one matrix.
 
-Every activation has a row per feature and a column per place in the batch. Sums and softmaxes then run along long
-rows, which is far faster in NumPy than along a short last axis.
+Activations have a row per feature and a column per place in the batch. Sums and softmaxes then run along long rows,
+which is far faster in NumPy than along a short last axis. The products within windows never transpose their right
+side, because BLAS takes several times as long for small matrices in that form.
 """
 
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -16,115 +18,143 @@ Weights = dict[str, np.ndarray]
 # Attention scores are clipped to this size, so that their exponentials stay finite and above zero.
 SCORE_LIMIT = 30.0
 
+# Scores and logits are kept in bits, since a power of two costs half as much as a power of e.
+_BITS = 1 / log(2)
+
+# A batch's gradient is summed over slices of about so many places, whose activations fit the processor's cache.
+_SLICE_PLACES = 4096
+
 
 def initial_weights(inputs: int, outputs: int, context: int, width: int, seed: int) -> Weights:
     """Random weights whose logits are `bias` alone until they are trained."""
     random = np.random.default_rng(seed)
     weights = {
-        "embedding": random.normal(0, 0.3, (width, inputs)),
-        "position": random.normal(0.3, 0.3, (width, context)),
+        "embedding": random.normal(0, 0.3, (width, inputs)).T,
+        "position": random.normal(0.3, 0.3, (width, context)).T,
         "query_key": random.normal(0, 1 / width, (width, width)),
         "value": random.normal(0, width**-0.5, (width, width)),
         "output": np.zeros((outputs, width)),
         "bias": np.zeros((outputs, 1)),
     }
-    return {name: values.astype(np.float32) for name, values in weights.items()}
+    return {name: np.ascontiguousarray(values, np.float32) for name, values in weights.items()}
 
 
-class _Pass(NamedTuple):
-    """What the backward pass needs of the forward one. `attention` has a row for each place attended to."""
+def log_probabilities(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The natural log probability of each target, given its window's inputs up to and including its own place.
 
-    embedded: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    attended: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
+    If a window has fewer targets than inputs, they are those of its last places.
+    """
+    odds = _forward(weights, windows, targets.shape[1]).odds
+    chosen = odds.take(_cells(targets)) / _column_sums(odds)
+    return np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny)).reshape(targets.shape)
 
 
-def _per_window(left: np.ndarray, right: np.ndarray, windows: int, transpose: str = "") -> np.ndarray:
-    """Multiply each window's columns of `left` by its columns of `right`, after transposing the side named."""
+def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
+    """The gradient of the mean cross-entropy over the `counted` places."""
+    shares = counted.astype(weights["bias"].dtype) / int(counted.sum())
+    size = max(_SLICE_PLACES // windows.shape[1], 1)
+    parts = [slice(start, start + size) for start in range(0, len(windows), size)]
+    first, *others = (_backward(weights, windows[part], targets[part], shares[part]) for part in parts)
+    return {name: sum((other[name] for other in others), slopes) for name, slopes in first.items()}
 
-    def stacked(values: np.ndarray, transposed: bool = False) -> np.ndarray:
-        return values.reshape(len(values), windows, -1).transpose((1, 2, 0) if transposed else (1, 0, 2))
 
-    left, right = stacked(left, transpose == "left"), stacked(right, transpose == "right")
-    product = np.empty((left.shape[1], windows * right.shape[2]), left.dtype)
-    np.matmul(left, right, out=stacked(product))
-    return product
+class _Pass(NamedTuple):
+    """What the backward pass needs of the forward one.
 
+    `keys` and `attention` have a matrix per window, with a row for each place attended to. Attention isn't normalized:
+    `embedded` ends with a row of ones, so the product that mixes the embeddings also gives the softmax's `totals`.
+    """
 
-def _query_key(weights: Weights) -> np.ndarray:
-    """Scaled down by the width. Otherwise the softmax saturates within a few steps, and attention stops learning."""
-    return weights["query_key"] / len(weights["query_key"])
+    keys: np.ndarray
+    embedded: np.ndarray
+    attention: np.ndarray
+    totals: np.ndarray
+    attended: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
 
 
 def _forward(weights: Weights, windows: np.ndarray, predicted: int) -> _Pass:
     """Only the last `predicted` places of each window ask; the others are just attended to."""
-    count, context = windows.shape
-    embedded = weights["embedding"].take(windows, axis=1)
-    embedded += np.tile(weights["position"], count).reshape(embedded.shape)
-    embedded, asking = (values.reshape(len(values), -1) for values in (embedded, embedded[:, :, -predicted:]))
-    queries = _query_key(weights) @ asking
-
-    attention = _per_window(embedded, queries, count, "left")
-    np.exp(attention.clip(-SCORE_LIMIT, SCORE_LIMIT, out=attention), out=attention)
-    attention *= np.tile(np.tri(context, dtype=attention.dtype)[-predicted:].T, count)
-    attention *= 1 / attention.sum(axis=0)
-    attended = _per_window(embedded, attention, count)
+    keys = weights["embedding"].take(windows, axis=0)
+    keys += weights["position"]
+    count, context, width = keys.shape
+    embedded = np.empty((width + 1, windows.size), keys.dtype)
+    embedded[:-1], embedded[-1] = keys.reshape(-1, width).T, 1
+    asking = embedded[:-1].reshape(width, count, context)[:, :, -predicted:].reshape(width, -1)
+
+    attention = keys @ _by_window(_BITS * _query_key(weights) @ asking, count)
+    np.exp2(attention.clip(-SCORE_LIMIT * _BITS, SCORE_LIMIT * _BITS, out=attention), out=attention)
+    attention *= (np.arange(context)[:, None] <= np.arange(context - predicted, context)).astype(keys.dtype)
+    sums = _mixed(embedded, attention)
+    attended = sums[:-1]
+    attended /= sums[-1]
 
     hidden = weights["value"] @ attended
     hidden += asking
-    hidden *= hidden > 0
-    logits = weights["output"] @ hidden
-    logits += weights["bias"]
+    np.maximum(hidden, np.zeros(hidden.shape[1], hidden.dtype), out=hidden)
+    logits = _BITS * weights["output"] @ hidden
+    logits += _BITS * weights["bias"]
     logits -= logits.max(axis=0)
-    return _Pass(embedded, queries, attention, attended, hidden, np.exp(logits, out=logits))
+    return _Pass(keys, embedded, attention, sums[-1], attended, hidden, np.exp2(logits, out=logits))
 
 
-def _cells(targets: np.ndarray) -> np.ndarray:
-    return targets.ravel() * targets.size + np.arange(targets.size)
+def _backward(weights: Weights, windows: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> Weights:
+    """The gradient of the cross-entropies, each weighted by its place's share."""
+    keys, embedded, attention, totals, attended, hidden, d_logits = _forward(weights, windows, windows.shape[1])
+    count, context, width = keys.shape
+    d_logits *= shares.ravel() / _column_sums(d_logits)
+    np.subtract.at(d_logits.ravel(), _cells(targets), shares.ravel())
+    slopes = {"output": d_logits @ hidden.T, "bias": _column_sums(d_logits.T)[:, None]}
+    d_hidden = weights["output"].T @ d_logits
+    d_hidden *= hidden > 0
+    slopes["value"] = d_hidden @ attended.T
 
+    d_sums = np.empty_like(embedded)
+    np.matmul(weights["value"].T, d_hidden, out=d_sums[:-1])
+    d_sums[-1] = -np.einsum("fp,fp->p", d_sums[:-1], attended)
+    d_sums /= totals
+    d_scores = _by_window(embedded, count).mT @ _by_window(d_sums, count)
+    d_scores *= attention
+    query_key = _query_key(weights)
+    d_keys = attention @ d_sums[:-1].T.copy().reshape(keys.shape)
+    d_keys += d_scores @ (keys.reshape(-1, width) @ query_key.T.copy()).reshape(keys.shape)
+    d_queries = _mixed(embedded[:-1], d_scores)
+    slopes["query_key"] = d_queries @ embedded[:-1].T / width
 
-def log_probabilities(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The natural log probability of each target, given its window's inputs up to and including its own place.
+    d_embedded = query_key.T @ d_queries
+    d_embedded += d_hidden
+    d_embedded += d_keys.reshape(-1, width).T
+    inputs = len(weights["embedding"])
+    slopes["embedding"] = np.array([np.bincount(windows.ravel(), row, inputs) for row in d_embedded], keys.dtype).T
+    slopes["position"] = _column_sums(d_embedded.reshape(width, count, context)).T
+    return slopes
 
-    If a window has fewer targets than inputs, they are those of its last places.
-    """
-    odds = _forward(weights, windows, targets.shape[1]).odds
-    chosen = odds.take(_cells(targets)) / odds.sum(axis=0)
-    return np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny)).reshape(targets.shape)
 
+def _by_window(activations: np.ndarray, windows: int) -> np.ndarray:
+    """A view with a matrix of features by places for each window."""
+    return activations.reshape(len(activations), windows, -1).swapaxes(0, 1)
 
-def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
-    """The gradient of the mean cross-entropy over the `counted` places."""
-    count, context = windows.shape
-    embedded, queries, attention, attended, hidden, d_logits = _forward(weights, windows, context)
-    share = counted.ravel().astype(hidden.dtype) / int(counted.sum())
-    d_logits *= share / d_logits.sum(axis=0)
-    d_logits.ravel()[_cells(targets)] -= share
 
-    d_hidden = weights["output"].T @ d_logits
-    d_hidden *= hidden > 0
-    d_attended = weights["value"].T @ d_hidden
-    d_scores = _per_window(embedded, d_attended, count, "left")
-    d_scores -= np.einsum("fp,fp->p", d_attended, attended)
-    d_scores *= attention
-    d_queries = _per_window(embedded, d_scores, count)
+def _mixed(activations: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
+    """Each window's columns of `activations` times its own matrix."""
+    windows, _, places = mixtures.shape
+    product = np.empty((len(activations), windows * places), activations.dtype)
+    np.matmul(_by_window(activations, windows), mixtures, out=_by_window(product, windows))
+    return product
 
-    d_embedded = _query_key(weights).T @ d_queries
-    d_embedded += d_hidden
-    d_embedded += _per_window(d_attended, attention, count, "right")
-    d_embedded += _per_window(queries, d_scores, count, "right")
-    inputs = weights["embedding"].shape[1]
-    return {
-        "embedding": np.array([np.bincount(windows.ravel(), row, inputs) for row in d_embedded], hidden.dtype),
-        "position": np.ones(count, hidden.dtype) @ d_embedded.reshape(-1, count, context),
-        "query_key": d_queries @ embedded.T / len(embedded),
-        "value": d_hidden @ attended.T,
-        "output": d_logits @ hidden.T,
-        "bias": d_logits.sum(axis=1, keepdims=True),
-    }
+
+def _query_key(weights: Weights) -> np.ndarray:
+    """Scaled down by the width. Otherwise the softmax saturates within a few steps, and attention stops learning."""
+    return weights["query_key"] / len(weights["query_key"])
+
+
+def _column_sums(values: np.ndarray) -> np.ndarray:
+    return np.ones(values.shape[-2], values.dtype) @ values
+
+
+def _cells(targets: np.ndarray) -> np.ndarray:
+    return targets.ravel() * targets.size + np.arange(targets.size)
 
 
 class Adam:

@@ -50,6 +50,26 @@ def test_gradients_match_finite_differences(network):
     assert attention.flatten(attention.gradients(weights, windows, targets, counted)) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_the_network_matches_attention_worked_out_place_by_place(network):
+    weights, windows, targets = network
+    expected = np.empty(targets.shape)
+    for window, place in np.ndindex(targets.shape):
+        seen = (weights["embedding"][windows[window]] + weights["position"])[: place + 1]
+        odds = np.exp(seen @ weights["query_key"] @ seen[-1] / seen.shape[1])
+        hidden = np.maximum(weights["value"] @ (odds @ seen / odds.sum()) + seen[-1], 0)
+        logits = weights["output"] @ hidden + weights["bias"][:, 0]
+        expected[window, place] = logits[targets[window, place]] - np.logaddexp.reduce(logits)
+    assert attention.log_probabilities(weights, windows, targets) == pytest.approx(expected)
+    assert attention.log_probabilities(weights, windows, targets[:, 2:]) == pytest.approx(expected[:, 2:])
+
+
+def test_a_batch_of_many_slices_has_the_mean_gradient_of_its_windows(network):
+    weights, windows, targets = network
+    batch = windows, targets, windows > 1
+    large = attention.gradients(weights, *[np.repeat(values, 1000, axis=0) for values in batch])
+    assert attention.flatten(large) == pytest.approx(attention.flatten(attention.gradients(weights, *batch)))
+
+
 def test_no_place_sees_a_later_one_or_another_window(network):
     weights, windows, targets = network
     changed = windows.copy()
