@@ -5,7 +5,10 @@ count by one, so the Manhattan distance of two embeddings never exceeds the bit
 
 The range join groups the coordinates into blocks. Points within distance r differ in at most r blocks, so they share
 a cell in one of the grids that each leave r blocks out. Pairs of a cell are tested by Manhattan distance and then
-bit for bit. A crowded cell is split over several tasks, and no task returns more links than it was given points.
+bit for bit, and no task returns more links than it was given points.
+
+A crowded cell, as a large group of near copies makes, is cut into parts. Comparing each part with just two others
+joins most such points into one class. Only the *strays* outside that class must then meet the rest of the cell.
 """
 
 from collections.abc import Iterable, Iterator
@@ -79,14 +82,8 @@ def fingerprint_classes(prints: DataFrame, max_distance: int, cell_points: int =
         raise ValueError(f"The bit distance must be from 0 to {SEGMENTS - 1}.")
     points = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     points = store(points.withColumn("embedding", popcount_embedding(F.col("fingerprint"))))
-    links = (
-        _in_tiles(points, grid_masks(points.count(), max_distance), cell_points)
-        .repartition("tile")
-        # Which links span a tile depends on the order of its points, and a rerun task must choose the same ones.
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(partial(_spanning_links, max_distance=max_distance), "node long, root long")
-    )
-    roots = points.join(connected_components(links), "node", "left")
+    placed = _in_cells(points, grid_masks(points.count(), max_distance))
+    roots = points.join(_components(placed, max_distance, cell_points), "node", "left")
     classes = roots.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
     return lookup(prints, classes, ["fingerprint"])
 
@@ -122,19 +119,58 @@ def grid_masks(points: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _in_tiles(points: DataFrame, masks: list[int], cell_points: int) -> DataFrame:
-    """A tile is a cell, or two of the parts into which a crowded cell is cut; every two parts share one."""
+def _in_cells(points: DataFrame, masks: list[int]) -> DataFrame:
     corners = F.posexplode(F.array(*[F.col("embedding").bitwiseAND(F.lit(mask).cast("long")) for mask in masks]))
     placed = points.select("*", corners.alias("grid", "corner"))
-    placed = placed.select(*points.columns, F.xxhash64("grid", "corner").alias("cell"))
+    return placed.select(*points.columns, F.xxhash64("grid", "corner").alias("cell"))
+
+
+def _components(placed: DataFrame, max_distance: int, cell_points: int) -> DataFrame:
+    """Each linked `node` with its `root`. Two points of a cell go uncompared only if they are connected already."""
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / cell_points).alias("parts"))
+    crowds = store(sizes.where(F.col("parts") > 1))
+    components = connected_components(_links(_in_rings(lookup(placed, crowds, ["cell"])), max_distance))
+    # In a ring of up to three parts, every two have met.
+    unsettled = crowds.where(F.col("parts") > 3)
+    if unsettled.isEmpty():
+        return components
+    crowded = store(lookup(placed, unsettled, ["cell"], "left_semi").join(components, "node", "left"))
+    return connected_components(components.unionByName(_links(_around_strays(crowded, cell_points), max_distance)))
+
+
+def _in_rings(placed: DataFrame) -> DataFrame:
+    """Each point's `part` of its cell, once for each `partner`: the parts before and after it in a ring."""
     parts = F.coalesce("parts", F.lit(1))
-    own = F.pmod(F.xxhash64("node"), parts)
-    tile = F.xxhash64("cell", F.least(own, "partner"), F.greatest(own, "partner"))
+    steps = F.when(parts > 2, F.lit([-1, 1])).otherwise(F.lit([1]))
+    parted = placed.select("*", F.pmod(F.xxhash64("cell", "node"), parts).alias("part"), F.explode(steps).alias("step"))
+    return parted.withColumn("partner", F.pmod(F.col("part") + F.col("step"), parts))
+
+
+def _around_strays(crowded: DataFrame, cell_points: int) -> DataFrame:
+    """Cut a cell's strays and its largest class, the core, into parts. Any two are partners unless both are core."""
+    root = F.coalesce("root", "node")
+    classes = crowded.groupBy("cell", root.alias("root")).count()
+    cells = classes.groupBy("cell").agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        F.ceil(F.max("count") / cell_points).alias("core_parts"),
+        F.ceil((F.sum("count") - F.max("count")) / cell_points).alias("stray_parts"),
+    )
+    in_core, draw, stray_parts = root == F.col("core"), F.xxhash64("node"), F.col("stray_parts")
+    part = F.when(in_core, stray_parts + F.pmod(draw, "core_parts")).otherwise(F.pmod(draw, stray_parts))
+    partners = F.when(in_core, stray_parts).otherwise(stray_parts + F.col("core_parts"))
+    with_strays = lookup(crowded, cells.where(stray_parts > 0), ["cell"], "inner")
+    return with_strays.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
+
+
+def _links(parted: DataFrame, max_distance: int) -> DataFrame:
+    """A *tile* holds the points of two partnered parts of a cell, or of a part that is its own partner."""
+    tile = F.xxhash64("cell", F.least("part", "partner"), F.greatest("part", "partner"))
     return (
-        lookup(placed, store(sizes.where(F.col("parts") > 1)), ["cell"])
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(*points.columns, tile.alias("tile"))
+        parted.select("node", "fingerprint", "embedding", tile.alias("tile"))
+        .repartition("tile")
+        # Which links span a tile depends on the order of its points, and a rerun task must choose the same ones.
+        .sortWithinPartitions("tile", "node")
+        .mapInArrow(partial(_spanning_links, max_distance=max_distance), "node long, root long")
     )
 
 

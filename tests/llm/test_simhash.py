@@ -23,6 +23,11 @@ def flipped(value: int, count: int, draw: random.Random) -> int:
     return value ^ sum(1 << bit for bit in draw.sample(range(64), count))
 
 
+def in_one_cell(code: int) -> int:
+    """A fingerprint with one bit in each segment. Codes that differ in n bits give fingerprints that differ in 2n."""
+    return sum(1 << 2 * segment + (code >> segment & 1) for segment in range(32))
+
+
 def brute_force_classes(prints: list[int], max_distance: int) -> list[int]:
     classes = list(range(len(prints)))
     for left, right in combinations(classes.copy(), 2):
@@ -78,6 +83,32 @@ def test_classes_follow_chains_and_dense_clusters(spark, max_distance, cell_poin
     assert_same_rows(found, list(enumerate(brute_force_classes(prints, max_distance))))
 
 
+def test_strays_of_a_crowded_cell_find_their_only_links(spark):
+    draw = random.Random(4)
+    core, second_cluster = range(256), [0xFFFF0000 | code for code in range(128)]
+    hanging_on_core = [draw.choice(core) | 3 << shift for shift in range(8, 32, 2)]
+    pairs = [code ^ change for code in [draw.getrandbits(32) for _ in range(60)] for change in (0, draw.choice([3, 7]))]
+    prints = [in_one_cell(code) for code in [*core, *second_cluster, *hanging_on_core, *pairs]]
+    draw.shuffle(prints)
+    rows = spark.createDataFrame(pa.table({"doc_id": range(len(prints)), "fingerprint": signed(prints)}))
+    found = simhash.fingerprint_classes(rows, 4, cell_points=16).select("doc_id", "component_id")
+    assert_same_rows(found, list(enumerate(brute_force_classes(prints, 4))))
+
+
+def test_the_parts_of_one_dense_cluster_are_not_all_paired(spark, monkeypatch):
+    links, shuffled = simhash._links, []
+
+    def counted_links(parted, max_distance):
+        shuffled.append(parted.count())
+        return links(parted, max_distance)
+
+    monkeypatch.setattr(simhash, "_links", counted_links)
+    prints = [in_one_cell(code) for code in range(2048)]
+    rows = spark.createDataFrame(pa.table({"doc_id": range(len(prints)), "fingerprint": signed(prints)}))
+    assert_same_rows(simhash.fingerprint_classes(rows, 4, cell_points=64).groupBy("component_id").count(), [(0, 2048)])
+    assert sum(shuffled) == 2 * len(prints) * len(simhash.grid_masks(len(prints), 4))
+
+
 def test_a_dense_tile_gives_fewer_links_than_points():
     prints = signed([(1 << left) | (1 << right) for left, right in combinations(range(0, 64, 2), 2)])
     tile = pa.record_batch({"node": np.arange(496), "fingerprint": prints, "embedding": prints, "tile": [0] * 496})
