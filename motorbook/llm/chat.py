@@ -10,12 +10,12 @@ from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from motorbook.llm.corpus import prepare, store, whole_text
-from motorbook.llm.template import compile_template, unescape_control
+from motorbook.llm.template import Excerpt, compile_template, unescape_control
 from motorbook.operators.joins import lookup
 from motorbook.operators.ordered import with_position
 
@@ -28,7 +28,7 @@ CHATML = """\
     {{ message.content | escape_control }}
 {%- endif %}<|im_end|>
 {% endfor -%}
-{% if add_generation_prompt and last_part %}{{ '<|im_start|>' ~ 'assistant' ~ '\\n' }}{% endif %}"""
+{% if add_generation_prompt %}{{ '<|im_start|>' ~ 'assistant' ~ '\\n' }}{% endif %}"""
 
 TURNS_PER_PART = 1000
 
@@ -49,10 +49,13 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` with a template; see `template` for its language.
 
-    The result has `conv_id`, the rendered `text`, and the `loss_spans` of its generation blocks in code points. A
-    conversation of more than `turns_per_part` rows is rendered by several tasks, and comes as rows numbered by `part`
-    from 0 up to `parts`. The template gets `messages` (each with `role` and `content`), `first_part`, `last_part`,
-    `turns_before` and the given variables.
+    The template gets `messages` (each with `role` and `content`) and the given variables. The result has `conv_id`,
+    the rendered `text`, and the `loss_spans` of its generation blocks in code points.
+
+    A conversation of more than `turns_per_part` rows is rendered by several tasks, and comes as rows numbered by
+    `part` from 0 up to `parts`. Put end to end, they are exactly its whole rendering. For that, the template may loop
+    over the messages once, and look at their number, the first, the last, and those next to the one it is at. Any
+    other template raises a `TemplateError` on such a conversation, unless `turns_per_part` is raised.
 
     Null roles and texts are empty. Rows go by turn, those without one last, and ties by role and text. Repeated rows
     are all rendered, and rows without a `conv_id` form one conversation. Texts of any length are rendered whole,
@@ -63,7 +66,7 @@ def format_conversations(
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     fields = [F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), whole_text().alias("content")]
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), F.struct(*fields).alias("message"))
-    grouped = _in_parts(rows, turns_per_part).groupBy("conv_id", "part", "parts")
+    grouped = _in_parts(rows, turns_per_part).groupBy("conv_id", "part", "turns")
     parts = grouped.agg(F.sort_array(F.collect_list("message")).alias("messages"))
     render = partial(_render, source=template, variables=dict(variables or {}), turns_per_part=turns_per_part)
     return parts.mapInArrow(render, from_arrow_schema(_FORMATTED))
@@ -87,33 +90,44 @@ def read_chatml(text: str) -> list[tuple[str, str]]:
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    whole = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long")}
+    """Each row with every `part` that may look at it. Only a conversation that is split has its number of `turns`."""
+    whole = {"part": F.lit(0).cast("long"), "turns": F.lit(None).cast("long")}
     long_ones = store(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
     if long_ones.isEmpty():
         return rows.withColumns(whole)
     short, long = (lookup(rows, long_ones, ["conv_id"], how, match_nulls=True) for how in ("left_anti", "left_semi"))
+
+    def parts_between(first: Column, last: Column) -> Column:
+        return F.sequence(F.floor(first / turns_per_part), F.floor(last / turns_per_part))
+
+    place, end = F.col("position") - 1, F.col("group_size") - 1
+    every_part, nearby_parts = parts_between(F.lit(0), end), parts_between(place - 1, place + 1)
     split = with_position(long, ["conv_id"], ["message"]).select(
         *rows.columns,
-        F.floor((F.col("position") - 1) / turns_per_part).alias("part"),
-        F.ceil(F.col("group_size") / turns_per_part).alias("parts"),
+        F.explode(F.when((place == 0) | (place == end), every_part).otherwise(nearby_parts)).alias("part"),
+        F.col("group_size").alias("turns"),
     )
     return short.withColumns(whole).unionByName(split)
 
 
+def _excerpt(messages: list[dict], own: range, turns: int) -> Excerpt:
+    """Give their places back to the sorted messages that `_in_parts` sent to one part."""
+    places = sorted({0, *range(max(own.start - 1, 0), min(own.stop + 1, turns)), turns - 1})
+    return Excerpt(dict(zip(places, messages, strict=True)), own, turns)
+
+
 def _render(
     batches: Iterable[pa.RecordBatch], source: str, variables: dict[str, Any], turns_per_part: int
 ) -> Iterator[pa.RecordBatch]:
     template = compile_template(source)
 
     def rendered(row: dict) -> dict:
-        own = {
-            "messages": [{"role": message["role"], "content": message["content"]} for message in row["messages"]],
-            "first_part": row["part"] == 0,
-            "last_part": row["part"] == row["parts"] - 1,
-            "turns_before": row["part"] * turns_per_part,
-        }
-        text, generated = template(variables | own)
-        return row | {"text": text, "loss_spans": generated}
+        messages, parts = [{"role": message["role"], "content": message["content"]} for message in row["messages"]], 1
+        if turns := row["turns"]:
+            own = range(row["part"] * turns_per_part, turns)[:turns_per_part]
+            messages, parts = _excerpt(messages, own, turns), -(-turns // turns_per_part)
+        text, generated = template(variables | {"messages": messages})
+        return row | {"parts": parts, "text": text, "loss_spans": generated}
 
     for batch in batches:
         yield pa.RecordBatch.from_pylist([rendered(row) for row in batch.to_pylist()], _FORMATTED)

@@ -4,13 +4,13 @@ The language has `{{ value }}`, `{# comment #}`, `if`/`elif`/`else`, `for` with
 which marks the text that a model is trained on. A `-` inside a tag's brace strips the white space on that side.
 
 A template sees only the lists, dictionaries and scalars that it is given. It can't reach a Python attribute, call
-anything but the filters listed here, or loop over anything but its input.
+anything but the filters listed here, or loop without end.
 """
 
 import operator
 import re
 from collections import deque
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 from typing import Any, NamedTuple
 from urllib.parse import quote
@@ -35,6 +35,44 @@ class Rendering(NamedTuple):
     generated: list[tuple[int, int]]
 
 
+class Excerpt:
+    """Stands in for a list that is too long for one rendering. `items` are those at hand, by their places in it.
+
+    A loop writes only the items at the `own` places. What comes before the loop is written with the list's first item,
+    and what comes after it with the last. So the renderings of consecutive excerpts, put end to end, are exactly that
+    of the whole list. A template that loops over the list twice, or needs an item that isn't at hand, fails.
+    """
+
+    def __init__(self, items: Mapping[int, Any], own: range, length: int, sliced: range | None = None):
+        self._items, self.own, self._length = items, own, length
+        self._places = range(length) if sliced is None else sliced
+
+    def __len__(self) -> int:
+        return len(self._places)
+
+    def __getitem__(self, key: int | slice) -> Any:
+        place = self._places[key]
+        if isinstance(place, range):
+            return Excerpt(self._items, self.own, self._length, place)
+        if place not in self._items:
+            raise TemplateError(f"Item {place} is out of reach, because the list is rendered in parts.")
+        return self._items[place]
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, (list, Excerpt)) and len(self) == len(other) and list(self) == list(other)
+
+    def __repr__(self) -> str:
+        return repr(list(self))
+
+    def visit(self, page: "_Page") -> Iterator[tuple[int, Any]]:
+        """The own items with their indexes, during which the page is open for writing."""
+        if page.has_visited:
+            raise TemplateError("A list that is rendered in parts can be looped over only once.")
+        page.has_visited, page.is_open = True, True
+        yield from ((self._places.index(place), self._items[place]) for place in self.own if place in self._places)
+        page.is_open = self.own.stop == self._length
+
+
 def escape_control(text: str) -> str:
     """Put one more backslash into each `<|`, `<\\|`, `<\\\\|` and so on, so that no `<|...|>` marker is left."""
     return re.sub(r"<(\\*)\|", r"<\\\1|", text)
@@ -46,7 +84,7 @@ def unescape_control(text: str) -> str:
 
 def _item(container: Any, key: Any) -> Any:
     with suppress(LookupError, TypeError):
-        return container[key] if isinstance(container, (dict, list, str)) else None
+        return container[key] if isinstance(container, (dict, list, str, Excerpt)) else None
 
 
 def _on_numbers(operation: Callable) -> Callable:
@@ -97,7 +135,7 @@ def compile_template(source: str) -> Callable[[Mapping[str, Any]], Rendering]:
     run = _generate(fold(parse(source)))
 
     def render(variables: Mapping[str, Any]) -> Rendering:
-        page = _Page()
+        page = _Page(is_open=not any(isinstance(value, Excerpt) and value.own.start for value in variables.values()))
         try:
             run(dict(variables), page)
         except (TypeError, ArithmeticError) as error:
@@ -267,14 +305,16 @@ class _Parser:
 
 
 class _Page:
-    """What has been rendered so far."""
+    """What has been rendered so far. It isn't open while the output belongs to the rendering of another `Excerpt`."""
 
-    def __init__(self):
+    def __init__(self, is_open: bool):
         self.pieces, self.length, self.generated = [], 0, []
+        self.is_open, self.has_visited = is_open, False
 
     def write(self, text: str) -> None:
-        self.pieces.append(text)
-        self.length += len(text)
+        if self.is_open:
+            self.pieces.append(text)
+            self.length += len(text)
 
 
 _Closure = Callable[[dict, _Page], Any]
@@ -313,8 +353,8 @@ def _generate(node: Node) -> _Closure:
 def _loop(name: str, items: _Closure, body: _Closure) -> _Closure:
     def run(scope: dict, page: _Page) -> None:
         values = items(scope, page) or []
-        for number, item in enumerate(values, 1):
-            loop = {"index": number, "index0": number - 1, "first": number == 1, "last": number == len(values)}
+        for index, item in values.visit(page) if isinstance(values, Excerpt) else enumerate(values):
+            loop = {"index": index + 1, "index0": index, "first": index == 0, "last": index + 1 == len(values)}
             body(scope | {name: item, "loop": loop}, page)
 
     return run
@@ -324,6 +364,7 @@ def _marked(body: _Closure) -> _Closure:
     def run(scope: dict, page: _Page) -> None:
         start, earlier = page.length, len(page.generated)
         body(scope, page)
-        page.generated[earlier:] = [(start, page.length)]
+        if page.is_open or page.length > start:
+            page.generated[earlier:] = [(start, page.length)]
 
     return run

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from motorbook.llm.chat import CHATML, audit_chatml, format_conversations, read_chatml
-from motorbook.llm.template import Node, TemplateError, compile_template, fold, parse, unescape_control
+from motorbook.llm.template import Excerpt, Node, TemplateError, compile_template, fold, parse, unescape_control
 from tests.support import assert_same_rows
 
 VARIABLES = {"turns": [{"role": "system", "text": " be kind "}, {"role": "user", "text": "hi"}], "n": 7}
@@ -115,10 +115,40 @@ def test_conversations_read_back_whole_and_in_order(spark, turns_per_part):
     assert max(len(read_chatml(row["text"])) for row in formatted.collect()) == min(turns_per_part, 101)
 
 
-def test_a_template_of_ones_own_knows_its_part(spark):
-    source = "{{ bos if first_part }}{% for m in messages %}{{ turns_before + loop.index }}{% endfor %}"
-    source += "{{ '.' if last_part }}"
+def test_what_surrounds_the_loop_is_written_by_the_first_and_the_last_part(spark):
+    source = "{{ bos }}{% for m in messages %}{{ loop.index }}{% endfor %}."
     turns = turns_of(spark, [(1, turn, "user", "hi") for turn in range(5)])
     formatted = format_conversations(turns, source, {"bos": "^"}, turns_per_part=2)
     assert_same_rows(formatted.select("part", "parts", "text"), [(0, 3, "^12"), (1, 3, "34"), (2, 3, "5.")])
     assert audit_chatml(format_conversations(turns_of(spark, []))).isEmpty()
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_the_parts_of_a_conversation_add_up_to_its_whole_rendering(spark, turns_per_part):
+    source = """{% generation %}{{ messages | length }}{% endgeneration %}
+        {%- if messages[0].role == 'system' %}{% set system = messages[0].content %}{% set messages = messages[1:] %}
+        {%- endif %}
+        {%- for m in messages %}{{ system if loop.first }}
+            {{- '<' if loop.first or messages[loop.index0 - 1].role != m.role }}
+            {%- generation %}{{ m.content }}{% endgeneration %}
+            {{- '>' if messages[loop.index].role != m.role }}{{ '!' if loop.last }}
+        {%- endfor %}{{ messages[-1].role }}{{ messages[20:] == [] }}"""
+    roles = ["system", "user", "tool", "tool", "tool", "assistant", "user", "user", "assistant", "user"]
+    conversations = {1: roles, 2: roles[1:], 3: roles[:4], 4: roles[:2], 5: roles[:1]}
+    rows = [(key, turn, role, f"say {turn}") for key, own in conversations.items() for turn, role in enumerate(own)]
+    formatted = sorted(format_conversations(turns_of(spark, rows), source, turns_per_part=turns_per_part).collect())
+    for conv_id in conversations:
+        text, spans = "", []
+        for part in (part for part in formatted if part["conv_id"] == conv_id):
+            spans += [(len(text) + start, len(text) + end) for start, end in part["loss_spans"]]
+            text += part["text"]
+        messages = [{"role": role, "content": said} for key, _, role, said in rows if key == conv_id]
+        assert (text, spans) == compile_template(source)({"messages": messages})
+
+
+@pytest.mark.parametrize(
+    "source", ["{{ items[5] }}", "{{ items }}", "{{ 'z' in items }}", "{% for item in items %}{% endfor %}" * 2]
+)
+def test_a_template_that_needs_more_than_an_excerpt_fails_instead_of_guessing(source):
+    with pytest.raises(TemplateError, match="in parts"):
+        compile_template(source)({"items": Excerpt({0: "a", 1: "b", 2: "c", 9: "j"}, range(2), 10)})
