@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from motorbook.functions.common import present
 from motorbook.session import scratch_scope
+from motorbook.sources.erased import without_erased
 from motorbook.sources.feeds import Feed
 from motorbook.sources.files import Folder
 from motorbook.sources.landing import CORRUPT_RECORD, WHOLE_RECORD, read_landing, stream_landing
@@ -38,7 +39,7 @@ class StreamContext:
         return self.warehouse.spark
 
     def records(self, feed: Feed) -> DataFrame:
-        """The feed's raw records, as a stream."""
+        """The feed's raw records, as a stream, but for those of ids that were erased before the job started."""
         return self._follow(feed).drop(WHOLE_RECORD, CORRUPT_RECORD)
 
     def landed(self, feed: Feed) -> DataFrame:
@@ -89,7 +90,8 @@ class StreamContext:
         return Folder(self.spark, f"{self.warehouse.root}/_streams/end_of_input")
 
     def _follow(self, feed: Feed) -> DataFrame:
-        return stream_landing(self.spark, self.landing_dir, feed, self.file_format, self.max_files_per_batch)
+        records = stream_landing(self.spark, self.landing_dir, feed, self.file_format, self.max_files_per_batch)
+        return without_erased(records, feed, self.warehouse)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
