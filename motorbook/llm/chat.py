@@ -39,6 +39,7 @@ _AUDITED = pa.schema(
     {"conv_id": "int64", "n_turns": "int64", "turns_sha256": "string"}
     | {"loss_chars": "int64", "loss_sha256": "string", "formatted_chars": "int64"}
 )
+_FORMATTED_OR_AUDITED = pa.unify_schemas([_FORMATTED, _AUDITED])
 
 
 def format_conversations(
@@ -79,9 +80,9 @@ def audit_chatml(formatted: DataFrame) -> DataFrame:
     `loss_chars` and `loss_sha256` of the unescaped text under the loss mask; and `formatted_chars`. A digest takes
     its input in order, so the parts of a long conversation stream through one task, one at a time.
     """
-    in_order = formatted.where(F.col("parts") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    whole = formatted.where(F.col("parts") == 1)
-    return whole.unionByName(in_order).mapInArrow(_audit, from_arrow_schema(_AUDITED))
+    begun = formatted.mapInArrow(_audit_whole, from_arrow_schema(_FORMATTED_OR_AUDITED))
+    in_order = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(_audit_split, from_arrow_schema(_AUDITED))
 
 
 def read_chatml(text: str) -> list[tuple[str, str]]:
@@ -133,9 +134,17 @@ def _render(
         yield pa.RecordBatch.from_pylist([rendered(row) for row in batch.to_pylist()], _FORMATTED)
 
 
-def _audit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (part for batch in batches for part in batch.to_pylist())
-    audited = (_digests(conv_id, own) for conv_id, own in groupby(parts, itemgetter("conv_id")))
+def _audit_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest the conversations of one part where they are, so that their texts aren't shuffled."""
+    for batch in batches:
+        rows = [_digests(row["conv_id"], [row]) if row["parts"] == 1 else row for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _FORMATTED_OR_AUDITED)
+
+
+def _audit_split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest the conversations that still have their `parts`, and pass the others on."""
+    conversations = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id", "parts"))
+    audited = (_digests(conv_id, own) if parts else next(own) for (conv_id, parts), own in conversations)
     while rows := list(islice(audited, 10_000)):
         yield pa.RecordBatch.from_pylist(rows, _AUDITED)
 
