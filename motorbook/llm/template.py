@@ -4,9 +4,10 @@ The language has `{{ value }}`, `{# comment #}`, `if`/`elif`/`else`, `for` with
 which marks the text that a model is trained on. A `-` inside a tag's brace strips the white space on that side.
 
 A template sees only the lists, dictionaries and scalars that it is given. It can't reach a Python attribute, call
-anything but the filters listed here, or loop without end.
+anything but the filters and tests listed here, or loop without end.
 """
 
+import json
 import operator
 import re
 from collections import deque
@@ -107,11 +108,20 @@ FILTERS = {
     "length": len,
     "lower": str.lower,
     "title": str.title,
+    "tojson": lambda value: json.dumps(value, ensure_ascii=False),
     "trim": str.strip,
     "upper": str.upper,
     "urlencode": lambda text: quote(text, safe=""),
 }
 
+# What may follow `is` and `is not`. An unknown variable or field is none, so `defined` is the opposite of that.
+TESTS = {
+    "defined": lambda value: value is not None,
+    "mapping": lambda value: isinstance(value, dict),
+    "none": lambda value: value is None,
+    "string": lambda value: isinstance(value, str),
+}
+
 # Binary operators, from the loosest binding to the tightest.
 _LEVELS = [
     {"==": operator.eq, "!=": operator.ne, "<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
@@ -120,7 +130,7 @@ _LEVELS = [
     {"~": lambda left, right: _as_text(left) + _as_text(right)},
     {"*": _on_numbers(operator.mul), "//": _on_numbers(operator.floordiv), "%": _on_numbers(operator.mod)},
 ]
-_OPERATIONS = {name: function for level in _LEVELS for name, function in level.items()} | FILTERS
+_OPERATIONS = {name: function for level in _LEVELS for name, function in level.items()} | FILTERS | TESTS
 _OPERATIONS |= {"not": operator.not_, "item": _item, "slice": slice, "list": lambda *items: list(items)}
 _LITERALS = {"true": True, "false": False, "none": None, "True": True, "False": False, "None": None}
 _ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
@@ -266,8 +276,10 @@ class _Parser:
         return left
 
     def _postfix(self, value: Node) -> Node:
-        while symbol := self._accept(".", "[", "|"):
-            if symbol == "|":
+        while symbol := self._accept(".", "[", "|", "is"):
+            if symbol == "is":
+                value = self._test(value)
+            elif symbol == "|":
                 name = self._accept(*FILTERS) or _fail(f"There is no filter {self._tokens[0]!r}.")
                 value = Node("apply", name, (value, *(self._items(")") if self._accept("(") else ())))
             else:
@@ -275,6 +287,11 @@ class _Parser:
                 value = Node("apply", "item", (value, key))
         return value
 
+    def _test(self, value: Node) -> Node:
+        if self._accept("not"):
+            return Node("apply", "not", (self._test(value),))
+        return Node("apply", self._accept(*TESTS) or _fail(f"There is no test {self._tokens[0]!r}."), (value,))
+
     def _subscript(self) -> Node:
         start = Node("constant") if self._tokens[0] == ":" else self._expression()
         if not self._accept(":"):

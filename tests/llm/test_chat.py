@@ -34,6 +34,8 @@ def turns_of(spark, rows):
         ("{{ missing.field }}{{ missing | default('-') }}{{ missing or 'x' }}{{ n or 'never' | fail }}", "-x7"),
         ("a \n{#- note -#}\n b {{- '}}\\n\\'' -}} c {d}", "ab}}\n'c {d}"),
         ("{{ turns.append }}{{ turns['__class__'] }}{{ ''.join }}{{ n.real }}", ""),
+        ("{{ 'a' if not tools is defined }}{{ 'b' if n is not none and turns[0] is mapping }}", "ab"),
+        ("{{ turns[1] | tojson if turns[1].text is string }}", '{"role": "user", "text": "hi"}'),
     ],
 )
 def test_the_language(source, text):
@@ -46,6 +48,8 @@ def test_the_language(source, text):
         "{{ turns.__class__ }}",
         "{{ open('file') }}",
         "{{ n | eval }}",
+        "{{ n is callable }}",
+        "{{ n is not }}",
         "{% import 'os' %}",
         "{{ 'x' * 1000000000000 }}",
         "{{ '%9999999999d' % n }}",
