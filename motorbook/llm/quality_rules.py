@@ -36,13 +36,17 @@ _SCHEMA = (
 
 @dataclass(frozen=True)
 class Rules:
-    """A distance may exceed its limit by `noise` times what sampling alone would give (added as squares)."""
+    """A distance may exceed its limit by `noise` times what sampling alone would give (added as squares).
+
+    A text with none of its language's common words is only about 0.39 away from it. So the widened word limit must
+    stay below that at `min_words`, where the defaults give 0.37, or short word lists and foreign texts all pass.
+    """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     max_character_distance: float = 0.16
     max_word_distance: float = 0.3
-    noise: float = 2.0
+    noise: float = 0.5
     common_words: int = 24
     min_reference_documents: int = 10
 

@@ -111,6 +111,19 @@ def test_documents_are_held_against_their_own_language(spark):
     assert found[3]["word_distance"] > 0.3 > found[3]["character_distance"] and found[4]["word_distance"] is None
 
 
+def test_short_menus_word_lists_and_foreign_texts_are_rejected(spark):
+    references = language_references(documents(spark, [prose(number, 300) for number in range(30)]))
+    # The menus and word lists are made up for this test.
+    rare = [word for word in prose("menu", 400).split() if word.isalpha() and word not in COMMON_WORDS["en"]]
+    verdicts = {}
+    for length in (50, 60, 80, 100, 120, 140):
+        unwanted = " | ".join(rare[: length // 2 + 1]), " ".join(rare[:length]), prose(length, length, "de")
+        verdicts |= dict.fromkeys(unwanted, False) | {prose(length, length): True}
+    found = judge_documents(documents(spark, verdicts), references=references)
+    expected = [(doc_id, False, kept) for doc_id, kept in enumerate(verdicts.values())]
+    assert_same_rows(found.select("doc_id", "base_failed", "kept"), expected)
+
+
 def test_empty_tables_give_empty_results(spark):
     assert judge_documents(documents(spark, [])).isEmpty()
     assert classifier.score_quality(documents(spark, []), labels_of(spark, [(0, 1)])).isEmpty()
