@@ -1,6 +1,7 @@
 """The licence texts, file headers and one-line notices that are known without further input, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # The published wording of short licences and of the standard headers of long ones.
@@ -86,6 +87,22 @@ _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
 the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
 """
+_GNU_HEADER_END = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
+
+You should have received a copy of the {name} along with this program. If not, {source}.
+"""
+_GNU_SOURCES = [
+    "see <https://www.gnu.org/licenses/>",
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+]
+_GNU_LICENCES = {
+    "GPL-2.0-or-later": {"name": "GNU General Public License", "version": 2},
+    "GPL-3.0-or-later": {"name": "GNU General Public License", "version": 3},
+    "LGPL-3.0-or-later": {"name": "GNU Lesser General Public License", "version": 3},
+    "AGPL-3.0-or-later": {"name": "GNU Affero General Public License", "version": 3},
+}
 
 _MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
@@ -100,10 +117,7 @@ TEXTS = {
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
     "Zlib": _ZLIB,
     "Apache-2.0": _APACHE_HEADER,
-    "GPL-2.0-or-later": _GNU_HEADER.format(name="GNU General Public License", version=2),
-    "GPL-3.0-or-later": _GNU_HEADER.format(name="GNU General Public License", version=3),
-    "LGPL-3.0-or-later": _GNU_HEADER.format(name="GNU Lesser General Public License", version=3),
-    "AGPL-3.0-or-later": _GNU_HEADER.format(name="GNU Affero General Public License", version=3),
+    **{licence: _GNU_HEADER.format(**blanks) for licence, blanks in _GNU_LICENCES.items()},
     "MPL-2.0": _MPL_HEADER,
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
@@ -137,6 +151,15 @@ SUBJECTS = ["", "This work is", "This project is", "This software is", "This fil
 VERBS = ["licensed", "released", "distributed"]
 ARTICLES = ["", "the", "a"]
 
+# What follows this line in a long licence is advice on applying it, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def full_texts() -> dict[str, str]:
+    """The published wording of the long licences, each from the file that is named for it."""
+    paths = files("motorbook.llm").joinpath("full_licences").iterdir()
+    return {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in paths if path.name.endswith(".txt")}
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Pairs of licence and text: each wording with and without a title, and each way to word a notice."""
@@ -144,6 +167,12 @@ def known_texts() -> Iterator[tuple[str, str]]:
         yield licence, text
         for article, name in product(["", "The"], NAMES.get(licence, [])):
             yield licence, f"{article} {name}\n{text}"
+    for licence, text in full_texts().items():
+        yield licence, text
+        if _END_OF_TERMS in text:
+            yield licence, text.partition(_END_OF_TERMS)[0] + _END_OF_TERMS
+    for (licence, blanks), source in product(_GNU_LICENCES.items(), _GNU_SOURCES):
+        yield licence, (_GNU_HEADER + _GNU_HEADER_END).format(**blanks, source=source)
     for licence in TEXTS | NAMES:
         yield licence, f"SPDX-License-Identifier: {licence}"
         for subject, verb, article, name in product(SUBJECTS, VERBS, ARTICLES, [licence, *NAMES.get(licence, [])]):

@@ -5,12 +5,14 @@ and equivalent spellings make no difference. Any other change does, so a match m
 """
 
 import json
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.llm.corpus import texts_of, whole_text
+from motorbook.llm.expressions import let, scan
 from motorbook.llm.licence_texts import known_texts
 from motorbook.operators.frames import compute_once
 from motorbook.operators.joins import lookup
@@ -49,10 +51,16 @@ _COPYRIGHT_LINE = r"(?:copyright[ :]*+(?:\(c\)|©|\d{4}|[<\[{](?:year|yyyy))|©|
 _LIST_NUMBER = r"\(?\d{1,2}[.)](?= )"
 _IGNORED = rf"(?md)^{_MARGIN}(?:{_COPYRIGHT_LINE}{_RESERVATION}|{_LIST_NUMBER})"
 
+# So many of a known text's last characters show where in a document it may end.
+_TAIL_LENGTH = 32
+
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, and each entire paragraph and line of it, among the known licences.
 
+    A known text of several lines is also found amid other text, however it is broken into paragraphs there. It must
+    start a line and end a paragraph, since words added to its last paragraph change the terms.
+
     `known` has rows of `licence` and `text`, and defaults to `built_in_licences`. The result has `doc_id`, the
     `digest` of the canonical text, the `licence` that the entire text is (else null), all `licences` found in it
     at any level, sorted, and `has_licence`.
@@ -61,15 +69,17 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     by name is the `licence`. Rows that agree in id, null or not, and canonical text give one row. Other columns
     are ignored, and an empty table gives an empty result. Only digests are ever shuffled.
     """
-    digests = licence_digests(built_in_licences(docs.sparkSession) if known is None else known)
+    wordings = built_in_licences(docs.sparkSession) if known is None else known
+    digests = licence_digests(wordings)
     # The built-in table is a constant of a few thousand digests. For any other, Spark goes by its size.
     digests = F.broadcast(digests) if known is None else digests
 
     lines = compute_once(texts_of(docs), "lines", canonical_lines(F.col("text")))
     lines = compute_once(lines, "whole", _digest(F.col("lines")))
     paragraphs = F.when(F.col("lines").contains("\n\n"), F.split("lines", "\n\n")).otherwise(F.array())
-    units = lines.withColumn("unit", F.explode(F.concat(F.array("lines"), paragraphs, F.split("lines", "\n"))))
-    units = units.select("doc_id", "whole", _digest(F.col("unit")).alias("digest"))
+    parts = F.transform(F.concat(paragraphs, F.split("lines", "\n")), _digest)
+    runs = _run_digests(F.col("lines"), _endings(wordings))
+    units = lines.select("doc_id", "whole", F.explode(F.concat(F.array("whole"), parts, runs)).alias("digest"))
 
     is_whole = F.col("digest") == F.col("whole")
     return (
@@ -107,5 +117,41 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
 
 
+def _endings(known: DataFrame) -> Column:
+    """A constant with each `tail` of the known texts of several lines, and the `sizes` in bytes of those texts."""
+    lines = compute_once(known, "lines", F.btrim(canonical_lines(whole_text()), F.lit("\n")))
+    flat = lines.where(F.col("lines").contains("\n")).select(F.replace("lines", F.lit("\n")).alias("flat"))
+    tails = flat.groupBy(F.right("flat", F.lit(_TAIL_LENGTH)).alias("tail"))
+    listed = [row.asDict() for row in tails.agg(F.collect_set(F.octet_length("flat")).alias("sizes")).collect()]
+    return F.from_json(F.lit(json.dumps(listed)), "array<struct<tail: string, sizes: array<int>>>")
+
+
+def _run_digests(lines: Column, endings: Column) -> Column:
+    """The digests of the runs of lines that end a paragraph and have the tail and the size of a known text."""
+
+    def bounds(separator: str) -> Column:
+        sizes = F.transform(F.split(lines, separator), lambda part: F.octet_length(F.replace(part, F.lit("\n"))))
+        return F.array_distinct(scan(F.array_prepend(sizes, 0).cast("array<long>"), operator.add))
+
+    def digests(text: Column, ending: Column) -> Column:
+        def before(end: Column, size: Column) -> Column:
+            return F.substring(text["data"], (end - size + 1).cast("int"), size)
+
+        def up_to(end: Column) -> Column:
+            sizes = F.filter(ending["sizes"], lambda size: F.array_contains(text["starts"], end - size))
+            return F.transform(sizes, lambda size: F.sha2(before(end, size), 256))
+
+        tail = ending["tail"].cast("binary")
+        return F.flatten(F.transform(F.filter(text["ends"], lambda end: before(end, F.length(tail)) == tail), up_to))
+
+    def within(flat: Column) -> Column:
+        held = F.filter(endings, lambda ending: flat.contains(ending["tail"]))
+        layout = F.struct(flat.cast("binary").alias("data"), bounds("\n").alias("starts"), bounds("\n\n").alias("ends"))
+        found = let(layout, lambda text: F.flatten(F.transform(held, lambda ending: digests(text, ending))))
+        return F.when(F.size(held) > 0, found).otherwise(F.array())
+
+    return let(F.replace(lines, F.lit("\n")), within)
+
+
 def _digest(lines: Column) -> Column:
     return F.sha2(F.replace(lines, F.lit("\n")), 256)

@@ -5,7 +5,7 @@ import textwrap
 
 import pyarrow as pa
 
-from motorbook.llm.licence_texts import TEXTS
+from motorbook.llm.licence_texts import TEXTS, full_texts
 from motorbook.llm.licences import scan_licences
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same_rows, final_plan
@@ -57,6 +57,27 @@ def test_notices_are_found_as_lines_and_paragraphs_of_a_longer_text(spark):
     assert found_in(spark, texts) == [(None, ["CC-BY-NC-4.0"]), (None, several), (None, ["MPL-2.0"])]
 
 
+def test_a_long_licence_is_known_by_its_entire_text(spark):
+    full = full_texts()
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"]
+    variants = [(name, full[name]) for name in names] + [("Apache-2.0", full["Apache-2.0"].split("APPENDIX")[0])]
+    for version in ("GPL-2.0", "GPL-3.0"):
+        header = re.search("(?s)This program is free software.*(?=Also add information)", full[f"{version}-only"])
+        variants.append((f"{version}-or-later", header[0]))
+    assert [name for name, _ in found_in(spark, [text for _, text in variants])] == [name for name, _ in variants]
+
+
+def test_a_licence_of_many_paragraphs_is_found_amid_other_text(either_mode):
+    expected = {}
+    for licence, text in [*TEXTS.items(), ("CC0-1.0", full_texts()["CC0-1.0"])]:
+        for variant in [text.strip(), text.replace("\n\n", "\n"), *restyled(text)]:
+            expected[f"{prose(1)}\n{variant}\n\n{prose(2)}"] = [licence]
+    expected["\n".join([prose(3), TEXTS["MIT"], TEXTS["Zlib"], TEXTS["MIT"]])] = ["MIT", "Zlib"]
+    expected[f"{prose(4)}\n{TEXTS['MIT'].replace('and/or sell', 'and/or rent')}"] = []
+    expected[f"{prose(5)}\nNo {TEXTS['MIT'].strip()}"] = []
+    assert found_in(either_mode, expected) == [(None, licences) for licences in expected.values()]
+
+
 def test_a_table_of_own_licences_with_ties_and_repeated_rows(spark):
     known = pa.table({"licence": ["B", "A", "A", None, "Blank"], "text": ["Use it.", "use it", "USE IT", "keep", None]})
     rows = [(1, "Use it!"), (1, "use it"), (2, "keep"), (None, "")]
