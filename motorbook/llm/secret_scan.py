@@ -2,7 +2,9 @@
 
 Three patterns find the well-known shapes. Any other long token is a candidate for a battery of randomness tests. Its
 encoding is the smallest alphabet that holds it, and its *deviation* is the largest of three standard scores: a
-chi-squared test of how evenly it uses that alphabet, a runs test, and a serial-correlation test.
+chi-squared test of how evenly it uses that alphabet, a runs test, and a serial-correlation test. These hardly tell
+words from keys in letters of one case, which get a fourth score for how much they favour the letters common in words.
+A key may carry a prefix, so each long piece of a token between "-" and "_" is a candidate too, in its own encoding.
 
 A key deviates by about 1 at any length. Words, names and paths deviate more the longer they are. So a candidate's
 p-value is the chance that ordinary text of its length and encoding would look as random as it does, and the
@@ -44,13 +46,16 @@ class Encoding(NamedTuple):
     separation: float
 
 
+# This half of the alphabet makes up about five sixths of West European words, which sets them apart by about 2/3.
+COMMON_LETTERS = "acdehilnorstu"
+_ONE_CASE = [string.ascii_lowercase, string.ascii_uppercase]
+
 # From small to large. Words use plain letters almost as evenly as keys do, and leave most of a larger alphabet out.
 ENCODINGS = [
     Encoding("decimal", string.digits, 0.3),
     Encoding("hex", string.digits + "abcdef", 0.8),
     Encoding("hex", string.digits + "ABCDEF", 0.8),
-    Encoding("letters", string.ascii_lowercase, 0.35),
-    Encoding("letters", string.ascii_uppercase, 0.35),
+    *[Encoding("letters", alphabet, 2 / 3) for alphabet in _ONE_CASE],
     Encoding("words", string.ascii_lowercase + "-_/", 0.35),
     Encoding("words", string.ascii_uppercase + "-_/", 0.35),
     Encoding("base32", string.ascii_uppercase + "234567", 0.75),
@@ -101,7 +106,7 @@ def secret_spans(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RAT
     assignment's name. Those of kind "random" also have an `encoding` and a `p_value`.
     """
     assignments = _matches(text, PATTERNS["assign"], _assignment)
-    candidates = _matches(text, rf"[A-Za-z0-9+/_-]{{{MIN_CANDIDATE_LENGTH},}}={{0,2}}", _tested)
+    candidates = _matches(text, rf"[A-Za-z0-9+/_-]{{{MIN_CANDIDATE_LENGTH},}}={{0,2}}", _tested_with_pieces)
     spans = F.concat(
         F.filter(assignments, lambda span: span["end"] - span["value_start"] >= MIN_ASSIGNED_LENGTH),
         _matches(text, PATTERNS["access"], lambda match, end: _span("access", match, end)),
@@ -172,6 +177,20 @@ def _assignment(match: Column, end: Column) -> Column:
     return _span("assign", match, end, value_start=end - F.length(F.regexp_extract(match, PATTERNS["assign"], 2)))
 
 
+def _tested_with_pieces(match: Column, end: Column) -> Column:
+    """The span of a whole token, and then those of its long pieces."""
+
+    def placed(piece: Column, own_end: Column) -> Column:
+        return F.struct(piece.alias("match"), own_end.cast("long").alias("end"))
+
+    pieces = _matches(match, rf"[A-Za-z0-9+/]{{{MIN_CANDIDATE_LENGTH},}}={{0,2}}", placed)
+    parts = F.concat(F.array(placed(match, F.length(match))), F.when(match.rlike("[-_]"), pieces).otherwise(F.array()))
+    return let(
+        end - F.length(match),
+        lambda start: F.transform(parts, lambda part: _tested(part["match"], start + part["end"])),
+    )
+
+
 def _tested(match: Column, end: Column) -> Column:
     def infer_encoding(token: Column) -> Column:
         known = [F.struct(*[F.lit(value).alias(name) for name, value in each._asdict().items()]) for each in ENCODINGS]
@@ -182,20 +201,36 @@ def _tested(match: Column, end: Column) -> Column:
             battery(token, encoding["alphabet"]),
             lambda scores: F.greatest(*[F.abs(scores[name]) for name in ("uniformity", "runs", "serial")]),
         )
+        deviation = F.greatest(deviation, F.when(encoding["alphabet"].isin(_ONE_CASE), _common_letter_score(token)))
         expected = F.least(encoding["separation"] * F.sqrt(F.length(token)), F.lit(MAX_EXPECTED_DEVIATION))
         return _span("random", match, end, encoding=encoding["name"], p_value=let(deviation - expected, _normal_below))
 
     return let(F.rtrim(match, F.lit("=")), lambda token: let(infer_encoding(token), lambda found: span(token, found)))
 
 
+def _common_letter_score(token: Column) -> Column:
+    """The lead of the common letters over the others, about standard normal for letters drawn at random."""
+    others = F.length(F.translate(token, COMMON_LETTERS + COMMON_LETTERS.upper(), ""))
+    return (F.length(token) - 2.0 * others) / F.sqrt(F.length(token))
+
+
 def _normal_below(score: Column) -> Column:
     """The standard normal distribution function to within 0.0002 (Bowling et al., 2009)."""
     return 1 / (1 + F.exp(-1.5976 * score - 0.07056 * F.pow(score, 3)))
 
 
 def _discoveries(tested: Column, rate: float) -> Column:
-    passing = F.filter(F.sort_array(tested["p_value"]), lambda p, rank: p * F.size(tested) <= rate * (rank + 1))
-    return let(F.array_max(passing), lambda cutoff: F.filter(tested, lambda span: span["p_value"] <= cutoff))
+    """Of each token's candidates, the whole token if it passes, and else the pieces that do."""
+
+    def largest_passing(p_values: Column) -> Column:
+        return F.array_max(F.filter(p_values, lambda p, rank: p * F.size(p_values) <= rate * (rank + 1)))
+
+    def chosen(spans: Column, cutoff: Column) -> Column:
+        passing = F.filter(spans, lambda span: span["p_value"] <= cutoff)
+        return F.when(spans[0]["p_value"] <= cutoff, F.slice(spans, 1, 1)).otherwise(passing)
+
+    largest = let(F.sort_array(F.flatten(tested)["p_value"]), largest_passing)
+    return let(largest, lambda cutoff: F.flatten(F.transform(tested, lambda spans: chosen(spans, cutoff))))
 
 
 def _blanked(text: Column, spans: Column, placeholder: str) -> Column:

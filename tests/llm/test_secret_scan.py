@@ -80,6 +80,21 @@ def test_bare_keys_are_found_with_their_encoding(spark, encoding, alphabet):
     assert Counter(span["encoding"] for span in found).most_common(1)[0][0] == encoding
 
 
+@pytest.mark.parametrize(
+    ("prefix", "alphabet", "length", "least"),
+    [
+        ("KEY_", HEX.upper(), 40, 194),
+        ("key-", string.digits + string.ascii_lowercase, 32, 160),
+        ("", string.ascii_lowercase, 32, 160),
+        ("", string.ascii_uppercase, 40, 180),
+    ],
+)
+def test_prefixed_keys_and_keys_of_plain_letters_are_redacted(spark, prefix, alphabet, length, least):
+    docs = documents(spark, [f"é {prefix}{key(n, alphabet, length)}." for n in range(200)])
+    texts = Counter(row["text"] for row in redact_secrets(docs, "#").collect())
+    assert sum(texts[text] for text in {"é #.", f"é {prefix}#."}) >= least
+
+
 def test_names_paths_and_patterns_are_left_alone(spark):
     ordinary = [
         "AbstractSingletonProxyFactoryBean getElementsByTagNameAndAttribute ConcurrentModificationException",
