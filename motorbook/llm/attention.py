@@ -2,6 +2,7 @@
 
 One block: token and position embeddings, one masked attention head, a residual connection, a rectifier and a softmax.
 With a single head, the query and key projections only ever act as their product, which is stored as one matrix.
+The hidden state also decides the `Turns` that lead on from the softmax's outcome, with a column of `fork` per fork.
 
 Activations have a row per feature and a column per place in the batch. Sums and softmaxes then run along long rows,
 which is far faster in NumPy than along a short last axis. The products within windows never transpose their right
@@ -25,6 +26,22 @@ _BITS = 1 / log(2)
 _SLICE_PLACES = 4096
 
 
+class Turns(NamedTuple):
+    """Choices between two branches, in the order of their `places` in the batch. A place has any number of them.
+
+    `signs` is 1 or -1 for the branch taken, and `priors` has the log odds of branch 1 without any context.
+    """
+
+    places: np.ndarray
+    forks: np.ndarray
+    signs: np.ndarray
+    priors: np.ndarray
+
+    def between(self, start: int, stop: int) -> "Turns":
+        part = slice(*np.searchsorted(self.places, [start, stop]))
+        return Turns(self.places[part] - start, self.forks[part], self.signs[part], self.priors[part])
+
+
 def initial_weights(inputs: int, outputs: int, context: int, width: int, seed: int) -> Weights:
     """Random weights whose logits are `bias` alone until they are trained."""
     random = np.random.default_rng(seed)
@@ -39,22 +56,35 @@ def initial_weights(inputs: int, outputs: int, context: int, width: int, seed: i
     return {name: np.ascontiguousarray(values, np.float32) for name, values in weights.items()}
 
 
-def log_probabilities(weights: Weights, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """The natural log probability of each target, given its window's inputs up to and including its own place.
+def log_probabilities(
+    weights: Weights, windows: np.ndarray, targets: np.ndarray, turns: Turns | None = None
+) -> np.ndarray:
+    """The natural log probability of each target and its turns, given its window's inputs through its own place.
 
     If a window has fewer targets than inputs, they are those of its last places.
     """
-    odds = _forward(weights, windows, targets.shape[1]).odds
+    *_, hidden, odds = _forward(weights, windows, targets.shape[1])
     chosen = odds.take(_cells(targets)) / _column_sums(odds)
-    return np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny)).reshape(targets.shape)
+    logs = np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny))
+    if turns:
+        against = _odds_against(turns, weights["fork"].take(turns.forks, axis=1), hidden.take(turns.places, axis=1))
+        logs -= np.bincount(turns.places, np.log(1 + against), len(logs))
+    return logs.reshape(targets.shape)
 
 
-def gradients(weights: Weights, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray, turns: Turns | None = None
+) -> Weights:
     """The gradient of the mean cross-entropy over the `counted` places."""
     shares = counted.astype(weights["bias"].dtype) / int(counted.sum())
     size = max(_SLICE_PLACES // windows.shape[1], 1)
     parts = [slice(start, start + size) for start in range(0, len(windows), size)]
-    first, *others = (_backward(weights, windows[part], targets[part], shares[part]) for part in parts)
+
+    def of_part(part: slice) -> Weights:
+        own_turns = turns and turns.between(part.start * windows.shape[1], part.stop * windows.shape[1])
+        return _backward(weights, windows[part], targets[part], shares[part], own_turns)
+
+    first, *others = map(of_part, parts)
     return {name: sum((other[name] for other in others), slopes) for name, slopes in first.items()}
 
 
@@ -99,7 +129,9 @@ def _forward(weights: Weights, windows: np.ndarray, predicted: int) -> _Pass:
     return _Pass(keys, embedded, attention, sums[-1], attended, hidden, np.exp2(logits, out=logits))
 
 
-def _backward(weights: Weights, windows: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> Weights:
+def _backward(
+    weights: Weights, windows: np.ndarray, targets: np.ndarray, shares: np.ndarray, turns: Turns | None
+) -> Weights:
     """The gradient of the cross-entropies, each weighted by its place's share."""
     keys, embedded, attention, totals, attended, hidden, d_logits = _forward(weights, windows, windows.shape[1])
     count, context, width = keys.shape
@@ -107,6 +139,12 @@ def _backward(weights: Weights, windows: np.ndarray, targets: np.ndarray, shares
     np.subtract.at(d_logits.ravel(), _cells(targets), shares.ravel())
     slopes = {"output": d_logits @ hidden.T, "bias": _column_sums(d_logits.T)[:, None]}
     d_hidden = weights["output"].T @ d_logits
+    if turns:
+        vectors, states = weights["fork"].take(turns.forks, axis=1), hidden.take(turns.places, axis=1)
+        against = _odds_against(turns, vectors, states)
+        d_turns = -turns.signs * shares.take(turns.places) * against / (1 + against)
+        slopes["fork"] = _sums_by(turns.forks, np.multiply(states, d_turns, out=states), weights["fork"].shape[1])
+        d_hidden += _sums_by(turns.places, np.multiply(vectors, d_turns, out=vectors), windows.size)
     d_hidden *= hidden > 0
     slopes["value"] = d_hidden @ attended.T
 
@@ -125,12 +163,21 @@ def _backward(weights: Weights, windows: np.ndarray, targets: np.ndarray, shares
     d_embedded = query_key.T @ d_queries
     d_embedded += d_hidden
     d_embedded += d_keys.reshape(-1, width).T
-    inputs = len(weights["embedding"])
-    slopes["embedding"] = np.array([np.bincount(windows.ravel(), row, inputs) for row in d_embedded], keys.dtype).T
+    slopes["embedding"] = _sums_by(windows.ravel(), d_embedded, len(weights["embedding"])).T
     slopes["position"] = _column_sums(d_embedded.reshape(width, count, context)).T
     return slopes
 
 
+def _odds_against(turns: Turns, vectors: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """For each turn, from its fork's vector and its place's hidden state."""
+    logits = np.einsum("ft,ft->t", vectors, states) + turns.priors
+    return np.exp(-turns.signs * logits.clip(-SCORE_LIMIT, SCORE_LIMIT))
+
+
+def _sums_by(slots: np.ndarray, activations: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(slots, row, size) for row in activations], activations.dtype)
+
+
 def _by_window(activations: np.ndarray, windows: int) -> np.ndarray:
     """A view with a matrix of features by places for each window."""
     return activations.reshape(len(activations), windows, -1).swapaxes(0, 1)
@@ -176,6 +223,19 @@ class Adam:
         self.vector -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
 
 
+class ColumnRmsProp:
+    """RMSProp on its own copy of a wide table, of which each step moves only a few columns."""
+
+    def __init__(self, table: np.ndarray, rate: float):
+        self.table, self._rate = table.copy(), rate
+        self._square, self._steps = np.zeros((2, table.shape[1]), table.dtype)
+
+    def step(self, columns: np.ndarray, slopes: np.ndarray) -> None:
+        self._steps[columns] = steps = self._steps[columns] + 1
+        self._square[columns] = square = 0.99 * self._square[columns] + 0.01 * (slopes * slopes).mean(axis=0)
+        self.table[:, columns] -= self._rate * slopes / (np.sqrt(square / (1 - 0.99**steps)) + 1e-8)
+
+
 def flatten(weights: Weights) -> np.ndarray:
     return np.concatenate([weights[name].ravel() for name in sorted(weights)])
 

@@ -1,7 +1,8 @@
 """Train a causal self-attention language model on a corpus, and score documents with it.
 
 The softmax is factored by classes (Goodman, 2001): the network (see `attention`) predicts the class of the next
-subword from the subwords before it, and within a class each subword has its share of the training counts.
+subword from the subwords before it, and from the same hidden state each turn on the way down that class's tree to the
+subword itself (Morin and Bengio, 2005). So context bears on the choice between any two subwords.
 
 Training is local SGD (McMahan et al., 2017). Each round takes another share of the documents, every task improves its
 own copy of the weights on its rows, and Spark averages the copies. An epoch thus learns from every training token.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from motorbook.llm import attention
 from motorbook.llm.batches import flat_bytes, ranges, text_chunks
+from motorbook.llm.subword_tree import SubwordTree
 from motorbook.llm.subwords import Vocabulary
 
 SMOOTHING = 0.1
@@ -56,7 +58,7 @@ class LanguageModel:
     weights: attention.Weights
     embedding_of: np.ndarray
     class_of: np.ndarray
-    log_share: np.ndarray
+    tree: SubwordTree
 
 
 def train(tokens: DataFrame, vocabulary: Vocabulary, settings: Settings = Settings()) -> LanguageModel:
@@ -88,9 +90,9 @@ def score(tokens: DataFrame, model: LanguageModel) -> DataFrame:
     def score_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, column="ids"):
             ids, offsets = _unpack(chunk["ids"], len(model.class_of))
-            sums = np.add.reduceat(model.log_share.take(ids), offsets[:-1])
-            for rows, inputs, targets, counted in _windows(ids, offsets, model, model.settings.overlap):
-                logs = attention.log_probabilities(model.weights, inputs, targets)
+            sums = np.zeros(chunk.num_rows)
+            for rows, inputs, targets, turns, counted in _windows(ids, offsets, model, model.settings.overlap):
+                logs = attention.log_probabilities(model.weights, inputs, targets, turns)
                 np.add.at(sums, rows, np.einsum("wp,wp->w", logs, counted).astype(sums.dtype))
             scores = {"n_subwords": np.diff(offsets), "score": sums / np.log(10)}
             yield pa.record_batch({"doc_id": chunk["doc_id"], **scores})
@@ -115,15 +117,18 @@ def _untrained(counts: np.ndarray, opens_word: np.ndarray, settings: Settings) -
     shape = settings.embeddings, len(class_counts), settings.context, settings.width
     weights = attention.initial_weights(*shape, settings.seed)
     weights["bias"][:, 0] = np.log(class_counts / counts.sum())
-    return LanguageModel(settings, weights, embedding_of, class_of, np.log(counts / class_counts[class_of]))
+    tree = SubwordTree.build(counts, class_of)
+    weights["fork"] = np.zeros((settings.width, len(tree.log_odds)), np.float32)
+    return LanguageModel(settings, weights, embedding_of, class_of, tree)
 
 
 class _Windows(NamedTuple):
-    """A batch of windows, and the classes that their last places predict. Those past a text's end aren't `counted`."""
+    """Windows, and the classes and turns that their last places predict. Those past a text's end aren't `counted`."""
 
     rows: np.ndarray
     inputs: np.ndarray
     targets: np.ndarray
+    turns: attention.Turns
     counted: np.ndarray
 
 
@@ -153,16 +158,27 @@ def _windows(
             row, start = rows[chosen], starts[chosen]
             stretch = stretches[offsets[row] + start]
             inputs, targets = model.embedding_of.take(stretch[:, :-1]), model.class_of.take(stretch[:, skipped + 1 :])
-            yield _Windows(row, inputs, targets, inside.take(lengths[row] - start, axis=0, mode="clip"))
+            turns = model.tree.turns(stretch[:, skipped + 1 :])
+            yield _Windows(row, inputs, targets, turns, inside.take(lengths[row] - start, axis=0, mode="clip"))
 
 
 def _learn(batches: Iterable[pa.RecordBatch], model: LanguageModel, rate: float, seed: int) -> Iterator[pa.RecordBatch]:
     """This task's weights times its number of steps, and then that number."""
-    optimizer, shuffle = attention.Adam(model.weights, rate), np.random.default_rng([model.settings.seed, seed])
+    network = dict(model.weights)
+    forks = attention.ColumnRmsProp(network.pop("fork"), rate)
+    optimizer, shuffle = attention.Adam(network, rate), np.random.default_rng([model.settings.seed, seed])
     for chunk in text_chunks(batches, column="ids"):
-        for _, inputs, targets, counted in _windows(*_unpack(chunk["ids"], len(model.class_of)), model, 0, shuffle):
-            optimizer.step(attention.gradients(optimizer.weights, inputs, targets, counted))
-    yield _as_sums(np.append(np.rint(optimizer.vector / _WEIGHT_UNIT).astype(np.int64), 1) * optimizer.steps)
+        ids, offsets = _unpack(chunk["ids"], len(model.class_of))
+        for _, inputs, targets, turns, counted in _windows(ids, offsets, model, 0, shuffle):
+            # A batch passes few of the forks, and all others have no gradient.
+            passed = pa.array(turns.forks).dictionary_encode()
+            used, turns = passed.dictionary.to_numpy(), turns._replace(forks=passed.indices.to_numpy().astype(np.intp))
+            weights = optimizer.weights | {"fork": forks.table.take(used, axis=1)}
+            slopes = attention.gradients(weights, inputs, targets, counted, turns)
+            forks.step(used, slopes.pop("fork"))
+            optimizer.step(slopes)
+    learned = attention.flatten(optimizer.weights | {"fork": forks.table})
+    yield _as_sums(np.append(np.rint(learned / _WEIGHT_UNIT).astype(np.int64), 1) * optimizer.steps)
 
 
 def _count_subwords(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ import pytest
 
 from motorbook.llm import attention, language_model, unigram
 from motorbook.llm.corpus import store
+from motorbook.llm.subword_tree import SubwordTree
 from motorbook.llm.subwords import Vocabulary, tokenize
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same_rows
@@ -50,6 +51,22 @@ def test_gradients_match_finite_differences(network):
     assert attention.flatten(attention.gradients(weights, windows, targets, counted)) == pytest.approx(slopes, abs=1e-6)
 
 
+def test_gradients_with_turns_match_finite_differences_over_many_slices(network):
+    (weights, windows, _), draw, class_of = network, np.random.default_rng(1), np.arange(20) % 5
+    tree, ids = SubwordTree.build(draw.uniform(1, 9, 20), class_of), draw.integers(0, 20, windows.shape)
+    weights = weights | {"fork": draw.normal(0, 0.7, (4, len(tree.log_odds)))}
+    vector = attention.flatten(weights)
+
+    def loss(at: np.ndarray) -> float:
+        logs = attention.log_probabilities(attention.unflatten(at, weights), windows, class_of[ids], tree.turns(ids))
+        return -logs[windows > 1].mean()
+
+    slopes = [(loss(vector + step) - loss(vector - step)) / 2e-6 for step in np.eye(len(vector)) * 1e-6]
+    inputs, wanted = (np.repeat(values, 1000, axis=0) for values in (windows, ids))
+    found = attention.gradients(weights, inputs, class_of[wanted], inputs > 1, tree.turns(wanted))
+    assert attention.flatten(found) == pytest.approx(slopes, abs=1e-6)
+
+
 def test_the_network_matches_attention_worked_out_place_by_place(network):
     weights, windows, targets = network
     expected = np.empty(targets.shape)
@@ -96,10 +113,19 @@ def test_the_model_learns_to_look_back(spark, model):
     assert all(scores[doc_id]["score"] < best_possible - 1 for doc_id in range(20, 40))
 
 
+def test_context_tells_subwords_of_the_same_class_and_count_apart(spark):
+    settings = language_model.Settings(context=6, overlap=3, classes=1, batch_windows=16)
+    trained = language_model.train(store(tokenize(documents(spark, ["a b", "c d"] * 3000), TINY)), TINY, settings)
+    found = by_id(language_model.score(tokenize(documents(spark, ["a b", "c d", "a d", "c b"]), TINY), trained))
+    scores = [found[doc_id]["score"] for doc_id in range(4)]
+    assert min(scores[:2]) > max(scores[2:]) + 1
+
+
 def test_all_subwords_add_up_to_certainty(model):
     windows = np.tile(model.embedding_of[[TINY.end, 256, 260, 260, 0, 0]], (TINY.end + 1, 1))
-    logs = attention.log_probabilities(model.weights, windows, np.tile(model.class_of[:, None], 6))
-    assert np.exp(logs + model.log_share[:, None]).sum(axis=0) == pytest.approx([1] * 6, abs=1e-4)
+    ids = np.tile(np.arange(TINY.end + 1)[:, None], 6)
+    logs = attention.log_probabilities(model.weights, windows, model.class_of[ids], model.tree.turns(ids))
+    assert np.exp(logs).sum(axis=0) == pytest.approx([1] * 6, abs=1e-4)
 
 
 def test_each_subword_is_scored_once_in_the_first_window_that_holds_it(spark, model):
@@ -111,8 +137,9 @@ def test_each_subword_is_scored_once_in_the_first_window_that_holds_it(spark, mo
         for place, target in enumerate(ids[1:]):
             start = next(start for start in range(0, len(ids), 3) if place < start + 6)
             window = model.embedding_of[np.resize(ids[start : place + 1], (1, 6))]
-            logs = attention.log_probabilities(model.weights, window, np.full((1, 6), model.class_of[target]))
-            total += float(logs[0, place - start]) + model.log_share[target]
+            wanted = np.full((1, 6), target)
+            logs = attention.log_probabilities(model.weights, window, model.class_of[wanted], model.tree.turns(wanted))
+            total += float(logs[0, place - start])
         expected.append((doc_id, len(ids) - 1, pytest.approx(total / math.log(10), rel=1e-4, abs=1e-4)))
     found = language_model.score(tokens, model).collect()
     assert sorted(map(tuple, found), key=lambda row: str(row[:2])) == sorted(expected, key=lambda row: str(row[:2]))
