@@ -1,9 +1,11 @@
 """Helpers shared by the tests: small archives, expected results from DuckDB, and comparison of rows."""
 
+import io
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 from unittest.mock import patch
@@ -132,6 +134,13 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The columns that pass through any shuffle of the plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput .*", plan.getvalue()))))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].replace(" not null", "")) for field in table.schema]
 
