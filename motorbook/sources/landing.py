@@ -26,6 +26,8 @@ CORRUPT_RECORD = "corrupt_record"
 WHOLE_RECORD = "whole_record"
 # Read instead where there is no folder with the feed's own name.
 OTHER_FOLDER_NAMES = {TELEMATICS: "iot_telematics"}
+# One task reads the whole of a compressed file, so a delivery is cut into files of at most so many lines.
+LINES_PER_FILE = 250_000
 _FILE_TIME = "_metadata.file_modification_time"
 
 
@@ -99,11 +101,16 @@ def stream_landing(
 
 
 def deliver_records(records: DataFrame, landing_dir: str, feed: Feed, file_format: str = "json") -> None:
-    """Add archived records to a feed's landing folder as new files, with their original `landed_at`."""
+    """Add archived records to a feed's landing folder as new files, with their original `landed_at`.
+
+    JSON lines repeat every field's name and take ten times the room of the archive, so they land gzipped.
+    """
+    options = {}
     if file_format == "json":
+        options = {"compression": "gzip", "maxRecordsPerFile": LINES_PER_FILE}
         # The JSON writer's own timestamp format would drop microseconds.
         records = records.withColumn("landed_at", F.col("landed_at").cast("string"))
-    records.write.save(f"{landing_dir}/{feed.name}", file_format, "append")
+    records.write.save(f"{landing_dir}/{feed.name}", file_format, "append", **options)
 
 
 def deliver_lines(lines: DataFrame, landing_dir: str) -> None:
