@@ -1,9 +1,13 @@
 """Archived records that land again as JSON lines. All records are made up."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
+from motorbook.plans.queries import landed_archive
 from motorbook.sources import landing
-from motorbook.sources.feeds import TELEMATICS
+from motorbook.sources.feeds import FEEDS, TELEMATICS, read_archive
 from tests.support import assert_same_rows
 
 
@@ -16,9 +20,24 @@ def file_sizes(folder) -> list[int]:
     return [path.stat().st_size for path in folder.glob("*/part-*")]
 
 
+@pytest.fixture(scope="module")
+def archive(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("archive")
+    for feed in FEEDS.values():
+        records(spark, feed, 0, 2000).write.parquet(f"{folder}/{feed.archive_table}.parquet")
+    return str(folder)
+
+
 def test_a_delivery_lands_whole_in_small_files_of_bounded_length(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "LINES_PER_FILE", 2000)
     readings = records(spark, TELEMATICS, 0, 5000)
     landing.deliver_records(readings, str(tmp_path), TELEMATICS)
     assert len(file_sizes(tmp_path)) == 3 and sum(file_sizes(tmp_path)) < 30 * 5000
     assert_same_rows(landing.read_landing(spark, str(tmp_path), TELEMATICS), readings)
+
+
+def test_all_feeds_of_a_full_refresh_land_small_and_unchanged(spark, archive):
+    with landed_archive(spark, archive) as folder:
+        assert 0 < sum(file_sizes(Path(folder))) < 30 * 2000 * len(FEEDS)
+        for feed in FEEDS.values():
+            assert_same_rows(landing.read_landing(spark, folder, feed), read_archive(spark, archive, feed))
