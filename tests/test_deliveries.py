@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from motorbook.plans import refresh
 from motorbook.plans.queries import landed_archive
 from motorbook.sources import landing
 from motorbook.sources.feeds import FEEDS, TELEMATICS, read_archive
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stopped_before_commit
 
 
 def records(spark, feed, start: int, stop: int):
@@ -41,3 +42,12 @@ def test_all_feeds_of_a_full_refresh_land_small_and_unchanged(spark, archive):
         assert 0 < sum(file_sizes(Path(folder))) < 30 * 2000 * len(FEEDS)
         for feed in FEEDS.values():
             assert_same_rows(landing.read_landing(spark, folder, feed), read_archive(spark, archive, feed))
+
+
+def test_a_stopped_build_resumes_from_compressed_files(spark, archive, warehouse):
+    with landed_archive(spark, archive, [TELEMATICS]) as folder:
+        with stopped_before_commit("bronze_iot_telematics"):
+            refresh.full_refresh(spark, folder, warehouse.root, tables=["bronze_iot_telematics"])
+        assert refresh.resume(spark, warehouse.root) == ["bronze_iot_telematics"]
+        assert 0 < sum(file_sizes(Path(folder))) < 30 * 2000
+    assert warehouse.read("bronze_iot_telematics").count() == 2000
