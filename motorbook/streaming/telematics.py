@@ -20,6 +20,7 @@ from motorbook.session import cached
 from motorbook.sources.feeds import TELEMATICS
 from motorbook.sources.warehouse import Warehouse
 from motorbook.streaming.context import LANDING_DISORDER_HOURS, StreamContext
+from motorbook.streaming.copies import first_copies
 
 MAX_DELAY_HOURS = 24
 ALERT_WINDOW = "30 minutes"
@@ -45,7 +46,7 @@ def ingest_readings(context: StreamContext) -> list[StreamingQuery]:
 
 def deduplicate_readings(context: StreamContext) -> list[StreamingQuery]:
     """Append each accepted reading once to `distinct_readings`, remembering only those that can come again."""
-    rows = _distinct(_accepted(context))
+    rows = first_copies(_watermarked(_accepted(context)))
     return _append_with_rejects(context, rows, "distinct_readings", "Timely readings without re-sent copies")
 
 
@@ -140,9 +141,14 @@ def _accepted(context: StreamContext) -> DataFrame:
 
 
 def _distinct(readings: DataFrame) -> DataFrame:
+    """For jobs that go on to aggregate by event time, which Spark doesn't allow after `first_copies`."""
+    return _watermarked(readings).dropDuplicates()
+
+
+def _watermarked(readings: DataFrame) -> DataFrame:
     # The state store compares bytes, in which -0.0 isn't 0.0; adding 0.0 makes it so.
     signless = readings.withColumns({name: F.col(name) + 0.0 for name in ("speed", "mileage")})
-    return signless.withWatermark("timestamp", f"{MAX_DELAY_HOURS + LANDING_DISORDER_HOURS} hours").dropDuplicates()
+    return signless.withWatermark("timestamp", f"{MAX_DELAY_HOURS + LANDING_DISORDER_HOURS} hours")
 
 
 def _append_with_rejects(context: StreamContext, rows: DataFrame, table: str, comment: str) -> list[StreamingQuery]:

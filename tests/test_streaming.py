@@ -127,3 +127,22 @@ def test_a_larger_archive_is_replayed_in_more_deliveries(context, awkward_dir, a
     table = context.warehouse.table("policy_risk")
     assert table.last_batch == 4
     assert_same_rows(table.read().select("policy_id", *RISK_COLUMNS), awkward_sql.result("policy_risk"))
+
+
+def test_a_day_of_readings_takes_few_state_entries_and_keeps_every_value(context):
+    ids, speeds = ["P1", "p1", "", "a,b\n", "é"], [None, "NaN", "-Infinity", "4.9e-324", "0.30000000000000004", "0.3"]
+    values = list(product(ids, range(10), speeds, [None, "true", "false"]))
+    records = [
+        reading(f"2024-01-01 0{hour}:00:00.000001", policy_id=key, speed=speed, hard_braking_event=braking)
+        for key, hour, speed, braking in values
+    ]
+    for batch in (records[::2] * 2, records):
+        deliver(context, TELEMATICS, "2024-01-01 12:00", *batch)
+        distinct, _ = run(telematics.deduplicate_readings, context)
+
+    expected = [
+        (key, datetime(2024, 1, 1, hour, 0, 0, 1), speed and float(speed), None, braking and braking == "true")
+        for key, hour, speed, braking in values
+    ]
+    assert_same_rows(context.warehouse.read("distinct_readings"), expected)
+    assert distinct.lastProgress["stateOperators"][0]["numRowsTotal"] <= 16
