@@ -14,7 +14,7 @@ from motorbook.incremental.medallion import require_no_stopped_batch
 from motorbook.layers.bronze import DUPLICATE_FLAGS
 from motorbook.operators.dedup import flag_duplicates
 from motorbook.operators.frames import select_named, union_all
-from motorbook.operators.joins import lookup
+from motorbook.operators.joins import lacking_keys, lookup
 from motorbook.plans.refresh import in_dependency_order, last_build, unfinished
 from motorbook.plans.tables import TABLES
 from motorbook.session import in_parallel, materialize, scratch_scope
@@ -80,9 +80,10 @@ def _follow_log(warehouse: Warehouse) -> None:
     def scrub(table: Table) -> None:
         owner = next((name for name in _ID_NAMES if name in table.schema.names), None)
         if owner and "stream" not in table.folders:
-            table.replace(lookup(table.read(), erased_ids(warehouse, owner), [owner], "left_anti"))
+            table.replace(lacking_keys(table.read(), erased_ids(warehouse, owner)))
 
     in_dependency_order(warehouse.spark, rewrite, tables.keys() & TABLES.keys())
-    in_parallel(warehouse.spark, scrub, [table for name, table in tables.items() if name not in TABLES])
+    with scratch_scope():
+        in_parallel(warehouse.spark, scrub, [table for name, table in tables.items() if name not in TABLES])
     warehouse.remove_own_old_versions()
     done.append({"through": logged})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorbook.operators.joins import lookup
+from motorbook.operators.joins import lacking_keys, lookup
 from motorbook.sources.feeds import CLAIMS, CUSTOMERS, PAYOUTS, POLICIES, TELEMATICS, Feed
 from motorbook.sources.warehouse import Table, Warehouse
 
@@ -29,4 +29,5 @@ def erased_ids(warehouse: Warehouse, id_name: str) -> DataFrame:
 def without_erased(records: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     if not erasure_log(warehouse).exists:
         return records
-    return lookup(records, erased_ids(warehouse, OWNER_IDS[feed]), [OWNER_IDS[feed]], "left_anti")
+    ids = erased_ids(warehouse, OWNER_IDS[feed])
+    return lookup(records, ids, ids.columns, "left_anti") if records.isStreaming else lacking_keys(records, ids)
