@@ -6,9 +6,12 @@ The hidden state also decides the `Turns` that lead on from the softmax's outcom
 
 Activations have a row per feature and a column per place in the batch. Sums and softmaxes then run along long rows,
 which is far faster in NumPy than along a short last axis. The products within windows never transpose their right
-side, because BLAS takes several times as long for small matrices in that form.
+side, because BLAS takes several times as long for small matrices in that form. What is looked up per turn has a row
+per turn instead, so that one copy fetches all its features; `fork` is fastest if it is stored column by column.
 """
 
+from collections.abc import Sequence
+from itertools import zip_longest
 from math import log
 from typing import NamedTuple
 
@@ -22,24 +25,44 @@ SCORE_LIMIT = 30.0
 # Scores and logits are kept in bits, since a power of two costs half as much as a power of e.
 _BITS = 1 / log(2)
 
-# A batch's gradient is summed over slices of about so many places, whose activations fit the processor's cache.
+# A batch is worked on in slices of about so many places, whose activations fit the processor's cache.
 _SLICE_PLACES = 4096
 
 
 class Turns(NamedTuple):
-    """Choices between two branches, in the order of their `places` in the batch. A place has any number of them.
+    """Choices between two branches, at the places of one of a batch's `slices`. A place has any number of them.
 
+    `places` has those with the most turns first. All first turns are listed in that order, then all second ones, and so
+    on, and `levels` counts each kind. So the turns of a level belong to a prefix of `places`, and need no lookup.
     `signs` is 1 or -1 for the branch taken, and `priors` has the log odds of branch 1 without any context.
     """
 
     places: np.ndarray
+    levels: list[int]
     forks: np.ndarray
     signs: np.ndarray
     priors: np.ndarray
 
-    def between(self, start: int, stop: int) -> "Turns":
-        part = slice(*np.searchsorted(self.places, [start, stop]))
-        return Turns(self.places[part] - start, self.forks[part], self.signs[part], self.priors[part])
+    def spread(self, by_place: np.ndarray) -> np.ndarray:
+        """For each turn, the row of its place."""
+        ordered = by_place.take(self.places, axis=0)
+        return np.concatenate([ordered[:count] for count in self.levels])
+
+    def add_up(self, by_turn: np.ndarray) -> np.ndarray:
+        """For each place, the sum of the rows of its turns."""
+        sums, start = np.zeros((len(self.places), *by_turn.shape[1:]), by_turn.dtype), 0
+        for count in self.levels:
+            sums[:count] += by_turn[start : start + count]
+            start += count
+        ranks = np.empty_like(self.places)
+        ranks[self.places] = np.arange(len(ranks))
+        return sums.take(ranks, axis=0)
+
+
+def slices(targets: np.ndarray) -> list[slice]:
+    """The runs of a batch's windows that are worked on together."""
+    size = max(_SLICE_PLACES // targets.shape[1], 1)
+    return [slice(start, start + size) for start in range(0, len(targets), size)]
 
 
 def initial_weights(inputs: int, outputs: int, context: int, width: int, seed: int) -> Weights:
@@ -57,35 +80,35 @@ def initial_weights(inputs: int, outputs: int, context: int, width: int, seed: i
 
 
 def log_probabilities(
-    weights: Weights, windows: np.ndarray, targets: np.ndarray, turns: Turns | None = None
+    weights: Weights, windows: np.ndarray, targets: np.ndarray, turns: Sequence[Turns] = ()
 ) -> np.ndarray:
     """The natural log probability of each target and its turns, given its window's inputs through its own place.
 
     If a window has fewer targets than inputs, they are those of its last places.
     """
-    *_, hidden, odds = _forward(weights, windows, targets.shape[1])
-    chosen = odds.take(_cells(targets)) / _column_sums(odds)
-    logs = np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny))
-    if turns:
-        against = _odds_against(turns, weights["fork"].take(turns.forks, axis=1), hidden.take(turns.places, axis=1))
-        logs -= np.bincount(turns.places, np.log(1 + against), len(logs))
-    return logs.reshape(targets.shape)
+
+    def of_part(part: slice, own_turns: Turns | None) -> np.ndarray:
+        hidden, odds = _forward(weights, windows[part], targets.shape[1])[-2:]
+        chosen = odds.take(_cells(targets[part])) / _column_sums(odds)
+        logs = np.log(np.maximum(chosen, np.finfo(chosen.dtype).tiny))
+        if own_turns:
+            products = weights["fork"].T.take(own_turns.forks, axis=0)
+            products *= own_turns.spread(_by_place(hidden))
+            logs -= own_turns.add_up(np.log(1 + _odds_against(own_turns, products)))
+        return logs
+
+    return np.concatenate([of_part(*pair) for pair in zip_longest(slices(targets), turns)]).reshape(targets.shape)
 
 
 def gradients(
-    weights: Weights, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray, turns: Turns | None = None
+    weights: Weights, windows: np.ndarray, targets: np.ndarray, counted: np.ndarray, turns: Sequence[Turns] = ()
 ) -> Weights:
     """The gradient of the mean cross-entropy over the `counted` places."""
     shares = counted.astype(weights["bias"].dtype) / int(counted.sum())
-    size = max(_SLICE_PLACES // windows.shape[1], 1)
-    parts = [slice(start, start + size) for start in range(0, len(windows), size)]
-
-    def of_part(part: slice) -> Weights:
-        own_turns = turns and turns.between(part.start * windows.shape[1], part.stop * windows.shape[1])
-        return _backward(weights, windows[part], targets[part], shares[part], own_turns)
-
-    first, *others = map(of_part, parts)
-    return {name: sum((other[name] for other in others), slopes) for name, slopes in first.items()}
+    slopes = {name: np.zeros(of.shape, of.dtype, "F" if name == "fork" else "C") for name, of in weights.items()}
+    for part, own_turns in zip_longest(slices(targets), turns):
+        _backward(weights, windows[part], targets[part], shares[part], own_turns, slopes)
+    return slopes
 
 
 class _Pass(NamedTuple):
@@ -110,7 +133,8 @@ def _forward(weights: Weights, windows: np.ndarray, predicted: int) -> _Pass:
     keys += weights["position"]
     count, context, width = keys.shape
     embedded = np.empty((width + 1, windows.size), keys.dtype)
-    embedded[:-1], embedded[-1] = keys.reshape(-1, width).T, 1
+    _by_feature(keys.reshape(-1, width), out=embedded[:-1])
+    embedded[-1] = 1
     asking = embedded[:-1].reshape(width, count, context)[:, :, -predicted:].reshape(width, -1)
 
     attention = keys @ _by_window(_BITS * _query_key(weights) @ asking, count)
@@ -130,23 +154,25 @@ def _forward(weights: Weights, windows: np.ndarray, predicted: int) -> _Pass:
 
 
 def _backward(
-    weights: Weights, windows: np.ndarray, targets: np.ndarray, shares: np.ndarray, turns: Turns | None
-) -> Weights:
-    """The gradient of the cross-entropies, each weighted by its place's share."""
+    weights: Weights, windows: np.ndarray, targets: np.ndarray, shares: np.ndarray, turns: Turns | None, slopes: Weights
+) -> None:
+    """Add to `slopes` the gradient of the cross-entropies, each weighted by its place's share."""
     keys, embedded, attention, totals, attended, hidden, d_logits = _forward(weights, windows, windows.shape[1])
     count, context, width = keys.shape
     d_logits *= shares.ravel() / _column_sums(d_logits)
     np.subtract.at(d_logits.ravel(), _cells(targets), shares.ravel())
-    slopes = {"output": d_logits @ hidden.T, "bias": _column_sums(d_logits.T)[:, None]}
+    states = _by_place(hidden)
+    slopes["output"] += d_logits @ states
+    slopes["bias"] += _column_sums(d_logits.T)[:, None]
     d_hidden = weights["output"].T @ d_logits
     if turns:
-        vectors, states = weights["fork"].take(turns.forks, axis=1), hidden.take(turns.places, axis=1)
-        against = _odds_against(turns, vectors, states)
-        d_turns = -turns.signs * shares.take(turns.places) * against / (1 + against)
-        slopes["fork"] = _sums_by(turns.forks, np.multiply(states, d_turns, out=states), weights["fork"].shape[1])
-        d_hidden += _sums_by(turns.places, np.multiply(vectors, d_turns, out=vectors), windows.size)
+        vectors, states = weights["fork"].T.take(turns.forks, axis=0), turns.spread(states)
+        against = _odds_against(turns, products := vectors * states)
+        d_turns = _in_each_column(-turns.signs * turns.spread(shares.ravel()) * against / (1 + against), out=products)
+        _add_rows(slopes["fork"].T, turns.forks, np.multiply(states, d_turns, out=states))
+        d_hidden += _by_feature(turns.add_up(np.multiply(vectors, d_turns, out=vectors)))
     d_hidden *= hidden > 0
-    slopes["value"] = d_hidden @ attended.T
+    slopes["value"] += d_hidden @ attended.T
 
     d_sums = np.empty_like(embedded)
     np.matmul(weights["value"].T, d_hidden, out=d_sums[:-1])
@@ -155,27 +181,43 @@ def _backward(
     d_scores = _by_window(embedded, count).mT @ _by_window(d_sums, count)
     d_scores *= attention
     query_key = _query_key(weights)
-    d_keys = attention @ d_sums[:-1].T.copy().reshape(keys.shape)
+    d_keys = attention @ _by_place(d_sums[:-1]).reshape(keys.shape)
     d_keys += d_scores @ (keys.reshape(-1, width) @ query_key.T.copy()).reshape(keys.shape)
     d_queries = _mixed(embedded[:-1], d_scores)
-    slopes["query_key"] = d_queries @ embedded[:-1].T / width
+    slopes["query_key"] += d_queries @ embedded[:-1].T / width
 
-    d_embedded = query_key.T @ d_queries
-    d_embedded += d_hidden
-    d_embedded += d_keys.reshape(-1, width).T
-    slopes["embedding"] = _sums_by(windows.ravel(), d_embedded, len(weights["embedding"])).T
-    slopes["position"] = _column_sums(d_embedded.reshape(width, count, context)).T
-    return slopes
+    d_hidden += query_key.T @ d_queries
+    d_keys += _by_place(d_hidden).reshape(keys.shape)
+    _add_rows(slopes["embedding"], windows.ravel(), d_keys.reshape(-1, width))
+    slopes["position"] += _column_sums(d_keys.reshape(count, -1)).reshape(context, width)
 
 
-def _odds_against(turns: Turns, vectors: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """For each turn, from its fork's vector and its place's hidden state."""
-    logits = np.einsum("ft,ft->t", vectors, states) + turns.priors
+def _odds_against(turns: Turns, products: np.ndarray) -> np.ndarray:
+    """For each turn, from its fork's vector times its place's hidden state, feature by feature."""
+    logits = _column_sums(products.T) + turns.priors
     return np.exp(-turns.signs * logits.clip(-SCORE_LIMIT, SCORE_LIMIT))
 
 
-def _sums_by(slots: np.ndarray, activations: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(slots, row, size) for row in activations], activations.dtype)
+def _add_rows(table: np.ndarray, slots: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to its slot's row of the table. Two features travel as one complex number, to halve the passes."""
+    if rows.shape[1] % 2 == 0:
+        table, rows = (values.view(np.result_type(values, np.complex64)) for values in (table, rows))
+    for sums, values in zip(table.T, rows.T):
+        np.add.at(sums, slots, values)
+
+
+def _by_place(activations: np.ndarray) -> np.ndarray:
+    """A transposed copy. Here and below, a matrix product is several times as fast as NumPy's copy of short rows."""
+    return activations.T @ np.eye(len(activations), dtype=activations.dtype)
+
+
+def _by_feature(rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    return np.matmul(np.eye(rows.shape[1], dtype=rows.dtype), rows.T, out=out)
+
+
+def _in_each_column(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """NumPy leaves a product to BLAS only if it sums over two terms or more, so zeros are added."""
+    return np.matmul(np.stack([values, np.zeros_like(values)]).T, np.ones((2, out.shape[1]), out.dtype), out=out)
 
 
 def _by_window(activations: np.ndarray, windows: int) -> np.ndarray:
@@ -227,13 +269,14 @@ class ColumnRmsProp:
     """RMSProp on its own copy of a wide table, of which each step moves only a few columns."""
 
     def __init__(self, table: np.ndarray, rate: float):
-        self.table, self._rate = table.copy(), rate
+        self.table, self._rate = table.copy("F"), rate
         self._square, self._steps = np.zeros((2, table.shape[1]), table.dtype)
 
     def step(self, columns: np.ndarray, slopes: np.ndarray) -> None:
         self._steps[columns] = steps = self._steps[columns] + 1
-        self._square[columns] = square = 0.99 * self._square[columns] + 0.01 * (slopes * slopes).mean(axis=0)
-        self.table[:, columns] -= self._rate * slopes / (np.sqrt(square / (1 - 0.99**steps)) + 1e-8)
+        self._square[columns] = square = 0.99 * self._square[columns] + 0.01 * _column_sums(slopes**2) / len(slopes)
+        rates = -self._rate / (np.sqrt(square / (1 - 0.99**steps)) + 1e-8)
+        _add_rows(self.table.T, columns, np.multiply(slopes.T, rates[:, None], order="C"))
 
 
 def flatten(weights: Weights) -> np.ndarray:

@@ -88,11 +88,12 @@ def score(tokens: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def score_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = model.weights | {"fork": np.asfortranarray(model.weights["fork"])}
         for chunk in text_chunks(batches, column="ids"):
             ids, offsets = _unpack(chunk["ids"], len(model.class_of))
             sums = np.zeros(chunk.num_rows)
             for rows, inputs, targets, turns, counted in _windows(ids, offsets, model, model.settings.overlap):
-                logs = attention.log_probabilities(model.weights, inputs, targets, turns)
+                logs = attention.log_probabilities(weights, inputs, targets, turns)
                 np.add.at(sums, rows, np.einsum("wp,wp->w", logs, counted).astype(sums.dtype))
             scores = {"n_subwords": np.diff(offsets), "score": sums / np.log(10)}
             yield pa.record_batch({"doc_id": chunk["doc_id"], **scores})
@@ -128,7 +129,7 @@ class _Windows(NamedTuple):
     rows: np.ndarray
     inputs: np.ndarray
     targets: np.ndarray
-    turns: attention.Turns
+    turns: list[attention.Turns]
     counted: np.ndarray
 
 
@@ -171,9 +172,8 @@ def _learn(batches: Iterable[pa.RecordBatch], model: LanguageModel, rate: float,
         ids, offsets = _unpack(chunk["ids"], len(model.class_of))
         for _, inputs, targets, turns, counted in _windows(ids, offsets, model, 0, shuffle):
             # A batch passes few of the forks, and all others have no gradient.
-            passed = pa.array(turns.forks).dictionary_encode()
-            used, turns = passed.dictionary.to_numpy(), turns._replace(forks=passed.indices.to_numpy().astype(np.intp))
-            weights = optimizer.weights | {"fork": forks.table.take(used, axis=1)}
+            used, turns = _renumbered(turns, forks.table.shape[1])
+            weights = optimizer.weights | {"fork": forks.table.T.take(used, axis=0).T}
             slopes = attention.gradients(weights, inputs, targets, counted, turns)
             forks.step(used, slopes.pop("fork"))
             optimizer.step(slopes)
@@ -181,6 +181,16 @@ def _learn(batches: Iterable[pa.RecordBatch], model: LanguageModel, rate: float,
     yield _as_sums(np.append(np.rint(learned / _WEIGHT_UNIT).astype(np.int64), 1) * optimizer.steps)
 
 
+def _renumbered(turns: list[attention.Turns], forks: int) -> tuple[np.ndarray, list[attention.Turns]]:
+    """The forks that the turns pass, and the turns with their forks' places in that list."""
+    is_passed, numbers = np.zeros(forks, bool), np.empty(forks, np.intp)
+    for part in turns:
+        is_passed[part.forks] = True
+    passed = np.flatnonzero(is_passed)
+    numbers[passed] = np.arange(len(passed))
+    return passed, [part._replace(forks=numbers.take(part.forks)) for part in turns]
+
+
 def _count_subwords(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(size, np.int64)
     for chunk in text_chunks(batches, column="ids"):

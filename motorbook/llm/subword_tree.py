@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from motorbook.llm.attention import Turns
-from motorbook.llm.batches import offsets_of, ranges
+from motorbook.llm.attention import Turns, slices
+from motorbook.llm.batches import offsets_of
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,16 @@ class SubwordTree:
         flat = np.array([branch for path in paths for branch in path], np.int32)
         return cls(flat, offsets_of(np.array([*map(len, paths)])), np.array(log_odds, np.float32))
 
-    def turns(self, ids: np.ndarray) -> Turns:
-        """The turns that lead from their classes to these subwords."""
-        starts = self.offsets.take(ids.ravel())
-        depths = self.offsets[1:].take(ids.ravel()) - starts
-        branches = self.paths.take(ranges(starts, depths))
+    def turns(self, ids: np.ndarray) -> list[Turns]:
+        """The turns that lead from their classes to these subwords, for each slice of their windows."""
+        return [self._turns(ids[part].ravel().astype(np.intp)) for part in slices(ids)]
+
+    def _turns(self, ids: np.ndarray) -> Turns:
+        starts = self.offsets.take(ids)
+        depths = self.offsets[1:].take(ids) - starts
+        levels = len(ids) - np.bincount(depths).cumsum()
+        places = np.argsort((len(levels) - depths).astype(np.min_scalar_type(len(levels))), kind="stable")
+        starts, levels = starts.take(places), levels.tolist()
+        branches = np.concatenate([self.paths[level:].take(starts[:count]) for level, count in enumerate(levels)])
         forks, signs = (branches >> 1).astype(np.intp), (2 * (branches & 1) - 1).astype(np.float32)
-        return Turns(np.repeat(np.arange(ids.size), depths), forks, signs, self.log_odds.take(forks))
+        return Turns(places, levels, forks, signs, self.log_odds.take(forks))

@@ -166,3 +166,23 @@ def test_unigram_scores_are_the_same_however_many_words_are_joined(spark, traini
     ]
     learned = unigram.token_counts(documents(spark, texts[:training_rows]))
     assert_same_rows(unigram.unigram_scores(documents(spark, texts), learned, common_words), expected)
+
+
+@pytest.mark.parametrize("width", [3, 4])
+def test_turns_come_level_by_level_and_give_the_gradient_of_each_path(network, width):
+    (_, windows, _), draw, class_of = network, np.random.default_rng(2), np.arange(20).clip(max=1)
+    tree, ids = SubwordTree.build(draw.uniform(1, 99, 20), class_of), np.arange(18).reshape(windows.shape)
+    [turns] = tree.turns(ids)
+    assert turns.levels == sorted(turns.levels, reverse=True)
+    paths = [tree.paths[tree.offsets[subword] : tree.offsets[subword + 1]] for subword in ids.ravel()]
+    assert turns.add_up(turns.forks).tolist() == [sum(path >> 1) for path in paths]
+
+    shapes = attention.initial_weights(7, 2, 6, width, seed=0) | {"fork": np.empty((width, len(tree.log_odds)))}
+    weights = {name: draw.normal(0, 0.7, values.shape) for name, values in shapes.items()}
+    batch, step = (windows, class_of[ids]), draw.normal(0, 1e-6, weights["fork"].shape)
+    lower, higher = (
+        attention.log_probabilities(weights | {"fork": weights["fork"] + move}, *batch, [turns]).mean()
+        for move in (-step, step)
+    )
+    slopes = attention.gradients(weights, *batch, np.ones(ids.shape), [turns])
+    assert (slopes["fork"] * step).sum() == pytest.approx((lower - higher) / 2, rel=1e-5)
