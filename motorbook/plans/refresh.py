@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorbook.functions.common import or_zero
+from motorbook.layers.bronze import DUPLICATE_FLAGS
 from motorbook.operators.frames import quoted, union_all
 from motorbook.operators.quantiles import DEFAULT_RANK_ERROR
 from motorbook.plans.tables import BRONZE_TABLES, TABLES, with_downstream, with_upstream
 from motorbook.session import configure, in_parallel, scratch_scope
-from motorbook.sources.erased import without_erased
+from motorbook.sources.erased import erasure_log, without_erased
 from motorbook.sources.feeds import FEEDS, Feed, read_archive
 from motorbook.sources.files import Folder, Journal
-from motorbook.sources.landing import read_landing
+from motorbook.sources.landing import read_landing, scan_landing
 from motorbook.sources.warehouse import Warehouse
 
 INPUT_READERS = {"json": read_landing, "parquet": read_archive}
@@ -180,13 +181,20 @@ def _builds(spark: SparkSession, output_dir: str) -> Journal:
     return Journal(spark, f"{output_dir}/_builds")
 
 
+def _bronze_input(warehouse: Warehouse, build: Build, feed: Feed) -> DataFrame:
+    """A parsed copy of landed files pays only if they are read again, in search of repeated or erased ids."""
+    if build.input_format == "json" and not DUPLICATE_FLAGS[feed] and not erasure_log(warehouse).exists:
+        return scan_landing(warehouse.spark, build.input_dir, feed)
+    return build.read(warehouse, feed, with_unknown=True)
+
+
 def _carry_on(warehouse: Warehouse, tables: Iterable[str]) -> list[str]:
     build, wanted = last_build(warehouse.spark, warehouse.root), with_upstream(tables)
     due = [name for name in unfinished(warehouse, build) if name in wanted]
 
     def write(name: str) -> None:
         spec = TABLES[name]
-        records = [build.read(warehouse, spec.feed, with_unknown=True)] if spec.feed else []
+        records = [_bronze_input(warehouse, build, spec.feed)] if spec.feed else []
         rows = build.compute(name, *records, *map(warehouse.read, spec.inputs))
         warehouse.table(name, spec.comment).replace(rows, build=build.number)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from motorbook.functions.common import is_blank, present
 from motorbook.functions.json_text import is_plain_object, parse_object_verbatim, parse_plain_object
-from motorbook.operators.frames import compute_once, free_names
+from motorbook.operators.frames import compute_once, free_names, union_all
 from motorbook.operators.ordered import with_position
 from motorbook.session import configure, in_parallel, materialize
 from motorbook.sources.feeds import FEEDS, TELEMATICS, Feed
@@ -38,10 +38,23 @@ def read_landing(spark: SparkSession, landing_dir: str, feed: Feed, with_unknown
     becomes a further text column, and the text of broken lines, if any, is kept in `corrupt_record`. The files are
     then parsed just once, into Parquet, from which all later steps read.
     """
-    records = _records(configure(spark).read.text(_folder_of(spark, landing_dir, feed), lineSep="\n"), feed)
+    records = _records(_landed_lines(spark, landing_dir, feed), feed)
     return _widened(materialize(records), feed) if with_unknown else records.drop(WHOLE_RECORD, CORRUPT_RECORD)
 
 
+def scan_landing(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
+    """The records of `read_landing` with unknown fields, for a caller that reads them once and so needs no copy.
+
+    A plain line can't add a column. So only the other lines are parsed and stored beforehand, and the plain ones are
+    parsed on their way to the caller. Both passes see the files that were there at the call.
+    """
+    lines, fields = _landed_lines(spark, landing_dir, feed), [*feed.fields, "landed_at"]
+    is_plain = is_plain_object("value", fields)
+    plain = compute_once(lines.where(is_plain), "record", parse_plain_object("value", fields))
+    others = _widened(materialize(_records(lines.where(~is_plain), feed)), feed)
+    return union_all([others, _with_landing_time(plain.select("file_time", "record.*"))])
+
+
 def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The `folder`, `file_name` and `path` of all files in a landing folder's subfolders. None of them is opened."""
     return spark.read.load(_subfolders(spark, landing_dir), "binaryFile").select(*_file_columns(F.col("path")), "path")
@@ -96,7 +109,7 @@ def stream_landing(
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if file_format == "json":
-        return _records(reader.text(path, lineSep="\n"), feed)
+        return _records(_with_file_time(reader.text(path, lineSep="\n")), feed)
     return reader.load(path, file_format, feed.schema)
 
 
@@ -148,9 +161,19 @@ def _file_columns(path: Column) -> list[Column]:
     return [F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file_name")]
 
 
-def _records(files: DataFrame, feed: Feed) -> DataFrame:
-    lines = files.select("value", F.col(_FILE_TIME).alias("file_time"))
-    records = with_parsed_fields(lines, "value", [*feed.fields, "landed_at"])
+def _landed_lines(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
+    return _with_file_time(configure(spark).read.text(_folder_of(spark, landing_dir, feed), lineSep="\n"))
+
+
+def _with_file_time(files: DataFrame) -> DataFrame:
+    return files.select("value", F.col(_FILE_TIME).alias("file_time"))
+
+
+def _records(lines: DataFrame, feed: Feed) -> DataFrame:
+    return _with_landing_time(with_parsed_fields(lines, "value", [*feed.fields, "landed_at"]))
+
+
+def _with_landing_time(records: DataFrame) -> DataFrame:
     landed_at = F.coalesce(F.col("landed_at").try_cast("timestamp"), "file_time")
     return records.withColumn("landed_at", landed_at).drop("file_time")
 
