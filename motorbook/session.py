@@ -89,7 +89,12 @@ def temporary_workspace(spark: SparkSession, label: str) -> Iterator[str]:
         folder.delete()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def table_codec(spark: SparkSession) -> str:
+    """How whole tables are compressed: as the session says, or else with Zstandard, which packs tighter than Snappy."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer true sizes for the
@@ -97,7 +102,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = Folder(rows.sparkSession, new_workspace(rows.sparkSession, "step"))
     _scratch_folders.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=codec)
     folder.delete_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 

@@ -15,7 +15,7 @@ from motorbook.functions.common import is_blank, present
 from motorbook.functions.json_text import is_plain_object, parse_object_verbatim, parse_plain_object
 from motorbook.operators.frames import compute_once, free_names, union_all
 from motorbook.operators.ordered import with_position
-from motorbook.session import configure, in_parallel, materialize
+from motorbook.session import configure, in_parallel, materialize, table_codec
 from motorbook.sources.feeds import FEEDS, TELEMATICS, Feed
 from motorbook.sources.files import Folder
 
@@ -39,7 +39,9 @@ def read_landing(spark: SparkSession, landing_dir: str, feed: Feed, with_unknown
     then parsed just once, into Parquet, from which all later steps read.
     """
     records = _records(_landed_lines(spark, landing_dir, feed), feed)
-    return _widened(materialize(records), feed) if with_unknown else records.drop(WHOLE_RECORD, CORRUPT_RECORD)
+    if with_unknown:
+        return _widened(materialize(records, table_codec(spark)), feed)
+    return records.drop(WHOLE_RECORD, CORRUPT_RECORD)
 
 
 def scan_landing(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame:
@@ -51,7 +53,7 @@ def scan_landing(spark: SparkSession, landing_dir: str, feed: Feed) -> DataFrame
     lines, fields = _landed_lines(spark, landing_dir, feed), [*feed.fields, "landed_at"]
     is_plain = is_plain_object("value", fields)
     plain = compute_once(lines.where(is_plain), "record", parse_plain_object("value", fields))
-    others = _widened(materialize(_records(lines.where(~is_plain), feed)), feed)
+    others = _widened(materialize(_records(lines.where(~is_plain), feed), table_codec(spark)), feed)
     return union_all([others, _with_landing_time(plain.select("file_time", "record.*"))])
 
 

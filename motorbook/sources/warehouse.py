@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from motorbook.operators.frames import select_named, union_all
 from motorbook.operators.joins import having_keys, lacking_keys, lookup
 from motorbook.operators.key_filter import broadcast_limit
-from motorbook.session import materialize, new_workspace
+from motorbook.session import materialize, new_workspace, table_codec
 from motorbook.sources.catalog import publish
 from motorbook.sources.files import Folder, Journal
 
@@ -343,7 +343,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = _fresh(self.name)
-        rows.write.parquet(f"{self._warehouse.root}/{folder}")
+        rows.write.parquet(f"{self._warehouse.root}/{folder}", compression=table_codec(self._warehouse.spark))
         self._own_folders.add(folder)
         return folder
 

@@ -1,5 +1,6 @@
 """How much a build writes. All records, the broken ones too, are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from motorbook.plans import refresh
@@ -7,7 +8,7 @@ from motorbook.plans.tables import BRONZE_TABLES, TABLES
 from motorbook.session import materialize
 from motorbook.sources import landing
 from motorbook.sources.feeds import PAYOUTS, TELEMATICS
-from tests.support import assert_same_rows, final_plan, raw_frame
+from tests.support import assert_same_rows, final_plan, raw_frame, session_with, stopped_before_commit
 
 PLAIN_LINES = ['{"claim_id": "L1", "amount_paid": 12.5, "landed_at": "2024-01-01 00:00:00.000001"}', '{"claim_id": 2}']
 OTHER_LINES = ['{"claim_id": "é", "amount_paid": 1.50}', '{"Claim_ID": 1, "a.b": [2], "file_time": 3}', "{cut", " "]
@@ -18,6 +19,11 @@ def land(folder, name: str, lines: list[str]) -> None:
     (folder / PAYOUTS.name / name).write_text("\n".join(lines))
 
 
+def codecs(rows) -> set[str]:
+    files = map(pq.read_metadata, rows.inputFiles())
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 @pytest.mark.parametrize("feed", [PAYOUTS, TELEMATICS], ids=lambda feed: feed.name)
 def test_plain_lines_reach_a_row_wise_table_without_a_copy(spark, warehouse, tmp_path, monkeypatch, feed):
     copied = []
@@ -50,3 +56,20 @@ def test_a_scan_parses_a_plain_line_once(spark, tmp_path):
     land(tmp_path, "first.json", PLAIN_LINES)
     table = TABLES["bronze_payouts"].build(landing.scan_landing(spark, str(tmp_path), PAYOUTS))
     assert final_plan(table).count("from_json") == 1
+
+
+def test_a_resumed_build_packs_its_tables_and_leaves_finished_ones_as_they_are(spark, warehouse, tmp_path):
+    for feed in (PAYOUTS, TELEMATICS):
+        landing.deliver_records(raw_frame(spark, feed, [{feed.key: "a"}]), str(tmp_path), feed)
+    finished, stopped = tables = ["bronze_payouts", "bronze_iot_telematics"]
+    choosy = session_with(spark, {"spark.sql.parquet.compression.codec": "snappy"})
+    with stopped_before_commit(stopped):
+        refresh.full_refresh(choosy, str(tmp_path), warehouse.root, tables=tables)
+    assert refresh.resume(spark, warehouse.root) == [stopped]
+    assert codecs(warehouse.read(finished)) == {"SNAPPY"} and codecs(warehouse.read(stopped)) == {"ZSTD"}
+    assert_same_rows(warehouse.read(stopped).select(TELEMATICS.key), [("a",)])
+
+
+def test_the_parsed_copy_of_a_feed_is_packed_like_a_table(spark, tmp_path):
+    land(tmp_path, "first.json", PLAIN_LINES)
+    assert codecs(landing.read_landing(spark, str(tmp_path), PAYOUTS, with_unknown=True)) == {"ZSTD"}
